@@ -7,7 +7,7 @@ from martline.banking.metrics import joined_operation_key, report_key, settled
 from martline.functions.aggregates import distinct_sketch
 from martline.functions.times import MINUTE, epoch_micros, floor_to, from_epoch_micros
 from martline.operators.components import connected_components
-from martline.operators.joins import broadcast_if_small, look_up
+from martline.operators.joins import look_up
 from martline.operators.ordering import with_earlier_maximum
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -19,7 +19,7 @@ def missed_by_mark(transactions: DataFrame) -> DataFrame:
     """The rows that a load at the start of every minute never takes, each with the ``mark`` it met.
 
     That mark is the newest ``transaction_dt`` that arrived in an earlier minute. It is worked
-    out on one row per minute, so the transactions themselves are neither sorted nor shuffled.
+    out on one row per minute, so the transactions themselves are never sorted.
     """
     time = F.col("transaction_dt")
     rows = transactions.withColumn("minute", floor_to(epoch_micros(F.col("arrived_at")), MINUTE))
@@ -27,7 +27,7 @@ def missed_by_mark(transactions: DataFrame) -> DataFrame:
     marks = with_earlier_maximum(minutes, order="minute", value="newest", floor=0, name="mark")
     marks = marks.select("minute", from_epoch_micros(F.col("mark")).alias("mark"))
     return (
-        rows.join(broadcast_if_small(marks), "minute")
+        look_up(rows, marks, "minute")
         .where(time.isNull() | (time <= F.col("mark")))
         .select(*transactions.columns, "mark")
     )
@@ -68,6 +68,6 @@ def account_groups(transactions: DataFrame) -> DataFrame:
     transfers = transactions.where("status = 'done' AND account_number_from > 0 AND account_number_to > 0")
     members = connected_components(transfers.select("account_number_from", "account_number_to"))
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return look_up(members, groups, ["component"]).select(
+    return look_up(members, groups, "component").select(
         F.col("node").alias("account_number"), "group_id", "group_size"
     )

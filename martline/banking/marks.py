@@ -51,14 +51,17 @@ class SettingsTable:
         self._spark = spark
         self._stored = KeyedTable(spark, path, SETTINGS, fold=lambda rows: rows)
         self._initial = initial
+        self._known_marks: dict[str, datetime] = {}
 
     def read(self) -> DataFrame:
         use_initial = self._initial is not None and not self._stored.loads()
         return self._initial if use_initial else self._stored.read()
 
     def mark(self, workflow_key: str) -> datetime:
-        found = read_marks(self.read().where(F.col("workflow_key") == workflow_key)).first()
-        return found.mark if found else EPOCH
+        if workflow_key not in self._known_marks:
+            found = read_marks(self.read().where(F.col("workflow_key") == workflow_key)).first()
+            self._known_marks[workflow_key] = found.mark if found else EPOCH
+        return self._known_marks[workflow_key]
 
     def save(self, marks: Mapping[str, datetime]) -> None:
         """Replace all rows of each named workflow by one that holds its mark and its lowest id."""
@@ -85,3 +88,4 @@ class SettingsTable:
             )
         )
         self._stored.replace(current.where(~is_saved).unionByName(replacements))
+        self._known_marks.update(marks)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from martline.banking.metrics import daily_metrics, report_key, settled
 from martline.functions.rules import first_that_applies
 from martline.functions.times import time_literal
+from martline.session import shuffle_partitions
 from martline.sinks.replacing import DailyTable
-from martline.workspace import checkpointed, feed
+from martline.workspace import materialized, write_all
 
 FIRST_RUN_DATE = date(2022, 10, 2)
 
@@ -48,7 +49,7 @@ class MetricsMart:
             )
 
         touched = settled(late).groupBy(*report_key()).agg(F.count("*").alias("late_rows"))
-        before = checkpointed(touched.join(figures("before"), MART_KEY, "left"))
+        before = materialized(touched.join(figures("before"), MART_KEY, "left"))
         dates = {row.date_update for row in before.select("date_update").distinct().collect()}
         if dates:
             run_date = F.date_add(F.col("transaction_dt").cast("date"), 1)
@@ -73,8 +74,9 @@ class MetricsMart:
                 "no_transactions": F.col("cnt_transactions") <= 0,
             }
         )
-        judged = metrics.withColumn("reason", reason)
-        feed(
+        tasks = shuffle_partitions(metrics.sparkSession)
+        judged = metrics.withColumn("reason", reason).repartition(tasks, "date_update")
+        write_all(
             judged,
             lambda: self.accepted.replace(judged.where(F.col("reason").isNull()), covers),
             lambda: self.rejects.replace(judged.where(F.col("reason").isNotNull()), covers),

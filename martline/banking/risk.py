@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martline.banking.metrics import OPERATION_KEY
 from martline.functions.times import time_literal
-from martline.workspace import checkpointed
+from martline.workspace import materialized
 
 CATEGORICAL_FEATURES = ["currency_code", "country", "transaction_type"]
 FEATURES = [*CATEGORICAL_FEATURES, "magnitude", "has_amount"]
@@ -51,9 +51,9 @@ def chargeback_risk(transactions: DataFrame, learn_before: date) -> DataFrame:
     The model is a logistic regression. Operations with equal features and outcome are counted
     first, so its iterations run over weighted cases whose number hardly grows with the data.
     """
-    operations = checkpointed(completed_operations(transactions))
+    operations = materialized(completed_operations(transactions))
     is_past = F.col("done_at") < time_literal(learn_before)
-    cases = checkpointed(
+    cases = materialized(
         operations.where(is_past).groupBy(*FEATURES, F.col("charged_back").cast("double").alias("label")).count()
     )
     return _scored(operations.where(~is_past), cases).select(*OPERATION_KEY, "done_at", "charged_back", "risk")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from martline.counters.marts import ENTRY_ORDER, CounterMart
 from martline.sinks.replacing import DailyTable
-from martline.workspace import cached
 
 
 def change_log(spark: SparkSession, warehouse: str, mart: CounterMart) -> DailyTable:
@@ -30,13 +29,16 @@ def merge_by_day(entries: DataFrame, mart: CounterMart, warehouse: str) -> None:
     pending = entries.withColumn("batch_day", F.col("msg_ts").cast("date")).where(
         ~F.col("batch_day").cast("string").isin(sorted(merged))
     )
+    if pending.isEmpty():
+        return
     daily = mart.fold(mart.additions(pending, "batch_day"), "batch_day")
-    with cached(_running_counters(daily, table.read(), mart)) as changes:
-        log.replace(changes, covers=lambda day: str(day) not in merged)
+    changes = _running_counters(daily, table.read(), mart).hint("rebalance", "batch_day")
+    log.replace(changes, covers=lambda day: str(day) not in merged)
 
     logged = log.read().selectExpr("batch_day", *mart.key, mart.item_name, "added AS order_cnt", *ENTRY_ORDER)
     for day in log.days():
-        table.merge(logged.where(F.col("batch_day") == day).drop("batch_day"), str(day))
+        if str(day) not in merged:
+            table.merge_folded(logged.where(F.col("batch_day") == day), str(day))
 
 
 def _running_counters(daily: DataFrame, stored: DataFrame, mart: CounterMart) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martline.operators.joins import look_up
 from martline.operators.latest import top_per_key
 from martline.operators.ordering import with_position
-from martline.workspace import checkpointed
+from martline.workspace import materialized
 
 FAMILY_PASSES = 2
 ALL_PRODUCTS = "all"
@@ -27,21 +27,23 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     A user who owns n products of a shelf finds its best unbought ones within its first
     n + ``count`` places. Only those are scored, and the result equals scoring everything.
     """
-    lines = checkpointed(
+    lines = materialized(
         purchases.where("product_id IS NOT NULL").select("msg_seq", "user_id", "product_id").distinct()
     )
     owned = lines.select("user_id", "product_id").distinct()
     products = _with_families(lines, owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
     interests = (
-        owned.join(products, "product_id")
+        look_up(owned, products, "product_id")
         .select("user_id", _shelves())
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("owned"))
     )
-    interest = F.when(F.col("shelf") == ALL_PRODUCTS, 1).otherwise(F.col("owned"))
+    wanted = _first_places(interests, F.col("owned") + count).select(
+        "user_id", "owned", F.struct("shelf", "place").alias("slot")
+    )
+    interest = F.when(F.col("slot.shelf") == ALL_PRODUCTS, 1).otherwise(F.col("owned"))
     scores = (
-        _first_places(interests, F.col("owned") + count)
-        .join(_stocked_shelves(products), ["shelf", "place"])
+        look_up(wanted, materialized(_stocked_shelves(products)), "slot")
         .groupBy("user_id", "product_id")
         .agg(F.max(interest * F.col("share")).alias("score"))
         .join(owned, ["user_id", "product_id"], "left_anti")
@@ -57,13 +59,13 @@ def _with_families(lines: DataFrame, products: DataFrame) -> DataFrame:
     companion in the order, and a product follows the leader that its orders back most.
     """
     own = F.struct((-F.col("buyers")).alias("rarity"), F.col("product_id").alias("id"))
-    products = checkpointed(products.withColumn("leader", own))
+    products = materialized(products.withColumn("leader", own))
     for _ in range(FAMILY_PASSES):
-        labelled = lines.join(products, "product_id")
+        labelled = look_up(lines, products, "product_id")
         ballots = labelled.groupBy("msg_seq").agg(
             F.min("leader").alias("leader"), (F.count("*") - 1).alias("votes")
         )
-        products = checkpointed(
+        products = materialized(
             labelled.drop("leader")
             .join(ballots, "msg_seq")
             .groupBy("product_id", "buyers", "leader")
@@ -80,14 +82,13 @@ def _shelves() -> Column:
 
 
 def _stocked_shelves(products: DataFrame) -> DataFrame:
-    """Each product's ``place`` on its two shelves, from 1, and its ``share`` of their buyers."""
+    """Each product's ``slot`` (shelf and place from 1) on its two shelves, and its ``share`` there."""
     shelved = products.select("product_id", "buyers", _shelves())
     numbered = with_position(shelved, ["shelf", F.desc("buyers"), "product_id"], "position")
     shelves = numbered.groupBy("shelf").agg(F.min("position").alias("start"), F.sum("buyers").alias("total"))
-    return look_up(numbered, shelves, ["shelf"]).select(
-        "shelf",
+    return look_up(numbered, shelves, "shelf").select(
         "product_id",
-        (F.col("position") - F.col("start") + 1).alias("place"),
+        F.struct("shelf", F.expr("position - start + 1 AS place")).alias("slot"),
         (F.col("buyers") / (F.col("total") + PRIOR_BUYERS)).alias("share"),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martline.operators.joins import look_up
-from martline.workspace import checkpointed
+from martline.workspace import materialized
 
 MAX_DIMENSIONS = 128
 
@@ -17,18 +17,18 @@ def taste_segments(purchases: DataFrame, segments: int = 8, seed: int = 1) -> Da
     Returns ``user_id``, ``total_quantity``, ``segment`` and the ``distance`` of the user's
     profile from the mean profile of the segment. Equal profiles get the same segment.
     """
-    quantities = checkpointed(
+    quantities = materialized(
         purchases.where("category_id IS NOT NULL")
         .groupBy("user_id", "category_id")
         .agg(F.sum("quantity").alias("quantity"))
     )
-    profiles = checkpointed(_profile_vectors(quantities))
+    profiles = materialized(_profile_vectors(quantities))
     if profiles.isEmpty():
         labelled = profiles.withColumn("segment", F.lit(0))
     else:
         clustering = KMeans(k=segments, seed=seed, maxIter=20, tol=0.01, predictionCol="segment")
         labelled = clustering.fit(profiles).transform(profiles)
-    return _with_distances(quantities, labelled.drop("features"))
+    return _with_distances(quantities, materialized(labelled.drop("features")))
 
 
 def _profile_vectors(quantities: DataFrame) -> DataFrame:
@@ -62,17 +62,19 @@ def _with_distances(quantities: DataFrame, users: DataFrame) -> DataFrame:
     A category that the user has not bought adds the square of the segment's mean, so together
     these add the segment's whole sum of squares less the part in the user's own categories.
     """
-    shares = quantities.join(users, "user_id").withColumn("share", F.expr("quantity / total_quantity"))
+    shares = look_up(quantities, users, "user_id").selectExpr(
+        *users.columns, "struct(segment, category_id) AS cell", "quantity / total_quantity AS share"
+    )
     sizes = users.groupBy("segment").agg(F.count("*").alias("members"))
     means = (
-        shares.groupBy("segment", "category_id")
+        shares.groupBy("segment", "cell")
         .agg(F.sum("share").alias("share"))
         .join(F.broadcast(sizes), "segment")
-        .selectExpr("segment", "category_id", "share / members AS mean")
+        .selectExpr("cell", "share / members AS mean")
     )
-    squares = means.groupBy("segment").agg(F.expr("sum(mean * mean) AS all_squares"))
+    squares = means.groupBy("cell.segment").agg(F.expr("sum(mean * mean) AS all_squares"))
     return (
-        look_up(shares, means, ["segment", "category_id"])
+        look_up(shares, means, "cell")
         .groupBy("user_id", "total_quantity", "segment")
         .agg(F.expr("sum(pow(share - mean, 2)) AS bought"), F.expr("sum(mean * mean) AS own_squares"))
         .join(F.broadcast(squares), "segment")

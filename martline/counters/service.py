@@ -10,11 +10,12 @@ from martline.counters.marts import CATEGORY_MART, PRODUCT_MART, decode_keyed, o
 from martline.functions.aggregates import total
 from martline.operators.decoding import QUARANTINE_SCHEMA
 from martline.operators.latest import latest_per_key
+from martline.operators.sizing import spread
 from martline.sinks.append import AppendTable
 from martline.sinks.keyed import KeyedTable
 from martline.sources.topics import Topic
 from martline.streaming.service import CONTINUOUS, Pace, progress_folder, start_service
-from martline.workspace import feed
+from martline.workspace import write_all
 
 COUNTED_ORDER_SCHEMA = """
     order_id string, msg_seq bigint, user_id string, product_ids array<string>,
@@ -34,9 +35,9 @@ def start_counter_service(source: Topic, warehouse: str, pace: Pace = CONTINUOUS
     quarantine = counter_quarantine_table(source.spark, warehouse)
 
     def handle(records: DataFrame, load: str) -> None:
-        messages = decode_keyed(records)
+        messages = decode_keyed(spread(records))
         entries = order_entries(messages)
-        feed(
+        write_all(
             messages,
             lambda: products.merge(PRODUCT_MART.additions(entries), load),
             lambda: categories.merge(CATEGORY_MART.additions(entries), load),
@@ -71,12 +72,12 @@ def start_once_per_order_service(source: Topic, warehouse: str, pace: Pace = CON
     totals = order_totals_table(source.spark, warehouse)
 
     def handle(records: DataFrame, load: str) -> None:
-        arrived = newest_version(_versions(decode_keyed(records)))
+        arrived = newest_version(_versions(decode_keyed(spread(records))))
         earlier = counted.read(before=load, keys=arrived.select("order_id"))
-        feed(
+        write_all(
             arrived,
             lambda: totals.merge(_corrections(arrived, earlier), load),
-            lambda: counted.merge(arrived, load),
+            lambda: counted.merge_folded(arrived, load),
         )
         totals.discard_folded()
         counted.discard_folded()

@@ -7,12 +7,13 @@ workspace and returns the result.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martline import schemas
 from martline.offers import messages, reports, service, triggers
 from martline.offers.snapshots import publish_daily_snapshots
 from martline.offers.subscribers import distinct_subscriptions, preview
 from martline.sources.dataset import Dataset
 from martline.sources.topics import FolderTopic
-from martline.streaming.service import DRAIN, progress_folder
+from martline.streaming.service import DRAIN
 from martline.workspace import new_folder
 
 OFFERS = "offer_messages"
@@ -28,10 +29,12 @@ def _triggers(data: Dataset, clock: int) -> DataFrame:
     return triggers.match_subscribers(triggers.active_offers(offers), data.read(SUBSCRIBERS))
 
 
-def _drain_offers(data: Dataset, outputs: service.TriggerOutputs, clock: Column, warehouse: str) -> None:
-    progress = progress_folder(warehouse, "offers")
-    source, subscribers = data.topic(OFFERS), data.table(SUBSCRIBERS)
-    service.start_offer_service(source, subscribers, outputs, clock, progress, DRAIN).awaitTermination()
+def _drain_offers(
+    data: Dataset, outputs: service.TriggerOutputs, clock: Column, warehouse: str, push_once: bool = False
+) -> None:
+    service.start_offer_service(
+        data.topic(OFFERS), data.table(SUBSCRIBERS), outputs, clock, warehouse, DRAIN, push_once
+    ).awaitTermination()
 
 
 def _deliver_everywhere(spark: SparkSession, folder: str, clock: Column) -> DataFrame:
@@ -68,26 +71,17 @@ def offer_triggers_on_arrival_stream(spark: SparkSession, folder: str) -> DataFr
 def offer_push_once_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the offers and record the one push that each client gets per campaign."""
     data, warehouse = Dataset(spark, folder), new_folder(spark, "offers")
-    sent = service.sent_pushes_table(spark, warehouse)
-    service.start_push_once_service(
-        data.topic(OFFERS),
-        data.table(SUBSCRIBERS),
-        sent,
-        service.TriggerOutputs(),
-        messages.arrival_clock(),
-        progress_folder(warehouse, "push-once"),
-        DRAIN,
-    ).awaitTermination()
-    return sent.read()
+    _drain_offers(data, service.TriggerOutputs(), messages.arrival_clock(), warehouse, push_once=True)
+    return service.sent_pushes_table(spark, warehouse).read()
 
 
 def offer_inspect_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Decode every record of the offer topic into typed columns beside its raw text."""
     warehouse = new_folder(spark, "offers")
     output = f"{warehouse}/decoded_offers"
-    source, progress = Dataset(spark, folder).topic(OFFERS), progress_folder(warehouse, "inspection")
-    service.start_inspection(source, progress, DRAIN, "parquet", {"path": output}).awaitTermination()
-    return spark.read.parquet(output)
+    source = Dataset(spark, folder).topic(OFFERS)
+    service.start_inspection(source, warehouse, DRAIN, "parquet", {"path": output}).awaitTermination()
+    return spark.read.schema(f"{schemas.TOPIC_RECORD}, {schemas.OFFER}").parquet(output)
 
 
 def offer_trigger_messages(spark: SparkSession, folder: str, clock: int = FIRST_CLOCK) -> DataFrame:

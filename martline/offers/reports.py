@@ -42,7 +42,7 @@ def campaign_reach(offers: DataFrame, subscribers: DataFrame) -> DataFrame:
         "msg_seq", "adv_campaign_id", "restaurant_id", "adv_campaign_content", START, END, CLOCK
     )
     current = latest_per_key(terms, ["adv_campaign_id"]).where(is_active())
-    return look_up(current, audience_sizes(subscribers), ["restaurant_id"], "left").select(
+    return look_up(current, audience_sizes(subscribers), "restaurant_id", "left").select(
         "adv_campaign_id",
         "restaurant_id",
         "adv_campaign_content",

@@ -1,6 +1,6 @@
 """The streaming offer jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,14 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from martline.offers import messages, triggers
 from martline.operators.decoding import QUARANTINE_SCHEMA
 from martline.operators.latest import earliest_per_key
+from martline.operators.sizing import spread
 from martline.sinks.append import AppendTable
 from martline.sinks.database import DatabaseAppendTable
 from martline.sinks.keyed import KeyedTable
 from martline.sinks.replacing import Snapshot
 from martline.sources.tables import Table
 from martline.sources.topics import Topic
-from martline.streaming.service import CONTINUOUS, Pace, start_service
-from martline.workspace import cached, feed
+from martline.streaming.service import CONTINUOUS, Pace, progress_folder, start_service
+from martline.workspace import cached, write_all
 
 SENT_PUSHES_SCHEMA = f"""
     adv_campaign_id string, client_id string, msg_seq bigint, restaurant_id string,
@@ -58,6 +59,9 @@ class TriggerOutputs:
 
     def deliver(self, rows: DataFrame, load: str) -> None:
         """Write one batch of triggers to all outputs, matching offers only once."""
+        write_all(rows, *self.writes(rows, load))
+
+    def writes(self, rows: DataFrame, load: str) -> list[Callable[[], None]]:
         writes = []
         if self.archive:
             writes.append(lambda: self.archive.append(rows, load))
@@ -67,7 +71,7 @@ class TriggerOutputs:
             writes.append(lambda: self.feedback.append(triggers.awaiting_feedback(rows), load))
         if self.topic:
             writes.append(lambda: self.topic.publish(triggers.push_records(rows), load))
-        feed(rows, *writes)
+        return writes
 
 
 def start_offer_service(
@@ -75,63 +79,65 @@ def start_offer_service(
     subscribers: Table,
     outputs: TriggerOutputs,
     clock: Column,
-    progress: str,
+    warehouse: str,
     pace: Pace = CONTINUOUS,
-    quarantine: AppendTable | None = None,
+    push_once: bool = False,
 ) -> StreamingQuery:
     """Trigger every offer that is valid at ``clock`` for all subscribers of its restaurant.
 
-    The subscriber table is read anew for each batch, so changes reach a running service.
+    Malformed offers go to the quarantine table. The subscriber table is read anew for each
+    batch, so changes reach a running service. With ``push_once`` a client hears of a campaign
+    only once, however often and however late it is sent again.
     """
-
-    def handle(offers: DataFrame, load: str) -> None:
-        if quarantine:
-            quarantine.append(messages.malformed_offers(offers), load)
-        with cached(triggers.active_offers(offers)) as active:
+    quarantine = offer_quarantine_table(source.spark, warehouse)
+    sent = sent_pushes_table(source.spark, warehouse) if push_once else None
+
+    def notify(offers: DataFrame, load: str) -> None:
+        active = triggers.active_offers(offers)
+        if sent:
+            _deliver_once(active, subscribers.read(), sent, outputs, load)
+        else:
             outputs.deliver(triggers.match_subscribers(active, subscribers.read()), load)
 
-    stream = messages.offers_at(source.stream(pace.batch_bound), clock)
-    return start_service(stream, handle, progress, pace)
+    def handle(records: DataFrame, load: str) -> None:
+        offers = messages.decode_offers(spread(records))
+        write_all(
+            offers,
+            lambda: notify(offers, load),
+            lambda: quarantine.append(messages.malformed_offers(offers), load),
+        )
 
+    stream = source.stream(pace.batch_bound).withColumn(messages.CLOCK, clock)
+    return start_service(stream, handle, progress_folder(warehouse, "offers"), pace)
 
-def start_push_once_service(
-    source: Topic,
-    subscribers: Table,
-    sent: KeyedTable,
-    outputs: TriggerOutputs,
-    clock: Column,
-    progress: str,
-    pace: Pace = CONTINUOUS,
-) -> StreamingQuery:
-    """Like the offer service, but notify a client only once per campaign, ever.
+
+def _deliver_once(
+    active: DataFrame, subscribers: DataFrame, sent: KeyedTable, outputs: TriggerOutputs, load: str
+) -> None:
+    """Deliver the triggers of campaigns and clients that ``sent`` does not hold yet.
 
     ``sent`` remembers the earliest message that reached each pair. Should an earlier message
     turn up late, it corrects that record without causing another push.
     """
-
-    def handle(offers: DataFrame, load: str) -> None:
-        with cached(triggers.active_offers(offers)) as active:
-            known = sent.read(before=load, keys=active.select("adv_campaign_id").distinct())
-            earlier = known.select(*triggers.PUSH_KEY, F.col("msg_seq").alias("sent_seq"))
-            reached = triggers.first_triggers(active, subscribers.read())
-            is_new = F.col("sent_seq").isNull()
-            firsts = reached.join(earlier, list(triggers.PUSH_KEY), "left").where(
-                is_new | (F.col("msg_seq") < F.col("sent_seq"))
-            )
-            feed(
-                firsts,
-                lambda: outputs.deliver(firsts.where(is_new), load),
-                lambda: sent.merge(firsts, load),
-            )
-        sent.discard_folded()
-
-    stream = messages.offers_at(source.stream(pace.batch_bound), clock)
-    return start_service(stream, handle, progress, pace)
+    known = sent.read(before=load, keys=active.select("adv_campaign_id").distinct())
+    earlier = known.select(*triggers.PUSH_KEY, F.col("msg_seq").alias("sent_seq"))
+    is_new = F.col("sent_seq").isNull()
+    firsts = (
+        triggers.first_triggers(active, subscribers)
+        .join(earlier, list(triggers.PUSH_KEY), "left")
+        .where(is_new | (F.col("msg_seq") < F.col("sent_seq")))
+    )
+    write_all(
+        firsts,
+        lambda: sent.merge_folded(firsts, load),
+        *outputs.writes(firsts.where(is_new), load),
+    )
+    sent.discard_folded()
 
 
 def start_inspection(
     source: Topic,
-    progress: str,
+    warehouse: str,
     pace: Pace = CONTINUOUS,
     output_format: str = "console",
     output_options: Mapping[str, str] | None = None,
@@ -142,7 +148,8 @@ def start_inspection(
         .drop("readable")
         .writeStream.outputMode("append")
         .format(output_format)
-        .options(**(output_options or {}), checkpointLocation=progress)
+        .options(**(output_options or {}))
+        .option("checkpointLocation", progress_folder(warehouse, "inspection"))
         .trigger(**pace.trigger)
         .start()
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martline.functions.times import HOUR, MILLISECOND, epoch_micros, floor_to, time_literal
 from martline.operators.ordering import with_running_total
-from martline.workspace import checkpointed
+from martline.workspace import materialized
 
 # Bar widths of successive histograms. After the first, none has more than 100,000 bars.
 _BAR_WIDTHS = (HOUR, 100 * MILLISECOND, 1)
@@ -40,65 +40,89 @@ def plan_batches(rows: DataFrame, column: str, limit: int) -> DataFrame:
     """All batches of a full load: ``batch_no``, ``previous_end``, ``batch_end``, ``batch_rows``.
 
     A batch takes the ``limit`` oldest remaining rows and all that tie with the last, so each
-    depends on the one before. To avoid one job per batch, every distinct time is first linked
-    to the end of the batch that would follow it. Joining these links with themselves doubles
-    their reach, and the chain from the start is found in a logarithmic number of joins.
+    depends on the one before. To avoid one job per batch, the sorted rows are cut into blocks
+    of ``limit``, and for every point at which a load could enter a block it is worked out
+    where it would enter the next. Neighbouring blocks are then joined, level by level, and the
+    one true path is followed back down. Each level is half the size of the one below.
     """
     timed = rows.select(F.col(column).alias("time")).dropna()
-    times = with_running_total(timed.groupBy("time").count(), "time", "count", "end")
+    times = with_running_total(timed.groupBy("time").count(), "time", "count", "loaded")
     row_count = times.agg(F.sum("count")).first()[0] or 0
-    links = checkpointed(_next_batch(times, limit, row_count))
-
-    starts = links.where("start = 0").select("start", F.lit(1).alias("batch_no"))
-    jumps, reach = links.select("start", "end"), 1
-    while reach * limit < row_count:
-        if reach > 1:
-            onward = jumps.toDF("via", "end")
-            jumps = checkpointed(jumps.toDF("start", "via").join(onward, "via").drop("via"))
-        starts = _extend(starts, jumps, reach)
-        reach *= 2
-    return starts.join(links, "start").select(
-        "batch_no", "previous_end", "batch_end", (F.col("end") - F.col("start")).alias("batch_rows")
+    levels = [materialized(_block_crossings(times, limit, row_count))]
+    while limit << len(levels) < row_count:
+        levels.append(materialized(_join_neighbours(levels[-1])))
+
+    path = levels[-1].where("entry = 0").selectExpr("block", "entry", "0 AS batches_before")
+    for halves in reversed(levels):
+        path = _follow_into_halves(path, halves)
+    return (
+        path.join(levels[0], ["block", "entry"])
+        .where("batches = 1")
+        .selectExpr(
+            "batches_before + 1 AS batch_no",
+            "previous_end",
+            "batch_end",
+            "exit - entry AS batch_rows",
+        )
     )
 
 
-def _next_batch(times: DataFrame, limit: int, row_count: int) -> DataFrame:
-    """For each possible number of loaded rows, ``start``, the number after one more batch.
+def _block_crossings(times: DataFrame, limit: int, row_count: int) -> DataFrame:
+    """For each ``block`` and ``entry`` the ``exit``, both as numbers of rows loaded so far.
 
-    Each time offers its last row number as a batch ``end``, and asks for the first end at or
-    after the row that fills the next batch. Offers and requests meet in blocks of ``limit``
-    row numbers; a time whose rows span several blocks makes its offer in each of them.
+    A load can pause only after the last row of some time. It enters a block at the first pause
+    in or after it, and crosses with one batch, or with none if ties carried it past the block.
+    Pauses and the rows that fill a batch are sorted within their blocks, to find the nearest
+    pause after each such row.
     """
-    end, count, time = F.col("end"), F.col("count"), F.col("time")
+    pauses = times.selectExpr(
+        f"explode(sequence((loaded - count + 1) div {limit}, loaded div {limit})) AS block",
+        "loaded",
+        "time",
+    )
+    start = times.where("loaded = count").selectExpr("0L AS block", "0L AS loaded")
+    entries = (
+        pauses.where(F.col("loaded") < row_count)
+        .unionByName(start, allowMissingColumns=True)
+        .selectExpr("block", "loaded AS entry", "time AS previous_end")
+        .withColumn("batches", F.expr(f"int(entry div {limit} = block)"))
+    )
+    last_row = f"least(if(batches = 1, entry + {limit}, (block + 1) * {limit}), {row_count})"
+    backwards = Window.partitionBy(F.expr(f"row_no div {limit}")).orderBy(
+        F.desc("row_no"), F.asc_nulls_first("entry")
+    )
+    return (
+        pauses.selectExpr(
+            f"least(loaded, (block + 1) * {limit} - 1) AS row_no", "struct(loaded, time) AS pause"
+        )
+        .unionByName(entries.withColumn("row_no", F.expr(last_row)), allowMissingColumns=True)
+        .withColumn("pause", F.last("pause", ignorenulls=True).over(backwards))
+        .where("entry IS NOT NULL")
+        .selectExpr(*entries.columns, "pause.loaded AS exit", "pause.time AS batch_end")
+    )
 
-    def block(row_number):
-        return F.call_function("div", row_number, F.lit(limit))
 
-    offers = times.select(
-        F.explode(F.sequence(block(end - count + 1), block(end))).alias("block"),
-        end.alias("row_number"),
-        F.struct(end, time).alias("offer"),
+def _join_neighbours(crossings: DataFrame) -> DataFrame:
+    """The crossings of blocks twice as long. That of a last, unpaired block is never needed."""
+    first = crossings.where("block % 2 = 0").selectExpr(
+        "block div 2 AS block", "entry", "exit AS middle", "batches AS first_batches"
     )
-    origin = times.where(end == count).select(F.lit(0).cast("bigint").alias("start"))
-    requests = (
-        times.where(end < row_count)
-        .select(end.alias("start"), time.alias("previous_end"))
-        .unionByName(origin, allowMissingColumns=True)
-        .withColumn("row_number", F.least(F.col("start") + limit, F.lit(row_count)))
-        .withColumn("block", block(F.col("row_number")))
+    second = crossings.where("block % 2 = 1").selectExpr(
+        "block div 2 AS block", "entry AS middle", "exit", "batches"
     )
-    backwards = Window.partitionBy("block").orderBy(F.desc("row_number"), F.asc_nulls_first("start"))
-    nearest = F.last("offer", ignorenulls=True).over(backwards)
-    return (
-        offers.unionByName(requests, allowMissingColumns=True)
-        .withColumn("offer", nearest)
-        .where(F.col("start").isNotNull())
-        .select("start", "previous_end", "offer.end", F.col("offer.time").alias("batch_end"))
+    return first.join(second, ["block", "middle"]).selectExpr(
+        "block", "entry", "exit", "first_batches + batches AS batches"
     )
 
 
-def _extend(starts: DataFrame, jumps: DataFrame, reach: int) -> DataFrame:
-    """Add to each known batch start the one that lies ``reach`` batches later."""
-    known = F.struct("start", "batch_no")
-    later = F.struct(F.col("end").alias("start"), (F.col("batch_no") + reach).alias("batch_no"))
-    return starts.join(jumps, "start", "left").select(F.inline(F.array(known, later))).dropna()
+def _follow_into_halves(path: DataFrame, halves: DataFrame) -> DataFrame:
+    """From where the load enters each block to where it enters each of the block's two halves."""
+    return (
+        path.withColumn("block", F.col("block") * 2)
+        .join(halves, ["block", "entry"], "left")
+        .selectExpr(
+            "stack(2, block, entry, batches_before, block + 1, exit, batches_before + batches)"
+            " AS (block, entry, batches_before)"
+        )
+        .dropna()
+    )

@@ -1,30 +1,31 @@
 """Connected components."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martline.workspace import checkpointed
+from martline.operators.joins import look_up
+from martline.workspace import materialized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the integer nodes of the undirected ``edges`` (two columns): ``node``, ``component``.
 
-    Two nodes get the same label exactly if a path joins them. In each pass every node merges
-    into the neighbour, or itself, with the lowest hash. The hash changes from pass to pass, so
-    whatever the graph's shape a fixed share of its nodes is expected to vanish, and the passes
-    end after a logarithmic number, when no edge is left. A hub's edges are never gathered in
-    one task: its choice is a plain minimum, and its joins are split like any skewed lookup.
+    Two nodes get the same label exactly if a path joins them. Each pass merges nodes with
+    nearby ones and drops the edges inside the merged groups, until no edge is left. The merges
+    follow a hash that changes from pass to pass, so whatever the graph's shape, a fixed share
+    of its nodes is expected to vanish and the number of passes is logarithmic. A hub's edges
+    are never gathered in one task: its choice is a plain minimum, and its joins are striped.
     """
-    edges = checkpointed(_distinct_pairs(edges))
-    merges = [checkpointed(_choose_targets(edges, seed=0))]
-    while not (edges := checkpointed(_contract(edges, merges[-1]))).isEmpty():
-        merges.append(checkpointed(_choose_targets(edges, seed=len(merges))))
+    edges = materialized(_distinct_pairs(edges))
+    merges = [_merge_targets(edges, seed=0)]
+    while not (edges := materialized(_contract(edges, merges[-1]))).isEmpty():
+        merges.append(_merge_targets(edges, seed=len(merges)))
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        followed = earlier.join(labels.toDF("target", "final"), "target", "left")
-        labels = followed.select("node", F.coalesce("final", "target").alias("target"))
-    return checkpointed(labels.toDF("node", "component"))
+        followed = look_up(earlier, labels.toDF("target", "final"), "target", "left")
+        labels = materialized(followed.select("node", F.coalesce("final", "target").alias("target")))
+    return labels.toDF("node", "component")
 
 
 def _distinct_pairs(edges: DataFrame) -> DataFrame:
@@ -32,17 +33,26 @@ def _distinct_pairs(edges: DataFrame) -> DataFrame:
     return edges.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
 
 
-def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    neighbours = edges.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)")
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` and its ``target``: its lightest neighbour or that one's, whichever is lighter.
 
-    def weight(node: str):
+    Looking two steps ahead gives a hub and all its leaves the same target in a single pass.
+    """
+
+    def weight(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    nearest = neighbours.groupBy("node").agg(F.min_by("neighbour", weight("neighbour")).alias("best"))
-    target = F.when(weight("best") < weight("node"), F.col("best")).otherwise(F.col("node"))
-    return nearest.select("node", target.alias("target"))
+    lightest = materialized(
+        edges.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(F.min_by("neighbour", weight("neighbour")).alias("near"))
+    )
+    target = F.when(weight("near") < weight("far"), F.col("near")).otherwise(F.col("far"))
+    two_steps = look_up(lightest, lightest.toDF("near", "far"), "near")
+    return materialized(two_steps.select("node", target.alias("target")))
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    merged = edges.join(targets.toDF("low", "new_low"), "low").join(targets.toDF("high", "new_high"), "high")
-    return _distinct_pairs(merged.select("new_low", "new_high").where("new_low != new_high"))
+    half_moved = look_up(edges, targets.toDF("low", "new_low"), "low")
+    moved = look_up(half_moved, targets.toDF("high", "new_high"), "high", counted=edges)
+    return _distinct_pairs(moved.select("new_low", "new_high").where("new_low != new_high"))

@@ -1,82 +1,105 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
 
-from collections.abc import Sequence
+Spark's own skew handling goes by compressed input bytes and works only straight after a
+shuffle. It misses hot keys whose rows compress well, joins against an aggregate, and keys whose
+two modest sides multiply into most of the output. These joins count rows per key instead.
+
+Both broadcast their right side if its size allows that. Otherwise they broadcast only a list of
+the ``MAX_HOT_KEYS`` heaviest keys; any other key holds less than that fraction of the work and
+is joined in the ordinary way. Both read their inputs twice, so cache an expensive one.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martline.operators.sizing import fits_broadcast
 from martline.session import shuffle_partitions
 
+MAX_HOT_KEYS = 20_000
+PIECES_PER_TASK = 8
+STRIPE_ROWS = 2_000
 TILE_SIDE = 256
-MAX_TILED_KEYS = 20_000
-TILES_PER_TASK = 8
-MAX_BROADCAST_ROWS = 2_000_000
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, which may have a hot key, to an aggregated ``table`` with one row per key.
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", counted: DataFrame | None = None
+) -> DataFrame:
+    """Inner or left join of distinct ``rows`` to a ``table`` that has one row per key.
 
-    Spark broadcasts a side that it has measured to be small, and otherwise splits the hot
-    key's partition at run time, but only if both sides come straight from a shuffle. A table
-    that was just grouped by the same keys does not, so it is given a shuffle of its own.
+    The rows of a hot key are dealt into stripes, and each stripe gets a copy of the key's row
+    of ``table``. A null key matches nothing and is spread in the same way. Hot keys are found by
+    counting ``rows``, or ``counted`` where that has the same keys and is cheaper to compute.
     """
-    return rows.join(table.repartition(F.xxhash64(*keys)), list(keys), how)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    max_stripes = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    sizes = (rows if counted is None else counted).groupBy(key).agg(F.count("*").alias("work"))
+    stripes = _pieces(F.col("work") / STRIPE_ROWS, max_stripes).alias("stripes")
+    hot = F.broadcast(_heaviest(sizes, key, STRIPE_ROWS).select(key, stripes))
 
+    own_stripes = F.when(F.col(key).isNull(), max_stripes).otherwise(F.col("stripes"))
+    dealt = rows.join(hot, key, "left").withColumn("stripe", _one_of(own_stripes, rows))
+    copied = table.join(hot, key, "left").withColumn("stripe", _each_of(F.col("stripes")))
+    return dealt.drop("stripes").join(copied.drop("stripes"), [key, "stripe"], how).drop("stripe")
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = TILE_SIDE) -> DataFrame:
-    """Inner join of two sets of distinct rows, either of which may have very many per key.
 
-    Spark judges skew by input bytes, so it misses a key whose two modest sides multiply into
-    most of the output. Here the output of such a key is a grid of tiles that are joined in
-    different tasks: a left row belongs to one grid row and is sent to each of its tiles, a
-    right row likewise to one grid column, so each match is made exactly once.
+def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner join of two sets of distinct rows, either of which may have very many per key.
 
-    Only the list of the ``MAX_TILED_KEYS`` heaviest keys is broadcast. Any other key is one
-    tile, and holds less than that fraction of the output.
+    The output of a hot key is a grid of tiles that are joined in different tasks. A left row
+    belongs to one grid row and is sent to each of its tiles, a right row likewise to one grid
+    column, so every match is made exactly once.
     """
     tasks = shuffle_partitions(left.sparkSession)
-    grids = F.broadcast(_grids(left, right, key, tile_side, tasks * TILES_PER_TASK))
+    if fits_broadcast(right):
+        return left.repartition(tasks, F.hash(*left.columns)).join(F.broadcast(right), key)
+    left, right = left.dropna(subset=key), right.dropna(subset=key)
+    grids = F.broadcast(_grids(left, right, key, PIECES_PER_TASK * tasks))
     tile = [key, "tile_row", "tile_column"]
 
     def in_tiles(rows: DataFrame, own: str, across: str) -> DataFrame:
-        placed = rows.where(F.col(key).isNotNull()).join(grids, key, "left")
-        return placed.select(
+        placed = rows.join(grids, key, "left").select(
             *rows.columns,
-            F.pmod(F.hash(*rows.columns), F.coalesce(f"{own}s", F.lit(1))).alias(own),
-            F.explode(F.sequence(F.lit(0), F.coalesce(f"{across}s", F.lit(1)) - 1)).alias(across),
-        ).repartition(tasks, *tile)
+            _one_of(F.col(f"{own}s"), rows).alias(own),
+            _each_of(F.col(f"{across}s")).alias(across),
+        )
+        # A fixed number of tasks, because Spark would merge tiles by their small input size.
+        return placed.repartition(tasks, *tile)
 
     tiled_left = in_tiles(left, own="tile_row", across="tile_column")
     tiled_right = in_tiles(right, own="tile_column", across="tile_row")
     return tiled_left.join(tiled_right.hint("merge"), tile).drop("tile_row", "tile_column")
 
 
-def _grids(left: DataFrame, right: DataFrame, key: str, tile_side: int, max_tiles: int) -> DataFrame:
-    """The number of tile rows and columns for each key whose output exceeds one tile."""
+def _grids(left: DataFrame, right: DataFrame, key: str, max_tiles: int) -> DataFrame:
+    """The number of tile rows and columns for each key that exceeds one tile."""
+    lefts, rights = F.col("lefts"), F.col("rights")
     both = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     sizes = (
-        both.where(F.col(key).isNotNull())
-        .groupBy(key)
+        both.groupBy(key)
         .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
-        .withColumn("matches", F.col("lefts").cast("double") * F.col("rights"))
+        .withColumn("work", (lefts + TILE_SIDE).cast("double") * (rights + TILE_SIDE))
+    )
+    side = F.greatest(F.lit(TILE_SIDE), F.sqrt(F.col("work") / max_tiles))
+    return _heaviest(sizes, key, (2 * TILE_SIDE) ** 2).select(
+        key,
+        _pieces(lefts / side, max_tiles).alias("tile_rows"),
+        _pieces(rights / side, max_tiles).alias("tile_columns"),
     )
-    side = F.greatest(F.lit(tile_side), F.sqrt(F.col("matches") / max_tiles))
 
-    def stripes(count: str) -> Column:
-        return F.least(F.ceil(F.col(count) / side), F.lit(max_tiles)).cast("int")
 
-    return (
-        sizes.where(F.col("matches") > tile_side**2)
-        .orderBy(F.desc("matches"), key)
-        .limit(MAX_TILED_KEYS)
-        .select(key, stripes("lefts").alias("tile_rows"), stripes("rights").alias("tile_columns"))
-    )
+def _heaviest(sizes: DataFrame, key: str, min_work: int) -> DataFrame:
+    return sizes.where(F.col("work") > min_work).orderBy(F.desc("work"), key).limit(MAX_HOT_KEYS)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count narrow, already stored ``rows`` and mark them for broadcast if they are few.
+def _pieces(wanted: Column, most: int) -> Column:
+    return F.greatest(F.lit(1), F.least(F.ceil(wanted), F.lit(most))).cast("int")
 
-    Spark takes a summary of a large table to be large, and would shuffle the other side of
-    the join before it found out. More than ``max_rows`` are left to a shuffled join.
-    """
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+def _one_of(pieces: Column, rows: DataFrame) -> Column:
+    """A piece chosen by the row's content, so that a task that is run again chooses the same."""
+    return F.when(pieces > 1, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0)
+
+
+def _each_of(pieces: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(pieces, F.lit(1)) - 1))

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martline.workspace import checkpointed
+from martline.workspace import materialized
 
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
@@ -20,12 +20,12 @@ _ROW_IN_PARTITION = (1 << 33) - 1
 def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """``rows`` with ``slice``, which grows with ``order``, and ``slice_row``, counted from 1.
 
-    The result is checkpointed because slice bounds come from a sample: computed again after
+    The result is materialized because slice bounds come from a sample: computed again after
     a failure, the rows could fall into other slices than their summaries describe.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
-    return checkpointed(ordered.withColumns({"slice": F.spark_partition_id(), "slice_row": row}))
+    return materialized(ordered.withColumns({"slice": F.spark_partition_id(), "slice_row": row}))
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -60,8 +60,7 @@ def _carried(
     sliced: DataFrame, summary: Column, combine: Callable[[int, int], int], neutral: int
 ) -> Column:
     """For each row, the ``summary`` of all slices before its own, combined."""
-    summaries = dict(sliced.groupBy("slice").agg(summary).dropna().collect())
-    slices = sliced.rdd.getNumPartitions()
-    in_order = (summaries.get(number, neutral) for number in range(slices))
+    summaries = dict(sliced.groupBy("slice").agg(F.coalesce(summary, F.lit(neutral))).collect())
+    in_order = (summaries.get(number, neutral) for number in range(max(summaries, default=0)))
     carried = ",".join(f"{value}L" for value in accumulate(in_order, combine, initial=neutral))
     return F.expr(f"array({carried})[slice]")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martline.functions.json_text import to_json_with_nulls
 from martline.functions.rules import first_that_applies
+from martline.operators.joins import look_up
 
 
 def menu_items(restaurants: DataFrame) -> DataFrame:
@@ -28,8 +29,8 @@ def enrich_orders(orders: DataFrame, users: DataFrame, restaurants: DataFrame) -
 
     ``reason`` names the first thing that could not be resolved and is null for a good order.
     Items are looked up in the menu that comes with the restaurant's document, so orders are
-    never split into lines and gathered again. Both joins are many-to-one against a stored
-    table: Spark broadcasts it if it is small and otherwise splits hot users and restaurants.
+    never split into lines and gathered again. ``orders`` should be cached: with documents too
+    large to broadcast, they are also read to find the hot users and restaurants.
     """
     known_users = users.select("user_id", F.col("name").alias("user_name"), F.lit(True).alias("has_user"))
     known_restaurants = restaurants.select(
@@ -38,11 +39,9 @@ def enrich_orders(orders: DataFrame, users: DataFrame, restaurants: DataFrame) -
         "menu",
         F.coalesce("menu._id", F.array()).alias("menu_ids"),
     )
-    located = (
-        orders.join(known_users, "user_id", "left")
-        .join(known_restaurants, "restaurant_id", "left")
-        .withColumn("places", F.transform("items", _place_on_menu))
-    )
+    with_user = look_up(orders, known_users, "user_id", "left")
+    with_menu = look_up(with_user, known_restaurants, "restaurant_id", "left", counted=orders)
+    located = with_menu.withColumn("places", F.transform("items", _place_on_menu))
     reason = first_that_applies(
         {
             "unreadable": ~F.col("readable"),

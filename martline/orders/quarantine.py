@@ -8,6 +8,7 @@ from martline.orders.messages import decode_orders
 from martline.schemas import TOPIC_RECORD
 from martline.sinks.append import AppendTable
 from martline.sources.topics import Topic
+from martline.workspace import cached
 
 ENTRY_SCHEMA = "msg_seq bigint, msg_ts timestamp_ntz, object_id bigint, reason string, raw_value string"
 
@@ -48,8 +49,8 @@ class OrderQuarantine:
             self._release(unfinished, output)
         load = f"replay-{len(self._released.loads()) + 1:09d}"
         records = self.read().select("msg_seq", "msg_ts", F.col("raw_value").alias("msg_value"))
-        retried = enrich_orders(decode_orders(records), users, restaurants)
-        self._resolved.append(enriched_records(retried), load)
+        with cached(decode_orders(records)) as orders:
+            self._resolved.append(enriched_records(enrich_orders(orders, users, restaurants)), load)
         self._release(load, output)
         return self._resolved.read(load)
 

@@ -13,6 +13,7 @@ from martline import schemas
 from martline.functions.times import time_literal
 from martline.operators.decoding import decode_json
 from martline.operators.latest import latest_per_key
+from martline.operators.sizing import spread
 from martline.orders import reports, service
 from martline.orders.enrichment import enrich_orders, enriched_records, menu_items
 from martline.orders.messages import decode_orders, order_events, order_lines
@@ -20,13 +21,17 @@ from martline.orders.quarantine import OrderQuarantine
 from martline.sources.dataset import Dataset
 from martline.sources.topics import FolderTopic
 from martline.streaming.service import DRAIN
-from martline.workspace import new_folder
+from martline.workspace import cached, new_folder
 
 ORDERS = "order_messages"
 USERS = "user_documents"
 RESTAURANTS = "restaurant_documents"
 
 
+def _orders(spark: SparkSession, folder: str) -> DataFrame:
+    return decode_orders(spread(Dataset(spark, folder).read(ORDERS)))
+
+
 def order_staging_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the staging service over the order topic; one flat row per message it published."""
     data, warehouse = Dataset(spark, folder), new_folder(spark, "orders")
@@ -54,17 +59,17 @@ def order_events_upsert(
     spark: SparkSession, folder: str, second_load_from: date = date(2024, 1, 12)
 ) -> DataFrame:
     """Merge the order topic into the table of latest raw events, in two loads split by arrival."""
-    records = Dataset(spark, folder).read(ORDERS)
+    orders = _orders(spark, folder)
     events = service.order_events_table(spark, new_folder(spark, "orders"))
     earlier = F.col("msg_ts") < time_literal(second_load_from)
-    events.merge(order_events(decode_orders(records.where(earlier))), "first")
-    events.merge(order_events(decode_orders(records.where(~earlier))), "second")
+    events.merge(order_events(orders.where(earlier)), "first")
+    events.merge(order_events(orders.where(~earlier)), "second")
     return events.read()
 
 
 def order_lines_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per ordered item, without any lookup."""
-    return order_lines(decode_orders(Dataset(spark, folder).read(ORDERS)))
+    return order_lines(_orders(spark, folder))
 
 
 def menu_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,26 +81,25 @@ def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside the order messages that cannot be enriched, with reason and original text."""
     data = Dataset(spark, folder)
     quarantine = OrderQuarantine(spark, new_folder(spark, "orders"))
-    orders = decode_orders(data.read(ORDERS))
-    quarantine.add(enrich_orders(orders, data.read(USERS), data.read(RESTAURANTS)), "backlog")
+    with cached(_orders(spark, folder)) as orders:
+        quarantine.add(enrich_orders(orders, data.read(USERS), data.read(RESTAURANTS)), "backlog")
     return quarantine.read().drop("msg_ts")
 
 
 def missing_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that the lookup documents lack, and how many order messages each one blocks."""
     data = Dataset(spark, folder)
-    orders = decode_orders(data.read(ORDERS))
-    return reports.missing_keys(orders, data.read(USERS), data.read(RESTAURANTS))
+    return reports.missing_keys(_orders(spark, folder), data.read(USERS), data.read(RESTAURANTS))
 
 
 def enriched_orders_republish(spark: SparkSession, folder: str) -> DataFrame:
     """Refill the vault service's topic from the latest event of every order."""
     data = Dataset(spark, folder)
-    orders = decode_orders(data.read(ORDERS)).where(F.col("object_id").isNotNull())
-    latest = latest_per_key(orders, ["object_id"])
+    orders = _orders(spark, folder).where(F.col("object_id").isNotNull()).drop("msg_value")
     topic = FolderTopic(spark, new_folder(spark, "enriched-orders"))
-    enriched = enrich_orders(latest, data.read(USERS), data.read(RESTAURANTS))
-    topic.publish(enriched_records(enriched), "refill")
+    with cached(latest_per_key(orders, ["object_id"])) as latest:
+        enriched = enrich_orders(latest, data.read(USERS), data.read(RESTAURANTS))
+        topic.publish(enriched_records(enriched), "refill")
     return topic.read().select(
         F.col("msg_key").cast("bigint").alias("object_id"), "msg_seq", F.col("msg_value").alias("value")
     )
@@ -103,7 +107,7 @@ def enriched_orders_republish(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_stale_overwrites(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose stored event is out of date because an older version arrived last."""
-    return reports.stale_overwrites(decode_orders(Dataset(spark, folder).read(ORDERS)))
+    return reports.stale_overwrites(_orders(spark, folder))
 
 
 def order_intake_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:

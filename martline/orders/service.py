@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martline.functions.times import HOUR, epoch_micros, truncate, whole_seconds
 from martline.operators.latest import latest_per_key
+from martline.operators.sizing import spread
 from martline.orders.enrichment import enrich_orders, enriched_records
 from martline.orders.messages import EVENT_SCHEMA, decode_orders, order_events
 from martline.orders.quarantine import OrderQuarantine
@@ -16,7 +17,7 @@ from martline.sources.tables import Table
 from martline.sources.topics import Topic
 from martline.streaming.distinct import start_distinct_counting
 from martline.streaming.service import CONTINUOUS, Pace, progress_folder, start_service
-from martline.workspace import cached, feed
+from martline.workspace import cached, side_by_side, write_all
 
 LATE_AFTER_SECONDS = 3600
 
@@ -49,10 +50,13 @@ def start_staging_service(
     quarantine = OrderQuarantine(source.spark, warehouse)
 
     def handle(records: DataFrame, load: str) -> None:
-        with cached(decode_orders(records)) as orders:
-            events.merge(order_events(orders), load)
+        with cached(decode_orders(spread(records)), eager=True) as orders:
             enriched = enrich_orders(orders, users.read(), restaurants.read())
-            route_orders(enriched, output, quarantine, load)
+            side_by_side(
+                source.spark,
+                lambda: events.merge(order_events(orders), load),
+                lambda: route_orders(enriched, output, quarantine, load),
+            )
         events.discard_folded()
 
     progress = progress_folder(warehouse, "staging")
@@ -61,7 +65,7 @@ def start_staging_service(
 
 def route_orders(enriched: DataFrame, output: Topic, quarantine: OrderQuarantine, load: str) -> None:
     """Send every order to exactly one place: the outgoing topic or the quarantine."""
-    feed(
+    write_all(
         enriched,
         lambda: output.publish(enriched_records(enriched), load),
         lambda: quarantine.add(enriched, load),

@@ -3,10 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martline.counters.marts import CATEGORY_MART, PRODUCT_MART
+from martline.counters.marts import CATEGORY_MART, PRODUCT_MART, CounterMart
 from martline.counters.service import start_counter_service
 from martline.orders.service import start_staging_service
 from martline.sources.tables import Table
@@ -49,10 +48,16 @@ class OrderChain:
         spark = self.raw_orders.spark
         vault = Vault(spark, self.warehouse, [model.H_USER, model.H_PRODUCT, model.H_CATEGORY])
 
-        def resolved(counters: DataFrame, column: str, hub: model.VaultTable) -> DataFrame:
-            keys = vault.read(hub).select(hub.primary_key, *hub.business_keys).toDF(column, "business_key")
-            return counters.join(keys, column).withColumn(column, F.col("business_key")).select(*counters.columns)
-
-        products = resolved(PRODUCT_MART.listing(spark, self.warehouse), "item_id", model.H_PRODUCT)
-        categories = resolved(CATEGORY_MART.listing(spark, self.warehouse), "item_id", model.H_CATEGORY)
-        return resolved(products.union(categories), "user_id", model.H_USER)
+        def resolved(mart: CounterMart, items: model.VaultTable) -> DataFrame:
+            counters = mart.listing(spark, self.warehouse)
+            keyed = counters.withColumnsRenamed(
+                {"user_id": model.H_USER.primary_key, "item_id": items.primary_key}
+            )
+            return (
+                vault.with_business_keys(keyed, model.H_USER, items)
+                .withColumnRenamed(items.business_keys[0], "item_id")
+                .select(*counters.columns)
+            )
+
+        products = resolved(PRODUCT_MART, model.H_PRODUCT)
+        return products.union(resolved(CATEGORY_MART, model.H_CATEGORY))

@@ -40,6 +40,10 @@ class Folder:
         """Remove an entry. Callers pass only names that they have written in this run."""
         self._files.delete(self._entry(name), True)
 
+    def remove_at_exit(self, name: str) -> None:
+        """Like ``remove``, but only when the Spark application ends."""
+        self._files.deleteOnExit(self._entry(name))
+
     def write_hidden(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``rows`` to a new entry that readers ignore, and return its name."""
         name = f"_pending-{uuid.uuid4().hex}"

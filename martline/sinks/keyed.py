@@ -59,11 +59,15 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, load: str) -> None:
         """Fold ``changes`` into the table, unless a load of this name is already in it."""
+        self.merge_folded(self._fold(changes), load)
+
+    def merge_folded(self, changes: DataFrame, load: str) -> None:
+        """Like ``merge``, without the shuffle, for ``changes`` that have one row per key."""
         parts = self._parts()
         if any(part.load == load for part in parts):
             return
         number = self._next_number(parts)
-        parts.append(self._store(self._fold(changes), _Part(number, number, load)))
+        parts.append(self._store(changes, _Part(number, number, load)))
         span = 1
         while number % (span * FOLD_EVERY) == 0:
             span *= FOLD_EVERY

@@ -13,7 +13,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martline.session import shuffle_partitions
 from martline.sinks.folders import Folder
 
 
@@ -62,10 +61,10 @@ class DailyTable:
     def replace(self, rows: DataFrame, covers: Callable[[date], bool]) -> None:
         """Replace the days found in ``rows``, and empty every other day that the load ``covers``.
 
-        ``rows`` are read twice, first to find even sort ranges, so they should be cached.
+        Each partition of ``rows`` writes one sorted file for each day that it holds.
         """
-        ranged = rows.to(self._schema).repartitionByRange(shuffle_partitions(self._spark), *self._order)
-        written = self._folder.write_hidden(ranged.sortWithinPartitions(*self._order), [self._day])
+        in_order = rows.to(self._schema).sortWithinPartitions(*self._order)
+        written = self._folder.write_hidden(in_order, [self._day])
         fresh = set(self._folder.names(written))
         outdated = [name for name in self._folder.names() if name in fresh or covers(_day_of(name))]
         if outdated:

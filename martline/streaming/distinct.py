@@ -66,7 +66,7 @@ def start_distinct_counting(
         if load in table.loads():
             # Spark saves a batch's state while the batch is read, so a retry must read it too.
             batch.count()
-        table.merge(batch.groupBy(*keys).agg(*additions), load)
+        table.merge_folded(batch.groupBy(*keys).agg(*additions), load)
         table.discard_folded()
 
     with _defaults(stream.sparkSession, DISK_STATE):

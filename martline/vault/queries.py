@@ -62,11 +62,8 @@ def vault_load_stream(spark: SparkSession, folder: str) -> DataFrame:
         "entry.category_id AS h_category_pk",
     )
     hubs = Vault(spark, warehouse, [model.H_USER, model.H_PRODUCT])
-    return (
-        entries.join(hubs.read(model.H_USER), "h_user_pk")
-        .join(hubs.read(model.H_PRODUCT), "h_product_pk")
-        .select(*entries.columns[:4], "user_id", "product_id", *entries.columns[4:])
-    )
+    resolved = hubs.with_business_keys(entries, model.H_USER, model.H_PRODUCT)
+    return resolved.select(*entries.columns[:4], "user_id", "product_id", *entries.columns[4:])
 
 
 def vault_hub_user(spark: SparkSession, folder: str) -> DataFrame:

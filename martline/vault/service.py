@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martline.operators.decoding import QUARANTINE_SCHEMA
+from martline.operators.sizing import spread
 from martline.sinks.append import AppendTable
 from martline.sources.topics import Topic
 from martline.streaming.service import CONTINUOUS, Pace, progress_folder, start_service
@@ -25,7 +26,7 @@ def start_vault_service(source: Topic, output: Topic, warehouse: str, pace: Pace
     quarantine = vault_quarantine_table(source.spark, warehouse)
 
     def handle(records: DataFrame, load: str) -> None:
-        with cached(decode_enriched(records), eager=True) as messages:
+        with cached(decode_enriched(spread(records)), eager=True) as messages:
             orders = loadable_orders(messages)
             side_by_side(
                 source.spark,

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martline.operators.joins import look_up
 from martline.sinks.keyed import KeyedTable
 from martline.vault.messages import product_lines
 from martline.vault.model import TABLES, VaultTable
@@ -38,6 +39,14 @@ class Vault:
         """A table without the columns that only serve to order its loads."""
         return self.stored[table].read().drop("msg_seq", "line_no")
 
+    def with_business_keys(self, rows: DataFrame, *hubs: VaultTable) -> DataFrame:
+        """Add to ``rows``, which carry the surrogate keys of ``hubs``, their business keys."""
+        resolved = rows
+        for hub in hubs:
+            keys = self.read(hub).select(hub.primary_key, *hub.business_keys)
+            resolved = look_up(resolved, keys, hub.primary_key, "left", counted=rows)
+        return resolved
+
     def discard_folded(self) -> None:
         for stored in self.stored.values():
             stored.discard_folded()

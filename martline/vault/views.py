@@ -9,7 +9,7 @@ from martline.operators.joins import fan_out_join, look_up
 from martline.operators.latest import latest_per_key
 from martline.vault import model
 from martline.vault.store import Vault
-from martline.workspace import checkpointed
+from martline.workspace import materialized
 
 CATALOGUE_HUBS = (model.H_USER, model.H_RESTAURANT, model.H_PRODUCT, model.H_CATEGORY)
 
@@ -73,7 +73,7 @@ def current_orders(vault: Vault) -> DataFrame:
     buyers = vault.read(model.L_ORDER_USER).select("order_id", "user_id")
     names = vault.read(model.S_USER_NAMES).select("user_id", "username")
     return (
-        look_up(look_up(buyers, names, ["user_id"], "left"), orders, ["order_id"])
+        look_up(look_up(buyers, names, "user_id", "left"), orders, "order_id", counted=buyers)
         .fillna(0, ["product_count", "category_count"])
         .select("order_id", "user_id", "username", *orders.columns[1:])
     )
@@ -88,8 +88,9 @@ def product_entries(requests: DataFrame, vault: Vault) -> DataFrame:
     names = vault.read(model.S_PRODUCT_NAMES).selectExpr("product_id", "name AS product_name")
     products = vault.read(model.L_ORDER_PRODUCT).select("order_id", "product_id")
     key = ["order_id", "product_name"]
-    matched = look_up(look_up(products, names, ["product_id"]), _summed(requests, key), key)
-    return _for_each_buyer(matched, vault)
+    named = look_up(products, names.dropna(), "product_id").withColumn("line", F.struct(*key))
+    asked = _summed(requests, key).withColumn("line", F.struct(*key)).drop(*key)
+    return _for_each_buyer(look_up(named, asked, "line").drop("line"), vault)
 
 
 def category_entries(requests: DataFrame, vault: Vault) -> DataFrame:
@@ -110,4 +111,4 @@ def _summed(requests: DataFrame, key: list[str]) -> DataFrame:
 
 def _for_each_buyer(matched: DataFrame, vault: Vault) -> DataFrame:
     buyers = vault.read(model.L_ORDER_USER).select("order_id", "user_id")
-    return fan_out_join(checkpointed(matched), buyers, "order_id")
+    return fan_out_join(materialized(matched), buyers, "order_id")

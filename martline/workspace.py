@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from martline.sinks.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
@@ -33,12 +35,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/martline/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, store them in the shared folder and cut their lineage."""
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, which lasts until the run ends.
+
+    This cuts their lineage. Unlike ``checkpoint()`` it also gives Spark their true size; the
+    estimate that a checkpoint inherits is multiplied by every join and, in a loop, soon takes
+    longer to calculate than the loop's own work.
+    """
     spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    scratch = Folder(spark, f"{shared_folder(spark)}/martline/intermediate")
+    name = uuid.uuid4().hex
+    rows.write.parquet(scratch / name)
+    scratch.remove_at_exit(name)
+    return spark.read.schema(rows.schema).parquet(scratch / name)
 
 
 @contextmanager
@@ -66,7 +75,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     return [action.result() for action in running]
 
 
-def feed(rows: DataFrame, *writes: Callable[[], None]) -> None:
+def write_all(rows: DataFrame, *writes: Callable[[], None]) -> None:
     """Run ``writes`` that all draw on ``rows`` side by side, computing ``rows`` only once."""
     if len(writes) < 2:
         for write in writes:

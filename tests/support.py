@@ -1,14 +1,30 @@
 """Helpers for comparing results and for building small inputs."""
 
+import itertools
+import random
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from martline.schemas import SOURCE_TABLES
+from martline.sinks.folders import Folder
+from martline.sources.topics import FolderTopic
+
+# Makes small tables take the paths that large ones take: shuffled joins and several partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+# A zone whose clocks skip from 02:00 to 03:00 on 2022-10-02.
+FAR_ZONE = {"spark.sql.session.timeZone": "Australia/Adelaide"}
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -61,3 +77,46 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_topic(spark: SparkSession, folder: str, name: str, target: Path, files: int = 3) -> FolderTopic:
+    """A table's rows dealt at random into a few files, so that its batches come out of order."""
+    table = pq.read_table(f"{folder}/{name}.parquet")
+    positions = random.Random(name).sample(range(table.num_rows), table.num_rows)
+    (target / name).mkdir()
+    for number in range(files):
+        pq.write_table(table.take(positions[number::files]), target / name / f"{number}.parquet")
+    return FolderTopic(spark, str(target / name), SOURCE_TABLES[name])
+
+
+class SimulatedStop(Exception):
+    """Stands for a process that dies."""
+
+
+@contextmanager
+def stop_after(commits: int) -> Iterator[None]:
+    """Let that many outputs become visible, and stop the job right after the last of them."""
+    rename, count = Folder.rename, itertools.count(1)
+
+    def failing_rename(folder: Folder, name: str, new_name: str) -> None:
+        number = next(count)
+        if number <= commits:
+            rename(folder, name, new_name)
+        if number >= commits:
+            raise SimulatedStop
+
+    with mock.patch.object(Folder, "rename", failing_rename):
+        yield
+
+
+def run_with_stops(job: Callable[[], object], *stops: int) -> None:
+    """Stop ``job`` after each given number of commits in turn, then let it run to its end."""
+    for commits in stops:
+        with stop_after(commits), pytest.raises((SimulatedStop, StreamingQueryException)) as stop:
+            job()
+        assert SimulatedStop.__name__ in stop.exconly()
+    job()
