@@ -16,7 +16,7 @@ PERCENTILE_ACCURACY = 1000
 
 
 def missed_by_mark(transactions: DataFrame) -> DataFrame:
-    """The rows that a load at the start of every minute never takes, each with the ``mark`` it met.
+    """The rows that a load at the start of every minute never takes, with the ``mark`` they met.
 
     That mark is the newest ``transaction_dt`` that arrived in an earlier minute. It is worked
     out on one row per minute, so the transactions themselves are never sorted.
@@ -27,7 +27,7 @@ def missed_by_mark(transactions: DataFrame) -> DataFrame:
     marks = with_earlier_maximum(minutes, order="minute", value="newest", floor=0, name="mark")
     marks = marks.select("minute", from_epoch_micros(F.col("mark")).alias("mark"))
     return (
-        look_up(rows, marks, "minute")
+        look_up(rows, marks, "minute", "left")
         .where(time.isNull() | (time <= F.col("mark")))
         .select(*transactions.columns, "mark")
     )
@@ -35,13 +35,15 @@ def missed_by_mark(transactions: DataFrame) -> DataFrame:
 
 def estimated_daily_counts(transactions: DataFrame) -> DataFrame:
     """Rows, and estimated distinct transactions and senders, per report date and currency."""
+    operations = distinct_sketch(joined_operation_key())
+    senders = distinct_sketch(F.col("account_number_from"))
     return (
         settled(transactions)
         .groupBy(*report_key())
         .agg(
             F.count("*").alias("row_count"),
-            F.theta_sketch_estimate(distinct_sketch(joined_operation_key())).alias("approx_transactions"),
-            F.theta_sketch_estimate(distinct_sketch(F.col("account_number_from"))).alias("approx_accounts"),
+            F.theta_sketch_estimate(operations).alias("approx_transactions"),
+            F.theta_sketch_estimate(senders).alias("approx_accounts"),
         )
     )
 
@@ -65,9 +67,13 @@ def amount_percentiles(transactions: DataFrame) -> DataFrame:
 
 def account_groups(transactions: DataFrame) -> DataFrame:
     """Each account with the lowest account and the size of the group that transfers tie it to."""
-    transfers = transactions.where("status = 'done' AND account_number_from > 0 AND account_number_to > 0")
+    transfers = transactions.where(
+        "status = 'done' AND account_number_from > 0 AND account_number_to > 0"
+    )
     members = connected_components(transfers.select("account_number_from", "account_number_to"))
-    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    groups = members.groupBy("component").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    )
     return look_up(members, groups, "component").select(
         F.col("node").alias("account_number"), "group_id", "group_size"
     )

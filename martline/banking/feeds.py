@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martline.functions.text import is_uuid
-from martline.functions.times import MILLISECOND, truncate
+from martline.functions.times import MICROSECOND, MILLISECOND, truncate
 
 
 @dataclass(frozen=True)
@@ -19,9 +19,9 @@ class Field:
     uuid: bool = False
     max_bytes: int | None = None
 
-    def violations(self, value: Column) -> dict[str, Column]:
-        """For each of this column's rules, by name, whether ``value`` breaks it."""
-        rules = {}
+    def violations(self) -> dict[str, Column]:
+        """For each of this column's rules, by name, whether a row breaks it."""
+        value, rules = F.col(self.name), {}
         if self.required:
             rules["not_null"] = value.isNull()
         if self.uuid:
@@ -51,6 +51,11 @@ class Feed:
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def order(self) -> list[str]:
+        """The columns by which the staging table is sorted."""
+        return list(dict.fromkeys([self.time_column, *self.primary_key]))
+
     def at_stored_precision(self, rows: DataFrame) -> DataFrame:
         """Cut the time column down to the unit in which the staging table keeps it."""
         return rows.withColumn(self.time_column, truncate(F.col(self.time_column), self.time_unit))
@@ -66,7 +71,7 @@ RATES = Feed(
     ),
     primary_key=("date_update", "currency_code", "currency_code_with"),
     time_column="date_update",
-    time_unit=1,
+    time_unit=MICROSECOND,
     workflow_key="currencies_to_stg_workflow",
     batch_limit=10_000,
 )
@@ -90,3 +95,5 @@ TRANSACTIONS = Feed(
     workflow_key="transactions_to_stg_workflow",
     batch_limit=50_000,
 )
+
+FEEDS = (RATES, TRANSACTIONS)

@@ -1,16 +1,18 @@
-"""High-water marks: for each loader, the time up to which its source has been staged."""
+"""High-water marks: for each loader, the time up to which its source has been worked off."""
 
+import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.functions.json_text import parse_object
 from martline.functions.times import EPOCH, OPTIONAL_SECONDS, parse_time, time_literal
+from martline.operators.decoding import decode_json
 from martline.schemas import SETTINGS
-from martline.sinks.keyed import KeyedTable
+from martline.sinks.replacing import Snapshot
 
 MARK_FIELD = "last_loaded_id"
 
@@ -21,71 +23,75 @@ def read_marks(settings: DataFrame) -> DataFrame:
     Settings are JSON, either plain or quoted like a CSV field. Where that row holds no usable
     mark, the mark is the start of 1970 and ``is_default`` is true.
     """
+    chosen = settings.groupBy("workflow_key").agg(
+        F.min(F.struct("id", "workflow_settings")).alias("chosen"),
+        F.count("*").alias("stored_rows"),
+    )
     text = F.col("chosen.workflow_settings")
-    inner = F.substring(text, 2, F.length(text) - 2)
-    is_quoted = text.startswith('"') & text.endswith('"')
-    plain = F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
-    saved = parse_time(F.col("written"), OPTIONAL_SECONDS)
-    return (
-        settings.groupBy("workflow_key")
-        .agg(F.min(F.struct("id", "workflow_settings")).alias("chosen"), F.count("*").alias("stored_rows"))
-        .withColumn("written", parse_object(plain, f"{MARK_FIELD} string")[MARK_FIELD])
-        .select(
-            "workflow_key",
-            "chosen.id",
-            F.coalesce(saved, time_literal(EPOCH)).alias("mark"),
-            saved.isNull().alias("is_default"),
-            "stored_rows",
-        )
+    unquoted = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+    plain = F.when(text.startswith('"') & text.endswith('"'), unquoted).otherwise(text)
+    saved = parse_time(F.col(MARK_FIELD), OPTIONAL_SECONDS)
+    return decode_json(chosen.withColumn("msg_value", plain), f"{MARK_FIELD} string").select(
+        "workflow_key",
+        "chosen.id",
+        F.coalesce(saved, time_literal(EPOCH)).alias("mark"),
+        saved.isNull().alias("is_default"),
+        "stored_rows",
     )
 
 
+class _Setting(NamedTuple):
+    id: str
+    mark: datetime
+
+    @property
+    def text(self) -> str:
+        written = self.mark.isoformat(" ", "microseconds")
+        return json.dumps({MARK_FIELD: written}, separators=(",", ":"))
+
+
 class SettingsTable:
     """The loaders' saved state. Until the first save it shows the ``initial`` rows, if any.
 
-    Each save stores the whole table as a new version, so a stop never leaves a workflow
-    without its row.
+    Each save replaces the table as a whole, so a stop never leaves a workflow without its row.
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
         self._spark = spark
-        self._stored = KeyedTable(spark, path, SETTINGS, fold=lambda rows: rows)
+        self._stored = Snapshot(spark, path, SETTINGS)
         self._initial = initial
-        self._known_marks: dict[str, datetime] = {}
+        self._known: dict[str, _Setting] = {}
+
+    def create(self) -> None:
+        """Store the table if it is absent."""
+        if not self._stored.exists():
+            self._stored.replace(self.read())
 
     def read(self) -> DataFrame:
-        use_initial = self._initial is not None and not self._stored.loads()
+        use_initial = self._initial is not None and not self._stored.exists()
         return self._initial if use_initial else self._stored.read()
 
     def mark(self, workflow_key: str) -> datetime:
-        if workflow_key not in self._known_marks:
-            found = read_marks(self.read().where(F.col("workflow_key") == workflow_key)).first()
-            self._known_marks[workflow_key] = found.mark if found else EPOCH
-        return self._known_marks[workflow_key]
+        """The workflow's saved mark, or the start of 1970."""
+        self._fetch([workflow_key])
+        return self._known[workflow_key].mark
 
     def save(self, marks: Mapping[str, datetime]) -> None:
         """Replace all rows of each named workflow by one that holds its mark and its lowest id."""
         if not marks:
             return
-        new_rows = [
-            F.struct(
-                F.lit(key).alias("workflow_key"),
-                F.lit(str(uuid.uuid4())).alias("new_id"),
-                F.lit(f'{{"{MARK_FIELD}":"{mark.isoformat(" ", "microseconds")}"}}').alias("new_settings"),
-            )
-            for key, mark in marks.items()
-        ]
-        current = self.read()
-        is_saved = F.col("workflow_key").isin(list(marks))
-        replacements = (
-            self._spark.range(1, numPartitions=1)
-            .select(F.inline(F.array(*new_rows)))
-            .unionByName(current.where(is_saved), allowMissingColumns=True)
-            .groupBy("workflow_key")
-            .agg(
-                F.coalesce(F.min("id"), F.min("new_id")).alias("id"),
-                F.min("new_settings").alias("workflow_settings"),
-            )
-        )
-        self._stored.replace(current.where(~is_saved).unionByName(replacements))
-        self._known_marks.update(marks)
+        self._fetch(marks)
+        changed = {key: self._known[key]._replace(mark=mark) for key, mark in marks.items()}
+        rows = [F.struct(*map(F.lit, (new.id, key, new.text))) for key, new in changed.items()]
+        replacements = self._spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+        others = self.read().where(~F.col("workflow_key").isin(list(marks)))
+        self._stored.replace(others.union(replacements))
+        self._known.update(changed)
+
+    def _fetch(self, workflow_keys: Iterable[str]) -> None:
+        wanted = [key for key in workflow_keys if key not in self._known]
+        if wanted and (self._initial is not None or self._stored.exists()):
+            for row in read_marks(self.read().where(F.col("workflow_key").isin(wanted))).collect():
+                self._known[row.workflow_key] = _Setting(row.id, row.mark)
+        for key in wanted:
+            self._known.setdefault(key, _Setting(str(uuid.uuid4()), EPOCH))

@@ -31,7 +31,11 @@ class MetricsMart:
         self.rejects = DailyTable(spark, f"{path}_rej", f"{MART_SCHEMA}, reason string", *layout)
 
     def load(
-        self, transactions: DataFrame, rates: DataFrame, first: date = FIRST_RUN_DATE, last: date = date.max
+        self,
+        transactions: DataFrame,
+        rates: DataFrame,
+        first: date = FIRST_RUN_DATE,
+        last: date = date.max,
     ) -> None:
         """Compute the run dates ``first`` to ``last`` in one pass and replace exactly those."""
         metrics = daily_metrics(for_run_dates(transactions, first, last), rates)
@@ -45,7 +49,9 @@ class MetricsMart:
 
         def figures(when: str) -> DataFrame:
             return self.read_all().selectExpr(
-                *MART_KEY, f"amount_total AS amount_{when}", f"cnt_accounts_make_transactions AS accounts_{when}"
+                *MART_KEY,
+                f"amount_total AS amount_{when}",
+                f"cnt_accounts_make_transactions AS accounts_{when}",
             )
 
         touched = settled(late).groupBy(*report_key()).agg(F.count("*").alias("late_rows"))
@@ -53,18 +59,21 @@ class MetricsMart:
         dates = {row.date_update for row in before.select("date_update").distinct().collect()}
         if dates:
             run_date = F.date_add(F.col("transaction_dt").cast("date"), 1)
-            affected = for_run_dates(transactions, min(dates), max(dates)).where(run_date.isin(dates))
+            span = for_run_dates(transactions, min(dates), max(dates))
+            affected = span.where(run_date.isin(dates))
             self._replace(daily_metrics(affected, rates), lambda day: day in dates)
+        accounts = ["accounts_before", "accounts_after"]
         return (
             before.join(figures("after"), MART_KEY, "left")
-            .fillna(0, ["accounts_before", "accounts_after"])
-            .select(*MART_KEY, "late_rows", "amount_before", "amount_after", "accounts_before", "accounts_after")
+            .fillna(0, accounts)
+            .select(*MART_KEY, "late_rows", "amount_before", "amount_after", *accounts)
         )
 
     def read_all(self) -> DataFrame:
         """Every computed group, with ``accepted`` saying which of the two tables holds it."""
         accepted = self.accepted.read().withColumn("accepted", F.lit(True))
-        return accepted.union(self.rejects.read().drop("reason").withColumn("accepted", F.lit(False)))
+        rejected = self.rejects.read().drop("reason").withColumn("accepted", F.lit(False))
+        return accepted.union(rejected)
 
     def _replace(self, metrics: DataFrame, covers: Callable[[date], bool]) -> None:
         reason = first_that_applies(

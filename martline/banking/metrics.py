@@ -71,16 +71,15 @@ def _exact(rate: Column) -> Column:
 def signed_amount() -> Column:
     """The amount with the direction of its status, as a decimal whose sums cannot overflow."""
     amount = F.col("amount").cast("decimal(19,0)")
-    return F.coalesce(*(F.when(F.col("status") == status, amount * sign) for status, sign in SIGNS.items()))
+    signed = [F.when(F.col("status") == status, amount * sign) for status, sign in SIGNS.items()]
+    return F.coalesce(*signed)
 
 
 def in_base_currency(amount: Column, base_currency: int = BASE_CURRENCY) -> Column:
     """Convert an amount by the day rate joined to it. Null if a needed rate is missing."""
-    unconverted = amount * F.coalesce("rate_rows", F.lit(1))
-    converted = amount * F.col("rate")
-    return F.when(F.col("currency_code") == base_currency, unconverted.cast("decimal(38,6)")).otherwise(
-        converted.cast("decimal(38,6)")
-    )
+    unconverted = (amount * F.coalesce("rate_rows", F.lit(1))).cast("decimal(38,6)")
+    converted = (amount * F.col("rate")).cast("decimal(38,6)")
+    return F.when(F.col("currency_code") == base_currency, unconverted).otherwise(converted)
 
 
 def joined_operation_key() -> Column:
@@ -97,17 +96,24 @@ def _distinct_counts(*operation: Column | str) -> list[Column]:
 
 def _finished(groups: DataFrame, amount_total: Column, *keys: Column | str) -> DataFrame:
     per_account = F.col("cnt_transactions") / F.col("cnt_accounts_make_transactions")
-    derived = {"amount_total": amount_total.cast("double"), "avg_transactions_per_account": per_account}
+    derived = {
+        "amount_total": amount_total.cast("double"),
+        "avg_transactions_per_account": per_account,
+    }
     return groups.withColumns(derived).select(*keys, *METRICS)
 
 
 def report_key() -> list[Column]:
     """A day's figures are published under the next day's date, on which they are computed."""
-    return [F.date_add("transaction_day", 1).alias("date_update"), F.col("currency_code").alias("currency_from")]
+    run_date = F.date_add("transaction_day", 1)
+    return [run_date.alias("date_update"), F.col("currency_code").alias("currency_from")]
 
 
 def daily_metrics(
-    transactions: DataFrame, rates: DataFrame, corrected: bool = False, base_currency: int = BASE_CURRENCY
+    transactions: DataFrame,
+    rates: DataFrame,
+    corrected: bool = False,
+    base_currency: int = BASE_CURRENCY,
 ) -> DataFrame:
     """The four metrics per ``date_update`` and ``currency_from``.
 
@@ -125,13 +131,17 @@ def daily_metrics(
     return priced_days(totals, day_rates, base_currency)
 
 
-def priced_days(totals: DataFrame, day_rates: DataFrame, base_currency: int = BASE_CURRENCY) -> DataFrame:
+def priced_days(
+    totals: DataFrame, day_rates: DataFrame, base_currency: int = BASE_CURRENCY
+) -> DataFrame:
     """Daily metrics from each day's and currency's unconverted ``amount`` and distinct counts."""
     priced = totals.join(day_rates, RATE_KEY, "left")
     return _finished(priced, in_base_currency(F.col("amount"), base_currency), *report_key())
 
 
-def weekly_metrics(transactions: DataFrame, rates: DataFrame, base_currency: int = BASE_CURRENCY) -> DataFrame:
+def weekly_metrics(
+    transactions: DataFrame, rates: DataFrame, base_currency: int = BASE_CURRENCY
+) -> DataFrame:
     """The four metrics per week from Monday, for each currency and for ``all`` together.
 
     Amounts add up from daily sums. Distinct counts do not, so they are taken from the rows.
@@ -141,7 +151,8 @@ def weekly_metrics(transactions: DataFrame, rates: DataFrame, base_currency: int
 
     def per_week(rows: DataFrame, *aggregates: Column) -> DataFrame:
         labelled = rows.withColumns({**week, "currency": F.col("currency_code").cast("string")})
-        return labelled.groupingSets([key, key[:1]], *key).agg(*aggregates).fillna({"currency": "all"})
+        groups = labelled.groupingSets([key, ["week_start"]], *key)
+        return groups.agg(*aggregates).fillna({"currency": "all"})
 
     rows = settled(transactions)
     daily_amounts = (
@@ -149,7 +160,8 @@ def weekly_metrics(transactions: DataFrame, rates: DataFrame, base_currency: int
         .agg(F.sum(signed_amount()).alias("amount"))
         .join(all_rates_per_day(rates, base_currency), RATE_KEY, "left")
     )
-    amounts = per_week(daily_amounts, F.sum(in_base_currency(F.col("amount"), base_currency)).alias("amount"))
+    converted = in_base_currency(F.col("amount"), base_currency)
+    amounts = per_week(daily_amounts, F.sum(converted).alias("amount"))
     counts = per_week(rows, *_distinct_counts(joined_operation_key()))
     return _finished(counts.join(amounts, key), F.col("amount"), *key)
 
@@ -170,9 +182,12 @@ def converted_transactions(
     )
 
 
-def rate_gaps(transactions: DataFrame, rates: DataFrame, base_currency: int = BASE_CURRENCY) -> DataFrame:
+def rate_gaps(
+    transactions: DataFrame, rates: DataFrame, base_currency: int = BASE_CURRENCY
+) -> DataFrame:
     """The days and currencies that need a rate and have none (``missing``) or ``multiple``."""
-    usable = base_rates(rates, base_currency).groupBy(*RATE_KEY).agg(F.count("rate").alias("rate_rows"))
+    published = base_rates(rates, base_currency)
+    usable = published.groupBy(*RATE_KEY).agg(F.count("rate").alias("rate_rows"))
     return (
         settled(transactions)
         .where(F.col("currency_code") != base_currency)

@@ -53,7 +53,7 @@ def rates_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transactions_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the next 50,000 transactions above the saved mark; every row taken, with the new mark."""
+    """Stage the next 50,000 transactions above the saved mark; the rows taken and the new mark."""
     return _next_increment(spark, folder, TRANSACTIONS)
 
 
@@ -66,7 +66,10 @@ def staging_catch_up(spark: SparkSession, folder: str, limit: int = BULK_LIMIT)
         return (
             _everything_taken(staging, feed, "data_day")
             .groupBy(F.lit(feed.name).alias("dest_table"), "data_day")
-            .agg(F.count_if("accepted").alias("staged_rows"), F.count_if(~F.col("accepted")).alias("rejected_rows"))
+            .agg(
+                F.count_if("accepted").alias("staged_rows"),
+                F.count_if(~F.col("accepted")).alias("rejected_rows"),
+            )
             .withColumn("final_mark", time_literal(staging.settings.mark(feed.workflow_key)))
         )
 
@@ -100,7 +103,7 @@ def rates_csv_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def transactions_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write all source transactions as headerless CSV; one row per line written."""
-    return export_csv(_transactions(spark, folder), TRANSACTIONS, new_folder(spark, "transactions-csv"))
+    return export_csv(_transactions(spark, folder), TRANSACTIONS, new_folder(spark, "csv"))
 
 
 def staging_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +118,7 @@ def workflow_marks_read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def workflow_marks_replace(spark: SparkSession, folder: str) -> DataFrame:
-    """Move both loaders' marks to their newest source times, as after a full load; all settings."""
+    """Move both loaders' marks to the newest source times, as after a full load; all settings."""
     data = Dataset(spark, folder)
     newest = {
         feed.workflow_key: data.read(source).agg(F.max(feed.time_column)).first()[0]
@@ -131,7 +134,9 @@ def transactions_missed_by_mark(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.missed_by_mark(_transactions(spark, folder))
 
 
-def global_metrics_daily_load(spark: SparkSession, folder: str, run_date: date = date(2022, 10, 16)) -> DataFrame:
+def global_metrics_daily_load(
+    spark: SparkSession, folder: str, run_date: date = date(2022, 10, 16)
+) -> DataFrame:
     """Store one run date's metrics in the mart; all its groups, accepted or not."""
     mart = MetricsMart(spark, new_folder(spark, "bank"))
     mart.load(_transactions(spark, folder), _rates(spark, folder), run_date, run_date)
@@ -150,8 +155,9 @@ def global_metrics_backfill(
 def global_metrics_late_restatement(
     spark: SparkSession, folder: str, first: date = FIRST_RUN_DATE, last: date = date(2022, 11, 1)
 ) -> DataFrame:
-    """Publish each run date from the rows that had arrived by then, restate it and show the moves."""
-    transactions, rates = for_run_dates(_transactions(spark, folder), first, last), _rates(spark, folder)
+    """Publish each run date from the rows that had arrived by then; restate it, show the moves."""
+    transactions = for_run_dates(_transactions(spark, folder), first, last)
+    rates = _rates(spark, folder)
     is_late = F.col("arrived_at").cast("date") > F.col("transaction_dt").cast("date")
     mart = MetricsMart(spark, new_folder(spark, "bank"))
     mart.load(transactions.where(~is_late), rates, first, last)
@@ -160,15 +166,16 @@ def global_metrics_late_restatement(
 
 def global_metrics_latest_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The daily metrics in their corrected form: one rate per day, key columns kept apart."""
-    return metrics.daily_metrics(_transactions(spark, folder), _rates(spark, folder), corrected=True)
+    transactions, rates = _transactions(spark, folder), _rates(spark, folder)
+    return metrics.daily_metrics(transactions, rates, corrected=True)
 
 
 def global_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the daily metrics up to date while the transactions stream in."""
-    warehouse = new_folder(spark, "bank")
-    source = Dataset(spark, folder).topic(SOURCES[TRANSACTIONS])
-    streams.start_live_metrics(source, warehouse, DRAIN).awaitTermination()
-    return streams.read_live_metrics(warehouse, _rates(spark, folder))
+    data, warehouse = Dataset(spark, folder), new_folder(spark, "bank")
+    source, rates = data.topic(SOURCES[TRANSACTIONS]), data.table(SOURCES[RATES])
+    streams.start_live_metrics(source, rates, warehouse, DRAIN).awaitTermination()
+    return streams.live_metrics_table(spark, warehouse).read()
 
 
 def operation_status_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,6 +216,8 @@ def linked_account_groups(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.account_groups(_transactions(spark, folder))
 
 
-def chargeback_risk_scores(spark: SparkSession, folder: str, learn_before: date = date(2022, 11, 1)) -> DataFrame:
+def chargeback_risk_scores(
+    spark: SparkSession, folder: str, learn_before: date = date(2022, 11, 1)
+) -> DataFrame:
     """The chargeback risk of each payment completed from a date on, learned from earlier ones."""
     return chargeback_risk(_transactions(spark, folder), learn_before)

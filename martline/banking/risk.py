@@ -53,10 +53,10 @@ def chargeback_risk(transactions: DataFrame, learn_before: date) -> DataFrame:
     """
     operations = materialized(completed_operations(transactions))
     is_past = F.col("done_at") < time_literal(learn_before)
-    cases = materialized(
-        operations.where(is_past).groupBy(*FEATURES, F.col("charged_back").cast("double").alias("label")).count()
-    )
-    return _scored(operations.where(~is_past), cases).select(*OPERATION_KEY, "done_at", "charged_back", "risk")
+    label = F.col("charged_back").cast("double").alias("label")
+    cases = materialized(operations.where(is_past).groupBy(*FEATURES, label).count())
+    scored = _scored(operations.where(~is_past), cases)
+    return scored.select(*OPERATION_KEY, "done_at", "charged_back", "risk")
 
 
 def _scored(operations: DataFrame, cases: DataFrame) -> DataFrame:
@@ -64,7 +64,10 @@ def _scored(operations: DataFrame, cases: DataFrame) -> DataFrame:
     if len(outcomes) < 2:
         return operations.withColumn("risk", F.lit(outcomes[0] if outcomes else 0.0))
     hasher = FeatureHasher(
-        numFeatures=HASHED_FEATURES, inputCols=FEATURES, categoricalCols=CATEGORICAL_FEATURES, outputCol="features"
+        numFeatures=HASHED_FEATURES,
+        inputCols=FEATURES,
+        categoricalCols=CATEGORICAL_FEATURES,
+        outputCol="features",
     )
     regression = LogisticRegression(weightCol="count", regParam=REGULARISATION, tol=1e-4)
     predicted = regression.fit(hasher.transform(cases)).transform(hasher.transform(operations))

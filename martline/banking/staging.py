@@ -1,26 +1,32 @@
 """Loading the staging tables: incrementally from their sources, or in bulk from CSV."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime
+import math
+import re
+import uuid
+from dataclasses import dataclass, replace
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.banking.feeds import RATES, TRANSACTIONS, Feed
+from martline.banking.feeds import FEEDS, RATES, TRANSACTIONS, Feed
 from martline.banking.marks import SettingsTable
 from martline.banking.validation import check_lines, check_rows, csv_line
+from martline.functions.times import EPOCH
 from martline.session import shuffle_partitions
 from martline.sinks.append import AppendTable
 from martline.sources.tables import Table
-from martline.workspace import cached, side_by_side
+from martline.workspace import cached, materialized, side_by_side
 
 log = logging.getLogger(__name__)
 
 # A batch limit for working off a whole history, where each increment should fill a cluster.
 BULK_LIMIT = 50_000_000_000
+# Fewer rows of one day are not worth a file of their own.
+MIN_ROWS_PER_FILE = 250_000
 
+MISSED_LOAD_PREFIX = "missed-"
 _TIME_IN_LOAD_NAME = "%Y%m%dT%H%M%S.%f"
 
 
@@ -30,23 +36,29 @@ class Increment:
 
     after: datetime
     until: datetime
+    rows_found: int | None = None
+
+    @staticmethod
+    def load_prefix(after: datetime) -> str:
+        return f"after-{after:{_TIME_IN_LOAD_NAME}}-until-"
 
     @property
     def load(self) -> str:
-        return f"after-{self.after:{_TIME_IN_LOAD_NAME}}-until-{self.until:{_TIME_IN_LOAD_NAME}}"
+        return f"{self.load_prefix(self.after)}{self.until:{_TIME_IN_LOAD_NAME}}"
 
-    @classmethod
-    def begun(cls, after: datetime, loads: Sequence[str]) -> "Increment | None":
-        """The increment above ``after`` that one of the stored ``loads`` belongs to, if any."""
-        start = f"after-{after:{_TIME_IN_LOAD_NAME}}-until-"
-        ends = [load.removeprefix(start) for load in loads if load.startswith(start)]
-        return cls(after, datetime.strptime(ends[0], _TIME_IN_LOAD_NAME)) if ends else None
+    @staticmethod
+    def end_of(load: str) -> datetime:
+        """The ``until`` in the name of an increment. Other loads can hold rows of any time."""
+        named = re.fullmatch(r"after-[\dT.]+-until-([\dT.]+)", load)
+        return datetime.strptime(named[1], _TIME_IN_LOAD_NAME) if named else datetime.max
 
 
 class StagingArea:
-    """The staging, rejects and settings tables under ``warehouse``, created where absent."""
+    """The staging, rejects and settings tables under ``warehouse``."""
 
-    def __init__(self, spark: SparkSession, warehouse: str, initial_settings: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, warehouse: str, initial_settings: DataFrame | None = None
+    ):
         self._spark = spark
         self._path = f"{warehouse}/staging"
         self.settings = SettingsTable(spark, f"{self._path}/srv_wf_settings", initial_settings)
@@ -58,10 +70,17 @@ class StagingArea:
 
     def rejects(self, feed: Feed) -> AppendTable:
         """The refused rows with their fault, their CSV form and the values that could be read."""
-        schema = f"line_id bigint, reason string, bad_column string, csv_line string, {feed.schema}, data_day date"
+        fault = "reason string, bad_column string, csv_line string"
+        schema = f"line_id bigint, {fault}, {feed.schema}, data_day date"
         return AppendTable(self._spark, f"{self._path}/{feed.name}_rej", schema)
 
-    def load_increment(self, feed: Feed, source: Table, limit: int | None = None) -> Increment | None:
+    def staged_since(self, feed: Feed, first_day: date) -> DataFrame:
+        """The accepted rows from ``first_day`` on. Older increments are not even listed."""
+        return _since(self.staged(feed), first_day)
+
+    def load_increment(
+        self, feed: Feed, source: Table, limit: int | None = None
+    ) -> Increment | None:
         """Stage the oldest ``limit`` source rows above the saved mark, and save the new mark.
 
         Rows that tie with the last are taken too, since the next run starts strictly after
@@ -70,21 +89,19 @@ class StagingArea:
         limit has changed. Returns None, and writes nothing, if there are no new rows.
         """
         after = self.settings.mark(feed.workflow_key)
-        increment = Increment.begun(after, self.staged(feed).loads() + self.rejects(feed).loads())
-        if increment is None:
+        prefix = Increment.load_prefix(after)
+        if begun := self.staged(feed).loads(prefix) + self.rejects(feed).loads(prefix):
+            until = Increment.end_of(begun[0])
+        else:
             until = source.batch_end(feed.time_column, after, limit or feed.batch_limit)
-            if until is None:
-                log.info("%s: found 0 rows after %s", feed.name, after)
-                return None
-            increment = Increment(after, until)
-        rows = check_rows(source.read_between(feed.time_column, after, increment.until), feed)
-        origin = {
-            "line_id": F.lit(None).cast("bigint"),
-            "csv_line": F.when(F.col("fault").isNotNull(), csv_line(feed)),
-        }
-        self._store(feed, rows.withColumns(origin), increment.load)
-        self.settings.save({feed.workflow_key: increment.until})
-        return increment
+        if until is None:
+            log.info("%s: found 0 rows after %s", feed.name, after)
+            return None
+        increment = Increment(after, until)
+        with source.rows_between(feed.time_column, after, until) as rows:
+            found = self._store(feed, check_rows(rows, feed), increment.load)
+        self.settings.save({feed.workflow_key: until})
+        return replace(increment, rows_found=found)
 
     def load_next(
         self,
@@ -105,32 +122,69 @@ class StagingArea:
         rate_limit: int = RATES.batch_limit,
         transaction_limit: int = TRANSACTIONS.batch_limit,
     ) -> None:
-        """Load increments, starting at the saved marks, until neither source has new rows."""
+        """Load increments, starting at the saved marks, until neither source has new rows.
+
+        Afterwards all tables exist, even if there was nothing to load.
+        """
         while self.load_next(rates, transactions, rate_limit, transaction_limit):
             pass
+        for feed in FEEDS:
+            self.staged(feed).create()
+            self.rejects(feed).create()
+        self.settings.create()
+
+    def load_missed(self, feed: Feed, source: Table, first_day: date = EPOCH.date()) -> str:
+        """Stage the rows from ``first_day`` on that reached the source after the mark had passed.
+
+        They are the source's rows up to the mark less those already taken, copy for copy, so
+        the job can be repeated or stopped at any point. Returns the name of the load.
+        """
+        after = max(EPOCH, datetime.combine(first_day, time()) - timedelta(microseconds=1))
+        mark = self.settings.mark(feed.workflow_key)
+        accepted, rejected = (
+            _since(table, first_day).where("line_id IS NULL").select(*feed.columns)
+            for table in (self.staged(feed), self.rejects(feed))
+        )
+        with source.rows_between(feed.time_column, after, mark) as rows:
+            due = feed.at_stored_precision(rows).select(*feed.columns)
+            missed = materialized(due.exceptAll(accepted.union(rejected)))
+        load = MISSED_LOAD_PREFIX + uuid.uuid4().hex
+        self._store(feed, check_rows(missed, feed), load)
+        return load
 
     def load_csv(self, feed: Feed, lines: DataFrame, load: str) -> None:
         """Bulk load ``lines`` (``line_id``, ``csv_line``). A bad line never stops the load."""
-        self._store(feed, check_lines(lines, feed), load)
-
-    def _store(self, feed: Feed, checked: DataFrame, load: str) -> None:
-        dated = feed.at_stored_precision(checked).withColumn("data_day", F.col(feed.time_column).cast("date"))
-        order = list(dict.fromkeys([feed.time_column, *feed.primary_key]))
-        with cached(dated) as rows:
-            log.info("%s: found %d rows for load %s", feed.name, rows.count(), load)
-            # The input partition breaks ties, so that very many copies of one row can be split.
-            accepted = (
-                rows.where(F.col("fault").isNull())
-                .withColumn("origin", F.spark_partition_id())
-                .repartitionByRange(shuffle_partitions(self._spark), *order, "origin")
-                .sortWithinPartitions("data_day", *order)
-            )
-            rejected = rows.where(F.col("fault").isNotNull()).select("*", "fault.*")
-            side_by_side(
-                self._spark,
-                lambda: self.staged(feed).append(accepted, load),
-                lambda: self.rejects(feed).append(rejected, load),
-            )
+        with cached(check_lines(lines, feed)) as checked:
+            self._store(feed, checked, load)
+
+    def _store(self, feed: Feed, checked: DataFrame, load: str) -> int:
+        """Write the rows with a ``reason`` to the rejects, the others to staging; count all."""
+        day = F.col(feed.time_column).cast("date")
+        found, days = checked.agg(F.count("*"), F.size(F.collect_set(day))).first()
+        log.info("%s: found %d rows for load %s", feed.name, found, load)
+
+        files = max(days, math.ceil(found / MIN_ROWS_PER_FILE), 1)
+        rows = feed.at_stored_precision(checked)
+        # The input partition breaks ties, so that very many copies of one row can be split.
+        accepted = (
+            rows.where("reason IS NULL")
+            .withColumn("origin", F.spark_partition_id())
+            .repartitionByRange(min(files, shuffle_partitions(self._spark)), *feed.order, "origin")
+            .withColumn("data_day", day)
+            .sortWithinPartitions("data_day", *feed.order)
+        )
+        rejected = rows.where("reason IS NOT NULL").withColumn("data_day", day)
+        side_by_side(
+            self._spark,
+            lambda: self.staged(feed).append(accepted, load),
+            lambda: self.rejects(feed).append(rejected, load),
+        )
+        return found
+
+
+def _since(table: AppendTable, first_day: date) -> DataFrame:
+    loads = [load for load in table.loads() if Increment.end_of(load).date() >= first_day]
+    return table.read(loads).where(F.col("data_day") >= first_day)
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martline.banking import metrics
+from martline.banking.mart import MART_SCHEMA
 from martline.banking.metrics import OPERATION_KEY, RATE_KEY
 from martline.functions.times import EPOCH, time_literal
-from martline.operators.decoding import decode_json
+from martline.operators.decoding import typed_messages
 from martline.schemas import TRANSACTION
 from martline.sinks.keyed import KeyedTable
+from martline.sinks.replacing import Snapshot
+from martline.sources.tables import Table
 from martline.sources.topics import Topic
-from martline.streaming.distinct import start_distinct_counting
+from martline.streaming.distinct import RunningCounts
 from martline.streaming.service import CONTINUOUS, Pace, progress_folder, start_service
 
 # Of several statuses at one instant the first in this list is current; other texts come last.
@@ -28,42 +31,46 @@ OPERATIONS_SCHEMA = """
 
 
 def _transactions(source: Topic, pace: Pace) -> DataFrame:
-    """Typed transactions from JSON records. A dump of rows that are already typed passes as is."""
-    records = source.stream(pace.batch_bound)
-    return decode_json(records, TRANSACTION) if "msg_value" in records.columns else records
+    return typed_messages(source.stream(pace.batch_bound), TRANSACTION)
 
 
-def _day_totals_table(spark: SparkSession, warehouse: str) -> KeyedTable:
-    def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*RATE_KEY).agg(*(F.sum(name).alias(name) for name in rows.drop(*RATE_KEY).columns))
+def live_metrics_table(spark: SparkSession, warehouse: str) -> Snapshot:
+    """The daily metrics as of the last finished batch: one row per day and currency."""
+    return Snapshot(spark, f"{warehouse}/live_metrics", MART_SCHEMA)
 
-    return KeyedTable(spark, f"{warehouse}/live_day_totals", DAY_TOTALS_SCHEMA, fold)
 
+def start_live_metrics(
+    source: Topic, rates: Table, warehouse: str, pace: Pace = CONTINUOUS
+) -> StreamingQuery:
+    """Update the live metrics after every batch, with exact distinct counts.
 
-def start_live_metrics(source: Topic, warehouse: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
-    """Add each batch to the stored amounts and exact distinct counts of its days and currencies."""
-    return start_distinct_counting(
-        metrics.settled(_transactions(source, pace)),
+    Amounts are added up in their own currency and converted anew after each batch, so a rate
+    that is published after a day's first transactions still applies to all of them.
+    """
+    counts = RunningCounts(
         keys=RATE_KEY,
         totals={"amount": F.sum(metrics.signed_amount())},
         distinct={
             "cnt_transactions": metrics.joined_operation_key(),
             "cnt_accounts_make_transactions": F.col("account_number_from"),
         },
-        table=_day_totals_table(source.spark, warehouse),
-        progress=progress_folder(warehouse, "live-metrics"),
-        pace=pace,
     )
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in (*counts.totals, *counts.distinct)]
+        return rows.groupBy(*RATE_KEY).agg(*sums)
 
-def read_live_metrics(warehouse: str, rates: DataFrame) -> DataFrame:
-    """The daily metrics as of the last finished batch.
+    totals = KeyedTable(source.spark, f"{warehouse}/live_day_totals", DAY_TOTALS_SCHEMA, add_up)
+    published = live_metrics_table(source.spark, warehouse)
 
-    Amounts are stored in their own currency and converted here, so a rate that is published
-    after a day's first transactions still applies to all of them.
-    """
-    totals = _day_totals_table(rates.sparkSession, warehouse).read()
-    return metrics.priced_days(totals, metrics.all_rates_per_day(rates))
+    def handle(batch: DataFrame, load: str) -> None:
+        counts.add_to(totals, batch, load)
+        day_rates = metrics.all_rates_per_day(rates.read())
+        published.replace(metrics.priced_days(totals.read(), day_rates))
+
+    stream = counts.new_values(metrics.settled(_transactions(source, pace)))
+    progress = progress_folder(warehouse, "live-metrics")
+    return start_service(stream, handle, progress, pace, output_mode="update")
 
 
 def _precedence(status: Column) -> Column:
@@ -87,7 +94,9 @@ def operations_table(spark: SparkSession, warehouse: str) -> KeyedTable:
     return KeyedTable(spark, f"{warehouse}/operations", OPERATIONS_SCHEMA, fold)
 
 
-def start_operation_tracking(source: Topic, warehouse: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
+def start_operation_tracking(
+    source: Topic, warehouse: str, pace: Pace = CONTINUOUS
+) -> StreamingQuery:
     """Upsert each batch of status rows into the table of operations."""
     operations = operations_table(source.spark, warehouse)
 
@@ -96,6 +105,11 @@ def start_operation_tracking(source: Topic, warehouse: str, pace: Pace = CONTINU
         operations.discard_folded()
 
     status_rows = _transactions(source, pace).selectExpr(
-        *OPERATION_KEY, "status", "transaction_dt AS first_dt", "transaction_dt AS last_dt", "1L AS status_rows"
+        *OPERATION_KEY,
+        "status",
+        "transaction_dt AS first_dt",
+        "transaction_dt AS last_dt",
+        "1L AS status_rows",
     )
-    return start_service(status_rows.dropna(), handle, progress_folder(warehouse, "operations"), pace)
+    progress = progress_folder(warehouse, "operations")
+    return start_service(status_rows.dropna(), handle, progress, pace)

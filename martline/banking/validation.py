@@ -1,4 +1,8 @@
-"""Checking source rows and CSV lines against the constraints of their staging table."""
+"""Checking source rows and CSV lines against the constraints of their staging table.
+
+Both checks give ``line_id`` and the feed's typed columns. A faulty row also has a ``reason``, its
+leftmost ``bad_column`` and its ``csv_line``.
+"""
 
 from functools import partial
 
@@ -20,23 +24,19 @@ _PARSERS = {
 }
 
 
-def _fault(applies: Column, reason: str, column: str | None) -> Column:
-    named = "CAST(NULL AS string)" if column is None else f"'{column}'"
-    return F.when(applies, F.expr(f"struct('{reason}' AS reason, {named} AS bad_column)"))
-
-
 def check_rows(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's columns and ``fault``: ``reason`` and leftmost ``bad_column``, or null if none."""
+    """Check rows that are typed already. They have no ``line_id``."""
     faults = [
         _fault(broken, REASONS[rule], field.name)
         for field in feed.fields
-        for rule, broken in field.violations(F.col(field.name)).items()
+        for rule, broken in field.violations().items()
     ]
-    return rows.select(*feed.columns, F.coalesce(*faults).alias("fault"))
+    unnumbered = rows.withColumn("line_id", F.lit(None).cast("bigint"))
+    return _judged(unnumbered, feed, faults, csv_line(feed))
 
 
 def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's typed columns and ``fault`` to each ``csv_line``.
+    """Read and check each ``csv_line``.
 
     The bulk format has no quoting: a line is split at every comma and nothing is trimmed. An
     empty field is null, and a field that does not read as its type is a ``bad_value``.
@@ -44,15 +44,25 @@ def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     values = {}
     faults = [_fault(~F.array_size("texts").eqNullSafe(len(feed.fields)), "field_count", None)]
     for position, field in enumerate(feed.fields):
-        text, value = F.nullif(F.get("texts", position), F.lit("")), F.col(field.name)
+        text = F.expr(f"nullif(get(texts, {position}), '')")
         values[field.name] = _PARSERS[field.type](text)
-        faults.append(_fault(text.isNotNull() & value.isNull(), "bad_value", field.name))
-        for rule, broken in field.violations(value).items():
+        faults.append(_fault(text.isNotNull() & F.isnull(field.name), "bad_value", field.name))
+        for rule, broken in field.violations().items():
             faults.append(_fault(broken, REASONS[rule], field.name))
+    typed = lines.withColumn("texts", F.split("csv_line", ",", -1)).withColumns(values)
+    return _judged(typed, feed, faults, F.col("csv_line"))
+
+
+def _fault(applies: Column, reason: str, column: str | None) -> Column:
+    named = "CAST(NULL AS string)" if column is None else f"'{column}'"
+    return F.when(applies, F.expr(f"struct('{reason}' AS reason, {named} AS bad_column)"))
+
+
+def _judged(rows: DataFrame, feed: Feed, faults: list[Column], line: Column) -> DataFrame:
     return (
-        lines.withColumn("texts", F.split("csv_line", ",", -1))
-        .withColumns(values)
-        .select(*lines.columns, *feed.columns, F.coalesce(*faults).alias("fault"))
+        rows.withColumn("fault", F.coalesce(*faults))
+        .withColumn("csv_line", F.when(F.col("fault").isNotNull(), line))
+        .selectExpr("line_id", *feed.columns, "fault.*", "csv_line")
     )
 
 
@@ -77,15 +87,15 @@ def constraint_report(rows: DataFrame, feed: Feed) -> DataFrame:
     column_rules = {
         (field.name, rule): F.count_if(broken)
         for field in feed.fields
-        for rule, broken in field.violations(F.col(field.name)).items()
+        for rule, broken in field.violations().items()
     }
 
     def counted(rules: dict[tuple[str, str], Column]) -> DataFrame:
-        findings = [
-            F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule_name"), count.alias("violations"))
-            for (column, rule), count in rules.items()
-        ]
-        totals = rows.agg(F.array(*findings).alias("findings"), F.count("*").alias("checked_rows"))
-        return totals.select(F.lit(feed.name).alias("dest_table"), F.inline("findings"), "checked_rows")
+        findings = [F.struct(*map(F.lit, rule), count) for rule, count in rules.items()]
+        return (
+            rows.agg(F.array(*findings).alias("findings"), F.count("*").alias("checked_rows"))
+            .select(F.lit(feed.name), F.inline("findings"), "checked_rows")
+            .toDF("dest_table", "column_name", "rule_name", "violations", "checked_rows")
+        )
 
     return counted(column_rules).union(counted({(key_name, "primary_key"): repeated_keys}))

@@ -1,16 +1,31 @@
-"""The jobs that can be run by name over a folder of exported tables."""
+"""What can be asked for by name: the queries over exported tables, and the stored tables."""
 
 import inspect
+import re
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martline.banking import queries as banking
+from martline.banking import streams as bank_streams
+from martline.banking.feeds import FEEDS
+from martline.banking.mart import MetricsMart
+from martline.banking.staging import StagingArea
 from martline.counters import queries as counters
+from martline.counters.marts import MARTS
+from martline.counters.service import order_totals_table
 from martline.offers import queries as offers
+from martline.offers import service as offer_service
+from martline.offers.pushes import SentPushes
 from martline.orders import queries as orders
+from martline.orders import service as order_service
+from martline.orders.quarantine import OrderQuarantine
 from martline.plans import queries as plans
+from martline.plans.bank_flow import restatements_table
+from martline.sinks.quarantine import Quarantine
 from martline.vault import queries as vault
+from martline.vault.store import Vault
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -18,3 +33,44 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def stored_tables(spark: SparkSession, warehouse: str) -> dict[str, Callable[[], DataFrame]]:
+    """A reader for each table that the jobs keep. A table that was never written is empty."""
+    staging, mart = StagingArea(spark, warehouse), MetricsMart(spark, warehouse)
+    tables = {
+        "offer_triggers": offer_service.trigger_archive(spark, warehouse),
+        "latest_triggers": offer_service.latest_triggers(spark, warehouse),
+        "subscribers_feedback": offer_service.feedback_table(spark, warehouse),
+        "sent_pushes": SentPushes(spark, warehouse),
+        "offer_quarantine": Quarantine(spark, warehouse, "offer"),
+        "order_events": order_service.order_events_table(spark, warehouse),
+        "order_intake_hourly": order_service.hourly_intake_table(spark, warehouse),
+        "order_quarantine": OrderQuarantine(spark, warehouse),
+        "vault_quarantine": Quarantine(spark, warehouse, "vault"),
+        **{counted.name: counted.table(spark, warehouse) for counted in MARTS},
+        "user_product_totals": order_totals_table(spark, warehouse),
+        "counter_quarantine": Quarantine(spark, warehouse, "counter"),
+        **{feed.name: staging.staged(feed) for feed in FEEDS},
+        **{f"{feed.name}_rej": staging.rejects(feed) for feed in FEEDS},
+        "srv_wf_settings": staging.settings,
+        "global_metrics": mart.accepted,
+        "global_metrics_rej": mart.rejects,
+        "restatements": restatements_table(spark, warehouse),
+        "live_metrics": bank_streams.live_metrics_table(spark, warehouse),
+        "operations": bank_streams.operations_table(spark, warehouse),
+    }
+    stored_vault = Vault(spark, warehouse)
+    return {
+        **{name: table.read for name, table in tables.items()},
+        **{table.name: partial(stored_vault.read, table) for table in stored_vault.stored},
+    }
+
+
+def query_warehouse(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
+    """Run Spark SQL in which the stored tables go by their names."""
+    words = set(re.findall(r"\w+", statement.lower()))
+    for name, read in stored_tables(spark, warehouse).items():
+        if name in words:
+            read().createOrReplaceTempView(name)
+    return spark.sql(statement)

@@ -9,29 +9,33 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from martline.banking import streams as bank_streams
-from martline.banking.feeds import RATES, TRANSACTIONS
+from martline.banking.feeds import FEEDS, RATES, TRANSACTIONS
 from martline.banking.mart import FIRST_RUN_DATE, MetricsMart
 from martline.banking.staging import StagingArea, export_csv, read_csv_lines
-from martline.catalog import QUERIES
+from martline.catalog import QUERIES, query_warehouse
 from martline.counters import service as counters
+from martline.counters.daily import merge_by_day
+from martline.counters.marts import MARTS, decode_keyed, order_entries
 from martline.offers import messages as offer_messages
 from martline.offers import service as offers
+from martline.offers.subscribers import distinct_subscriptions
 from martline.offers.triggers import FEEDBACK_SCHEMA, TRIGGER_KEY
 from martline.orders import service as orders
 from martline.orders.quarantine import OrderQuarantine
-from martline.plans.bank_flow import run_bank_flow
+from martline.plans.bank_flow import load_run_dates, repair_late_transactions, run_bank_flow
 from martline.plans.order_chain import OrderChain
 from martline.session import build_session
 from martline.sources.addresses import AddressBook
 from martline.sources.tables import Table
+from martline.sources.topics import without_resent
 from martline.streaming.service import Pace
 from martline.vault.service import start_vault_service
 
-FEEDS = {feed.name: feed for feed in (RATES, TRANSACTIONS)}
+FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
 OPTIONS = {
     "warehouse": {"required": True, "help": "folder for the stored tables and saved progress"},
@@ -60,7 +64,7 @@ OPTIONS = {
         "default": TRANSACTIONS.batch_limit,
         "help": "transactions per increment",
     },
-    "table": {"required": True, "choices": FEEDS, "help": "staging table to load"},
+    "table": {"required": True, "choices": FEEDS_BY_NAME, "help": "staging table to load"},
     "csv": {"required": True, "help": "folder of CSV files"},
     "delivery": {"required": True, "help": "name of the delivery; a name is loaded only once"},
     "first": {"type": date.fromisoformat, "default": FIRST_RUN_DATE, "help": "first run date"},
@@ -68,11 +72,17 @@ OPTIONS = {
     "run-date": {"type": date.fromisoformat, "help": "compute only this date"},
     "name": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": "see list-queries"},
     "tables": {"required": True, "help": "folder of exported tables"},
+    "statement": {"required": True, "help": "Spark SQL over the stored tables"},
+    "before": {"required": True, "type": date.fromisoformat, "help": "first day to leave out"},
+    "to": {"help": "new Parquet folder or jdbc:NAME for all rows (default: show the first rows)"},
+    "key": {"nargs": "+", "default": (), "help": "columns by which a database table is upserted"},
 }
 
 Command = Callable[[AddressBook, Namespace], None]
 COMMANDS: dict[Command, Sequence[str]] = {}
 PACE = ("batch-bound", "interval", "drain")
+RESULT = ("to", "key")
+TRIGGERING = ("feedback", "clock", "push-once", "latest-only")
 
 
 def command(*options: str) -> Callable[[Command], Command]:
@@ -99,11 +109,23 @@ def _documents(book: AddressBook, args: Namespace) -> tuple[Table, Table]:
     return users, book.table(args.restaurants, "restaurant_documents")
 
 
+def _keyed_entries(book: AddressBook, args: Namespace) -> DataFrame:
+    topic = book.topic(args.source, "keyed_order_messages")
+    return order_entries(decode_keyed(without_resent(topic.read(), topic)))
+
+
 def _bank_sources(book: AddressBook, args: Namespace) -> tuple[Table, Table]:
     rates = book.table(args.rates, "currency_rates")
     return rates, book.table(args.transactions, "bank_transactions")
 
 
+def _present(rows: DataFrame, book: AddressBook, args: Namespace) -> None:
+    if args.to:
+        book.save(rows, args.to, args.key)
+    else:
+        rows.show(truncate=40)
+
+
 def _wait(*services: StreamingQuery) -> None:
     """Block until the services have ended. If one fails, stop the others and raise its error."""
     try:
@@ -114,7 +136,7 @@ def _wait(*services: StreamingQuery) -> None:
             service.stop()
 
 
-@command("source", "subscribers", "output", "warehouse", "feedback", "clock", "push-once", "latest-only", *PACE)
+@command("source", "subscribers", "output", "warehouse", *TRIGGERING, *PACE)
 def trigger_offers(book: AddressBook, args: Namespace) -> None:
     """Turn offers into push triggers for a folder, a feedback table and an outgoing topic."""
     spark, warehouse = book.spark, args.warehouse
@@ -145,6 +167,13 @@ def inspect_offers(book: AddressBook, args: Namespace) -> None:
     _wait(offers.start_inspection(source, args.warehouse, _pace(args), args.format, options))
 
 
+@command("subscribers", *RESULT)
+def list_subscribers(book: AddressBook, args: Namespace) -> None:
+    """Show or store each subscription once."""
+    subscribers = book.table(args.subscribers, "subscribers_restaurants")
+    _present(distinct_subscriptions(subscribers.read()), book, args)
+
+
 @command("source", "users", "restaurants", "output", "warehouse", *PACE)
 def stage_orders(book: AddressBook, args: Namespace) -> None:
     """Store raw order events, publish them enriched and quarantine those that fail."""
@@ -187,6 +216,21 @@ def count_orders(book: AddressBook, args: Namespace) -> None:
         _wait(counters.start_counter_service(source, args.warehouse, _pace(args)))
 
 
+@command("source", "warehouse", "before")
+def count_days(book: AddressBook, args: Namespace) -> None:
+    """Add the finished days that the counters lack. A daily alternative to count-orders."""
+    entries = _keyed_entries(book, args)
+    for mart in MARTS:
+        merge_by_day(entries.where(entries.msg_ts.cast("date") < args.before), mart, args.warehouse)
+
+
+@command("source", "warehouse")
+def rebuild_counters(book: AddressBook, args: Namespace) -> None:
+    """Replace both counter marts with the totals of a topic's whole history."""
+    for mart in MARTS:
+        mart.table(book.spark, args.warehouse).replace(mart.additions(_keyed_entries(book, args)))
+
+
 @command("source", "users", "restaurants", "enriched", "keyed", "warehouse", *PACE)
 def order_chain(book: AddressBook, args: Namespace) -> None:
     """Run the staging, vault and counter services as one chain."""
@@ -206,8 +250,8 @@ def stage_bank(book: AddressBook, args: Namespace) -> None:
 @command("table", "csv", "delivery", "warehouse")
 def load_csv(book: AddressBook, args: Namespace) -> None:
     """Bulk load a folder of CSV files into a staging table and its rejects table."""
-    lines = read_csv_lines(book.spark, args.csv)
-    StagingArea(book.spark, args.warehouse).load_csv(FEEDS[args.table], lines, args.delivery)
+    feed, lines = FEEDS_BY_NAME[args.table], read_csv_lines(book.spark, args.csv)
+    StagingArea(book.spark, args.warehouse).load_csv(feed, lines, args.delivery)
 
 
 @command("transactions", "csv")
@@ -220,38 +264,44 @@ def export_transactions(book: AddressBook, args: Namespace) -> None:
 def load_metrics(book: AddressBook, args: Namespace) -> None:
     """Compute one run date, or a range, from the staging tables. Schedule it daily."""
     staging = StagingArea(book.spark, args.warehouse)
-    MetricsMart(book.spark, args.warehouse).load(
-        staging.staged(TRANSACTIONS).read(),
-        staging.staged(RATES).read(),
-        args.run_date or args.first,
-        args.run_date or args.last,
-    )
+    mart = MetricsMart(book.spark, args.warehouse)
+    load_run_dates(staging, mart, args.run_date or args.first, args.run_date or args.last)
 
 
 @command("rates", "transactions", "warehouse")
 def bank_flow(book: AddressBook, args: Namespace) -> None:
-    """Stage everything that is new and build the metrics mart."""
+    """Stage everything that is new and bring the metrics mart up to date."""
     run_bank_flow(*_bank_sources(book, args), args.warehouse)
 
 
-@command("source", "warehouse", *PACE)
+@command("transactions", "warehouse", "first", *RESULT)
+def repair_late(book: AddressBook, args: Namespace) -> None:
+    """Stage the transactions that arrived behind the mark and restate their run dates."""
+    transactions = book.table(args.transactions, "bank_transactions")
+    _present(repair_late_transactions(transactions, args.warehouse, args.first), book, args)
+
+
+@command("source", "rates", "warehouse", *PACE)
 def stream_bank(book: AddressBook, args: Namespace) -> None:
     """Keep live daily metrics and the current status of every operation."""
     source = book.topic(args.source, "bank_transactions")
+    rates = book.table(args.rates, "currency_rates")
     _wait(
-        bank_streams.start_live_metrics(source, args.warehouse, _pace(args)),
+        bank_streams.start_live_metrics(source, rates, args.warehouse, _pace(args)),
         bank_streams.start_operation_tracking(source, args.warehouse, _pace(args)),
     )
 
 
-@command("name", "tables", "path")
+@command("statement", "warehouse", *RESULT)
+def sql(book: AddressBook, args: Namespace) -> None:
+    """Query the stored tables, or copy a mart to where a dashboard reads it."""
+    _present(query_warehouse(book.spark, args.warehouse, args.statement), book, args)
+
+
+@command("name", "tables", *RESULT)
 def query(book: AddressBook, args: Namespace) -> None:
-    """Run a named query over exported tables; show its first rows or write all as Parquet."""
-    result = QUERIES[args.name](book.spark, args.tables)
-    if args.path:
-        result.write.parquet(args.path)
-    else:
-        result.show()
+    """Run a named query over exported tables."""
+    _present(QUERIES[args.name](book.spark, args.tables), book, args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -275,7 +325,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     if args.run is None:
         for name, function in QUERIES.items():
-            print(f"{name}: {inspect.getdoc(function)}")
+            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("martline").setLevel(logging.INFO)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martline.counters.marts import ENTRY_ORDER, CounterMart
+from martline.counters.marts import CounterMart
 from martline.sinks.replacing import DailyTable
 
 
@@ -20,25 +20,21 @@ def merge_by_day(entries: DataFrame, mart: CounterMart, warehouse: str) -> None:
     """Add ``entries`` to the stored mart in one batch per day of arrival, oldest first.
 
     A day counts once: days that the mart already holds are skipped, so pass whole days only.
-    The log of all pending days is worked out in one pass and stored first. Each batch is then
-    a small append from its day's log, and a run that stops halfway can simply be repeated.
+    The log of all pending days is worked out in one pass and stored first. The batches are then
+    taken from the log, so a run that stops halfway can simply be repeated.
     """
     spark = entries.sparkSession
     table, log = mart.table(spark, warehouse), change_log(spark, warehouse, mart)
     merged = table.loads()
-    pending = entries.withColumn("batch_day", F.col("msg_ts").cast("date")).where(
-        ~F.col("batch_day").cast("string").isin(sorted(merged))
-    )
+    is_pending = ~F.col("batch_day").cast("string").isin(sorted(merged))
+    pending = entries.withColumn("batch_day", F.col("msg_ts").cast("date")).where(is_pending)
     if pending.isEmpty():
         return
     daily = mart.fold(mart.additions(pending, "batch_day"), "batch_day")
     changes = _running_counters(daily, table.read(), mart).hint("rebalance", "batch_day")
     log.replace(changes, covers=lambda day: str(day) not in merged)
-
-    logged = log.read().selectExpr("batch_day", *mart.key, mart.item_name, "added AS order_cnt", *ENTRY_ORDER)
-    for day in log.days():
-        if str(day) not in merged:
-            table.merge_folded(logged.where(F.col("batch_day") == day), str(day))
+    batches = log.read().where(is_pending).withColumn("order_cnt", F.col("added"))
+    table.merge_each(batches, "batch_day")
 
 
 def _running_counters(daily: DataFrame, stored: DataFrame, mart: CounterMart) -> DataFrame:

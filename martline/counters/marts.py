@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martline import schemas
 from martline.functions.rules import first_that_applies
-from martline.operators.decoding import decode_json, set_aside
+from martline.operators.decoding import typed_messages, with_reason
 from martline.operators.latest import latest_per_key
 from martline.sinks.keyed import KeyedTable
 
@@ -16,27 +16,7 @@ ENTRY_ORDER = ("msg_seq", "line_no")
 
 
 def decode_keyed(records: DataFrame) -> DataFrame:
-    """Typed messages from JSON records. A dump of messages that are already typed passes as is."""
-    return decode_json(records, schemas.KEYED_ORDER) if "msg_value" in records.columns else records
-
-
-def order_entries(messages: DataFrame) -> DataFrame:
-    """One row per entry in the product list of each message that names a user."""
-    return (
-        messages.where("payload.user_id IS NOT NULL")
-        .selectExpr(
-            "msg_seq",
-            "msg_ts",
-            "payload.order_id",
-            "payload.user_id",
-            "posexplode(payload.products) AS (index, entry)",
-        )
-        .selectExpr("msg_seq", "index + 1 AS line_no", "msg_ts", "order_id", "user_id", "entry.*")
-    )
-
-
-def uncountable_messages(messages: DataFrame) -> DataFrame:
-    """The messages that can add to no counter, each with what it lacks and its text."""
+    """One flat row per message, with a ``reason`` and its text if it can add to no counter."""
     reason = first_that_applies(
         {
             "no_payload": F.col("payload").isNull(),
@@ -44,7 +24,17 @@ def uncountable_messages(messages: DataFrame) -> DataFrame:
             "no_products": F.col("payload.products").isNull(),
         }
     )
-    return set_aside(messages, reason)
+    messages = with_reason(typed_messages(records, schemas.KEYED_ORDER), reason)
+    return messages.select("msg_seq", "msg_ts", "reason", "raw_value", "payload.*")
+
+
+def order_entries(messages: DataFrame) -> DataFrame:
+    """One row per entry in the product list of each message that names a user."""
+    return (
+        messages.where("user_id IS NOT NULL")
+        .selectExpr("*", "posexplode(products) AS (index, entry)")
+        .selectExpr("msg_seq", "index + 1 AS line_no", "msg_ts", "order_id", "user_id", "entry.*")
+    )
 
 
 @dataclass(frozen=True)
@@ -53,6 +43,10 @@ class CounterMart:
 
     item: str
 
+    @property
+    def name(self) -> str:
+        return f"user_{self.item}_counters"
+
     @property
     def item_id(self) -> str:
         return f"{self.item}_id"
@@ -72,6 +66,7 @@ class CounterMart:
         )
 
     def fold(self, additions: DataFrame, *per: str) -> DataFrame:
+        """Add up each counter, separately for each value of the columns ``per``."""
         return latest_per_key(additions, [*per, *self.key], ENTRY_ORDER, sums=["order_cnt"])
 
     def counters(self, entries: DataFrame) -> DataFrame:
@@ -83,7 +78,7 @@ class CounterMart:
             user_id string, {self.item_id} string, {self.item_name} string, order_cnt bigint,
             msg_seq bigint, line_no int
         """
-        return KeyedTable(spark, f"{warehouse}/user_{self.item}_counters", schema, self.fold)
+        return KeyedTable(spark, f"{warehouse}/{self.name}", schema, self.fold)
 
     def listing(self, spark: SparkSession, warehouse: str) -> DataFrame:
         """The stored mart under column names that both marts share."""

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from martline.counters import reports, service
 from martline.counters.daily import change_log, merge_by_day
-from martline.counters.marts import CATEGORY_MART, ENTRY_ORDER, PRODUCT_MART, order_entries
+from martline.counters.marts import (
+    CATEGORY_MART,
+    ENTRY_ORDER,
+    PRODUCT_MART,
+    decode_keyed,
+    order_entries,
+)
 from martline.counters.recommendations import recommend
 from martline.counters.segments import taste_segments
 from martline.functions.times import time_literal
@@ -23,7 +29,7 @@ KEYED_ORDERS = "keyed_order_messages"
 
 
 def _entries(spark: SparkSession, folder: str) -> DataFrame:
-    return order_entries(Dataset(spark, folder).read(KEYED_ORDERS))
+    return order_entries(decode_keyed(Dataset(spark, folder).read(KEYED_ORDERS)))
 
 
 def _purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +72,8 @@ def category_counters_daily_merge(spark: SparkSession, folder: str) -> DataFrame
 def counters_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """The users whose totals in the product mart and the category mart disagree."""
     entries = _entries(spark, folder)
-    return reports.disagreeing_users(PRODUCT_MART.counters(entries), CATEGORY_MART.counters(entries))
+    products, categories = PRODUCT_MART.counters(entries), CATEGORY_MART.counters(entries)
+    return reports.disagreeing_users(products, categories)
 
 
 def product_popularity(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,10 +82,12 @@ def _shelves() -> Column:
 
 
 def _stocked_shelves(products: DataFrame) -> DataFrame:
-    """Each product's ``slot`` (shelf and place from 1) on its two shelves, and its ``share`` there."""
+    """Each product's ``slot`` (shelf and place from 1) and ``share`` on both its shelves."""
     shelved = products.select("product_id", "buyers", _shelves())
     numbered = with_position(shelved, ["shelf", F.desc("buyers"), "product_id"], "position")
-    shelves = numbered.groupBy("shelf").agg(F.min("position").alias("start"), F.sum("buyers").alias("total"))
+    shelves = numbered.groupBy("shelf").agg(
+        F.min("position").alias("start"), F.sum("buyers").alias("total")
+    )
     return look_up(numbered, shelves, "shelf").select(
         "product_id",
         F.struct("shelf", F.expr("position - start + 1 AS place")).alias("slot"),
@@ -94,7 +96,12 @@ def _stocked_shelves(products: DataFrame) -> DataFrame:
 
 
 def _first_places(rows: DataFrame, places: Column) -> DataFrame:
-    """Repeat each row for ``place`` 1 to ``places``, in two steps so that no list gets long."""
+    """Repeat each row for ``place`` 1 to ``places``.
+
+    This takes two steps, so that the places of a user who owns very many products are made in
+    many tasks and no list gets long.
+    """
     first = F.explode(F.sequence(F.lit(1), places, F.lit(_PLACES_PER_ROW)))
     last = F.least(F.col("first") + _PLACES_PER_ROW - 1, places)
-    return rows.withColumn("first", first).withColumn("place", F.explode(F.sequence("first", last)))
+    spans = rows.withColumn("first", first).repartition("user_id", "first")
+    return spans.withColumn("place", F.explode(F.sequence("first", last)))

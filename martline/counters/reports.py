@@ -33,7 +33,7 @@ def disagreeing_users(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def popular_products(entries: DataFrame, count: int = 10) -> DataFrame:
-    """Each category's ``count`` products with most buyers, then greatest quantity, then lowest id."""
+    """Each category's best ``count`` products: by buyers, then by quantity, then by lowest id."""
     additions = PRODUCT_MART.additions(entries.where("category_id IS NOT NULL"), "category_id")
     products = (
         PRODUCT_MART.fold(additions, "category_id")
@@ -66,10 +66,11 @@ def category_shares(entries: DataFrame) -> DataFrame:
 
 def favourite_categories(counters: DataFrame, count: int = 3) -> DataFrame:
     """Each user's ``count`` greatest positive category counters, with their share of all such."""
-    positive = counters.where("order_cnt > 0").select("user_id", "category_id", "category_name", "order_cnt")
+    positive = counters.where("order_cnt > 0").drop(*ENTRY_ORDER)
+    order = [F.desc("order_cnt"), "category_id"]
     totals = positive.groupBy("user_id").agg(F.sum("order_cnt").alias("user_total"))
     return (
-        top_per_key(positive, ["user_id"], [F.desc("order_cnt"), "category_id"], count, "favourite_rank")
+        top_per_key(positive, ["user_id"], order, count, "favourite_rank")
         .join(totals, "user_id")
         .withColumn("quantity_share", F.col("order_cnt") / F.col("user_total"))
         .drop("user_total")

@@ -39,10 +39,11 @@ def _profile_vectors(quantities: DataFrame) -> DataFrame:
     by_buyers = quantities.groupBy("category_id").count().orderBy(F.desc("count"), "category_id")
     leading = [row.category_id for row in by_buyers.limit(MAX_DIMENSIONS).collect()] or [""]
     own_dimension = F.nullif(F.array_position(F.lit(leading), F.col("category_id")), F.lit(0))
-    dimension = F.coalesce(own_dimension, F.pmod(F.xxhash64("category_id"), F.lit(len(leading))) + 1)
+    shared_dimension = F.pmod(F.xxhash64("category_id"), F.lit(len(leading))) + 1
+    dimension = F.coalesce(own_dimension, shared_dimension)
     shares = F.transform(
         F.sequence(F.lit(1), F.lit(len(leading))),
-        lambda index: F.coalesce(F.try_element_at("quantities", index), F.lit(0)) / F.col("total_quantity"),
+        lambda index: F.zeroifnull(F.try_element_at("quantities", index)) / F.col("total_quantity"),
     )
     return (
         quantities.groupBy("user_id", dimension.cast("int").alias("dimension"))
@@ -76,7 +77,9 @@ def _with_distances(quantities: DataFrame, users: DataFrame) -> DataFrame:
     return (
         look_up(shares, means, "cell")
         .groupBy("user_id", "total_quantity", "segment")
-        .agg(F.expr("sum(pow(share - mean, 2)) AS bought"), F.expr("sum(mean * mean) AS own_squares"))
+        .agg(
+            F.expr("sum(pow(share - mean, 2)) AS bought"), F.expr("sum(mean * mean) AS own_squares")
+        )
         .join(F.broadcast(squares), "segment")
         .selectExpr(
             "user_id",

@@ -3,17 +3,16 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martline.counters.marts import CATEGORY_MART, PRODUCT_MART, decode_keyed, order_entries, uncountable_messages
+from martline.counters.marts import CATEGORY_MART, PRODUCT_MART, decode_keyed, order_entries
 from martline.functions.aggregates import total
-from martline.operators.decoding import QUARANTINE_SCHEMA
+from martline.operators.joins import narrowed
 from martline.operators.latest import latest_per_key
 from martline.operators.sizing import spread
-from martline.sinks.append import AppendTable
 from martline.sinks.keyed import KeyedTable
-from martline.sources.topics import Topic
+from martline.sinks.quarantine import Quarantine
+from martline.sources.topics import Topic, without_resent
 from martline.streaming.service import CONTINUOUS, Pace, progress_folder, start_service
 from martline.workspace import write_all
 
@@ -21,18 +20,16 @@ COUNTED_ORDER_SCHEMA = """
     order_id string, msg_seq bigint, user_id string, product_ids array<string>,
     quantities array<bigint>
 """
-ORDER_TOTALS_SCHEMA = "user_id string, product_id string, total_quantity bigint, distinct_orders bigint"
-
-
-def counter_quarantine_table(spark: SparkSession, warehouse: str) -> AppendTable:
-    return AppendTable(spark, f"{warehouse}/counter_quarantine", QUARANTINE_SCHEMA)
+ORDER_TOTALS_SCHEMA = """
+    user_id string, product_id string, total_quantity bigint, distinct_orders bigint
+"""
 
 
 def start_counter_service(source: Topic, warehouse: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
     """Add every keyed message to both marts exactly once, also if it repeats an earlier order."""
     products = PRODUCT_MART.table(source.spark, warehouse)
     categories = CATEGORY_MART.table(source.spark, warehouse)
-    quarantine = counter_quarantine_table(source.spark, warehouse)
+    quarantine = Quarantine(source.spark, warehouse, "counter")
 
     def handle(records: DataFrame, load: str) -> None:
         messages = decode_keyed(spread(records))
@@ -41,13 +38,13 @@ def start_counter_service(source: Topic, warehouse: str, pace: Pace = CONTINUOUS
             messages,
             lambda: products.merge(PRODUCT_MART.additions(entries), load),
             lambda: categories.merge(CATEGORY_MART.additions(entries), load),
-            lambda: quarantine.append(uncountable_messages(messages), load),
+            lambda: quarantine.add(messages, load),
         )
         products.discard_folded()
         categories.discard_folded()
 
-    progress = progress_folder(warehouse, "counters")
-    return start_service(source.stream(pace.batch_bound), handle, progress, pace)
+    stream = without_resent(source.stream(pace.batch_bound), source)
+    return start_service(stream, handle, progress_folder(warehouse, "counters"), pace)
 
 
 def order_totals_table(spark: SparkSession, warehouse: str) -> KeyedTable:
@@ -61,19 +58,21 @@ def order_totals_table(spark: SparkSession, warehouse: str) -> KeyedTable:
     return KeyedTable(spark, f"{warehouse}/user_product_totals", ORDER_TOTALS_SCHEMA, fold)
 
 
-def start_once_per_order_service(source: Topic, warehouse: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
+def start_once_per_order_service(
+    source: Topic, warehouse: str, pace: Pace = CONTINUOUS
+) -> StreamingQuery:
     """Keep counters in which a resent or amended order replaces its earlier contribution.
 
     The version of each order that currently counts is stored beside the counters. A newer
     version adds its own entries and takes back those of the version it replaces.
     """
-    newest_version = partial(latest_per_key, keys=["order_id"])
-    counted = KeyedTable(source.spark, f"{warehouse}/counted_orders", COUNTED_ORDER_SCHEMA, newest_version)
+    newest = partial(latest_per_key, keys=["order_id"])
+    counted = KeyedTable(source.spark, f"{warehouse}/counted_orders", COUNTED_ORDER_SCHEMA, newest)
     totals = order_totals_table(source.spark, warehouse)
 
     def handle(records: DataFrame, load: str) -> None:
-        arrived = newest_version(_versions(decode_keyed(spread(records))))
-        earlier = counted.read(before=load, keys=arrived.select("order_id"))
+        arrived = newest(_versions(decode_keyed(spread(records))))
+        earlier = narrowed(counted.read(before=load), arrived, "order_id")
         write_all(
             arrived,
             lambda: totals.merge(_corrections(arrived, earlier), load),
@@ -87,35 +86,33 @@ def start_once_per_order_service(source: Topic, warehouse: str, pace: Pace = CON
 
 
 def _versions(messages: DataFrame) -> DataFrame:
-    return messages.where("payload.order_id IS NOT NULL").selectExpr(
-        "payload.order_id",
+    return messages.where("order_id IS NOT NULL").selectExpr(
+        "order_id",
         "msg_seq",
-        "payload.user_id",
-        "payload.products.product_id AS product_ids",
-        "payload.products.quantity AS quantities",
+        "user_id",
+        "products.product_id AS product_ids",
+        "products.quantity AS quantities",
     )
 
 
 def _corrections(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """Counter changes: plus for each version that takes over, minus for the one it replaces."""
-    takeovers = (
+    return (
         arrived.alias("new")
         .join(earlier.alias("old"), "order_id", "left")
         .where("old.msg_seq IS NULL OR old.msg_seq < new.msg_seq")
-    )
-    signed = [
-        F.struct(F.lit(sign).alias("sign"), f"{side}.user_id", f"{side}.product_ids", f"{side}.quantities")
-        for side, sign in (("new", 1), ("old", -1))
-    ]
-    first_in_order = F.array_position("product_ids", F.col("product_id")) == F.col("index") + 1
-    return (
-        takeovers.select(F.inline(F.array(*signed)))
-        .select("*", F.posexplode("product_ids").alias("index", "product_id"))
+        .selectExpr(
+            """stack(2,
+                1, new.user_id, new.product_ids, new.quantities,
+                -1, old.user_id, old.product_ids, old.quantities
+            ) AS (sign, user_id, product_ids, quantities)"""
+        )
+        .selectExpr("*", "posexplode(product_ids) AS (index, product_id)")
         .where("user_id IS NOT NULL AND product_id IS NOT NULL")
-        .select(
+        .selectExpr(
             "user_id",
             "product_id",
-            (F.col("sign") * F.get("quantities", "index")).alias("total_quantity"),
-            F.when(first_in_order, F.col("sign")).alias("distinct_orders"),
+            "sign * quantities[index] AS total_quantity",
+            "if(array_position(product_ids, product_id) = index + 1, sign, 0) AS distinct_orders",
         )
     )

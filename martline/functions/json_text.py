@@ -6,29 +6,26 @@ from pyspark.sql import functions as F
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """The JSON object in ``text`` as a struct of ``fields``, or null if it is no JSON object.
+def parse_framed(text: Column, fields: str) -> Column:
+    """The ``fields`` of the JSON object in ``text`` as ``body``, valid only if ``complete``.
 
     An absent or mistyped field is null and leaves the others intact. ``from_json`` alone can
     not tell ``{}`` from broken text and overlooks whatever follows the closing brace, so the
     text is parsed inside a frame whose last field is reached only if the text is well formed.
     """
     framed = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(framed, f"body struct<{fields}>, complete boolean", STRICT_JSON)
-    # The one-element array names the parsed frame, so that it is parsed once and used twice.
-    return F.transform(F.array(parsed), lambda frame: F.when(frame["complete"], frame["body"]))[0]
+    return F.from_json(framed, f"body struct<{fields}>, complete boolean", STRICT_JSON)
 
 
-def field_json(text: Column, field: str) -> Column:
-    """One top-level field of a JSON object as JSON text; null if it is absent or null.
+def as_json_text(text: Column, field: str) -> Column:
+    """The column ``field``, which was read as text from the JSON object in ``text``, as JSON.
 
-    Reading the field as text copies any JSON value except a string, which loses its quotes.
-    Only where the text may hold such a string is it parsed a second time, to find out.
+    Reading a field as text copies any JSON value except a string, which loses its quotes.
+    Only where the object may hold such a string is it parsed a second time, to find out.
     """
-    copied = F.from_json(text, f"{field} string", STRICT_JSON)[field]
     typed = F.from_json(text, f"{field} variant", STRICT_JSON)[field]
     is_string = text.rlike(rf'"{field}"\s*:\s*"') & (F.schema_of_variant(typed) == "STRING")
-    return F.when(is_string, F.to_json(typed)).otherwise(copied)
+    return F.when(is_string, F.to_json(typed)).otherwise(F.col(field))
 
 
 def to_json_with_nulls(value: Column) -> Column:

@@ -1,5 +1,8 @@
 """Strict readers for values that arrive as text. Nothing is trimmed or guessed."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,5 +29,6 @@ def parse_number(text: Column) -> Column:
 
 def csv_field(text: Column) -> Column:
     """``text`` as a CSV field: quoted only if it holds a comma, a quote or a line break."""
+    needs_quotes = reduce(operator.or_, map(text.contains, ',"\r\n'))
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)
+    return F.when(needs_quotes, quoted).otherwise(text)

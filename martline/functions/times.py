@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 EPOCH = datetime(1970, 1, 1)
 
 # Units of time, in microseconds.
-MILLISECOND = 1_000
+MICROSECOND = 1
+MILLISECOND = 1_000 * MICROSECOND
 SECOND = 1_000 * MILLISECOND
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
-DAY = 24 * HOUR
+
+_ONE_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 # Accepted ways to write a time.
 _TO_MINUTES = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d"
@@ -37,13 +39,12 @@ def time_literal(moment: date | datetime) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970."""
-    seconds = (time - time_literal(EPOCH)).cast("decimal(18,6)")
-    return (seconds * SECOND).cast("bigint")
+    return F.call_function("div", time - time_literal(EPOCH), F.expr(_ONE_MICROSECOND))
 
 
 def from_epoch_micros(micros: Column) -> Column:
     """The time that lies ``micros`` microseconds after the start of 1970."""
-    return time_literal(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+    return time_literal(EPOCH) + F.expr(_ONE_MICROSECOND) * micros
 
 
 def floor_to(micros: Column, unit: int) -> Column:
@@ -53,7 +54,9 @@ def floor_to(micros: Column, unit: int) -> Column:
 
 def truncate(time: Column, unit: int) -> Column:
     """Cut ``time`` down to a multiple of ``unit``."""
-    return from_epoch_micros(floor_to(epoch_micros(time), unit))
+    if unit == MICROSECOND:
+        return time
+    return time - F.expr(_ONE_MICROSECOND) * F.pmod(epoch_micros(time), F.lit(unit))
 
 
 def whole_seconds(micros: Column) -> Column:

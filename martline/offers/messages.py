@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martline import schemas
 from martline.functions.rules import first_that_applies
 from martline.functions.times import SECOND, epoch_micros, whole_seconds
-from martline.operators.decoding import decode_json, set_aside
+from martline.operators.decoding import decode_json, with_reason
 
 START = "adv_campaign_datetime_start"
 END = "adv_campaign_datetime_end"
@@ -52,7 +52,8 @@ def _nearest_second(micros: Column) -> Column:
 
 def decode_offers(records: DataFrame) -> DataFrame:
     """Topic records with key and value as text, plus ``readable`` and the offer's fields."""
-    return decode_json(records.withColumn("msg_key", F.col("msg_key").cast("string")), schemas.OFFER)
+    keyed = records.withColumn("msg_key", F.col("msg_key").cast("string"))
+    return decode_json(keyed, schemas.OFFER)
 
 
 def is_active() -> Column:
@@ -65,8 +66,8 @@ def offers_at(records: DataFrame, clock: Column) -> DataFrame:
     return decode_offers(records).withColumn(CLOCK, clock)
 
 
-def malformed_offers(offers: DataFrame) -> DataFrame:
-    """The offers that could never trigger, whatever the clock, each with its first fault."""
+def check_offers(offers: DataFrame) -> DataFrame:
+    """Give the offers that could never trigger, whatever the clock, a ``reason`` and their text."""
     reason = first_that_applies(
         {
             "unreadable": ~F.col("readable"),
@@ -75,4 +76,4 @@ def malformed_offers(offers: DataFrame) -> DataFrame:
             "empty_period": F.col(END) <= F.col(START),
         }
     )
-    return set_aside(offers, reason)
+    return with_reason(offers, reason).drop("msg_key", "msg_value", "readable")

@@ -4,17 +4,20 @@ Each function takes the session and that folder, stores its outputs in a new fol
 workspace and returns the result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martline import schemas
 from martline.offers import messages, reports, service, triggers
+from martline.offers.pushes import SentPushes
 from martline.offers.snapshots import publish_daily_snapshots
 from martline.offers.subscribers import distinct_subscriptions, preview
+from martline.sinks.quarantine import Quarantine
 from martline.sources.dataset import Dataset
 from martline.sources.topics import FolderTopic
 from martline.streaming.service import DRAIN
-from martline.workspace import new_folder
+from martline.workspace import cached, new_folder
 
 OFFERS = "offer_messages"
 SUBSCRIBERS = "subscribers_restaurants"
@@ -24,13 +27,19 @@ FIRST_CLOCK = 1705276800
 SECOND_CLOCK = 1705363200
 
 
-def _triggers(data: Dataset, clock: int) -> DataFrame:
+def _run_at(data: Dataset, clock: int, outputs: service.TriggerOutputs) -> None:
     offers = messages.offers_at(data.read(OFFERS), messages.fixed_clock(clock))
-    return triggers.match_subscribers(triggers.active_offers(offers), data.read(SUBSCRIBERS))
+    with cached(triggers.active_offers(offers)) as active:
+        due = triggers.match_subscribers(active, data.read(SUBSCRIBERS))
+        outputs.deliver(due, f"clock-{clock}")
 
 
-def _drain_offers(
-    data: Dataset, outputs: service.TriggerOutputs, clock: Column, warehouse: str, push_once: bool = False
+def _drain(
+    data: Dataset,
+    outputs: service.TriggerOutputs,
+    clock: Column,
+    warehouse: str,
+    push_once: bool = False,
 ) -> None:
     service.start_offer_service(
         data.topic(OFFERS), data.table(SUBSCRIBERS), outputs, clock, warehouse, DRAIN, push_once
@@ -39,13 +48,14 @@ def _drain_offers(
 
 def _deliver_everywhere(spark: SparkSession, folder: str, clock: Column) -> DataFrame:
     warehouse = new_folder(spark, "offers")
+    archive = service.trigger_archive(spark, warehouse)
     outputs = service.TriggerOutputs(
-        archive=service.trigger_archive(spark, warehouse),
+        archive=archive,
         feedback=service.feedback_table(spark, warehouse),
         topic=FolderTopic(spark, f"{warehouse}/topics/pushes"),
     )
-    _drain_offers(Dataset(spark, folder), outputs, clock, warehouse)
-    return outputs.archive.read()
+    _drain(Dataset(spark, folder), outputs, clock, warehouse)
+    return archive.read().drop("msg_ts")
 
 
 def offer_trigger_stream(spark: SparkSession, folder: str, clock: int = FIRST_CLOCK) -> DataFrame:
@@ -54,16 +64,19 @@ def offer_trigger_stream(spark: SparkSession, folder: str, clock: int = FIRST_CL
 
 
 def offer_triggers_live_clock_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the offers that are still valid now, judging each batch by the current time."""
+    """Stream the offers that are still valid now, judging each batch by the current time.
+
+    This drains the export. The command ``trigger-offers`` runs the same service without end.
+    """
     return _deliver_everywhere(spark, folder, messages.live_clock())
 
 
 def offer_triggers_on_arrival_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the offers that were valid at the moment they arrived; one row per trigger."""
-    warehouse = new_folder(spark, "offers")
-    outputs = service.TriggerOutputs(archive=service.trigger_archive(spark, warehouse))
-    _drain_offers(Dataset(spark, folder), outputs, messages.arrival_clock(), warehouse)
-    return outputs.archive.read().select(
+    data, warehouse = Dataset(spark, folder), new_folder(spark, "offers")
+    archive = service.trigger_archive(spark, warehouse)
+    _drain(data, service.TriggerOutputs(archive=archive), messages.arrival_clock(), warehouse)
+    return archive.read().select(
         "msg_seq", "restaurant_id", "adv_campaign_id", "client_id", messages.CLOCK
     )
 
@@ -71,38 +84,34 @@ def offer_triggers_on_arrival_stream(spark: SparkSession, folder: str) -> DataFr
 def offer_push_once_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the offers and record the one push that each client gets per campaign."""
     data, warehouse = Dataset(spark, folder), new_folder(spark, "offers")
-    _drain_offers(data, service.TriggerOutputs(), messages.arrival_clock(), warehouse, push_once=True)
-    return service.sent_pushes_table(spark, warehouse).read()
+    _drain(data, service.TriggerOutputs(), messages.arrival_clock(), warehouse, push_once=True)
+    return SentPushes(spark, warehouse).read()
 
 
 def offer_inspect_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Decode every record of the offer topic into typed columns beside its raw text."""
-    warehouse = new_folder(spark, "offers")
-    output = f"{warehouse}/decoded_offers"
-    source = Dataset(spark, folder).topic(OFFERS)
-    service.start_inspection(source, warehouse, DRAIN, "parquet", {"path": output}).awaitTermination()
-    return spark.read.schema(f"{schemas.TOPIC_RECORD}, {schemas.OFFER}").parquet(output)
+    source, warehouse = Dataset(spark, folder).topic(OFFERS), new_folder(spark, "offers")
+    path = f"{warehouse}/decoded_offers"
+    service.start_inspection(source, warehouse, DRAIN, "parquet", {"path": path}).awaitTermination()
+    return spark.read.schema(f"{schemas.TOPIC_RECORD}, {schemas.OFFER}").parquet(path)
 
 
 def offer_trigger_messages(spark: SparkSession, folder: str, clock: int = FIRST_CLOCK) -> DataFrame:
     """Publish the JSON that the push service reads, one message per active offer and subscriber."""
     topic = FolderTopic(spark, new_folder(spark, "pushes"))
-    topic.publish(triggers.push_records(_triggers(Dataset(spark, folder), clock)), f"clock-{clock}")
-    return topic.read().select(
-        "msg_seq", F.col("msg_key").alias("client_id"), F.col("msg_value").alias("value")
-    )
+    _run_at(Dataset(spark, folder), clock, service.TriggerOutputs(topic=topic))
+    return topic.read().selectExpr("msg_seq", "msg_key AS client_id", "msg_value AS value")
 
 
 def offer_feedback_append(
     spark: SparkSession,
     folder: str,
-    clocks: tuple[int, ...] = (FIRST_CLOCK, SECOND_CLOCK, SECOND_CLOCK),
+    clocks: Sequence[int] = (FIRST_CLOCK, SECOND_CLOCK, SECOND_CLOCK),
 ) -> DataFrame:
     """Append one run's triggers per clock to the feedback table. A repeated clock is a retry."""
     feedback = service.feedback_table(spark, new_folder(spark, "offers"))
     for clock in clocks:
-        rows = triggers.awaiting_feedback(_triggers(Dataset(spark, folder), clock))
-        feedback.append(rows, f"clock-{clock}")
+        _run_at(Dataset(spark, folder), clock, service.TriggerOutputs(feedback=feedback))
     return feedback.read().drop("msg_seq")
 
 
@@ -111,24 +120,27 @@ def offer_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     snapshot = service.latest_triggers(spark, new_folder(spark, "offers"))
     publish_daily_snapshots(data.read(OFFERS), data.read(SUBSCRIBERS), snapshot)
-    return snapshot.read()
+    return snapshot.read().drop("msg_ts")
 
 
 def offer_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Set malformed offer messages aside with their reason and raw text."""
-    quarantine = service.offer_quarantine_table(spark, new_folder(spark, "offers"))
+    quarantine = Quarantine(spark, new_folder(spark, "offers"), "offer")
     offers = messages.decode_offers(Dataset(spark, folder).read(OFFERS))
-    quarantine.append(messages.malformed_offers(offers), "backlog")
+    quarantine.add(messages.check_offers(offers), "backlog")
     return quarantine.read()
 
 
 def subscribers_distinct(spark: SparkSession, folder: str) -> DataFrame:
-    """Each subscription once, with the number of source rows that state it."""
+    """Each subscription once, with the number of source rows that state it.
+
+    The command ``list-subscribers`` gives the same for a database table.
+    """
     return distinct_subscriptions(Dataset(spark, folder).read(SUBSCRIBERS))
 
 
 def subscribers_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """The first twenty subscriptions."""
+    """The first twenty subscriptions, to confirm that the source is readable."""
     return preview(Dataset(spark, folder).read(SUBSCRIBERS))
 
 

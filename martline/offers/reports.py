@@ -21,7 +21,7 @@ def daily_outcomes(offers: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Per day of arrival and outcome: the number of messages and of pushes that they caused."""
     refusal = first_that_applies(
         {
-            "invalid": F.col("restaurant_id").isNull() | F.col(START).isNull() | F.col(END).isNull(),
+            "invalid": F.expr(f"restaurant_id IS NULL OR {START} IS NULL OR {END} IS NULL"),
             "not_started": F.col(START) >= F.col(CLOCK),
             "expired": F.col(END) <= F.col(CLOCK),
         }

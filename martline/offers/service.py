@@ -1,56 +1,43 @@
 """The streaming offer jobs."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martline.offers import messages, triggers
-from martline.operators.decoding import QUARANTINE_SCHEMA
-from martline.operators.latest import earliest_per_key
+from martline.offers.pushes import SentPushes
+from martline.operators.joins import narrowed
 from martline.operators.sizing import spread
 from martline.sinks.append import AppendTable
 from martline.sinks.database import DatabaseAppendTable
-from martline.sinks.keyed import KeyedTable
+from martline.sinks.quarantine import Quarantine
 from martline.sinks.replacing import Snapshot
 from martline.sources.tables import Table
 from martline.sources.topics import Topic
 from martline.streaming.service import CONTINUOUS, Pace, progress_folder, start_service
-from martline.workspace import cached, write_all
-
-SENT_PUSHES_SCHEMA = f"""
-    adv_campaign_id string, client_id string, msg_seq bigint, restaurant_id string,
-    {messages.CLOCK} bigint
-"""
+from martline.workspace import side_by_side, write_all
 
 
 def trigger_archive(spark: SparkSession, warehouse: str) -> AppendTable:
+    """All triggers so far, one partition per batch."""
     return AppendTable(spark, f"{warehouse}/offer_triggers", triggers.TRIGGER_SCHEMA)
 
 
 def latest_triggers(spark: SparkSession, warehouse: str) -> Snapshot:
+    """The triggers of the most recent batch."""
     return Snapshot(spark, f"{warehouse}/latest_triggers", triggers.TRIGGER_SCHEMA)
 
 
 def feedback_table(spark: SparkSession, warehouse: str) -> AppendTable:
+    """The folder that stands in for a feedback table in a database."""
     return AppendTable(spark, f"{warehouse}/subscribers_feedback", triggers.FEEDBACK_SCHEMA)
 
 
-def offer_quarantine_table(spark: SparkSession, warehouse: str) -> AppendTable:
-    return AppendTable(spark, f"{warehouse}/offer_quarantine", QUARANTINE_SCHEMA)
-
-
-def sent_pushes_table(spark: SparkSession, warehouse: str) -> KeyedTable:
-    fold = partial(earliest_per_key, keys=triggers.PUSH_KEY)
-    return KeyedTable(spark, f"{warehouse}/sent_pushes", SENT_PUSHES_SCHEMA, fold)
-
-
 @dataclass(frozen=True)
 class TriggerOutputs:
-    """Where triggers go. Every output that is given receives the same triggers."""
+    """Where triggers go: a Parquet folder (``archive`` or ``latest``), a table and a topic."""
 
     archive: AppendTable | None = None
     latest: Snapshot | None = None
@@ -58,20 +45,23 @@ class TriggerOutputs:
     topic: Topic | None = None
 
     def deliver(self, rows: DataFrame, load: str) -> None:
-        """Write one batch of triggers to all outputs, matching offers only once."""
-        write_all(rows, *self.writes(rows, load))
+        """Write one batch of triggers to the outputs that are given.
 
-    def writes(self, rows: DataFrame, load: str) -> list[Callable[[], None]]:
-        writes = []
+        The table and the topic are fed from the Parquet folder. So offers are matched once, and
+        all outputs agree even if the subscribers change between a stop and the retry.
+        """
         if self.archive:
-            writes.append(lambda: self.archive.append(rows, load))
+            self.archive.append(rows, load)
+            rows = self.archive.read([load])
         if self.latest:
-            writes.append(lambda: self.latest.replace(rows))
+            self.latest.replace(rows, load)
+            rows = self.latest.read()
+        writes = []
         if self.feedback:
             writes.append(lambda: self.feedback.append(triggers.awaiting_feedback(rows), load))
         if self.topic:
             writes.append(lambda: self.topic.publish(triggers.push_records(rows), load))
-        return writes
+        side_by_side(rows.sparkSession, *writes)
 
 
 def start_offer_service(
@@ -89,52 +79,28 @@ def start_offer_service(
     batch, so changes reach a running service. With ``push_once`` a client hears of a campaign
     only once, however often and however late it is sent again.
     """
-    quarantine = offer_quarantine_table(source.spark, warehouse)
-    sent = sent_pushes_table(source.spark, warehouse) if push_once else None
+    quarantine = Quarantine(source.spark, warehouse, "offer")
+    sent = SentPushes(source.spark, warehouse)
 
-    def notify(offers: DataFrame, load: str) -> None:
-        active = triggers.active_offers(offers)
-        if sent:
-            _deliver_once(active, subscribers.read(), sent, outputs, load)
+    def notify(active: DataFrame, load: str) -> None:
+        concerned = narrowed(subscribers.read(), active, "restaurant_id")
+        if push_once:
+            outputs.deliver(sent.record(active, concerned, load), load)
         else:
-            outputs.deliver(triggers.match_subscribers(active, subscribers.read()), load)
+            outputs.deliver(triggers.match_subscribers(active, concerned), load)
 
     def handle(records: DataFrame, load: str) -> None:
-        offers = messages.decode_offers(spread(records))
+        offers = messages.check_offers(messages.decode_offers(spread(records)))
         write_all(
             offers,
-            lambda: notify(offers, load),
-            lambda: quarantine.append(messages.malformed_offers(offers), load),
+            lambda: notify(triggers.active_offers(offers), load),
+            lambda: quarantine.add(offers, load),
         )
 
     stream = source.stream(pace.batch_bound).withColumn(messages.CLOCK, clock)
     return start_service(stream, handle, progress_folder(warehouse, "offers"), pace)
 
 
-def _deliver_once(
-    active: DataFrame, subscribers: DataFrame, sent: KeyedTable, outputs: TriggerOutputs, load: str
-) -> None:
-    """Deliver the triggers of campaigns and clients that ``sent`` does not hold yet.
-
-    ``sent`` remembers the earliest message that reached each pair. Should an earlier message
-    turn up late, it corrects that record without causing another push.
-    """
-    known = sent.read(before=load, keys=active.select("adv_campaign_id").distinct())
-    earlier = known.select(*triggers.PUSH_KEY, F.col("msg_seq").alias("sent_seq"))
-    is_new = F.col("sent_seq").isNull()
-    firsts = (
-        triggers.first_triggers(active, subscribers)
-        .join(earlier, list(triggers.PUSH_KEY), "left")
-        .where(is_new | (F.col("msg_seq") < F.col("sent_seq")))
-    )
-    write_all(
-        firsts,
-        lambda: sent.merge_folded(firsts, load),
-        *outputs.writes(firsts.where(is_new), load),
-    )
-    sent.discard_folded()
-
-
 def start_inspection(
     source: Topic,
     warehouse: str,

@@ -4,25 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martline.offers.messages import end_of_day_clock, offers_at
-from martline.offers.triggers import TRIGGER_SCHEMA, active_offers, match_subscribers
-from martline.sinks.append import AppendTable
+from martline.offers.triggers import active_offers, match_subscribers
 from martline.sinks.replacing import Snapshot
-from martline.workspace import new_folder
+from martline.workspace import cached
 
 
 def publish_daily_snapshots(records: DataFrame, subscribers: DataFrame, snapshot: Snapshot) -> None:
     """Replace ``snapshot`` once per day of arrival, oldest first, judging at that day's end.
 
-    All days are matched in one pass and laid out by day, so a day's batch reads its own
-    triggers and not the whole backlog and subscriber table again.
+    All days are matched together, so the backlog and the subscribers are not read once per day.
     """
-    spark = records.sparkSession
     day = F.col("msg_ts").cast("date").alias("arrival_day")
-    triggers = match_subscribers(active_offers(offers_at(records, end_of_day_clock())), subscribers)
-    by_day = AppendTable(
-        spark, new_folder(spark, "daily-triggers"), f"{TRIGGER_SCHEMA}, arrival_day date", ["arrival_day"]
-    )
-    by_day.append(triggers.select("*", day), "backlog")
-    stored = by_day.read()
-    for (arrival_day,) in sorted(records.select(day).distinct().collect()):
-        snapshot.replace(stored.where(F.col("arrival_day") == arrival_day))
+    days = sorted(row.arrival_day for row in records.select(day).distinct().collect())
+    with cached(active_offers(offers_at(records, end_of_day_clock()))) as active:
+        triggers = match_subscribers(active, subscribers)
+        snapshot.replace_daily(triggers.select("*", day), "arrival_day", days)

@@ -7,13 +7,12 @@ from martline import schemas
 from martline.offers.messages import CLOCK, OFFER_FIELDS, is_active
 from martline.offers.subscribers import distinct_subscriptions
 from martline.operators.joins import fan_out_join
-from martline.operators.latest import earliest_per_key
 
-TRIGGER_KEY = ("msg_seq", "client_id")
-TRIGGER_SCHEMA = f"msg_seq bigint, {schemas.OFFER}, client_id string, {CLOCK} bigint"
-FEEDBACK_SCHEMA = f"{TRIGGER_SCHEMA}, feedback string"
+_MESSAGE_FIELDS = f"{schemas.OFFER}, client_id string, {CLOCK} bigint"
 
-PUSH_KEY = ("adv_campaign_id", "client_id")
+TRIGGER_KEY = ("msg_seq", "client_id")
+TRIGGER_SCHEMA = f"msg_seq bigint, msg_ts timestamp_ntz, {_MESSAGE_FIELDS}"
+FEEDBACK_SCHEMA = f"msg_seq bigint, {_MESSAGE_FIELDS}, feedback string"
 
 
 def active_offers(offers: DataFrame) -> DataFrame:
@@ -22,21 +21,12 @@ def active_offers(offers: DataFrame) -> DataFrame:
 
 
 def match_subscribers(active: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """Pair offers with subscribers. A repeated offer triggers again; a repeated subscription not."""
-    audience = distinct_subscriptions(subscribers).select("restaurant_id", "client_id")
-    return fan_out_join(active, audience, "restaurant_id")
+    """Pair offers with subscribers. A repeated offer triggers again; a repeated subscription not.
 
-
-def first_triggers(active: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """The earliest trigger for each known campaign and client.
-
-    Copies of a campaign are reduced to one per restaurant first, so that a campaign sent many
-    times is not multiplied by its audience.
+    ``active`` should be cached: with subscribers too many to broadcast, it is read twice.
     """
-    campaigns = active.where(F.col("adv_campaign_id").isNotNull())
-    first_offers = earliest_per_key(campaigns, ["adv_campaign_id", "restaurant_id"])
-    clients = subscribers.where(F.col("client_id").isNotNull())
-    return earliest_per_key(match_subscribers(first_offers, clients), PUSH_KEY)
+    audience = distinct_subscriptions(subscribers).select("restaurant_id", "client_id")
+    return fan_out_join(active, audience, "restaurant_id")
 
 
 def awaiting_feedback(triggers: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martline.functions.times import HOUR, MILLISECOND, epoch_micros, floor_to, time_literal
+from martline.functions.times import HOUR, MICROSECOND, MILLISECOND, time_literal, truncate
 from martline.operators.ordering import with_running_total
 from martline.workspace import materialized
 
 # Bar widths of successive histograms. After the first, none has more than 100,000 bars.
-_BAR_WIDTHS = (HOUR, 100 * MILLISECOND, 1)
+_BAR_WIDTHS = (HOUR, 100 * MILLISECOND, MICROSECOND)
 
 
 def nth_oldest_time(rows: DataFrame, column: str, n: int) -> datetime | None:
@@ -23,8 +23,8 @@ def nth_oldest_time(rows: DataFrame, column: str, n: int) -> datetime | None:
     rows = rows.where(time.isNotNull())
     newest = None
     for width in _BAR_WIDTHS:
-        bars = rows.groupBy(floor_to(epoch_micros(time), width))
-        for _, count, oldest, newest in sorted(bars.agg(F.count("*"), F.min(time), F.max(time)).collect()):
+        bars = rows.groupBy(truncate(time, width)).agg(F.count("*"), F.min(time), F.max(time))
+        for _, count, oldest, newest in sorted(bars.collect()):
             if n < count and oldest < newest:
                 rows = rows.where(time.between(time_literal(oldest), time_literal(newest)))
                 break

@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     for earlier in reversed(merges):
         followed = look_up(earlier, labels.toDF("target", "final"), "target", "left")
-        labels = materialized(followed.select("node", F.coalesce("final", "target").alias("target")))
+        labels = materialized(followed.selectExpr("node", "coalesce(final, target) AS target"))
     return labels.toDF("node", "component")
 
 

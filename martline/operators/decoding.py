@@ -1,11 +1,9 @@
-"""Turning topic records into typed messages, and setting aside those that are of no use."""
+"""Turning topic records into typed messages, and marking those that are of no use."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martline.functions.json_text import parse_object, to_json_with_nulls
-
-QUARANTINE_SCHEMA = "msg_seq bigint, msg_ts timestamp_ntz, reason string, raw_value string"
+from martline.functions.json_text import parse_framed, to_json_with_nulls
 
 
 def decode_json(records: DataFrame, fields: str) -> DataFrame:
@@ -14,21 +12,32 @@ def decode_json(records: DataFrame, fields: str) -> DataFrame:
     ``msg_value`` becomes text. The message comes out of a one-row generator, which filters
     are not pushed through; otherwise each condition on a field would parse the text again.
     """
-    as_text = records.withColumn("msg_value", F.col("msg_value").cast("string"))
-    message = F.explode(F.array(parse_object(F.col("msg_value"), fields)))
-    return as_text.select("*", message.alias("message")).select(
-        *records.columns, F.col("message").isNotNull().alias("readable"), "message.*"
+    return (
+        records.withColumn("msg_value", F.col("msg_value").cast("string"))
+        .select("*", F.inline(F.array(parse_framed(F.col("msg_value"), fields))))
+        .withColumn("message", F.when(F.col("complete"), F.col("body")))
+        .selectExpr(*records.columns, "message IS NOT NULL AS readable", "message.*")
     )
 
 
-def set_aside(messages: DataFrame, reason: Column) -> DataFrame:
-    """Quarantine rows for the messages that have a ``reason``.
+def typed_messages(records: DataFrame, fields: str) -> DataFrame:
+    """``decode_json`` for topic records. An export of messages that are typed passes as it is."""
+    return decode_json(records, fields) if "msg_value" in records.columns else records
+
+
+def with_reason(messages: DataFrame, reason: Column) -> DataFrame:
+    """Add the ``reason`` for which a message is unusable and, only if it has one, ``raw_value``.
 
-    Each keeps its original text, or its JSON form if it was read from a typed dump.
+    That is its original text, or its JSON form if it was read from a typed export.
     """
     if "msg_value" in messages.columns:
         text = F.col("msg_value")
     else:
         text = to_json_with_nulls(F.struct(*messages.drop("msg_seq", "msg_ts").columns))
-    judged = messages.select("msg_seq", "msg_ts", reason.alias("reason"), text.alias("raw_value"))
-    return judged.where(F.col("reason").isNotNull())
+    judged = messages.withColumn("reason", reason)
+    return judged.withColumn("raw_value", F.when(F.col("reason").isNotNull(), text))
+
+
+def usable(messages: DataFrame) -> DataFrame:
+    """The messages that have no ``reason`` against them."""
+    return messages.where("reason IS NULL").drop("reason", "raw_value")

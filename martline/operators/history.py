@@ -19,7 +19,8 @@ def validity_periods(rows: DataFrame, key: str, order: str, value: str, time: st
     """
     sliced = in_slices(rows.select(key, order, value, time), [key, order])
     piece = Window.partitionBy("slice", key).orderBy(order)
-    starts_run = F.lag(order).over(piece).isNull() | ~F.col(value).eqNullSafe(F.lag(value).over(piece))
+    changed = ~F.col(value).eqNullSafe(F.lag(value).over(piece))
+    starts_run = F.lag(order).over(piece).isNull() | changed
 
     def runs_in(some_rows: DataFrame) -> DataFrame:
         starting = some_rows.withColumn("starts_run", starts_run).where("starts_run")
@@ -65,8 +66,9 @@ def _seams(runs: DataFrame, key: str, value: str) -> DataFrame:
     pieces = pieces.withColumn("continues", F.lag("slice").over(forwards).isNotNull() & same_value)
 
     versions = F.col("runs") - F.col("continues").cast("int")
-    first_change = F.when(F.col("continues"), F.col("first.valid_to")).otherwise(F.col("first.valid_from"))
-    later = Window.partitionBy(key).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    first_change = F.expr("if(continues, first.valid_to, first.valid_from)")
+    backwards = Window.partitionBy(key).orderBy(F.desc("slice"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     return pieces.select(
         "slice",
         key,

@@ -2,7 +2,8 @@
 
 Spark's own skew handling goes by compressed input bytes and works only straight after a
 shuffle. It misses hot keys whose rows compress well, joins against an aggregate, and keys whose
-two modest sides multiply into most of the output. These joins count rows per key instead.
+two modest sides multiply into most of the output. ``look_up`` and ``fan_out_join`` count rows
+per key instead.
 
 Both broadcast their right side if its size allows that. Otherwise they broadcast only a list of
 the ``MAX_HOT_KEYS`` heaviest keys; any other key holds less than that fraction of the work and
@@ -16,13 +17,38 @@ from martline.operators.sizing import fits_broadcast
 from martline.session import shuffle_partitions
 
 MAX_HOT_KEYS = 20_000
+# A hot key is cut into more pieces than there are tasks, so that hashing evens them out.
 PIECES_PER_TASK = 8
+# The least that is worth a piece of its own: rows in a stripe, and rows on each side of a tile.
 STRIPE_ROWS = 2_000
 TILE_SIDE = 256
+# 64-bit words in the filter of ``narrowed``. A million keys let about 1% of the others pass.
+FILTER_WORDS = 1 << 18
+
+
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``table`` with every row whose ``key`` occurs in ``batch``, and few of the others.
+
+    A service joins small batches to large tables, which would be shuffled whole each time.
+    Here a Bloom filter of the batch's keys drops rows as they are scanned. The filter has at
+    most ``FILTER_WORDS`` rows whatever the size of the batch, so it can always be broadcast.
+    """
+    if fits_broadcast(table):
+        return table
+    digest = f"xxhash64({key})"
+    word = F.expr(f"pmod({digest} >> 18, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"(1L << int(({digest} >> {skip}) & 63))" for skip in (0, 6, 12)))
+    words = batch.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    may_occur = (F.col("word") == word) & (F.col("bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(words), may_occur, "left_semi")
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", counted: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join of distinct ``rows`` to a ``table`` that has one row per key.
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
+
 
 def latest_per_key(
     rows: DataFrame,
@@ -18,19 +20,14 @@ def latest_per_key(
     so every task reduces a hot key to one row before the shuffle. The result has the columns
     of ``rows`` and can be reduced again together with later rows.
     """
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    values = [
-        (F.sum(name) if name in sums else F.max_by(name, position)).alias(name)
-        for name in rows.columns
-        if name not in keys
-    ]
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+    return _extreme_per_key("max", rows, keys, order, sums)
 
 
-def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: str = "msg_seq") -> DataFrame:
+def earliest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("msg_seq",)
+) -> DataFrame:
     """Each key's first row by ``order``, which must tell the key's different rows apart."""
-    values = [F.min_by(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+    return _extreme_per_key("min", rows, keys, order, sums=())
 
 
 def top_per_key(
@@ -43,3 +40,21 @@ def top_per_key(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
+
+
+def _extreme_per_key(
+    extreme: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Sequence[str]
+) -> DataFrame:
+    """Fixed-width values are picked one by one, which Spark can do without sorting.
+
+    With any other value it has to sort, and then picking them as one struct is cheaper.
+    """
+    types = dict(rows.dtypes)
+    picked = [*order, *(name for name in types if name not in (*keys, *order, *sums))]
+    totals = [F.sum(name).alias(name) for name in sums]
+    if len(order) == 1 and all(types[name] in _FIXED_WIDTH_TYPES for name in picked):
+        values = [F.expr(f"{extreme}_by({name}, {order[0]}) AS {name}") for name in picked]
+        return rows.groupBy(*keys).agg(*values, *totals).selectExpr(*types)
+    row = F.expr(f"{extreme}(struct({', '.join(picked)})) AS picked")
+    columns = [f"picked.{name}" if name in picked else name for name in types]
+    return rows.groupBy(*keys).agg(row, *totals).selectExpr(*columns)

@@ -8,7 +8,7 @@ import operator
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martline.workspace import materialized
@@ -43,7 +43,9 @@ def with_running_total(rows: DataFrame, order: str, value: str, name: str) -> Da
     return sliced.select(*rows.columns, (earlier + within).alias(name))
 
 
-def with_earlier_maximum(rows: DataFrame, order: str, value: str, floor: int, name: str) -> DataFrame:
+def with_earlier_maximum(
+    rows: DataFrame, order: str, value: str, floor: int, name: str
+) -> DataFrame:
     """Add the greatest integer ``value`` among the rows before each row, at least ``floor``."""
     sliced = in_slices(rows, [order])
     earlier = _carried(sliced, F.max(value), max, floor)
@@ -51,7 +53,7 @@ def with_earlier_maximum(rows: DataFrame, order: str, value: str, floor: int, na
     return sliced.select(*rows.columns, F.greatest(earlier, within).alias(name))
 
 
-def _slice_until(last_row: int) -> Window:
+def _slice_until(last_row: int) -> WindowSpec:
     ordered = Window.partitionBy("slice").orderBy("slice_row")
     return ordered.rowsBetween(Window.unboundedPreceding, last_row)
 

@@ -10,9 +10,9 @@ from martline.operators.joins import look_up
 
 def menu_items(restaurants: DataFrame) -> DataFrame:
     """One row per restaurant and item id. Of several entries with one id, the first counts."""
-    entries = restaurants.select("restaurant_id", "name", F.posexplode("menu").alias("index", "entry"))
     return (
-        entries.where(F.col("entry._id").isNotNull())
+        restaurants.selectExpr("restaurant_id", "name", "posexplode(menu) AS (index, entry)")
+        .where("entry._id IS NOT NULL")
         .groupBy("restaurant_id", F.col("entry._id").alias("product_id"))
         .agg(
             F.min_by("name", "index").alias("restaurant_name"),
@@ -25,23 +25,23 @@ def menu_items(restaurants: DataFrame) -> DataFrame:
 
 
 def enrich_orders(orders: DataFrame, users: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Add ``user_name``, ``restaurant_name``, ``products`` and ``reason`` to every order.
+    """Give every order either a ``reason`` or a record (``msg_key``, ``msg_value``) to send on.
 
-    ``reason`` names the first thing that could not be resolved and is null for a good order.
-    Items are looked up in the menu that comes with the restaurant's document, so orders are
-    never split into lines and gathered again. ``orders`` should be cached: with documents too
-    large to broadcast, they are also read to find the hot users and restaurants.
+    ``reason`` names the first thing that could not be resolved. Items are looked up in the menu
+    that comes with the restaurant's document, so orders are never split into lines and gathered
+    again. ``orders`` should be cached: with documents too large to broadcast, they are also
+    read to find the hot users and restaurants.
     """
-    known_users = users.select("user_id", F.col("name").alias("user_name"), F.lit(True).alias("has_user"))
-    known_restaurants = restaurants.select(
+    known_users = users.selectExpr("user_id", "name AS user_name", "true AS has_user")
+    known_restaurants = restaurants.selectExpr(
         "restaurant_id",
-        F.col("name").alias("restaurant_name"),
-        "menu",
-        F.coalesce("menu._id", F.array()).alias("menu_ids"),
+        "name AS restaurant_name",
+        "coalesce(menu._id, array()) AS menu_ids",
+        "menu.name AS menu_names",
+        "menu.category AS menu_categories",
     )
     with_user = look_up(orders, known_users, "user_id", "left")
     with_menu = look_up(with_user, known_restaurants, "restaurant_id", "left", counted=orders)
-    located = with_menu.withColumn("places", F.transform("items", _place_on_menu))
     reason = first_that_applies(
         {
             "unreadable": ~F.col("readable"),
@@ -49,48 +49,37 @@ def enrich_orders(orders: DataFrame, users: DataFrame, restaurants: DataFrame) -
             "unknown_user": F.col("has_user").isNull(),
             "unknown_restaurant": F.col("menu_ids").isNull(),
             "no_items": F.col("items").isNull(),
-            "unknown_item": F.array_contains("places", 0),
+            "unknown_item": F.array_contains("places", -1),
         }
     )
-    return located.select(
-        *orders.columns,
-        "user_name",
-        "restaurant_name",
-        F.zip_with("items", "places", _product).alias("products"),
-        reason.alias("reason"),
-    ).drop("items")
+    return (
+        with_menu.withColumn("places", F.transform("items", _place_on_menu))
+        .withColumn("reason", reason)
+        .select(
+            *orders.columns,
+            "reason",
+            F.col("object_id").cast("string").alias("msg_key"),
+            F.when(F.col("reason").isNull(), _enriched_json()).alias("msg_value"),
+        )
+    )
 
 
 def _place_on_menu(item: Column) -> Column:
-    """The position, from 1, of the first menu entry with the item's id; 0 if there is none."""
-    return F.coalesce(F.array_position("menu_ids", item["id"]), F.lit(0)).cast("int")
-
-
-def _product(item: Column, place: Column) -> Column:
-    entry = F.get("menu", place - 1)
-    return item.withField("name", entry["name"]).withField("category", entry["category"])
+    """The index of the first menu entry with the item's id; -1 if there is none."""
+    return F.coalesce(F.array_position("menu_ids", item["id"]), F.lit(0)).cast("int") - 1
 
 
-def enriched_records(enriched: DataFrame) -> DataFrame:
-    """The good orders as records for the vault service, keyed by order. Nulls are written out."""
-
-    def party(name: str) -> Column:
-        return F.struct(F.col(f"{name}_id").alias("id"), F.col(f"{name}_name").alias("name")).alias(name)
-
-    payload = F.struct(
-        F.col("object_id").alias("id"),
-        F.col("order_date").alias("date"),
-        "cost",
-        "payment",
-        "status",
-        party("restaurant"),
-        party("user"),
-        "products",
-    )
-    message = F.struct("object_id", "object_type", payload.alias("payload"))
-    return enriched.where(F.col("reason").isNull()).select(
-        "msg_seq",
-        "msg_ts",
-        F.col("object_id").cast("string").alias("msg_key"),
-        to_json_with_nulls(message).alias("msg_value"),
-    )
+def _enriched_json() -> Column:
+    """The message that the vault service reads."""
+    message = """
+        struct(object_id, object_type, struct(
+            object_id AS id, order_date AS date, cost, payment, status,
+            struct(restaurant_id AS id, restaurant_name AS name) AS restaurant,
+            struct(user_id AS id, user_name AS name) AS user,
+            zip_with(items, places, (item, place) -> struct(
+                item.id AS id, item.price AS price, item.quantity AS quantity,
+                get(menu_names, place) AS name, get(menu_categories, place) AS category
+            )) AS products
+        ) AS payload)
+    """
+    return to_json_with_nulls(F.expr(message))

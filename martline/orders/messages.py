@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martline import schemas
-from martline.functions.json_text import STRICT_JSON, field_json
+from martline.functions.json_text import STRICT_JSON, as_json_text
 from martline.functions.times import parse_time
 from martline.operators.decoding import decode_json
 
-EVENT_SCHEMA = "object_id bigint, msg_seq bigint, object_type string, sent_dttm timestamp_ntz, payload string"
+EVENT_SCHEMA = """
+    object_id bigint, msg_seq bigint, object_type string, sent_dttm timestamp_ntz, payload string
+"""
 
 
 def decode_orders(records: DataFrame) -> DataFrame:
@@ -16,7 +18,7 @@ def decode_orders(records: DataFrame) -> DataFrame:
     return decode_json(records, schemas.RAW_ORDER).select(
         "msg_seq",
         "msg_ts",
-        "msg_value",
+        F.col("msg_value").alias("raw_value"),
         "readable",
         "object_id",
         "object_type",
@@ -40,11 +42,14 @@ def _items_one_by_one(text: Column) -> Column:
     )
 
 
-def order_events(orders: DataFrame) -> DataFrame:
-    """The messages that name an order, with their whole payload as JSON text."""
-    payload = field_json(F.col("msg_value"), "payload")
-    return orders.where(F.col("object_id").isNotNull()).select(
-        "object_id", "msg_seq", "object_type", "sent_dttm", payload.alias("payload")
+def order_events(records: DataFrame) -> DataFrame:
+    """The records that name an order, with their whole ``payload`` as JSON text."""
+    return (
+        decode_json(records, f"{schemas.ORDER_ENVELOPE}, payload string")
+        .where("object_id IS NOT NULL")
+        .withColumn("sent_dttm", parse_time(F.col("sent_dttm")))
+        .withColumn("payload", as_json_text(F.col("msg_value"), "payload"))
+        .drop("msg_key", "msg_value", "readable")
     )
 
 

@@ -1,16 +1,18 @@
 """Orders that could not be enriched, kept with their raw text so that they can be tried again."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martline.orders.enrichment import enrich_orders, enriched_records
+from martline.operators.decoding import usable
+from martline.orders.enrichment import enrich_orders
 from martline.orders.messages import decode_orders
 from martline.schemas import TOPIC_RECORD
 from martline.sinks.append import AppendTable
 from martline.sources.topics import Topic
 from martline.workspace import cached
 
-ENTRY_SCHEMA = "msg_seq bigint, msg_ts timestamp_ntz, object_id bigint, reason string, raw_value string"
+ENTRY_SCHEMA = """
+    msg_seq bigint, msg_ts timestamp_ntz, object_id bigint, reason string, raw_value string
+"""
 
 
 class OrderQuarantine:
@@ -28,8 +30,7 @@ class OrderQuarantine:
 
     def add(self, enriched: DataFrame, load: str) -> None:
         """Set aside those of the ``enriched`` orders that have a reason."""
-        failed = enriched.where(F.col("reason").isNotNull())
-        self._entered.append(failed.withColumnRenamed("msg_value", "raw_value"), load)
+        self._entered.append(enriched.where("reason IS NOT NULL"), load)
 
     def read(self) -> DataFrame:
         """The unresolved messages, each with the reason for which it was set aside."""
@@ -48,13 +49,13 @@ class OrderQuarantine:
         for unfinished in sorted(set(self._resolved.loads()) - set(self._released.loads())):
             self._release(unfinished, output)
         load = f"replay-{len(self._released.loads()) + 1:09d}"
-        records = self.read().select("msg_seq", "msg_ts", F.col("raw_value").alias("msg_value"))
+        records = self.read().selectExpr("msg_seq", "msg_ts", "raw_value AS msg_value")
         with cached(decode_orders(records)) as orders:
-            self._resolved.append(enriched_records(enrich_orders(orders, users, restaurants)), load)
+            self._resolved.append(usable(enrich_orders(orders, users, restaurants)), load)
         self._release(load, output)
-        return self._resolved.read(load)
+        return self._resolved.read([load])
 
     def _release(self, load: str, output: Topic) -> None:
-        resolved = self._resolved.read(load)
+        resolved = self._resolved.read([load])
         output.publish(resolved, load)
         self._released.append(resolved, load)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from martline import schemas
 from martline.functions.times import time_literal
-from martline.operators.decoding import decode_json
+from martline.operators.decoding import decode_json, usable
 from martline.operators.latest import latest_per_key
 from martline.operators.sizing import spread
 from martline.orders import reports, service
-from martline.orders.enrichment import enrich_orders, enriched_records, menu_items
+from martline.orders.enrichment import enrich_orders, menu_items
 from martline.orders.messages import decode_orders, order_events, order_lines
 from martline.orders.quarantine import OrderQuarantine
 from martline.sources.dataset import Dataset
@@ -39,18 +39,18 @@ def order_staging_stream(spark: SparkSession, folder: str) -> DataFrame:
     service.start_staging_service(
         data.topic(ORDERS), data.table(USERS), data.table(RESTAURANTS), output, warehouse, DRAIN
     ).awaitTermination()
-    return decode_json(output.read(), schemas.enriched_order("string")).select(
+    return decode_json(output.read(), schemas.enriched_order("string")).selectExpr(
         "msg_seq",
         "object_id",
         "object_type",
-        F.col("payload.date").alias("order_date"),
+        "payload.date AS order_date",
         "payload.cost",
         "payload.payment",
         "payload.status",
-        F.col("payload.restaurant.id").alias("restaurant_id"),
-        F.col("payload.restaurant.name").alias("restaurant_name"),
-        F.col("payload.user.id").alias("user_id"),
-        F.col("payload.user.name").alias("user_name"),
+        "payload.restaurant.id AS restaurant_id",
+        "payload.restaurant.name AS restaurant_name",
+        "payload.user.id AS user_id",
+        "payload.user.name AS user_name",
         "payload.products",
     )
 
@@ -59,11 +59,11 @@ def order_events_upsert(
     spark: SparkSession, folder: str, second_load_from: date = date(2024, 1, 12)
 ) -> DataFrame:
     """Merge the order topic into the table of latest raw events, in two loads split by arrival."""
-    orders = _orders(spark, folder)
+    records = spread(Dataset(spark, folder).read(ORDERS))
     events = service.order_events_table(spark, new_folder(spark, "orders"))
     earlier = F.col("msg_ts") < time_literal(second_load_from)
-    events.merge(order_events(orders.where(earlier)), "first")
-    events.merge(order_events(orders.where(~earlier)), "second")
+    events.merge(order_events(records.where(earlier)), "first")
+    events.merge(order_events(records.where(~earlier)), "second")
     return events.read()
 
 
@@ -95,14 +95,12 @@ def missing_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
 def enriched_orders_republish(spark: SparkSession, folder: str) -> DataFrame:
     """Refill the vault service's topic from the latest event of every order."""
     data = Dataset(spark, folder)
-    orders = _orders(spark, folder).where(F.col("object_id").isNotNull()).drop("msg_value")
+    orders = _orders(spark, folder).where("object_id IS NOT NULL").drop("raw_value")
     topic = FolderTopic(spark, new_folder(spark, "enriched-orders"))
     with cached(latest_per_key(orders, ["object_id"])) as latest:
         enriched = enrich_orders(latest, data.read(USERS), data.read(RESTAURANTS))
-        topic.publish(enriched_records(enriched), "refill")
-    return topic.read().select(
-        F.col("msg_key").cast("bigint").alias("object_id"), "msg_seq", F.col("msg_value").alias("value")
-    )
+        topic.publish(usable(enriched), "refill")
+    return topic.read().selectExpr("bigint(msg_key) AS object_id", "msg_seq", "msg_value AS value")
 
 
 def order_stale_overwrites(spark: SparkSession, folder: str) -> DataFrame:

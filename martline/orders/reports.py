@@ -3,50 +3,50 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martline.orders.enrichment import menu_items
+from martline.operators.joins import look_up
+from martline.workspace import materialized
+
+MISSING_KEY = ["kind", "missing_id", "menu_of"]
 
 
 def stale_overwrites(orders: DataFrame) -> DataFrame:
     """Orders whose last message to arrive was sent before another of their messages."""
     version = F.struct("sent_dttm", "msg_seq", "status")
-    versions = (
-        orders.where(F.col("object_id").isNotNull())
+    return (
+        orders.where("object_id IS NOT NULL")
         .groupBy("object_id")
         .agg(F.max_by(version, "msg_seq").alias("stored"), F.max(version).alias("newest"))
-    )
-    columns = {"msg_seq": "seq", "sent_dttm": "sent", "status": "status"}
-    return versions.where(F.col("stored.sent_dttm") < F.col("newest.sent_dttm")).select(
-        "object_id",
-        *(
-            F.col(which)[field].alias(f"{which}_{suffix}")
-            for which in ("stored", "newest")
-            for field, suffix in columns.items()
-        ),
+        .where("stored.sent_dttm < newest.sent_dttm")
+        .selectExpr(
+            "object_id",
+            "stored.msg_seq AS stored_seq",
+            "stored.sent_dttm AS stored_sent",
+            "stored.status AS stored_status",
+            "newest.msg_seq AS newest_seq",
+            "newest.sent_dttm AS newest_sent",
+            "newest.status AS newest_status",
+        )
     )
 
 
 def missing_keys(orders: DataFrame, users: DataFrame, restaurants: DataFrame) -> DataFrame:
     """The users, restaurants and menu items that orders name and the documents lack.
 
-    Mentions are counted per key before anything is joined, so a hot key is one row by then.
+    Mentions are counted per key before anything is shuffled, so a hot key is one row by then.
     An item counts as missing only from a restaurant that has a document.
     """
-    key = ["kind", "missing_id", "menu_of"]
-
-    def mention(kind, identifier, menu_of=None):
-        parts = (F.lit(kind), identifier, F.lit("") if menu_of is None else menu_of)
-        return F.struct(*(part.alias(name) for part, name in zip(parts, key)))
-
-    user, restaurant = F.col("user_id"), F.col("restaurant_id")
-    item_ids = F.coalesce(F.array_distinct("items.id"), F.array())
-    mentions = F.concat(
-        F.array(mention("user", user), mention("restaurant", restaurant)),
-        F.transform(item_ids, lambda item: mention("menu_item", item, restaurant)),
+    mentions = orders.selectExpr(
+        "msg_ts",
+        """stack(3,
+            'user', array(user_id), '',
+            'restaurant', array(restaurant_id), '',
+            'menu_item', array_distinct(items.id), restaurant_id
+        ) AS (kind, ids, menu_of)""",
     )
     mentioned = (
-        orders.select("msg_ts", F.inline(mentions))
+        mentions.selectExpr("msg_ts", "kind", "explode(ids) AS missing_id", "menu_of")
         .dropna()
-        .groupBy(*key)
+        .groupBy(*MISSING_KEY)
         .agg(
             F.count("*").alias("blocked_messages"),
             F.min("msg_ts").alias("first_seen"),
@@ -54,15 +54,14 @@ def missing_keys(orders: DataFrame, users: DataFrame, restaurants: DataFrame) ->
         )
     )
     known = (
-        users.select(mention("user", user).alias("key"))
-        .union(restaurants.select(mention("restaurant", restaurant)))
-        .union(menu_items(restaurants).select(mention("menu_item", F.col("product_id"), restaurant)))
-        .select("key.*")
+        users.selectExpr("'user' AS kind", "user_id AS missing_id", "'' AS menu_of")
+        .union(restaurants.selectExpr("'restaurant'", "restaurant_id", "''"))
+        .union(restaurants.selectExpr("'menu_item'", "explode(menu._id)", "restaurant_id"))
     )
-    documented = restaurants.select(restaurant.alias("menu_of"), F.lit(True).alias("documented"))
+    unknown = materialized(mentioned.join(known, MISSING_KEY, "left_anti"))
+    documented = restaurants.selectExpr("restaurant_id AS menu_of", "true AS documented")
     return (
-        mentioned.join(known, key, "left_anti")
-        .join(documented, "menu_of", "left")
-        .where((F.col("kind") != "menu_item") | F.col("documented"))
+        look_up(unknown, documented, "menu_of", "left")
+        .where("kind != 'menu_item' OR documented")
         .select(*mentioned.columns)
     )

@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martline.functions.times import HOUR, epoch_micros, truncate, whole_seconds
+from martline.operators.decoding import usable
+from martline.operators.joins import narrowed
 from martline.operators.latest import latest_per_key
 from martline.operators.sizing import spread
-from martline.orders.enrichment import enrich_orders, enriched_records
+from martline.orders.enrichment import enrich_orders
 from martline.orders.messages import EVENT_SCHEMA, decode_orders, order_events
 from martline.orders.quarantine import OrderQuarantine
+from martline.schemas import TOPIC_RECORD
 from martline.sinks.keyed import KeyedTable
+from martline.sinks.replacing import Snapshot
 from martline.sources.tables import Table
 from martline.sources.topics import Topic
-from martline.streaming.distinct import start_distinct_counting
+from martline.streaming.distinct import RunningCounts
 from martline.streaming.service import CONTINUOUS, Pace, progress_folder, start_service
-from martline.workspace import cached, side_by_side, write_all
+from martline.workspace import cached, side_by_side
 
 LATE_AFTER_SECONDS = 3600
 
+OUTBOX_SCHEMA = f"{TOPIC_RECORD}, object_id bigint, reason string, raw_value string"
 INTAKE_SCHEMA = """
     sent_hour timestamp_ntz, messages bigint, distinct_orders bigint, late_messages bigint,
     max_delay_seconds bigint
@@ -33,6 +38,30 @@ def order_events_table(spark: SparkSession, warehouse: str) -> KeyedTable:
     return KeyedTable(spark, f"{warehouse}/order_events", EVENT_SCHEMA, fold)
 
 
+class OrderRouter:
+    """Sends every order to exactly one place: the outgoing topic or the quarantine."""
+
+    def __init__(self, output: Topic, warehouse: str):
+        self._output = output
+        self._quarantine = OrderQuarantine(output.spark, warehouse)
+        self._outbox = Snapshot(output.spark, f"{warehouse}/order_outbox", OUTBOX_SCHEMA)
+
+    def route(self, enriched: DataFrame, load: str) -> None:
+        """Store the batch's verdicts, then act on them.
+
+        A retry acts on the stored verdicts. Judged anew after a change of the documents, an
+        order could otherwise end up in both places or in neither.
+        """
+        raw_if_failed = F.when(F.col("reason").isNotNull(), F.col("raw_value"))
+        self._outbox.replace(enriched.withColumn("raw_value", raw_if_failed), load)
+        verdicts = self._outbox.read()
+        side_by_side(
+            verdicts.sparkSession,
+            lambda: self._output.publish(usable(verdicts), load),
+            lambda: self._quarantine.add(verdicts, load),
+        )
+
+
 def start_staging_service(
     source: Topic,
     users: Table,
@@ -41,43 +70,35 @@ def start_staging_service(
     warehouse: str,
     pace: Pace = CONTINUOUS,
 ) -> StreamingQuery:
-    """Store each raw order event, publish the enriched order and quarantine what fails.
+    """Store each raw order event, then publish the enriched order or quarantine it.
 
-    An event is stored whether or not it can be enriched. The documents are read anew for
-    each batch, so changes reach a running service.
+    An event is stored first, whether or not it can be enriched. The documents are read anew
+    for each batch, so changes reach a running service.
     """
     events = order_events_table(source.spark, warehouse)
-    quarantine = OrderQuarantine(source.spark, warehouse)
-
-    def handle(records: DataFrame, load: str) -> None:
-        with cached(decode_orders(spread(records)), eager=True) as orders:
-            enriched = enrich_orders(orders, users.read(), restaurants.read())
-            side_by_side(
-                source.spark,
-                lambda: events.merge(order_events(orders), load),
-                lambda: route_orders(enriched, output, quarantine, load),
-            )
+    router = OrderRouter(output, warehouse)
+
+    def handle(batch: DataFrame, load: str) -> None:
+        with cached(decode_orders(spread(batch))) as orders:
+            records = orders.selectExpr("msg_seq", "raw_value AS msg_value")
+            events.merge(order_events(records), load)
+            buyers = narrowed(users.read(), orders, "user_id")
+            sellers = narrowed(restaurants.read(), orders, "restaurant_id")
+            router.route(enrich_orders(orders, buyers, sellers), load)
         events.discard_folded()
 
     progress = progress_folder(warehouse, "staging")
     return start_service(source.stream(pace.batch_bound), handle, progress, pace)
 
 
-def route_orders(enriched: DataFrame, output: Topic, quarantine: OrderQuarantine, load: str) -> None:
-    """Send every order to exactly one place: the outgoing topic or the quarantine."""
-    write_all(
-        enriched,
-        lambda: output.publish(enriched_records(enriched), load),
-        lambda: quarantine.add(enriched, load),
-    )
-
-
 def hourly_intake_table(spark: SparkSession, warehouse: str) -> KeyedTable:
     """Volume, distinct orders and late deliveries per hour of sending."""
 
     def fold(rows: DataFrame) -> DataFrame:
-        counts = [F.sum(name).alias(name) for name in ("messages", "distinct_orders", "late_messages")]
-        return rows.groupBy("sent_hour").agg(*counts, F.max("max_delay_seconds").alias("max_delay_seconds"))
+        return rows.groupBy("sent_hour").agg(
+            *(F.sum(name).alias(name) for name in ("messages", "distinct_orders", "late_messages")),
+            F.max("max_delay_seconds").alias("max_delay_seconds"),
+        )
 
     return KeyedTable(spark, f"{warehouse}/order_intake_hourly", INTAKE_SCHEMA, fold)
 
@@ -87,12 +108,11 @@ def start_intake_monitor(source: Topic, warehouse: str, pace: Pace = CONTINUOUS)
     sent = F.col("sent_dttm")
     delay = whole_seconds(epoch_micros(F.col("msg_ts")) - epoch_micros(sent))
     timed = (
-        decode_orders(source.stream(pace.batch_bound))
-        .where(F.col("object_id").isNotNull() & sent.isNotNull())
+        order_events(source.stream(pace.batch_bound))
+        .where(sent.isNotNull())
         .select(truncate(sent, HOUR).alias("sent_hour"), "object_id", delay.alias("delay"))
     )
-    return start_distinct_counting(
-        timed,
+    counts = RunningCounts(
         keys=["sent_hour"],
         totals={
             "messages": F.count("*"),
@@ -100,7 +120,7 @@ def start_intake_monitor(source: Topic, warehouse: str, pace: Pace = CONTINUOUS)
             "max_delay_seconds": F.max("delay"),
         },
         distinct={"distinct_orders": F.col("object_id")},
-        table=hourly_intake_table(source.spark, warehouse),
-        progress=progress_folder(warehouse, "intake"),
-        pace=pace,
     )
+    handle = partial(counts.add_to, hourly_intake_table(source.spark, warehouse))
+    progress = progress_folder(warehouse, "intake")
+    return start_service(counts.new_values(timed), handle, progress, pace, output_mode="update")

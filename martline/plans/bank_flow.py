@@ -1,21 +1,85 @@
 """Bank sources to the daily metrics mart."""
 
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from martline.banking.feeds import RATES, TRANSACTIONS
-from martline.banking.mart import MetricsMart
-from martline.banking.staging import BULK_LIMIT, StagingArea
+from martline.banking.mart import FIRST_RUN_DATE, MetricsMart
+from martline.banking.staging import BULK_LIMIT, MISSED_LOAD_PREFIX, StagingArea
+from martline.sinks.append import AppendTable
 from martline.sources.tables import Table
 
+ONE_DAY = timedelta(days=1)
+
+# The workflows whose marks say how much of each staging table the mart reflects.
+MART_WORKFLOWS = {
+    RATES: "currencies_to_mart_workflow",
+    TRANSACTIONS: "transactions_to_mart_workflow",
+}
+
+RESTATEMENT_SCHEMA = """
+    date_update date, currency_from bigint, late_rows bigint, amount_before double,
+    amount_after double, accounts_before bigint, accounts_after bigint
+"""
+
 
-def run_bank_flow(rates: Table, transactions: Table, warehouse: str, limit: int = BULK_LIMIT) -> MetricsMart:
-    """Stage all new rates, then all new transactions, and build the mart from what is staged.
+def run_bank_flow(
+    rates: Table, transactions: Table, warehouse: str, limit: int = BULK_LIMIT
+) -> MetricsMart:
+    """Stage all new rates, then all new transactions, and bring the mart up to date.
 
-    After a stop at any point, running the flow again resumes at the saved marks and replaces
-    the mart's dates, so no row is doubled.
+    Only run dates that the newly staged rows can affect are computed. After a stop at any point,
+    running the flow again resumes at the saved marks and replaces dates, so no row is doubled.
     """
-    staging = StagingArea(rates.spark, warehouse)
+    staging, mart = StagingArea(rates.spark, warehouse), MetricsMart(rates.spark, warehouse)
     for feed, source in ((RATES, rates), (TRANSACTIONS, transactions)):
         while staging.load_increment(feed, source, limit):
             pass
-    mart = MetricsMart(rates.spark, warehouse)
-    mart.load(staging.staged(TRANSACTIONS).read(), staging.staged(RATES).read())
+
+    settings = staging.settings
+    staged = {key: settings.mark(feed.workflow_key) for feed, key in MART_WORKFLOWS.items()}
+    behind = [settings.mark(key) for key, mark in staged.items() if settings.mark(key) < mark]
+    if behind:
+        load_run_dates(staging, mart, max(FIRST_RUN_DATE, min(behind).date() + ONE_DAY))
+        settings.save(staged)
     return mart
+
+
+def load_run_dates(
+    staging: StagingArea, mart: MetricsMart, first: date, last: date = date.max
+) -> None:
+    """Compute the run dates ``first`` to ``last`` from the staging tables."""
+    mart.load(*_staged_for(staging, first), first, last)
+
+
+def restatements_table(spark: SparkSession, warehouse: str) -> AppendTable:
+    """How the published figures moved, with one load for each pickup of late transactions."""
+    return AppendTable(spark, f"{warehouse}/restatements", RESTATEMENT_SCHEMA)
+
+
+def repair_late_transactions(
+    transactions: Table, warehouse: str, first: date = FIRST_RUN_DATE
+) -> DataFrame:
+    """Stage the transactions that the mark missed, and restate the run dates that they touch.
+
+    Looks back as far as the run date ``first`` and returns the figures before and after. Rows
+    that an earlier, stopped run has staged but not yet restated are made up for.
+    """
+    spark = transactions.spark
+    staging, mart = StagingArea(spark, warehouse), MetricsMart(spark, warehouse)
+    staged, restatements = staging.staged(TRANSACTIONS), restatements_table(spark, warehouse)
+    staging.load_missed(TRANSACTIONS, transactions, first - ONE_DAY)
+
+    pending = sorted(set(staged.loads(MISSED_LOAD_PREFIX)) - set(restatements.loads()))
+    for load in pending:
+        late = staged.read([load])
+        earliest = late.select(F.date_add(F.min("data_day"), 1)).first()[0] or first
+        restatements.append(mart.restate(*_staged_for(staging, earliest), late), load)
+    return restatements.read(pending)
+
+
+def _staged_for(staging: StagingArea, first: date) -> tuple[DataFrame, DataFrame]:
+    first_day = first - ONE_DAY
+    return staging.staged_since(TRANSACTIONS, first_day), staging.staged_since(RATES, first_day)

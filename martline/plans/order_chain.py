@@ -1,6 +1,7 @@
 """Raw order events to user marts: the staging, vault and counter services as one chain."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -29,16 +30,15 @@ class OrderChain:
 
     def start(self, pace: Pace = CONTINUOUS) -> list[StreamingQuery]:
         """Start all services. When draining, each one finishes before the next begins."""
+        documents = self.users, self.restaurants
         starters = (
-            lambda: start_staging_service(
-                self.raw_orders, self.users, self.restaurants, self.enriched_orders, self.warehouse, pace
-            ),
-            lambda: start_vault_service(self.enriched_orders, self.keyed_orders, self.warehouse, pace),
-            lambda: start_counter_service(self.keyed_orders, self.warehouse, pace),
+            partial(start_staging_service, self.raw_orders, *documents, self.enriched_orders),
+            partial(start_vault_service, self.enriched_orders, self.keyed_orders),
+            partial(start_counter_service, self.keyed_orders),
         )
         services = []
         for start in starters:
-            services.append(start())
+            services.append(start(self.warehouse, pace))
             if pace.drain:
                 services[-1].awaitTermination()
         return services

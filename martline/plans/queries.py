@@ -40,8 +40,8 @@ def order_chain_stream(spark: SparkSession, folder: str) -> DataFrame:
 def bank_source_to_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Stage and validate rates and transactions, then build the daily metrics mart from them."""
     data = Dataset(spark, folder)
-    mart = run_bank_flow(data.table("currency_rates"), data.table("bank_transactions"), new_folder(spark, "bank"))
-    return mart.accepted.read()
+    rates, transactions = data.table("currency_rates"), data.table("bank_transactions")
+    return run_bank_flow(rates, transactions, new_folder(spark, "bank")).accepted.read()
 
 
 def topic_poll_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,8 @@ def topic_poll_ranges(spark: SparkSession, folder: str) -> DataFrame:
         ranges = poll_ranges(Dataset(spark, folder).read(topic), POLL_SIZES[topic])
         return ranges.select(F.lit(topic).alias("topic"), "*")
 
-    return reduce(DataFrame.union, side_by_side(spark, *(partial(polls, topic) for topic in POLL_SIZES)))
+    per_topic = side_by_side(spark, *(partial(polls, topic) for topic in POLL_SIZES))
+    return reduce(DataFrame.union, per_topic)
 
 
 def load_batch_boundaries(spark: SparkSession, folder: str) -> DataFrame:

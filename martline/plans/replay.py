@@ -16,7 +16,11 @@ def poll_ranges(records: DataFrame, poll_size: int) -> DataFrame:
     numbered = with_position(records.select("msg_seq"), ["msg_seq"], "position")
     return (
         numbered.groupBy(F.expr(f"(position - 1) div {poll_size:d} + 1").alias("poll_no"))
-        .agg(F.min("msg_seq").alias("first_seq"), F.max("msg_seq").alias("last_seq"), F.count("*").alias("messages"))
+        .agg(
+            F.min("msg_seq").alias("first_seq"),
+            F.max("msg_seq").alias("last_seq"),
+            F.count("*").alias("messages"),
+        )
         .withColumn("due_seconds", (F.col("poll_no") - 1) * POLL_SECONDS)
     )
 
@@ -24,8 +28,8 @@ def poll_ranges(records: DataFrame, poll_size: int) -> DataFrame:
 def reload_batches(source: DataFrame, feed: Feed) -> DataFrame:
     """The marks and sizes of a full reload. ``tie_rows`` is what a hard limit would lose."""
     start = time_literal(EPOCH)
-    batches = plan_batches(source.where(F.col(feed.time_column) > start), feed.time_column, feed.batch_limit)
-    return batches.select(
+    loadable = source.where(F.col(feed.time_column) > start)
+    return plan_batches(loadable, feed.time_column, feed.batch_limit).select(
         F.lit(feed.name).alias("dest_table"),
         "batch_no",
         F.coalesce("previous_end", start).alias("mark_before"),

@@ -12,8 +12,10 @@ OFFER = """
 
 ORDER_ITEM = "id string, price bigint, quantity bigint"
 
+ORDER_ENVELOPE = "object_id bigint, object_type string, sent_dttm string"
+
 RAW_ORDER = f"""
-    object_id bigint, object_type string, sent_dttm string,
+    {ORDER_ENVELOPE},
     payload struct<
         restaurant struct<id string>, date string, user struct<id string>,
         order_items array<struct<{ORDER_ITEM}>>, cost bigint, payment bigint, final_status string>

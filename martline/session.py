@@ -1,25 +1,67 @@
-"""The Spark session that the command line and the tests run on."""
+"""The Spark settings that suit the jobs, and the session that the command line runs on."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+JOB_SETTINGS = {
     # Split a hot join key even where that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch is cached only for moments, and compressing it takes longer than reading it did.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Merge the small partitions of a cached batch too, or each would become a file.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # No row is ever too late, so stream state only grows: keep it on disk, upload only its
+    # changes, and do not look each key up once more just to report the number of keys.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Services plan every batch anew, which is slow if each column notes its source line.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_changing_settings = threading.Lock()
+
+
+def build_session(
+    name: str = "martline", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session. ``settings`` and those of spark-submit beat the ``JOB_SETTINGS``."""
+    builder = SparkSession.builder.appName(name)
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    _apply_job_settings(spark)
+    return spark
+
+
+@contextmanager
+def job_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply for a moment those ``JOB_SETTINGS`` that the session's owner has not chosen.
+
+    A stream copies the settings when it starts, so it keeps them and the session does not.
+    """
+    with _changing_settings:
+        applied = _apply_job_settings(spark)
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
+
 
-def build_session(name: str = "martline", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` beat those of spark-submit, which beat the defaults."""
-    conf = SparkConf().setAppName(name)
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    conf.setAll(list((settings or {}).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+def _apply_job_settings(spark: SparkSession) -> list[str]:
+    unset = [key for key in JOB_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, JOB_SETTINGS[key])
+    return unset
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,5 +1,5 @@
-"""Parquet outputs that stay correct when a job is stopped or a batch is repeated.
+"""Outputs that stay correct when a job is stopped or a batch is repeated.
 
-Rows are written to a hidden folder and become visible through one rename. Like streaming
+Parquet rows are written to a hidden folder and become visible through one rename. Like streaming
 checkpoints, this needs a file system that renames folders atomically, and one writer per table.
 """

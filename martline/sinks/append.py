@@ -5,31 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martline.sinks.folders import Folder
-
-_LOAD_PREFIX = "load="
+from martline.sinks.folders import Folder, partition_value
 
 
 class AppendTable:
     """A Parquet table with one ``load=<name>`` partition per load, each written at most once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
-        self._spark = spark
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ):
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
 
+    def create(self) -> None:
+        """Make the table's folder if it is absent."""
+        self._folder.make()
+
     def append(self, rows: DataFrame, load: str) -> None:
         """Add the table's columns of ``rows``, unless a load of this name is already stored."""
-        if not self._folder.has(_LOAD_PREFIX + load):
+        if not self._folder.has(f"load={load}"):
             written = self._folder.write_hidden(rows.to(self._schema), self._partition_by)
-            self._folder.rename(written, _LOAD_PREFIX + load)
+            self._folder.rename(written, f"load={load}")
 
-    def loads(self) -> list[str]:
-        """The names of the stored loads."""
-        return [name.removeprefix(_LOAD_PREFIX) for name in self._folder.names()]
+    def loads(self, prefix: str = "") -> list[str]:
+        """The sorted names of the stored loads that begin with ``prefix``."""
+        return [partition_value(name) for name in self._folder.names(f"load={prefix}*")]
 
-    def read(self, load: str | None = None) -> DataFrame:
-        """All rows, or those of one load."""
-        path = self._folder.path if load is None else self._folder / (_LOAD_PREFIX + load)
-        return self._spark.read.schema(self._schema).parquet(path).select(*self._schema.names)
+    def read(self, loads: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those of some stored ``loads``."""
+        if loads is None:
+            return self._folder.read(["."] if self._folder.has() else [], self._schema)
+        return self._folder.read([f"load={load}" for load in loads], self._schema)

@@ -1,16 +1,18 @@
-"""Appending to a database table."""
+"""Writing to database tables in ways that can be repeated. Absent tables are created."""
 
+import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
 class DatabaseAppendTable:
-    """A table behind JDBC that only grows. It is created, with a ``load_name`` column, if absent.
+    """A table behind JDBC that only grows. Beside ``schema`` it has a ``load_name`` column.
 
     Each task commits its own rows, so a stop can leave part of a load behind. ``key`` tells the
     rows of one load apart, and a retry inserts only those that are still missing.
@@ -23,14 +25,50 @@ class DatabaseAppendTable:
 
     def append(self, rows: DataFrame, load: str) -> None:
         rows = rows.to(StructType.fromDDL(self.schema)).withColumn("load_name", F.lit(load))
-        self._insert(rows.limit(0))
-        table = rows.sparkSession.read.format("jdbc").options(**self._settings()).load()
+        options = {"createTableColumnTypes": "load_name VARCHAR(100)", **self.options}
+        _insert(rows.limit(0), self.name, options)
+        table = rows.sparkSession.read.format("jdbc").options(**options, dbtable=self.name).load()
         stored = table.where(F.col("load_name") == load).select(*self.key)
         same_row = [rows[name].eqNullSafe(stored[name]) for name in self.key]
-        self._insert(rows.join(stored, same_row, "left_anti"))
+        _insert(rows.join(stored, same_row, "left_anti"), self.name, options)
 
-    def _settings(self) -> dict[str, str]:
-        return {"createTableColumnTypes": "load_name VARCHAR(100)", **self.options, "dbtable": self.name}
 
-    def _insert(self, rows: DataFrame) -> None:
-        rows.write.format("jdbc").options(**self._settings()).mode("append").save()
+def upsert(rows: DataFrame, table: str, key: Sequence[str], options: Mapping[str, str]) -> None:
+    """Insert or overwrite ``rows``, which have one row per non-null ``key``, all or none.
+
+    The executors fill a temporary table side by side, and the database merges it in a single
+    statement. Rows of ``table`` with other keys stay as they are.
+    """
+    spark, incoming = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
+    _insert(rows.limit(0), table, options)
+    _insert(rows.limit(0), incoming, options)
+    try:
+        _insert(rows, incoming, options)
+        _execute(spark, _merge_statement(table, incoming, rows.columns, key), options)
+    finally:
+        _execute(spark, f"DROP TABLE {incoming}", options)
+
+
+def _merge_statement(table: str, incoming: str, columns: Sequence[str], key: Sequence[str]) -> str:
+    same_key = " AND ".join(f'kept."{name}" = fresh."{name}"' for name in key)
+    updates = ", ".join(f'"{name}" = fresh."{name}"' for name in columns if name not in key)
+    names = ", ".join(f'"{name}"' for name in columns)
+    values = ", ".join(f'fresh."{name}"' for name in columns)
+    when_matched = f"WHEN MATCHED THEN UPDATE SET {updates}" if updates else ""
+    return (
+        f"MERGE INTO {table} kept USING {incoming} fresh ON {same_key} {when_matched} "
+        f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})"
+    )
+
+
+def _insert(rows: DataFrame, table: str, options: Mapping[str, str]) -> None:
+    rows.write.format("jdbc").options(**options, dbtable=table).mode("append").save()
+
+
+def _execute(spark: SparkSession, statement: str, options: Mapping[str, str]) -> None:
+    java = spark._jvm.java
+    properties = java.util.Properties()
+    for name, value in options.items():
+        properties.setProperty(name, str(value))
+    with closing(java.sql.DriverManager.getConnection(options["url"], properties)) as connection:
+        connection.createStatement().executeUpdate(statement)

@@ -4,16 +4,17 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Folder:
-    """A folder whose entries are addressed by relative names. It is created if it is absent."""
+    """A folder whose entries are addressed by relative names. The first write creates it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._entry(".").getFileSystem(spark._jsc.hadoopConfiguration())
-        self.make(".")
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -21,15 +22,16 @@ class Folder:
     def _entry(self, name: str):
         return self._hadoop_path(self / name)
 
-    def make(self, name: str) -> None:
+    def make(self, name: str = ".") -> None:
         self._files.mkdirs(self._entry(name))
 
-    def has(self, name: str) -> bool:
+    def has(self, name: str = ".") -> bool:
         return self._files.exists(self._entry(name))
 
-    def names(self, inside: str = ".") -> list[str]:
-        """The entries that Spark's readers would see, sorted."""
-        found = (entry.getPath().getName() for entry in self._files.listStatus(self._entry(inside)))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match ``pattern`` and that readers would see."""
+        entries = self._files.globStatus(self._entry(pattern)) or []
+        found = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def rename(self, name: str, new_name: str) -> None:
@@ -44,8 +46,20 @@ class Folder:
         """Like ``remove``, but only when the Spark application ends."""
         self._files.deleteOnExit(self._entry(name))
 
+    def read(self, names: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of the Parquet entries ``names``, of which there may be none."""
+        if not names:
+            return self._spark.createDataFrame([], schema).limit(0)
+        reader = self._spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(self / name for name in names)).selectExpr(*schema.names)
+
     def write_hidden(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``rows`` to a new entry that readers ignore, and return its name."""
         name = f"_pending-{uuid.uuid4().hex}"
         rows.write.parquet(self / name, partitionBy=list(partition_by) or None)
         return name
+
+
+def partition_value(name: str) -> str:
+    """The value in a partition name such as ``day=2024-01-31``."""
+    return name.partition("=")[2]

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martline.sinks.folders import Folder
+from martline.sinks.folders import Folder, partition_value
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -39,6 +39,10 @@ def _current(parts: Iterable[_Part]) -> list[_Part]:
     return current
 
 
+def _next_number(parts: Sequence[_Part]) -> int:
+    return max((part.last for part in parts), default=0) + 1
+
+
 class KeyedTable:
     """A table with one row per key, changed by named loads that each count once.
 
@@ -51,7 +55,6 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold):
-        self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._fold = fold
@@ -63,39 +66,42 @@ class KeyedTable:
 
     def merge_folded(self, changes: DataFrame, load: str) -> None:
         """Like ``merge``, without the shuffle, for ``changes`` that have one row per key."""
-        parts = self._parts()
-        if any(part.load == load for part in parts):
-            return
-        number = self._next_number(parts)
-        parts.append(self._store(changes, _Part(number, number, load)))
-        span = 1
-        while number % (span * FOLD_EVERY) == 0:
-            span *= FOLD_EVERY
-        recent = [part for part in _current(parts) if part.first > number - span]
-        if len(recent) > 1:
-            self._store(self._fold(self._scan(recent)), _Part(recent[0].first, number, load))
+        if load not in self.loads():
+            self._add_load(self._write(changes), load)
+
+    def merge_each(self, changes: DataFrame, load_column: str) -> None:
+        """``merge_folded`` for every load that ``load_column`` names, in the order of the names.
+
+        The loads are written in one pass and then become visible one after the other.
+        """
+        rows = changes.select(*self._schema.names, load_column)
+        written, merged = self._folder.write_hidden(rows, [load_column]), self.loads()
+        for name in self._folder.names(f"{written}/*"):
+            if partition_value(name) not in merged:
+                self._add_load(f"{written}/{name}", partition_value(name))
+        self._folder.remove(written)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Readers see the earlier content until it is done."""
-        self._store(self._fold(rows), _Part(1, self._next_number(self._parts()), "replacement"))
+        everything = _Part(1, _next_number(self._parts()), "replacement")
+        self._show(self._write(self._fold(rows)), everything)
 
     def loads(self) -> set[str]:
         """The names of the merged loads."""
         return {part.load for part in self._parts()}
 
-    def read(self, before: str | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table, optionally as it was ``before`` a load, or only the rows matching ``keys``."""
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` a load if that has been merged."""
         parts = self._parts()
-        end = next((part.last for part in parts if part.load == before), self._next_number(parts))
+        end = next((part.last for part in parts if part.load == before), _next_number(parts))
         current = _current(part for part in parts if part.last < end)
         rows = self._scan(current)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
         return self._fold(rows) if len(current) > 1 else rows
 
     def changes(self, load: str) -> DataFrame:
         """What one merged load brought, one row per key."""
-        return self._scan([p for p in self._parts() if p.load == load and p.first == p.last])
+        own = [part for part in self._parts() if part.load == load and part.first == part.last]
+        return self._scan(own)
 
     def discard_folded(self) -> None:
         """Free the space of parts written through this object and folded a while ago.
@@ -106,24 +112,34 @@ class KeyedTable:
         if len(self._written) <= FOLD_EVERY:
             return
         parts = self._parts()
-        settled = {part for part in parts if part.last < self._next_number(parts) - FOLD_EVERY}
+        recent_from = _next_number(parts) - FOLD_EVERY
+        settled = {part for part in parts if part.last < recent_from}
         for part in (settled & self._written).difference(_current(settled)):
             self._folder.remove(part.name)
             self._written.remove(part)
 
+    def _add_load(self, written: str, load: str) -> None:
+        parts = self._parts()
+        number = _next_number(parts)
+        parts.append(_Part(number, number, load))
+        self._show(written, parts[-1])
+
+        span = 1
+        while number % (span * FOLD_EVERY) == 0:
+            span *= FOLD_EVERY
+        due = [part for part in _current(parts) if part.first > number - span]
+        if len(due) > 1:
+            self._show(self._write(self._fold(self._scan(due))), _Part(due[0].first, number, load))
+
     def _parts(self) -> list[_Part]:
         return [_Part.parse(name) for name in self._folder.names()]
 
-    @staticmethod
-    def _next_number(parts: Sequence[_Part]) -> int:
-        return max((part.last for part in parts), default=0) + 1
-
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        paths = [self._folder / part.name for part in parts]
-        rows = self._spark.read.schema(self._schema).parquet(*paths or [self._folder.path])
-        return rows if parts else rows.limit(0)
+        return self._folder.read([part.name for part in parts], self._schema)
+
+    def _write(self, rows: DataFrame) -> str:
+        return self._folder.write_hidden(rows.to(self._schema))
 
-    def _store(self, rows: DataFrame, part: _Part) -> _Part:
-        self._folder.rename(self._folder.write_hidden(rows.to(self._schema)), part.name)
+    def _show(self, written: str, part: _Part) -> None:
+        self._folder.rename(written, part.name)
         self._written.add(part)
-        return part

@@ -13,46 +13,84 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martline.sinks.folders import Folder
+from martline.sinks.folders import Folder, partition_value
 
 
-def _set_aside(folder: Folder, names: Sequence[str]) -> str:
-    """Move entries out of readers' sight and return the name of the folder that keeps them."""
+def _new_archive(folder: Folder) -> str:
+    """An empty entry, out of readers' sight, in which replaced content is kept."""
     archive = f"_replaced/{uuid.uuid4().hex}"
     folder.make(archive)
-    for name in names:
-        folder.rename(name, f"{archive}/{name}")
     return archive
 
 
 class Snapshot:
-    """The Parquet folder ``<path>/current``, which holds only the rows published last."""
+    """The Parquet folder ``<path>/current``, which holds only the rows published last.
+
+    New rows wait in ``<path>/next`` until the old ones are out of the way. ``read`` looks there
+    first, so a stop in the middle of the swap never leaves it without content.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark = spark
         self._folder = Folder(spark, path)
-        self._folder.make("current")
         self._schema = StructType.fromDDL(schema)
         self._wrote_current = False
 
-    def replace(self, rows: DataFrame) -> None:
-        """Publish ``rows`` in place of the earlier ones, even if there are none."""
+    def replace(self, rows: DataFrame, load: str | None = None) -> None:
+        """Publish ``rows`` in place of the earlier ones, even if there are none.
+
+        If the content already is that of the named ``load``, it stays as it is.
+        """
+        label = f"_load-{load}"
+        if load and any(self._folder.has(f"{name}/{label}") for name in self._content()):
+            return
         written = self._folder.write_hidden(rows.to(self._schema))
-        earlier = _set_aside(self._folder, ["current"])
-        self._folder.rename(written, "current")
-        if self._wrote_current:
-            self._folder.remove(earlier)
-        self._wrote_current = True
+        if load:
+            self._folder.make(f"{written}/{label}")
+        self._publish(written)
+
+    def replace_daily(self, rows: DataFrame, day_column: str, days: Sequence[date]) -> None:
+        """Publish the rows of each of ``days`` in turn. All days are written in one pass."""
+        by_day = rows.select(*self._schema.names, day_column)
+        written = self._folder.write_hidden(by_day, [day_column])
+        for day in days:
+            name = f"{written}/{day_column}={day}"
+            if self._folder.has(name):
+                self._publish(name)
+            else:
+                self.replace(rows.limit(0))
+        self._folder.remove(written)
+
+    def exists(self) -> bool:
+        """Whether anything has been published yet."""
+        return bool(self._content())
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._folder / "current")
+        return self._folder.read(self._content(), self._schema)
+
+    def _content(self) -> list[str]:
+        return [name for name in ("next", "current") if self._folder.has(name)][:1]
+
+    def _publish(self, written: str) -> None:
+        if self._folder.has("next"):
+            self._finish_swap()
+        self._folder.rename(written, "next")
+        self._finish_swap()
+        self._wrote_current = True
+
+    def _finish_swap(self) -> None:
+        if self._wrote_current:
+            self._folder.remove("current")
+        elif self._folder.has("current"):
+            self._folder.rename("current", f"{_new_archive(self._folder)}/current")
+        self._folder.rename("next", "current")
 
 
 class DailyTable:
     """A Parquet table partitioned by the date column ``day`` and sorted by ``sort_by``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day: str, sort_by: Sequence[str]):
-        self._spark = spark
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, day: str, sort_by: Sequence[str]
+    ):
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._day = day
@@ -65,12 +103,14 @@ class DailyTable:
         """
         in_order = rows.to(self._schema).sortWithinPartitions(*self._order)
         written = self._folder.write_hidden(in_order, [self._day])
-        fresh = set(self._folder.names(written))
-        outdated = [name for name in self._folder.names() if name in fresh or covers(_day_of(name))]
-        if outdated:
-            _set_aside(self._folder, outdated)
-        for name in fresh:
-            self._folder.rename(f"{written}/{name}", name)
+        fresh = set(self._folder.names(f"{written}/*"))
+        outdated = {name for name in self._folder.names() if name in fresh or covers(_day_of(name))}
+        archive = _new_archive(self._folder) if outdated else None
+        for name in sorted(fresh | outdated):
+            if name in outdated:
+                self._folder.rename(name, f"{archive}/{name}")
+            if name in fresh:
+                self._folder.rename(f"{written}/{name}", name)
         self._folder.remove(written)
 
     def days(self) -> list[date]:
@@ -78,9 +118,8 @@ class DailyTable:
         return [_day_of(name) for name in self._folder.names()]
 
     def read(self) -> DataFrame:
-        stored = self._spark.read.schema(self._schema).parquet(self._folder.path)
-        return stored.select(*self._schema.names)
+        return self._folder.read(["."] if self._folder.has() else [], self._schema)
 
 
 def _day_of(partition: str) -> date:
-    return date.fromisoformat(partition.partition("=")[2])
+    return date.fromisoformat(partition_value(partition))

@@ -3,11 +3,11 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from martline.schemas import SOURCE_TABLES, TOPIC_RECORD
 from martline.sinks.append import AppendTable
-from martline.sinks.database import DatabaseAppendTable
+from martline.sinks.database import DatabaseAppendTable, upsert
 from martline.sources.tables import DatabaseTable, ParquetTable, Table
 from martline.sources.topics import FolderTopic, KafkaTopic, Topic
 
@@ -16,8 +16,9 @@ from martline.sources.topics import FolderTopic, KafkaTopic, Topic
 class AddressBook:
     """Resolves ``kafka:<topic>``, ``jdbc:<table>``, ``export:<path>`` and plain paths.
 
-    ``connections`` holds the connector options under the keys ``kafka`` and ``jdbc``, which
-    keeps hosts and credentials out of addresses, logs and the process list.
+    ``connections`` holds the connector options, which keeps hosts and credentials out of
+    addresses, logs and the process list. Its sections ``kafka`` and ``jdbc`` apply to all
+    addresses of their kind; a section named like an address adds options for that one.
     """
 
     spark: SparkSession
@@ -27,7 +28,7 @@ class AddressBook:
         """A Kafka topic, a folder of topic records, or an export laid out like ``export_of``."""
         kind, _, name = address.partition(":")
         if kind == "kafka":
-            return KafkaTopic(self.spark, name, self._options(kind))
+            return KafkaTopic(self.spark, name, self._options(address))
         if kind == "export":
             if export_of is None:
                 raise ValueError(f"{address} can only be read, not published to")
@@ -43,17 +44,31 @@ class AddressBook:
         """A database table or Parquet path with the declared schema of ``source``."""
         kind, _, name = address.partition(":")
         if kind == "jdbc":
-            return DatabaseTable(self.spark, name, SOURCE_TABLES[source], self._options(kind))
+            return DatabaseTable(self.spark, name, SOURCE_TABLES[source], self._options(address))
         return ParquetTable(self.spark, address, SOURCE_TABLES[source])
 
-    def growing_table(self, address: str, schema: str, key: Sequence[str]) -> AppendTable | DatabaseAppendTable:
+    def growing_table(
+        self, address: str, schema: str, key: Sequence[str]
+    ) -> AppendTable | DatabaseAppendTable:
         """A database table or Parquet folder to append to."""
         kind, _, name = address.partition(":")
         if kind == "jdbc":
-            return DatabaseAppendTable(name, schema, key, self._options(kind))
+            return DatabaseAppendTable(name, schema, key, self._options(address))
         return AppendTable(self.spark, address, schema)
 
-    def _options(self, kind: str) -> Mapping[str, str]:
-        if kind not in self.connections:
-            raise ValueError(f'A {kind}: address needs a "{kind}" section in the connections file')
-        return self.connections[kind]
+    def save(self, rows: DataFrame, address: str, key: Sequence[str] = ()) -> None:
+        """Upsert ``rows`` by ``key`` into a database table, or write them to a new folder."""
+        kind, _, name = address.partition(":")
+        if kind != "jdbc":
+            rows.write.parquet(address)
+        elif key:
+            upsert(rows, name, key, self._options(address))
+        else:
+            raise ValueError(f"Saving to {address} needs the columns of its key")
+
+    def _options(self, address: str) -> dict[str, str]:
+        kind = address.partition(":")[0]
+        options = {**self.connections.get(kind, {}), **self.connections.get(address, {})}
+        if not options:
+            raise ValueError(f'{address} needs a "{kind}" section in the connections file')
+        return options

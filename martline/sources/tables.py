@@ -1,6 +1,7 @@
 """Source tables: in a database, or as Parquet. Every ``read`` sees the table as it is then."""
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -10,12 +11,14 @@ from pyspark.sql.types import StructType
 
 from martline.functions.times import time_literal
 from martline.operators.batching import nth_oldest_time
+from martline.workspace import cached
 
 DEFAULT_CONNECTIONS = 8
 
 
 def _between(rows: DataFrame, column: str, after: datetime, until: datetime) -> DataFrame:
-    return rows.where((F.col(column) > time_literal(after)) & (F.col(column) <= time_literal(until)))
+    time = F.col(column)
+    return rows.where((time > time_literal(after)) & (time <= time_literal(until)))
 
 
 @dataclass(frozen=True)
@@ -28,15 +31,18 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         schema = StructType.fromDDL(self.schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(self.path).selectExpr(*schema.names)
 
     def batch_end(self, column: str, after: datetime, limit: int) -> datetime | None:
         """The greatest time among the ``limit`` oldest rows after ``after``, if there are any."""
-        return nth_oldest_time(self.read().where(F.col(column) > time_literal(after)), column, limit)
+        newer = self.read().where(F.col(column) > time_literal(after))
+        return nth_oldest_time(newer, column, limit)
 
-    def read_between(self, column: str, after: datetime, until: datetime) -> DataFrame:
-        """The rows whose time is later than ``after`` and not later than ``until``."""
-        return _between(self.read(), column, after, until)
+    def rows_between(
+        self, column: str, after: datetime, until: datetime
+    ) -> AbstractContextManager[DataFrame]:
+        """Open the rows whose time is later than ``after`` and not later than ``until``."""
+        return nullcontext(_between(self.read(), column, after, until))
 
 
 @dataclass(frozen=True)
@@ -65,18 +71,25 @@ class DatabaseTable:
             f"SELECT {column} FROM {self.name} WHERE {column} > {{ts '{after}'}} "
             f"ORDER BY {column} FETCH FIRST {limit:d} ROWS ONLY"
         )
-        return self._load(f"(SELECT MAX({column}) AS {column} FROM ({oldest}) oldest) batch").first()[0]
+        newest = f"SELECT MAX({column}) AS {column} FROM ({oldest}) oldest"
+        return self._load(f"({newest}) newest").first()[0]
 
-    def read_between(self, column: str, after: datetime, until: datetime) -> DataFrame:
-        """The rows later than ``after`` and not later than ``until``, over several connections."""
+    def rows_between(
+        self, column: str, after: datetime, until: datetime
+    ) -> AbstractContextManager[DataFrame]:
+        """Open the rows whose time is later than ``after`` and not later than ``until``.
+
+        They are fetched once, over several connections, and kept while they are open. The
+        connections share the span from the oldest row on: ``after`` may lie decades earlier.
+        """
         rows = self._load(
             self.name,
             partitionColumn=column,
-            lowerBound=str(after),
+            lowerBound=str(min(self.batch_end(column, after, 1) or until, until)),
             upperBound=str(until),
             numPartitions=self.options.get("numPartitions", str(DEFAULT_CONNECTIONS)),
         )
-        return _between(rows, column, after, until).to(StructType.fromDDL(self.schema))
+        return cached(_between(rows, column, after, until).to(StructType.fromDDL(self.schema)))
 
 
 Table = ParquetTable | DatabaseTable

@@ -5,6 +5,7 @@ Both give a stream of ``schemas.TOPIC_RECORD`` rows and accept batches of such r
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,14 @@ MAX_KAFKA_PARTITIONS = 65_536
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. A dump of decoded messages names its own ``schema``."""
+    """A topic kept as Parquet files. An export of typed messages names its own ``schema``."""
 
     spark: SparkSession
     path: str
     schema: str = TOPIC_RECORD
 
+    publishes_once: ClassVar[bool] = True
+
     def stream(self, batch_bound: int | None = None) -> DataFrame:
         """The records as a stream that takes at most ``batch_bound`` files per batch."""
         return (
@@ -42,7 +45,7 @@ class FolderTopic:
 
     def create(self) -> "FolderTopic":
         """Make the folder, so that consumers can start before the first message."""
-        AppendTable(self.spark, self.path, self.schema)
+        AppendTable(self.spark, self.path, self.schema).create()
         return self
 
     def publish(self, records: DataFrame, load: str) -> None:
@@ -58,6 +61,8 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(repr=False)
 
+    publishes_once: ClassVar[bool] = False
+
     def _read_options(self) -> dict[str, str]:
         own = {"subscribe": self.name, "includeHeaders": "true"}
         return {"startingOffsets": "earliest", **self.options, **own}
@@ -81,6 +86,15 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+def without_resent(records: DataFrame, source: Topic) -> DataFrame:
+    """The ``records`` that an order service has published to ``source``, each once.
+
+    A service that repeats a batch sends it to Kafka a second time. The copies keep their
+    ``msg_seq``, by which they are dropped here however much later they come.
+    """
+    return records if source.publishes_once else records.dropDuplicates(["msg_seq"])
+
+
 def from_kafka(rows: DataFrame) -> DataFrame:
     """Kafka rows as topic records.
 

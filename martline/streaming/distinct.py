@@ -1,34 +1,19 @@
 """Exact distinct counts in a stream, which Spark's streaming aggregation does not offer."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from martline.sinks.keyed import KeyedTable
-from martline.streaming.service import Pace, start_service
 
-# No row is ever too late, so state only grows: keep it on disk and upload only its changes.
-DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_TOTALS = 0
 
 
-def start_distinct_counting(
-    stream: DataFrame,
-    keys: Sequence[str],
-    totals: Mapping[str, Column],
-    distinct: Mapping[str, Column],
-    table: KeyedTable,
-    progress: str,
-    pace: Pace,
-) -> StreamingQuery:
-    """Merge into ``table`` what each batch adds to each group of ``keys``.
+@dataclass(frozen=True)
+class RunningCounts:
+    """Works out what each batch adds to each group of ``keys``.
 
     ``totals`` are aggregates over the batch's own rows. Each entry of ``distinct`` becomes
     the number of its non-null values that the group had not seen in any earlier batch, so
@@ -40,47 +25,42 @@ def start_distinct_counting(
     batches are told apart by their start time, which Spark saves and reuses in a retry. The
     totals ride along as one more value of the group, named after the batch.
     """
-    batch_time = F.unix_micros(F.current_timestamp())
-    measures = {"totals": batch_time, **distinct}
-    members = [
-        F.struct(F.lit(number).alias("measure"), value.cast("string").alias("member"))
-        for number, value in enumerate(measures.values())
-    ]
-    first_seen = (
-        stream.select("*", batch_time.alias("batch_time"), F.inline(F.array(*members)))
-        .where(F.col("member").isNotNull())
-        .groupBy(*keys, "measure", "member")
-        .agg(
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            *(value.alias(name) for name, value in totals.items()),
+
+    keys: Sequence[str]
+    totals: Mapping[str, Column]
+    distinct: Mapping[str, Column]
+
+    def new_values(self, stream: DataFrame) -> DataFrame:
+        """The stream, to be run in update mode, whose batches go to ``add_to``."""
+        batch_time = F.unix_micros(F.current_timestamp())
+        members = [
+            F.struct(F.lit(number).alias("measure"), value.cast("string").alias("member"))
+            for number, value in enumerate([batch_time, *self.distinct.values()], _TOTALS)
+        ]
+        return (
+            stream.select("*", batch_time.alias("batch_time"), F.inline(F.array(*members)))
+            .where("member IS NOT NULL")
+            .groupBy(*self.keys, "measure", "member")
+            .agg(
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+                *(value.alias(name) for name, value in self.totals.items()),
+            )
+            .where("is_new")
         )
-        .where("is_new")
-    )
-    measure = F.col("measure")
-    additions = [
-        *(F.max(F.when(measure == 0, F.col(name))).alias(name) for name in totals),
-        *(F.count_if(measure == number).alias(name) for number, name in enumerate(distinct, 1)),
-    ]
 
-    def add_batch(batch: DataFrame, load: str) -> None:
+    def add_to(self, table: KeyedTable, batch: DataFrame, load: str) -> None:
+        """Merge one batch of ``new_values`` into ``table``, as one row per group."""
         if load in table.loads():
             # Spark saves a batch's state while the batch is read, so a retry must read it too.
             batch.count()
-        table.merge_folded(batch.groupBy(*keys).agg(*additions), load)
+            return
+        measure = F.col("measure")
+        totals = [
+            F.max(F.when(measure == _TOTALS, F.col(name))).alias(name) for name in self.totals
+        ]
+        counts = [
+            F.count_if(measure == number).alias(name)
+            for number, name in enumerate(self.distinct, _TOTALS + 1)
+        ]
+        table.merge_folded(batch.groupBy(*self.keys).agg(*totals, *counts), load)
         table.discard_folded()
-
-    with _defaults(stream.sparkSession, DISK_STATE):
-        return start_service(first_seen, add_batch, progress, pace, output_mode="update")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the caller has not chosen, while a stream starts and copies them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,11 +1,17 @@
 """Running a stream so that stops and restarts neither lose nor repeat rows."""
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from martline.session import job_settings
+
+log = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, str], None]
 
 
@@ -36,20 +42,24 @@ def start_service(
     """Call ``handle(batch, load)`` for each batch, saving progress in the folder ``progress``.
 
     After a stop Spark repeats the unfinished batch with the same rows, and ``load`` is then
-    the same name again. Outputs that already hold a load of that name skip it.
+    the same name again. Outputs that already hold a load of that name skip it. If ``stream``
+    keeps state, ``handle`` must read the whole batch even then, because that saves the state.
     """
 
     def run_batch(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        started = time.monotonic()
         handle(batch, f"batch-{number:09d}-{stream_id}")
-
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", progress)
-        .trigger(**pace.trigger)
-        .foreachBatch(run_batch)
-        .start()
-    )
+        log.info("%s: batch %d took %.1f s", progress, number, time.monotonic() - started)
+
+    with job_settings(stream.sparkSession):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", progress)
+            .trigger(**pace.trigger)
+            .foreachBatch(run_batch)
+            .start()
+        )
 
 
 def progress_folder(warehouse: str, service: str) -> str:

@@ -7,17 +7,37 @@ from martline import schemas
 from martline.functions.json_text import to_json_with_nulls
 from martline.functions.rules import first_that_applies
 from martline.functions.times import parse_time
-from martline.operators.decoding import decode_json, set_aside
+from martline.operators.decoding import typed_messages, with_reason
 from martline.vault.model import CATEGORY, ORDER, PRODUCT, USER
 
 
 def decode_enriched(records: DataFrame) -> DataFrame:
-    """Typed messages from JSON records. A dump of messages that are already typed passes as is."""
-    if "msg_value" not in records.columns:
-        return records
-    decoded = decode_json(records, schemas.enriched_order("string"))
-    dated = F.col("payload").withField("date", parse_time(F.col("payload.date")))
-    return decoded.withColumn("payload", dated)
+    """One flat row per message, with a ``reason`` and its text if it cannot be loaded."""
+    messages = typed_messages(records, schemas.enriched_order("string"))
+    date = F.col("payload.date")
+    order_dt = parse_time(date) if "msg_value" in records.columns else date
+    return (
+        with_reason(messages, _missing_key())
+        .withColumn("order_dt", order_dt)
+        .selectExpr(
+            "msg_seq",
+            "msg_ts",
+            "reason",
+            "raw_value",
+            "object_type",
+            "payload.id AS order_id",
+            "order_dt",
+            "payload.cost",
+            "payload.payment",
+            "payload.status",
+            "payload.user.id AS user_id",
+            "payload.user.name AS user_name",
+            "payload.user.login AS user_login",
+            "payload.restaurant.id AS restaurant_id",
+            "payload.restaurant.name AS restaurant_name",
+            "payload.products",
+        )
+    )
 
 
 def _missing_key() -> Column:
@@ -35,31 +55,6 @@ def _missing_key() -> Column:
     )
 
 
-def loadable_orders(messages: DataFrame) -> DataFrame:
-    """One flat row per message that has all its business keys."""
-    return messages.where(_missing_key().isNull()).selectExpr(
-        "msg_seq",
-        "msg_ts",
-        "object_type",
-        "payload.id AS order_id",
-        "payload.date AS order_dt",
-        "payload.cost",
-        "payload.payment",
-        "payload.status",
-        "payload.user.id AS user_id",
-        "payload.user.name AS user_name",
-        "payload.user.login AS user_login",
-        "payload.restaurant.id AS restaurant_id",
-        "payload.restaurant.name AS restaurant_name",
-        "payload.products",
-    )
-
-
-def skipped_messages(messages: DataFrame) -> DataFrame:
-    """The other messages, each with the key it lacks and its text."""
-    return set_aside(messages, _missing_key())
-
-
 def product_lines(orders: DataFrame) -> DataFrame:
     """One row per entry of an order's product list, with the order's own fields."""
     entries = orders.select("*", F.posexplode("products").alias("index", "product"))
@@ -90,7 +85,8 @@ def keyed_records(orders: DataFrame) -> DataFrame:
         USER.key_of(F.col("user_id")).alias("user_id"),
         F.transform("products", keyed_product).alias("products"),
     )
-    message = F.struct(F.col("order_id").alias("object_id"), "object_type", payload.alias("payload"))
+    object_id = F.col("order_id").alias("object_id")
+    message = F.struct(object_id, "object_type", payload.alias("payload"))
     return orders.select(
         "msg_seq",
         "msg_ts",

@@ -95,8 +95,11 @@ class VaultTable:
 
     def fold(self, mentions: DataFrame) -> DataFrame:
         """The last mention of each row. Keys are derived afterwards, to keep the shuffle narrow."""
-        latest = latest_per_key(mentions, self.business_keys, list(self._arrival))
-        hub_keys = {entity.hub_key: entity.key_of(F.col(entity.business_key)) for entity in self.entities}
+        hub_keys = {
+            entity.hub_key: entity.key_of(F.col(entity.business_key)) for entity in self.entities
+        }
+        unkeyed = mentions.drop(self.primary_key, *hub_keys)
+        latest = latest_per_key(unkeyed, self.business_keys, list(self._arrival))
         keyed = latest.withColumns(hub_keys)
         if self.primary_key in hub_keys:
             return keyed

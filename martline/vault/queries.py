@@ -13,21 +13,26 @@ from pyspark.sql import functions as F
 from martline import schemas
 from martline.counters.marts import CATEGORY_MART, PRODUCT_MART
 from martline.functions.times import time_literal
-from martline.operators.decoding import decode_json
+from martline.operators.decoding import decode_json, usable
+from martline.sinks.quarantine import Quarantine
 from martline.sources.dataset import Dataset
 from martline.sources.topics import FolderTopic
 from martline.streaming.service import DRAIN
 from martline.vault import model, reports, views
-from martline.vault.messages import loadable_orders, product_lines
+from martline.vault.messages import decode_enriched, keyed_records, product_lines
 from martline.vault.service import start_vault_service
 from martline.vault.store import Vault
-from martline.workspace import new_folder
+from martline.workspace import cached, new_folder
 
 ENRICHED_ORDERS = "enriched_order_messages"
 
 
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    return decode_enriched(Dataset(spark, folder).read(ENRICHED_ORDERS))
+
+
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
-    return loadable_orders(Dataset(spark, folder).read(ENRICHED_ORDERS))
+    return usable(_messages(spark, folder))
 
 
 def _loaded_vault(spark: SparkSession, folder: str, tables: Sequence[model.VaultTable]) -> Vault:
@@ -48,7 +53,8 @@ def vault_load_stream(spark: SparkSession, folder: str) -> DataFrame:
     start_vault_service(source, output, warehouse, DRAIN).awaitTermination()
 
     published = decode_json(output.read(), schemas.KEYED_ORDER)
-    entries = published.select("*", F.posexplode("payload.products").alias("index", "entry")).selectExpr(
+    listed = published.selectExpr("*", "posexplode(payload.products) AS (index, entry)")
+    entries = listed.selectExpr(
         "msg_seq",
         "index + 1 AS line_no",
         "object_id",
@@ -66,6 +72,20 @@ def vault_load_stream(spark: SparkSession, folder: str) -> DataFrame:
     return resolved.select(*entries.columns[:4], "user_id", "product_id", *entries.columns[4:])
 
 
+def vault_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Set aside the enriched messages that the vault skips, each with the key that it lacks."""
+    quarantine = Quarantine(spark, new_folder(spark, "vault"), "vault")
+    quarantine.add(_messages(spark, folder), "backlog")
+    return quarantine.read().drop("raw_value")
+
+
+def keyed_orders_republish(spark: SparkSession, folder: str) -> DataFrame:
+    """Refill the counter service's topic: every loadable order as JSON, under surrogate keys."""
+    topic = FolderTopic(spark, new_folder(spark, "keyed-orders"))
+    topic.publish(keyed_records(_orders(spark, folder)), "refill")
+    return topic.read().selectExpr("msg_seq", "msg_value AS value")
+
+
 def vault_hub_user(spark: SparkSession, folder: str) -> DataFrame:
     """Load the user hub: every ordering user once, under a lasting surrogate key."""
     return _loaded_table(spark, folder, model.H_USER)
@@ -140,14 +160,22 @@ def vault_incremental_merge(
     spark: SparkSession, folder: str, second_load_from: date = date(2023, 12, 22)
 ) -> DataFrame:
     """Load the earlier messages, merge the later ones and report what that did to each table."""
-    orders = _orders(spark, folder)
     earlier = F.col("msg_ts") < time_literal(second_load_from)
     vault = Vault(spark, new_folder(spark, "vault"))
-    vault.load(orders.where(earlier), "first")
-    vault.load(orders.where(~earlier), "second")
+    for load, arrived in (("first", earlier), ("second", ~earlier)):
+        with cached(_orders(spark, folder).where(arrived), eager=True) as orders:
+            vault.load(orders, load)
     return reports.merge_report(vault, "second")
 
 
+def vault_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the vault and check that every link and satellite row finds its keys in the hubs."""
+    vault = Vault(spark, new_folder(spark, "vault"))
+    with cached(_orders(spark, folder), eager=True) as orders:
+        vault.load(orders, "backlog")
+    return reports.integrity_report(vault)
+
+
 def vault_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve the catalogue's users, restaurants, products and categories to their hub keys."""
     data = Dataset(spark, folder)

@@ -1,15 +1,18 @@
 """Reports on vault loads and on the orders that feed them."""
 
+from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from martline.functions.aggregates import total
 from martline.operators.history import validity_periods
 from martline.operators.latest import latest_per_key
+from martline.sinks.keyed import KeyedTable
 from martline.vault import model
 from martline.vault.messages import product_lines
+from martline.vault.model import VaultTable
 from martline.vault.store import Vault
 
 # Links whose first entity is expected to have a single partner.
@@ -22,34 +25,81 @@ def merge_report(vault: Vault, load: str) -> DataFrame:
     ``changed_surrogates`` compares the keys that the load stored with those held before.
     """
 
-    def outcomes(table: model.VaultTable) -> DataFrame:
-        stored, keys = vault.stored[table], table.business_keys
-        earlier = stored.read(before=load).selectExpr(*keys, f"{table.primary_key} AS held")
-        incoming = stored.changes(load).selectExpr(*keys, f"{table.primary_key} AS loaded")
-        return earlier.join(incoming, keys, "full").selectExpr(f"'{table.name}' AS vault_table", "held", "loaded")
+    def keys_of_all_tables(read: Callable[[KeyedTable], DataFrame], name: str) -> DataFrame:
+        return _union(
+            read(stored).select(
+                F.lit(table.name).alias("vault_table"),
+                F.array(*(F.col(key).cast("string") for key in table.business_keys)).alias("key"),
+                F.col(table.primary_key).alias(name),
+            )
+            for table, stored in vault.stored.items()
+        )
 
-    rows = reduce(DataFrame.union, map(outcomes, vault.stored))
-    names = F.explode(F.lit([table.name for table in vault.stored])).alias("vault_table")
-    every_table = rows.sparkSession.range(1).select(names)
+    earlier = keys_of_all_tables(lambda stored: stored.read(before=load), "held")
+    incoming = keys_of_all_tables(lambda stored: stored.changes(load), "loaded")
+    rows = earlier.join(incoming, ["vault_table", "key"], "full")
     held, loaded = F.col("held").isNotNull(), F.col("loaded").isNotNull()
-    return (
-        rows.unionByName(every_table, allowMissingColumns=True)
-        .groupBy("vault_table")
-        .agg(
-            F.count_if(loaded & ~held).alias("inserted_rows"),
-            F.count_if(loaded & held).alias("updated_rows"),
-            F.count_if(held & ~loaded).alias("untouched_rows"),
-            F.count_if(held | loaded).alias("total_rows"),
-            F.count_if(F.col("held") != F.col("loaded")).alias("changed_surrogates"),
+    return _per_group(rows, ["vault_table"], [(table.name,) for table in vault.stored]).agg(
+        F.count_if(loaded & ~held).alias("inserted_rows"),
+        F.count_if(loaded & held).alias("updated_rows"),
+        F.count_if(held & ~loaded).alias("untouched_rows"),
+        F.count_if(held | loaded).alias("total_rows"),
+        F.count_if(F.col("held") != F.col("loaded")).alias("changed_surrogates"),
+    )
+
+
+def integrity_report(vault: Vault) -> DataFrame:
+    """Check every link and satellite against its hubs, as foreign keys would in a database.
+
+    Per table and hub: ``stored_rows``, the ``orphan_rows`` whose key the hub lacks, and the
+    ``unused_hub_keys`` that no row refers to. Orphans mean that a load is unfinished or lost;
+    an unused key can be harmless, such as an order without products.
+    """
+    hubs = {hub.entities[0]: hub for hub in model.HUBS}
+    references = [
+        (table, hubs[entity])
+        for table in model.LINKS + model.SATELLITES
+        for entity in table.entities
+    ]
+    contents = {table: vault.read(table) for table in model.TABLES}
+
+    def keys_in(source: VaultTable, table: VaultTable, hub: VaultTable) -> DataFrame:
+        return contents[source].selectExpr(
+            f"'{table.name}' AS vault_table",
+            f"'{hub.name}' AS hub",
+            f"{hub.primary_key} AS hub_pk",
+            f"{source is hub} AS in_hub",
         )
+
+    uses = (
+        _union(keys_in(source, *pair) for pair in references for source in pair)
+        .groupBy("vault_table", "hub", "hub_pk")
+        .agg(F.count_if(~F.col("in_hub")).alias("uses"), F.bool_or("in_hub").alias("in_hub"))
+    )
+    names = [(table.name, hub.name) for table, hub in references]
+    return _per_group(uses, ["vault_table", "hub"], names).agg(
+        total("uses").alias("stored_rows"),
+        total(F.when(~F.col("in_hub"), F.col("uses"))).alias("orphan_rows"),
+        F.count_if(F.col("uses") == 0).alias("unused_hub_keys"),
     )
 
 
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts)
+
+
+def _per_group(rows: DataFrame, columns: list[str], groups: list[tuple[str, ...]]) -> GroupedData:
+    """Group ``rows`` after adding a row of nulls to each of ``groups``, so that none is absent."""
+    labels = [F.struct(*map(F.lit, group)) for group in groups]
+    fillers = rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*labels)))
+    return rows.unionByName(fillers.toDF(*columns), allowMissingColumns=True).groupBy(*columns)
+
+
 def link_conflicts(orders: DataFrame) -> DataFrame:
     """Orders and products with several partners in a link; they multiply rows in vault joins."""
     lines, whole_orders = product_lines(orders), orders.withColumn("line_no", F.lit(0))
 
-    def pairs(link: model.VaultTable) -> DataFrame:
+    def pairs(link: VaultTable) -> DataFrame:
         subject, partner = link.business_keys
         return (lines if link.needs_lines else whole_orders).select(
             F.lit(link.name).alias("link_name"),
@@ -59,23 +109,26 @@ def link_conflicts(orders: DataFrame) -> DataFrame:
         )
 
     return (
-        reduce(DataFrame.union, map(pairs, SINGLE_PARTNER_LINKS))
+        _union(map(pairs, SINGLE_PARTNER_LINKS))
         .groupBy("link_name", "subject_id", "partner")
         .agg(F.max("arrival").alias("arrival"))
         .groupBy("link_name", "subject_id")
-        .agg(F.count("*").alias("partner_count"), F.max_by("partner", "arrival").alias("latest_partner"))
+        .agg(
+            F.count("*").alias("partner_count"),
+            F.max_by("partner", "arrival").alias("latest_partner"),
+        )
         .where(F.col("partner_count") > 1)
     )
 
 
 def status_history(orders: DataFrame) -> DataFrame:
     """Every status an order went through, with its period. The satellite keeps only the last."""
-    periods = validity_periods(orders, key="order_id", order="msg_seq", value="status", time="msg_ts")
+    periods = validity_periods(orders, "order_id", order="msg_seq", value="status", time="msg_ts")
     return periods.withColumn("is_current", F.col("valid_to").isNull())
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
-    """Orders, cancellations, buyers and revenue per restaurant and day, by each order's last state."""
+    """Orders, cancellations, buyers and revenue per restaurant and day, by orders' last states."""
     states = orders.select(
         "order_id", "msg_seq", "restaurant_id", "order_dt", "status", "user_id", "cost", "payment"
     )
@@ -92,7 +145,7 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
             total(F.when(closed, F.col("payment"))).alias("payment_total"),
         )
     )
-    names = latest_per_key(orders.select("restaurant_id", "restaurant_name", "msg_seq"), ["restaurant_id"])
-    return daily.join(names, "restaurant_id").select(
+    names = orders.select("restaurant_id", "restaurant_name", "msg_seq")
+    return daily.join(latest_per_key(names, ["restaurant_id"]), "restaurant_id").select(
         "restaurant_id", "order_day", "restaurant_name", *daily.columns[2:]
     )

@@ -1,40 +1,39 @@
 """The vault service."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martline.operators.decoding import QUARANTINE_SCHEMA
+from martline.operators.decoding import usable
 from martline.operators.sizing import spread
-from martline.sinks.append import AppendTable
-from martline.sources.topics import Topic
+from martline.sinks.quarantine import Quarantine
+from martline.sources.topics import Topic, without_resent
 from martline.streaming.service import CONTINUOUS, Pace, progress_folder, start_service
-from martline.vault.messages import decode_enriched, keyed_records, loadable_orders, skipped_messages
+from martline.vault.messages import decode_enriched, keyed_records
 from martline.vault.store import Vault
 from martline.workspace import cached, side_by_side
 
 
-def vault_quarantine_table(spark: SparkSession, warehouse: str) -> AppendTable:
-    return AppendTable(spark, f"{warehouse}/vault_quarantine", QUARANTINE_SCHEMA)
-
-
-def start_vault_service(source: Topic, output: Topic, warehouse: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
+def start_vault_service(
+    source: Topic, output: Topic, warehouse: str, pace: Pace = CONTINUOUS
+) -> StreamingQuery:
     """Load enriched orders into the vault and publish each with its surrogate keys.
 
     A batch is published only after it is loaded, so consumers find every key in its hub.
+    Messages that lack a business key go to the quarantine table.
     """
     vault = Vault(source.spark, warehouse)
-    quarantine = vault_quarantine_table(source.spark, warehouse)
+    quarantine = Quarantine(source.spark, warehouse, "vault")
 
     def handle(records: DataFrame, load: str) -> None:
         with cached(decode_enriched(spread(records)), eager=True) as messages:
-            orders = loadable_orders(messages)
+            orders = usable(messages)
             side_by_side(
                 source.spark,
                 lambda: vault.load(orders, load),
-                lambda: quarantine.append(skipped_messages(messages), load),
+                lambda: quarantine.add(messages, load),
             )
             output.publish(keyed_records(orders), load)
         vault.discard_folded()
 
-    progress = progress_folder(warehouse, "vault")
-    return start_service(source.stream(pace.batch_bound), handle, progress, pace)
+    stream = without_resent(source.stream(pace.batch_bound), source)
+    return start_service(stream, handle, progress_folder(warehouse, "vault"), pace)

@@ -75,6 +75,34 @@ KEYED_ENTRIES = f"""
     FROM lines
 """
 
+KEYED_MESSAGES = f"""
+    WITH {_LOADED}
+    SELECT msg_seq,
+        to_json(struct_pack(object_id := order_id, object_type, payload := struct_pack(
+            order_id := {_hub_key("order")}, user_id := {_hub_key("user")},
+            products := [
+                struct_pack(
+                    category_id := {_key("h_category", "p.category")}, category_name := p.category,
+                    product_id := {_key("h_product", "p.id")}, product_name := p.name,
+                    quantity := p.quantity)
+                FOR p IN products])))::VARCHAR AS value
+    FROM loaded
+"""
+
+SKIPPED_MESSAGES = f"""
+    WITH {_LOADED}
+    SELECT msg_seq, msg_ts,
+        CASE WHEN payload IS NULL THEN 'no_payload'
+            WHEN payload.id IS NULL THEN 'no_order_id'
+            WHEN payload.user.id IS NULL THEN 'no_user'
+            WHEN payload.restaurant.id IS NULL THEN 'no_restaurant'
+            WHEN payload.products IS NULL THEN 'no_products'
+            WHEN len([p FOR p IN payload.products IF p.id IS NULL]) > 0 THEN 'no_product_id'
+            ELSE 'no_category'
+        END AS reason
+    FROM enriched_order_messages ANTI JOIN loaded USING (msg_seq)
+"""
+
 _TABLE_KEYS = {
     "h_user": ("loaded", "user_id"),
     "h_product": ("lines", "product_id"),
@@ -105,6 +133,19 @@ MERGE_COUNTS = f"WITH {_LOADED}" + "UNION ALL".join(
     for name, (source, keys) in _TABLE_KEYS.items()
 )
 
+HUB_COVERAGE = f"WITH {_LOADED}" + "UNION ALL".join(
+    f"""
+    SELECT '{name}' AS vault_table, 'h_{entity}' AS hub, count(*) AS stored_rows,
+        0::BIGINT AS orphan_rows,
+        (SELECT count(DISTINCT {key}) FROM {_TABLE_KEYS[f"h_{entity}"][0]})
+            - count(DISTINCT {key}) AS unused_hub_keys
+    FROM (SELECT DISTINCT {keys} FROM {source})
+    """
+    for name, (source, keys) in _TABLE_KEYS.items()
+    for entity, key in _BUSINESS_KEYS.items()
+    if key in keys and not name.startswith("h_")
+)
+
 RESOLVED_KEYS = f"""
     WITH {_LOADED},
     menus AS (SELECT unnest(menu) AS entry FROM restaurant_documents)

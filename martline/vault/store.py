@@ -23,7 +23,7 @@ class Vault:
         }
 
     def load(self, orders: DataFrame, load: str) -> None:
-        """Upsert loadable ``orders`` into every table, the last arrival winning.
+        """Upsert usable ``orders`` into every table, the last arrival winning.
 
         Surrogate keys are derived and not looked up, so the tables are independent and load
         side by side. Repeating a load after a stop completes the tables that lack it.

@@ -57,7 +57,11 @@ def _order_categories(vault: Vault) -> DataFrame:
     """Each order with every category that one of its products was ever sold under."""
     products = vault.read(model.L_ORDER_PRODUCT).select("order_id", "product_id")
     categories = vault.read(model.L_PRODUCT_CATEGORY).select("product_id", "category_name")
-    return fan_out_join(products, categories, "product_id").select("order_id", "category_name").distinct()
+    return fan_out_join(products, categories, "product_id").drop("product_id").distinct()
+
+
+def _count_per_order(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("order_id").agg(F.count("*").alias(name))
 
 
 def current_orders(vault: Vault) -> DataFrame:
@@ -66,8 +70,8 @@ def current_orders(vault: Vault) -> DataFrame:
         vault.read(model.H_ORDER).select("order_id", "order_dt"),
         vault.read(model.S_ORDER_COST).select("order_id", "cost", "payment"),
         vault.read(model.S_ORDER_STATUS).select("order_id", "status"),
-        vault.read(model.L_ORDER_PRODUCT).groupBy("order_id").agg(F.count("*").alias("product_count")),
-        _order_categories(vault).groupBy("order_id").agg(F.count("*").alias("category_count")),
+        _count_per_order(vault.read(model.L_ORDER_PRODUCT), "product_count"),
+        _count_per_order(_order_categories(vault), "category_count"),
     ]
     orders = reduce(lambda known, more: known.join(more, "order_id", "left"), facts)
     buyers = vault.read(model.L_ORDER_USER).select("order_id", "user_id")

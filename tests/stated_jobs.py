@@ -36,6 +36,9 @@ STATED_JOBS = {
     orders.order_stale_overwrites: orders_sql.STALE_OVERWRITES,
     orders.order_intake_hourly_stream: orders_sql.HOURLY_INTAKE,
     vault.vault_load_stream: vault_sql.KEYED_ENTRIES,
+    vault.vault_quarantine: vault_sql.SKIPPED_MESSAGES,
+    vault.keyed_orders_republish: vault_sql.KEYED_MESSAGES,
+    vault.vault_integrity_report: vault_sql.HUB_COVERAGE,
     vault.vault_hub_user: vault_sql.USER_HUB,
     vault.vault_hub_product: vault_sql.PRODUCT_HUB,
     vault.vault_hub_category: vault_sql.CATEGORY_HUB,
