@@ -10,6 +10,9 @@ from martline.operators.components import connected_components
 from martline.operators.joins import look_up
 from martline.operators.ordering import with_earlier_maximum
 
+# The marks of about six years, two numbers each, still fit in the memory of an executor.
+MAX_BROADCAST_MINUTES = 3_000_000
+
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimated percentile is off by at most one part in this many of its group's rows.
 PERCENTILE_ACCURACY = 1000
@@ -27,7 +30,7 @@ def missed_by_mark(transactions: DataFrame) -> DataFrame:
     marks = with_earlier_maximum(minutes, order="minute", value="newest", floor=0, name="mark")
     marks = marks.select("minute", from_epoch_micros(F.col("mark")).alias("mark"))
     return (
-        look_up(rows, marks, "minute", "left")
+        look_up(rows, marks, "minute", "left", broadcast_rows=MAX_BROADCAST_MINUTES)
         .where(time.isNull() | (time <= F.col("mark")))
         .select(*transactions.columns, "mark")
     )

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martline.functions.aggregates import total
+from martline.operators.joins import look_up
 
 BASE_CURRENCY = 420
 
-# The statuses in which money has moved, with its direction. Chargebacks are stored without minus.
-SIGNS = {"done": 1, "chargeback": -1}
+# The statuses in which money has moved, forth and back. Both are stored without a minus.
+PAID, RETURNED = "done", "chargeback"
 
 METRICS = (
     "amount_total",
@@ -21,12 +22,14 @@ METRICS = (
 OPERATION_KEY = ("operation_id", "account_number_from", "account_number_to")
 
 RATE_KEY = ["transaction_day", "currency_code"]
+# Decades of daily rates for all the world's currencies still fit in the memory of an executor.
+MAX_BROADCAST_RATES = 2_000_000
 
 
 def settled(transactions: DataFrame) -> DataFrame:
     """The rows that count, with their ``transaction_day``. Accounts up to 0 are test accounts."""
     return transactions.where(
-        F.col("status").isin(*SIGNS)
+        F.col("status").isin(PAID, RETURNED)
         & (F.col("account_number_from") > 0)
         & F.col("currency_code").isNotNull()
         & F.col("transaction_dt").isNotNull()
@@ -69,10 +72,9 @@ def _exact(rate: Column) -> Column:
 
 
 def signed_amount() -> Column:
-    """The amount with the direction of its status, as a decimal whose sums cannot overflow."""
+    """A settled amount with the sign of its status, as a decimal whose sums cannot overflow."""
     amount = F.col("amount").cast("decimal(19,0)")
-    signed = [F.when(F.col("status") == status, amount * sign) for status, sign in SIGNS.items()]
-    return F.coalesce(*signed)
+    return F.when(F.col("status") == RETURNED, -amount).otherwise(amount)
 
 
 def in_base_currency(amount: Column, base_currency: int = BASE_CURRENCY) -> Column:
@@ -170,7 +172,10 @@ def converted_transactions(
     transactions: DataFrame, rates: DataFrame, base_currency: int = BASE_CURRENCY
 ) -> DataFrame:
     """Each settled transaction with each rate of its day, and its signed ``base_amount``."""
-    paired = settled(transactions).join(base_rates(rates, base_currency), RATE_KEY, "left")
+    published = base_rates(rates, base_currency).drop("published_at")
+    paired = look_up(
+        settled(transactions), published, RATE_KEY, "left", broadcast_rows=MAX_BROADCAST_RATES
+    )
     return paired.withColumn("rate_rows", F.lit(1)).select(
         *OPERATION_KEY,
         "currency_code",

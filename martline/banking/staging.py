@@ -14,6 +14,7 @@ from martline.banking.feeds import FEEDS, RATES, TRANSACTIONS, Feed
 from martline.banking.marks import SettingsTable
 from martline.banking.validation import check_lines, check_rows, csv_line
 from martline.functions.times import EPOCH
+from martline.operators.sizing import packed_by_day
 from martline.session import shuffle_partitions
 from martline.sinks.append import AppendTable
 from martline.sources.tables import Table
@@ -160,24 +161,20 @@ class StagingArea:
     def _store(self, feed: Feed, checked: DataFrame, load: str) -> int:
         """Write the rows with a ``reason`` to the rejects, the others to staging; count all."""
         day = F.col(feed.time_column).cast("date")
-        found, days = checked.agg(F.count("*"), F.size(F.collect_set(day))).first()
+        rows_per_day = dict(checked.groupBy(day).count().collect())
+        found = rows_per_day.pop(None, 0) + sum(rows_per_day.values())
         log.info("%s: found %d rows for load %s", feed.name, found, load)
 
-        files = max(days, math.ceil(found / MIN_ROWS_PER_FILE), 1)
-        rows = feed.at_stored_precision(checked)
-        # The input partition breaks ties, so that very many copies of one row can be split.
-        accepted = (
-            rows.where("reason IS NULL")
-            .withColumn("origin", F.spark_partition_id())
-            .repartitionByRange(min(files, shuffle_partitions(self._spark)), *feed.order, "origin")
-            .withColumn("data_day", day)
-            .sortWithinPartitions("data_day", *feed.order)
-        )
-        rejected = rows.where("reason IS NOT NULL").withColumn("data_day", day)
+        files = max(len(rows_per_day), math.ceil(found / MIN_ROWS_PER_FILE))
+        tasks = min(files, shuffle_partitions(self._spark))
+        rows = feed.at_stored_precision(checked).withColumn("data_day", day)
+        accepted = rows.where("reason IS NULL").select("line_id", *feed.columns, "data_day")
+        dealt = packed_by_day(accepted, "data_day", rows_per_day, tasks, salt=feed.order)
+        in_order = dealt.sortWithinPartitions("data_day", *feed.order)
         side_by_side(
             self._spark,
-            lambda: self.staged(feed).append(accepted, load),
-            lambda: self.rejects(feed).append(rejected, load),
+            lambda: self.staged(feed).append(in_order, load),
+            lambda: self.rejects(feed).append(rows.where("reason IS NOT NULL"), load),
         )
         return found
 

@@ -21,7 +21,7 @@ from martline.streaming.service import CONTINUOUS, Pace, progress_folder, start_
 STATUS_PRECEDENCE = ["chargeback", "done", "blocked", "in_progress", "queued"]
 
 DAY_TOTALS_SCHEMA = """
-    transaction_day date, currency_code bigint, amount decimal(31,0), cnt_transactions bigint,
+    transaction_day date, currency_code bigint, amount decimal(38,0), cnt_transactions bigint,
     cnt_accounts_make_transactions bigint
 """
 OPERATIONS_SCHEMA = """

@@ -27,9 +27,7 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     A user who owns n products of a shelf finds its best unbought ones within its first
     n + ``count`` places. Only those are scored, and the result equals scoring everything.
     """
-    lines = materialized(
-        purchases.where("product_id IS NOT NULL").select("msg_seq", "user_id", "product_id").distinct()
-    )
+    lines = materialized(purchases.select("msg_seq", "user_id", "product_id").dropna().distinct())
     owned = lines.select("user_id", "product_id").distinct()
     products = _with_families(lines, owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
     interests = (
@@ -38,12 +36,10 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("owned"))
     )
-    wanted = _first_places(interests, F.col("owned") + count).select(
-        "user_id", "owned", F.struct("shelf", "place").alias("slot")
-    )
-    interest = F.when(F.col("slot.shelf") == ALL_PRODUCTS, 1).otherwise(F.col("owned"))
+    wanted = _first_places(interests, F.col("owned") + count)
+    interest = F.when(F.col("shelf") == ALL_PRODUCTS, 1).otherwise(F.col("owned"))
     scores = (
-        look_up(wanted, materialized(_stocked_shelves(products)), "slot")
+        look_up(wanted, materialized(_stocked_shelves(products)), ["shelf", "place"])
         .groupBy("user_id", "product_id")
         .agg(F.max(interest * F.col("share")).alias("score"))
         .join(owned, ["user_id", "product_id"], "left_anti")
@@ -82,7 +78,7 @@ def _shelves() -> Column:
 
 
 def _stocked_shelves(products: DataFrame) -> DataFrame:
-    """Each product's ``slot`` (shelf and place from 1) and ``share`` on both its shelves."""
+    """Each product's ``place``, from 1, and its ``share`` of the buyers on both its shelves."""
     shelved = products.select("product_id", "buyers", _shelves())
     numbered = with_position(shelved, ["shelf", F.desc("buyers"), "product_id"], "position")
     shelves = numbered.groupBy("shelf").agg(
@@ -90,7 +86,8 @@ def _stocked_shelves(products: DataFrame) -> DataFrame:
     )
     return look_up(numbered, shelves, "shelf").select(
         "product_id",
-        F.struct("shelf", F.expr("position - start + 1 AS place")).alias("slot"),
+        "shelf",
+        F.expr("position - start + 1 AS place"),
         (F.col("buyers") / (F.col("total") + PRIOR_BUYERS)).alias("share"),
     )
 
@@ -104,4 +101,4 @@ def _first_places(rows: DataFrame, places: Column) -> DataFrame:
     first = F.explode(F.sequence(F.lit(1), places, F.lit(_PLACES_PER_ROW)))
     last = F.least(F.col("first") + _PLACES_PER_ROW - 1, places)
     spans = rows.withColumn("first", first).repartition("user_id", "first")
-    return spans.withColumn("place", F.explode(F.sequence("first", last)))
+    return spans.withColumn("place", F.explode(F.sequence("first", last))).drop("first")

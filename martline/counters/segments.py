@@ -51,7 +51,7 @@ def _profile_vectors(quantities: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.sum("quantity").alias("total_quantity"),
-            F.map_from_entries(F.collect_list(F.struct("dimension", "quantity"))).alias("quantities"),
+            F.expr("map_from_entries(collect_list(struct(dimension, quantity))) AS quantities"),
         )
         .select("user_id", "total_quantity", array_to_vector(shares).alias("features"))
     )
@@ -63,19 +63,20 @@ def _with_distances(quantities: DataFrame, users: DataFrame) -> DataFrame:
     A category that the user has not bought adds the square of the segment's mean, so together
     these add the segment's whole sum of squares less the part in the user's own categories.
     """
+    cell = ["segment", "category_id"]
     shares = look_up(quantities, users, "user_id").selectExpr(
-        *users.columns, "struct(segment, category_id) AS cell", "quantity / total_quantity AS share"
+        *users.columns, "category_id", "quantity / total_quantity AS share"
     )
     sizes = users.groupBy("segment").agg(F.count("*").alias("members"))
     means = (
-        shares.groupBy("segment", "cell")
+        shares.groupBy(*cell)
         .agg(F.sum("share").alias("share"))
         .join(F.broadcast(sizes), "segment")
-        .selectExpr("cell", "share / members AS mean")
+        .selectExpr(*cell, "share / members AS mean")
     )
-    squares = means.groupBy("cell.segment").agg(F.expr("sum(mean * mean) AS all_squares"))
+    squares = means.groupBy("segment").agg(F.expr("sum(mean * mean) AS all_squares"))
     return (
-        look_up(shares, means, "cell")
+        look_up(shares, means, cell)
         .groupBy("user_id", "total_quantity", "segment")
         .agg(
             F.expr("sum(pow(share - mean, 2)) AS bought"), F.expr("sum(mean * mean) AS own_squares")

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martline.counters.marts import CATEGORY_MART, PRODUCT_MART, decode_keyed, order_entries
 from martline.functions.aggregates import total
-from martline.operators.joins import narrowed
 from martline.operators.latest import latest_per_key
 from martline.operators.sizing import spread
 from martline.sinks.keyed import KeyedTable
@@ -72,7 +71,7 @@ def start_once_per_order_service(
 
     def handle(records: DataFrame, load: str) -> None:
         arrived = newest(_versions(decode_keyed(spread(records))))
-        earlier = narrowed(counted.read(before=load), arrived, "order_id")
+        earlier = counted.read_for(arrived, "order_id", before=load)
         write_all(
             arrived,
             lambda: totals.merge(_corrections(arrived, earlier), load),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martline.offers.messages import CLOCK
 from martline.offers.triggers import match_subscribers
-from martline.operators.joins import look_up, narrowed
+from martline.operators.joins import look_up
 from martline.operators.latest import earliest_per_key
 from martline.sinks.keyed import KeyedTable
 
@@ -31,7 +31,7 @@ class SentPushes:
 
     def record(self, active: DataFrame, subscribers: DataFrame, load: str) -> DataFrame:
         """Store whom the ``active`` offers reach, and return the triggers of those new to them."""
-        known = narrowed(self._table.read(before=load), active, "adv_campaign_id")
+        known = self._table.read_for(active, "adv_campaign_id", before=load)
         earlier = known.selectExpr(*PUSH_KEY, "msg_seq AS known_seq", "pushed_seq")
         changes = (
             _first_reached(active, subscribers)

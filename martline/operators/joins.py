@@ -7,13 +7,15 @@ per key instead.
 
 Both broadcast their right side if its size allows that. Otherwise they broadcast only a list of
 the ``MAX_HOT_KEYS`` heaviest keys; any other key holds less than that fraction of the work and
-is joined in the ordinary way. Both read their inputs twice, so cache an expensive one.
+is joined in the ordinary way. Both then read their inputs twice, so cache an expensive one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martline.operators.sizing import fits_broadcast
+from martline.operators.sizing import fits_broadcast, row_salt
 from martline.session import shuffle_partitions
 
 MAX_HOT_KEYS = 20_000
@@ -46,27 +48,36 @@ def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def look_up(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "inner",
     counted: DataFrame | None = None,
+    broadcast_rows: int = 0,
 ) -> DataFrame:
-    """Inner or left join of distinct ``rows`` to a ``table`` that has one row per key.
+    """Inner or left join of ``rows`` to a ``table`` that has one or a few rows per key.
 
-    The rows of a hot key are dealt into stripes, and each stripe gets a copy of the key's row
+    The rows of a hot key are dealt into stripes, and each stripe gets a copy of the key's rows
     of ``table``. A null key matches nothing and is spread in the same way. Hot keys are found by
     counting ``rows``, or ``counted`` where that has the same keys and is cheaper to compute.
+
+    A table with narrow rows may be broadcast beyond the session's limit, if it is counted to
+    have no more than ``broadcast_rows``.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(table) or (broadcast_rows and table.count() <= broadcast_rows):
+        return rows.join(F.broadcast(table), keys, how)
     max_stripes = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    sizes = (rows if counted is None else counted).groupBy(key).agg(F.count("*").alias("work"))
-    stripes = _pieces(F.col("work") / STRIPE_ROWS, max_stripes).alias("stripes")
-    hot = F.broadcast(_heaviest(sizes, key, STRIPE_ROWS).select(key, stripes))
+    sizes = (rows if counted is None else counted).groupBy(*keys).agg(F.count("*").alias("work"))
+    heaviest = _heaviest(sizes, STRIPE_ROWS)
+    if heaviest is None:
+        return rows.join(table, keys, how)
+    stripes = _pieces(F.col("work") / STRIPE_ROWS, max_stripes)
+    hot = F.broadcast(heaviest.select(*keys, stripes.alias("stripes")))
 
-    own_stripes = F.when(F.col(key).isNull(), max_stripes).otherwise(F.col("stripes"))
-    dealt = rows.join(hot, key, "left").withColumn("stripe", _one_of(own_stripes, rows))
-    copied = table.join(hot, key, "left").withColumn("stripe", _each_of(F.col("stripes")))
-    return dealt.drop("stripes").join(copied.drop("stripes"), [key, "stripe"], how).drop("stripe")
+    has_null = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    own_stripes = F.when(has_null, max_stripes).otherwise(F.col("stripes"))
+    dealt = rows.join(hot, keys, "left").withColumn("stripe", _one_of(own_stripes, rows))
+    copied = table.join(hot, keys, "left").withColumn("stripe", _each_of(F.col("stripes")))
+    return dealt.drop("stripes").join(copied.drop("stripes"), [*keys, "stripe"], how).drop("stripe")
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -74,31 +85,24 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     The output of a hot key is a grid of tiles that are joined in different tasks. A left row
     belongs to one grid row and is sent to each of its tiles, a right row likewise to one grid
-    column, so every match is made exactly once.
+    column, so every match is made exactly once. The number of tasks is fixed, because Spark
+    would merge them by the size of their input, which says little about their output.
     """
     tasks = shuffle_partitions(left.sparkSession)
     if fits_broadcast(right):
         return left.repartition(tasks, F.hash(*left.columns)).join(F.broadcast(right), key)
-    left, right = left.dropna(subset=key), right.dropna(subset=key)
-    grids = F.broadcast(_grids(left, right, key, PIECES_PER_TASK * tasks))
-    tile = [key, "tile_row", "tile_column"]
-
-    def in_tiles(rows: DataFrame, own: str, across: str) -> DataFrame:
-        placed = rows.join(grids, key, "left").select(
-            *rows.columns,
-            _one_of(F.col(f"{own}s"), rows).alias(own),
-            _each_of(F.col(f"{across}s")).alias(across),
-        )
-        # A fixed number of tasks, because Spark would merge tiles by their small input size.
-        return placed.repartition(tasks, *tile)
-
-    tiled_left = in_tiles(left, own="tile_row", across="tile_column")
-    tiled_right = in_tiles(right, own="tile_column", across="tile_row")
-    return tiled_left.join(tiled_right.hint("merge"), tile).drop("tile_row", "tile_column")
-
-
-def _grids(left: DataFrame, right: DataFrame, key: str, max_tiles: int) -> DataFrame:
-    """The number of tile rows and columns for each key that exceeds one tile."""
+    left, right, tile = left.dropna(subset=key), right.dropna(subset=key), [key]
+    grids = _grids(left, right, key, PIECES_PER_TASK * tasks)
+    if grids is not None:
+        left = _in_tiles(left, grids, key, own="tile_row", across="tile_column")
+        right = _in_tiles(right, grids, key, own="tile_column", across="tile_row")
+        tile += ["tile_row", "tile_column"]
+    left, right = left.repartition(tasks, *tile), right.repartition(tasks, *tile)
+    return left.join(right.hint("merge"), tile).drop("tile_row", "tile_column")
+
+
+def _grids(left: DataFrame, right: DataFrame, key: str, max_tiles: int) -> DataFrame | None:
+    """The number of tile rows and columns for each key that exceeds one tile, if there is any."""
     lefts, rights = F.col("lefts"), F.col("rights")
     both = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     sizes = (
@@ -106,16 +110,32 @@ def _grids(left: DataFrame, right: DataFrame, key: str, max_tiles: int) -> DataF
         .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
         .withColumn("work", (lefts + TILE_SIDE).cast("double") * (rights + TILE_SIDE))
     )
+    heaviest = _heaviest(sizes, (2 * TILE_SIDE) ** 2)
+    if heaviest is None:
+        return None
     side = F.greatest(F.lit(TILE_SIDE), F.sqrt(F.col("work") / max_tiles))
-    return _heaviest(sizes, key, (2 * TILE_SIDE) ** 2).select(
+    return heaviest.select(
         key,
         _pieces(lefts / side, max_tiles).alias("tile_rows"),
         _pieces(rights / side, max_tiles).alias("tile_columns"),
     )
 
 
-def _heaviest(sizes: DataFrame, key: str, min_work: int) -> DataFrame:
-    return sizes.where(F.col("work") > min_work).orderBy(F.desc("work"), key).limit(MAX_HOT_KEYS)
+def _in_tiles(rows: DataFrame, grids: DataFrame, key: str, own: str, across: str) -> DataFrame:
+    placed = rows.join(F.broadcast(grids), key, "left")
+    placed = placed.withColumn(own, _one_of(F.col(f"{own}s"), rows))
+    return placed.select(*rows.columns, own, _each_of(F.col(f"{across}s")).alias(across))
+
+
+def _heaviest(sizes: DataFrame, min_work: int) -> DataFrame | None:
+    """The keys with most ``work``, or None if no key has more than ``min_work``.
+
+    The list is fetched once: both sides of a join must be split by the very same list, even if
+    a source changes meanwhile.
+    """
+    heaviest = sizes.where(F.col("work") > min_work).orderBy(F.desc("work")).limit(MAX_HOT_KEYS)
+    fetched = heaviest.toArrow()
+    return sizes.sparkSession.createDataFrame(fetched, sizes.schema) if fetched else None
 
 
 def _pieces(wanted: Column, most: int) -> Column:
@@ -123,8 +143,7 @@ def _pieces(wanted: Column, most: int) -> Column:
 
 
 def _one_of(pieces: Column, rows: DataFrame) -> Column:
-    """A piece chosen by the row's content, so that a task that is run again chooses the same."""
-    return F.when(pieces > 1, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0)
+    return F.when(pieces > 1, F.pmod(row_salt(rows.columns), pieces)).otherwise(0).cast("int")
 
 
 def _each_of(pieces: Column) -> Column:

@@ -1,8 +1,13 @@
 """Decisions that depend on how large a table is."""
 
 import math
+from collections.abc import Mapping, Sequence
+from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Compressed input that is worth a task of its own when every row needs parsing.
 MIN_BYTES_PER_TASK = 200_000
@@ -30,3 +35,33 @@ def spread(records: DataFrame, key: str = "msg_seq") -> DataFrame:
     if tasks < 2 or 2 * records.rdd.getNumPartitions() > tasks:
         return records
     return records.repartition(tasks, key)
+
+
+def packed_by_day(
+    rows: DataFrame, day: str, sizes: Mapping[date, int], tasks: int, salt: Sequence[str]
+) -> DataFrame:
+    """Deal ``rows`` into ``tasks`` of equal size, and each ``day`` into as few as possible.
+
+    The days are laid end to end by their known ``sizes``, and a row takes a place within its
+    day by the hash of its ``salt`` columns. That balances like a range partitioning, even for
+    very many copies of one row, but without reading all rows once more to draw a sample.
+    """
+    if not sizes:
+        return rows
+    *starts, total = accumulate(sizes.values(), initial=0)
+    layout = pa.table({day: list(sizes), "start": starts, "size": list(sizes.values())})
+    place = F.col("start") + F.pmod(row_salt(salt), "size")
+    return (
+        rows.join(F.broadcast(rows.sparkSession.createDataFrame(layout)), day, "left")
+        .withColumn("task", F.zeroifnull(place / total * tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .select(*rows.columns)
+    )
+
+
+def row_salt(columns: Sequence[str]) -> Column:
+    """A hash that also tells apart copies of a row in different partitions.
+
+    Unlike a random number, it comes out the same when a lost task is run again.
+    """
+    return F.xxhash64(*columns, F.spark_partition_id())

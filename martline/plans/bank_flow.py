@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.banking.feeds import RATES, TRANSACTIONS
-from martline.banking.mart import FIRST_RUN_DATE, MetricsMart
+from martline.banking.mart import FIRST_RUN_DATE, MetricsMart, for_run_dates
 from martline.banking.staging import BULK_LIMIT, MISSED_LOAD_PREFIX, StagingArea
 from martline.sinks.append import AppendTable
 from martline.sources.tables import Table
@@ -74,7 +74,7 @@ def repair_late_transactions(
 
     pending = sorted(set(staged.loads(MISSED_LOAD_PREFIX)) - set(restatements.loads()))
     for load in pending:
-        late = staged.read([load])
+        late = for_run_dates(staged.read([load]), FIRST_RUN_DATE, date.max)
         earliest = late.select(F.date_add(F.min("data_day"), 1)).first()[0] or first
         restatements.append(mart.restate(*_staged_for(staging, earliest), late), load)
     return restatements.read(pending)

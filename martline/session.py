@@ -27,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Services plan every batch anew, which is slow if each column notes its source line.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One vault batch generates more classes than Spark would keep for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _changing_settings = threading.Lock()

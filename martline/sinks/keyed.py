@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martline.operators.joins import narrowed
 from martline.sinks.folders import Folder, partition_value
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -92,11 +93,13 @@ class KeyedTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a load if that has been merged."""
-        parts = self._parts()
-        end = next((part.last for part in parts if part.load == before), _next_number(parts))
-        current = _current(part for part in parts if part.last < end)
-        rows = self._scan(current)
-        return self._fold(rows) if len(current) > 1 else rows
+        parts = self._parts_before(before)
+        return self._combined(self._scan(parts), parts)
+
+    def read_for(self, batch: DataFrame, key: str, before: str) -> DataFrame:
+        """Like ``read``, but rows may be left out if ``batch`` lacks their value of ``key``."""
+        parts = self._parts_before(before)
+        return self._combined(narrowed(self._scan(parts), batch, key), parts)
 
     def changes(self, load: str) -> DataFrame:
         """What one merged load brought, one row per key."""
@@ -134,6 +137,14 @@ class KeyedTable:
     def _parts(self) -> list[_Part]:
         return [_Part.parse(name) for name in self._folder.names()]
 
+    def _parts_before(self, load: str | None) -> list[_Part]:
+        parts = self._parts()
+        end = next((part.last for part in parts if part.load == load), _next_number(parts))
+        return _current(part for part in parts if part.last < end)
+
+    def _combined(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
+        return self._fold(rows).selectExpr(*self._schema.names) if len(parts) > 1 else rows
+
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         return self._folder.read([part.name for part in parts], self._schema)
 

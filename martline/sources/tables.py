@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,6 @@ from martline.workspace import cached
 DEFAULT_CONNECTIONS = 8
 
 
-def _between(rows: DataFrame, column: str, after: datetime, until: datetime) -> DataFrame:
-    time = F.col(column)
-    return rows.where((time > time_literal(after)) & (time <= time_literal(until)))
-
-
 @dataclass(frozen=True)
 class ParquetTable:
     """A Parquet file or folder with a declared schema."""
@@ -42,7 +38,8 @@ class ParquetTable:
         self, column: str, after: datetime, until: datetime
     ) -> AbstractContextManager[DataFrame]:
         """Open the rows whose time is later than ``after`` and not later than ``until``."""
-        return nullcontext(_between(self.read(), column, after, until))
+        within = (F.col(column) > time_literal(after)) & (F.col(column) <= time_literal(until))
+        return nullcontext(self.read().where(within))
 
 
 @dataclass(frozen=True)
@@ -54,11 +51,6 @@ class DatabaseTable:
     schema: str
     options: Mapping[str, str] = field(repr=False)
 
-    def _load(self, table: str, **options: str) -> DataFrame:
-        defaults = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
-        settings = {**defaults, **self.options, **options, "dbtable": table}
-        return self.spark.read.format("jdbc").options(**settings).load()
-
     def read(self) -> DataFrame:
         return self._load(self.name).to(StructType.fromDDL(self.schema))
 
@@ -68,7 +60,7 @@ class DatabaseTable:
         The database answers this from its index, so no backlog crosses the connection.
         """
         oldest = (
-            f"SELECT {column} FROM {self.name} WHERE {column} > {{ts '{after}'}} "
+            f"SELECT {column} FROM {self.name} WHERE {column} > {_sql_time(after)} "
             f"ORDER BY {column} FETCH FIRST {limit:d} ROWS ONLY"
         )
         newest = f"SELECT MAX({column}) AS {column} FROM ({oldest}) oldest"
@@ -79,17 +71,28 @@ class DatabaseTable:
     ) -> AbstractContextManager[DataFrame]:
         """Open the rows whose time is later than ``after`` and not later than ``until``.
 
-        They are fetched once, over several connections, and kept while they are open. The
-        connections share the span from the oldest row on: ``after`` may lie decades earlier.
+        They are fetched once, over ``numPartitions`` connections, and kept while they are open.
+        The connections share the span from the oldest row on, as ``after`` may be decades ago.
         """
-        rows = self._load(
-            self.name,
-            partitionColumn=column,
-            lowerBound=str(min(self.batch_end(column, after, 1) or until, until)),
-            upperBound=str(until),
-            numPartitions=self.options.get("numPartitions", str(DEFAULT_CONNECTIONS)),
-        )
-        return cached(_between(rows, column, after, until).to(StructType.fromDDL(self.schema)))
+        connections = int(self.options.get("numPartitions", DEFAULT_CONNECTIONS))
+        oldest = min(self.batch_end(column, after, 1) or until, until)
+        cuts = {oldest + (until - oldest) * part / connections for part in range(1, connections)}
+        spans = [
+            f"{column} > {_sql_time(start)} AND {column} <= {_sql_time(end)}"
+            for start, end in pairwise([after, *sorted(cuts | {until})])
+        ]
+        return cached(self._load(self.name, spans).to(StructType.fromDDL(self.schema)))
+
+    def _load(self, table: str, conditions: list[str] | None = None) -> DataFrame:
+        """Read ``table``, in one task for each of the ``conditions`` if there are any."""
+        options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
+        url = options.pop("url")
+        return self.spark.read.options(**options).jdbc(url, table, predicates=conditions)
+
+
+def _sql_time(time: datetime) -> str:
+    """A constant in JDBC's own notation, which every database understands."""
+    return f"{{ts '{time}'}}"
 
 
 Table = ParquetTable | DatabaseTable

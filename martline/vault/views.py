@@ -92,9 +92,8 @@ def product_entries(requests: DataFrame, vault: Vault) -> DataFrame:
     names = vault.read(model.S_PRODUCT_NAMES).selectExpr("product_id", "name AS product_name")
     products = vault.read(model.L_ORDER_PRODUCT).select("order_id", "product_id")
     key = ["order_id", "product_name"]
-    named = look_up(products, names.dropna(), "product_id").withColumn("line", F.struct(*key))
-    asked = _summed(requests, key).withColumn("line", F.struct(*key)).drop(*key)
-    return _for_each_buyer(look_up(named, asked, "line").drop("line"), vault)
+    named = look_up(products, names.dropna(), "product_id")
+    return _for_each_buyer(look_up(named, _summed(requests, key), key), vault)
 
 
 def category_entries(requests: DataFrame, vault: Vault) -> DataFrame:
