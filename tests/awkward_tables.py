@@ -38,9 +38,14 @@ UNREAL_TIMES = [
     "2024-01-05",
 ]
 OPERATIONS = [f"{digit * 8}-aaaa-BBBB-cccc-000000000001" for digit in "0123456789"]
+ODD_COUNTRIES = ["", " a ", 'a,"b"', "a\r\nb", "я" * 25, "я" * 26]
+STATUSES = ["done", "done", "done", "chargeback", "queued", "blocked", "DONE", "a"]
+RATES = ["0", "0.000001", "1.234567", "999999.999999"]
 
 
 class _Maker(random.Random):
+    """Has one method for each source table, named like it, that makes its rows."""
+
     def mostly(self, usual, others, share=0.06):
         return self.choice(others) if self.random() < share else usual
 
@@ -53,14 +58,10 @@ class _Maker(random.Random):
     def arrivals(self, count, around):
         """Arrival numbers with gaps, and times that tie and do not follow the numbers."""
         hours = [-80, -72, -30, -1, 0, 1, 23, 24, 50]
-        return [
-            {
-                "msg_seq": number,
-                "msg_ts": around
-                + timedelta(hours=self.choice(hours), microseconds=self.choice([-1, 0, 499_999, 500_000])),
-            }
-            for number in self.sample(range(-50, 10 * count), count)
-        ]
+        micros = [-1, 0, 499_999, 500_000]
+        for number in self.sample(range(-50, 10 * count), count):
+            offset = timedelta(hours=self.choice(hours), microseconds=self.choice(micros))
+            yield {"msg_seq": number, "msg_ts": around + offset}
 
     def as_json(self, message):
         text = json.dumps(message, ensure_ascii=self.random() < 0.5)
@@ -72,6 +73,7 @@ class _Maker(random.Random):
         return {name: self.mostly(value, MISTYPED, 0.03) for name, value in kept.items()}
 
     def offer_messages(self):
+        starts = [-1_000_000, -1_000_000, -1, 0, 1, 86400]
         for arrival in self.arrivals(250, datetime(2024, 1, 15)):
             offer = self.loose(
                 restaurant_id=self.choice([*RESTAURANTS, "lonely"]),
@@ -79,7 +81,7 @@ class _Maker(random.Random):
                 adv_campaign_content=self.choice(NAMES),
                 adv_campaign_owner=self.choice(NAMES),
                 adv_campaign_owner_contact="nobody@example.invalid",
-                adv_campaign_datetime_start=CLOCK + self.choice([-10**6, -10**6, -1, 0, 1, 86400]),
+                adv_campaign_datetime_start=CLOCK + self.choice(starts),
                 adv_campaign_datetime_end=CLOCK + self.choice([0, 1, 86400, 10**6, 10**12]),
                 datetime_created=CLOCK,
                 RESTAURANT_ID="ignored",
@@ -100,12 +102,14 @@ class _Maker(random.Random):
             return self.mostly(entry, [None, 7, [entry], json.dumps(entry)], 0.03)
 
         def written_time():
-            real = f"2024-01-{self.choice([11, 12])} {self.choice(['00', '23'])}:00:0{self.randint(0, 1)}"
+            day, hour, second = self.choice([11, 12]), self.choice([0, 23]), self.randint(0, 1)
+            real = str(datetime(2024, 1, day, hour, 0, second))
             return self.mostly(real, UNREAL_TIMES, 0.15)
 
         for arrival in self.arrivals(400, datetime(2024, 1, 12)):
+            restaurant = self.mostly(self.choice(RESTAURANTS), ["gone", "bare", "shut"])
             payload = self.loose(
-                restaurant=self.loose(id=self.mostly(self.choice(RESTAURANTS), ["gone", "bare", "shut"])),
+                restaurant=self.loose(id=restaurant),
                 date=written_time(),
                 user=self.loose(id=self.mostly(self.choice(USERS), ["gone", 7])),
                 order_items=self.several(item),
@@ -125,9 +129,10 @@ class _Maker(random.Random):
         return [{"user_id": user, "name": self.choice(NAMES)} for user in dict.fromkeys(USERS)]
 
     def restaurant_documents(self):
+        categories = [*CATEGORIES, None]
         for restaurant in dict.fromkeys(RESTAURANTS):
             menu = [
-                {"_id": item, "name": self.choice(NAMES), "category": self.choice([*CATEGORIES, None])}
+                {"_id": item, "name": self.choice(NAMES), "category": self.choice(categories)}
                 for item in self.sample([*PRODUCTS, *PRODUCTS, None], 11)
             ]
             yield {"restaurant_id": restaurant, "name": self.choice(NAMES), "menu": [None, *menu]}
@@ -136,7 +141,8 @@ class _Maker(random.Random):
 
     def typed_messages(self, around, payload):
         for arrival in self.arrivals(300, around):
-            yield {**arrival, "object_id": 1, "object_type": self.or_null("order"), "payload": payload()}
+            envelope = {"object_id": 1, "object_type": self.or_null("order")}
+            yield {**arrival, **envelope, "payload": payload()}
 
     def nullable(self, **fields):
         return self.or_null({name: self.or_null(value) for name, value in fields.items()})
@@ -159,7 +165,9 @@ class _Maker(random.Random):
                 payment=self.randint(-5, 5),
                 status=self.choice(["CLOSED", "CLOSED", "CANCELLED", "closed", None]),
                 restaurant=self.nullable(id=self.choice(RESTAURANTS), name=self.choice(NAMES)),
-                user=self.nullable(id=self.choice(USERS), name=self.choice(NAMES), login=self.choice(NAMES)),
+                user=self.nullable(
+                    id=self.choice(USERS), name=self.choice(NAMES), login=self.choice(NAMES)
+                ),
                 products=self.several(product),
             )
 
@@ -177,7 +185,8 @@ class _Maker(random.Random):
 
         def payload():
             order = self.choice(["o1", f"o{self.randint(1, 90)}", f"o{self.randint(1, 90)}"])
-            return self.nullable(order_id=order, user_id=self.choice(USERS), products=self.several(product))
+            user = self.choice(USERS)
+            return self.nullable(order_id=order, user_id=user, products=self.several(product))
 
         return self.typed_messages(datetime(2023, 12, 7), payload)
 
@@ -185,7 +194,8 @@ class _Maker(random.Random):
         day = datetime(2022, 10, 1) + timedelta(days=self.choice([-1, 0, 1, 2, 14, 19, 30, 31]))
         offsets = [0, 0, 1, 999, 1_500, 9_000_000_000, 86_399_999_999]
         usual = day + timedelta(microseconds=self.choice(offsets))
-        return self.mostly(usual, [datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 999_500)], 0.02)
+        ancient = [datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 999_500)]
+        return self.mostly(usual, ancient, 0.02)
 
     def transaction(self):
         fields = {
@@ -193,8 +203,8 @@ class _Maker(random.Random):
             "account_number_from": self.choice([1, 1, 11, 12, 2**40, 0, -1]),
             "account_number_to": self.choice([11, 1, 21, 0]),
             "currency_code": self.choice([420, 420, 430, 430, 440, 995, 0]),
-            "country": self.mostly("Utopia", ["", " a ", 'a,"b"', "a\r\nb", "я" * 25, "я" * 26], 0.2),
-            "status": self.choice(["done", "done", "done", "chargeback", "queued", "blocked", "DONE", "a"]),
+            "country": self.mostly("Utopia", ODD_COUNTRIES, 0.2),
+            "status": self.choice(STATUSES),
             "transaction_type": self.mostly("transfer", ["t" * 30, "t" * 31]),
             "amount": self.choice([1, 7, 100, 0, -3, 2**40]),
             "transaction_dt": self.bank_time(),
@@ -214,7 +224,7 @@ class _Maker(random.Random):
                 "date_update": self.bank_time(),
                 "currency_code": self.choice([420, 430, 440, 0]),
                 "currency_code_with": self.choice([420, 420, 420, 430]),
-                "currency_with_div": Decimal(self.choice(["0", "0.000001", "1.234567", "999999.999999"])),
+                "currency_with_div": Decimal(self.choice(RATES)),
             }
             row = {name: self.mostly(value, [None], 0.1) for name, value in fields.items()}
             yield from [row] * self.choice([1, 1, 1, 2])
@@ -226,24 +236,28 @@ class _Maker(random.Random):
             table = self.choice(["transactions", "transactions", "currencies", "Currencies"])
             rate = [self.bank_time(), 430, 420, self.choice(["0.5", "-3", "", "2E+3"])]
             values = self.transaction().values() if table == "transactions" else rate
-            line = ",".join(self.mostly("" if value is None else str(value), odd_fields) for value in values)
+            texts = ["" if value is None else str(value) for value in values]
+            line = ",".join(self.mostly(text, odd_fields) for text in texts)
             odd_lines = [None, "", f"{line},", line.partition(",")[2]]
             yield {"line_id": number, "dest_table": table, "csv_line": self.mostly(line, odd_lines)}
 
     def srv_wf_settings(self):
-        marks = ["2022-10-02 02:30", "2022-10-02 02:30:01.5", "2022-10-02 02:30.5", *UNREAL_TIMES, None, 5]
-        texts = [json.dumps({"last_loaded_id": mark}) for mark in marks] + ['"', "{}", "42", '{"last']
+        marks = ["2022-10-02 02:30", "2022-10-02 02:30:01.5", "2022-10-02 02:30.5", None, 5]
+        texts = [json.dumps({"last_loaded_id": mark}) for mark in marks + UNREAL_TIMES]
+        texts += ['"', "{}", "42", '{"last']
         texts += ['"' + text.replace('"', '""') + '"' for text in texts]
         rows = [("a", f"workflow {number}", text) for number, text in enumerate(texts)]
+        within_a_millisecond = '{"last_loaded_id": "2022-10-02 00:00:00.000001"}'
         rows += [
-            ("b", "transactions_to_stg_workflow", '{"last_loaded_id": "2022-10-02 00:00:00.000001"}'),
+            ("b", "transactions_to_stg_workflow", within_a_millisecond),
             ("b", "transactions_to_stg_workflow", '{"last_loaded_id": "2022-10-03 00:00"}'),
             ("c", "transactions_to_stg_workflow", '{"last_loaded_id": "2022-09-01 00:00"}'),
             ("a", "Transactions_to_stg_workflow", '{"last_loaded_id": "2023-01-01 00:00"}'),
             ("a", "currencies_to_stg_workflow", '{"last_loaded_id": "never"}'),
             ("b", "currencies_to_stg_workflow", '{"last_loaded_id": "2023-01-01 00:00"}'),
         ]
-        return [dict(zip(("id", "workflow_key", "workflow_settings"), row)) for row in rows + rows[:2]]
+        columns = ("id", "workflow_key", "workflow_settings")
+        return [dict(zip(columns, row)) for row in rows + rows[:2]]
 
 
 def write_table(folder: Path, name: str, rows) -> None:

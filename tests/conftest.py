@@ -1,29 +1,38 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from martline.session import build_session
+from martline.sources.dataset import Dataset
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import AS_IF_LARGE, configured
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
+    # The tests run thousands of tiny jobs, which finish before the optimising compiler pays off.
+    java_options = [
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        "-XX:+UseParallelGC",
+        f"-Dderby.stream.error.file={scratch}/derby.log",
+    ]
     session = build_session(
         "martline tests",
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.driver.host": "127.0.0.1",
             "spark.driver.bindAddress": "127.0.0.1",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            "spark.driver.extraJavaOptions": " ".join(java_options),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -56,6 +65,17 @@ def empty_tables(spark, tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def awkward(spark, awkward_tables) -> Dataset:
+    return Dataset(spark, awkward_tables)
+
+
+@pytest.fixture
+def as_if_large(spark) -> Iterator[None]:
+    with configured(spark, AS_IF_LARGE):
+        yield
+
+
 @pytest.fixture
 def warehouse(tmp_path) -> str:
     return str(tmp_path / "warehouse")

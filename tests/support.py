@@ -1,10 +1,11 @@
 """Helpers for comparing results and for building small inputs."""
 
+import io
 import itertools
 import random
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -13,10 +14,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martline.schemas import SOURCE_TABLES
 from martline.sinks.folders import Folder
+from martline.sources.dataset import Dataset
 from martline.sources.topics import FolderTopic
+from martline.streaming.service import Pace
 
 # Makes small tables take the paths that large ones take: shuffled joins and several partitions.
 AS_IF_LARGE = {
@@ -26,6 +30,8 @@ AS_IF_LARGE = {
 # A zone whose clocks skip from 02:00 to 03:00 on 2022-10-02.
 FAR_ZONE = {"spark.sql.session.timeZone": "Australia/Adelaide"}
 
+FILE_BY_FILE = Pace(batch_bound=1, drain=True)
+
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table that ``folder`` holds."""
@@ -34,10 +40,17 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
             files = f"{path}/**/*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', hive_partitioning = false)")
+            rows = f"read_parquet('{files}', hive_partitioning = false)"
+            connection.execute(f"CREATE VIEW {name} AS FROM {rows}")
     return connection
 
 
+def fetch(sql: str, folder: str) -> list[tuple]:
+    """The rows that DuckDB gives for ``sql`` over the tables in ``folder``."""
+    with connect(folder) as connection:
+        return connection.execute(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """Same columns, types and rows, in any row order; doubles agree to twelve digits."""
     connection = connect(folder)
@@ -49,12 +62,15 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     ]
     assert layouts[0] == layouts[1], layouts
     columns = ", ".join(
-        f"printf('%.12g', \"{name}\")" if kind == "DOUBLE" else f'"{name}"' for name, kind in layouts[0]
-    )
-    surplus, missing = (
-        connection.execute(f"SELECT {columns} FROM {a} EXCEPT ALL SELECT {columns} FROM {b} ORDER BY ALL LIMIT 3").fetchall()
-        for a, b in (("actual", "expected"), ("expected", "actual"))
+        f"printf('%.12g', \"{name}\")" if kind == "DOUBLE" else f'"{name}"'
+        for name, kind in layouts[0]
     )
+
+    def only_in(side: str, other: str) -> list[tuple]:
+        difference = f"SELECT {columns} FROM {side} EXCEPT ALL SELECT {columns} FROM {other}"
+        return connection.execute(f"{difference} ORDER BY ALL LIMIT 3").fetchall()
+
+    surplus, missing = only_in("actual", "expected"), only_in("expected", "actual")
     assert not surplus and not missing, f"surplus rows {surplus}, missing rows {missing}"
 
 
@@ -80,17 +96,31 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that the busiest task of their last stage produces."""
+    sizes = Counter(rows.select(F.spark_partition_id()).toArrow()[0].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
+def stored_files(folder: str) -> set[Path]:
+    """The Parquet files under ``folder`` that readers can see."""
+    files = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
+    return {folder / path for path in files if not any(part[0] == "_" for part in path.parts)}
 
 
-def shuffled_topic(spark: SparkSession, folder: str, name: str, target: Path, files: int = 3) -> FolderTopic:
+def shuffled_topic(data: Dataset, name: str, target: Path, files: int = 3) -> FolderTopic:
     """A table's rows dealt at random into a few files, so that its batches come out of order."""
-    table = pq.read_table(f"{folder}/{name}.parquet")
+    table = pq.read_table(f"{data.folder}/{name}.parquet")
     positions = random.Random(name).sample(range(table.num_rows), table.num_rows)
     (target / name).mkdir()
     for number in range(files):
         pq.write_table(table.take(positions[number::files]), target / name / f"{number}.parquet")
-    return FolderTopic(spark, str(target / name), SOURCE_TABLES[name])
+    return FolderTopic(data.spark, str(target / name), SOURCE_TABLES[name])
 
 
 class SimulatedStop(Exception):
@@ -99,7 +129,7 @@ class SimulatedStop(Exception):
 
 @contextmanager
 def stop_after(commits: int) -> Iterator[None]:
-    """Let that many outputs become visible, and stop the job right after the last of them."""
+    """Let the job inside make that many renames, by which outputs show, and stop it there."""
     rename, count = Folder.rename, itertools.count(1)
 
     def failing_rename(folder: Folder, name: str, new_name: str) -> None:
@@ -109,14 +139,15 @@ def stop_after(commits: int) -> Iterator[None]:
         if number >= commits:
             raise SimulatedStop
 
-    with mock.patch.object(Folder, "rename", failing_rename):
+    expected = pytest.raises((SimulatedStop, StreamingQueryException))
+    with mock.patch.object(Folder, "rename", failing_rename), expected as stop:
         yield
+    assert SimulatedStop.__name__ in stop.exconly()
 
 
 def run_with_stops(job: Callable[[], object], *stops: int) -> None:
     """Stop ``job`` after each given number of commits in turn, then let it run to its end."""
     for commits in stops:
-        with stop_after(commits), pytest.raises((SimulatedStop, StreamingQueryException)) as stop:
+        with stop_after(commits):
             job()
-        assert SimulatedStop.__name__ in stop.exconly()
     job()

@@ -15,13 +15,14 @@ SETTINGS = {"medium_tables": {}, "awkward_tables": AS_IF_LARGE | FAR_ZONE, "empt
 def comparisons(request, spark):
     """The selected comparisons, run a few at a time because each leaves most cores idle."""
     folder = request.getfixturevalue(request.param)
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
 
     @inheritable_thread_target(spark)
     def compare(job):
         assert_matches_sql(job(spark, folder), STATED_JOBS[job], folder)
 
-    with configured(spark, SETTINGS[request.param]), ThreadPoolExecutor(5) as pool:
+    with configured(spark, SETTINGS[request.param]), ThreadPoolExecutor(6) as pool:
         jobs = [case["job"] for case in cases if case["comparisons"] == request.param]
         return {job: pool.submit(compare, job) for job in jobs}
 
