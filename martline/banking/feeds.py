@@ -1,6 +1,6 @@
 """The two staging tables and their constraints, declared once for loaders and reports alike."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ class Field:
     required: bool = True
     uuid: bool = False
     max_bytes: int | None = None
+    bounds: tuple[float, float] | None = None
 
     def violations(self) -> dict[str, Column]:
         """For each of this column's rules, by name, whether a row breaks it."""
@@ -28,6 +29,8 @@ class Field:
             rules["uuid"] = ~is_uuid(value)
         if self.max_bytes:
             rules["max_bytes"] = F.octet_length(value) > self.max_bytes
+        if self.bounds:
+            rules["bounds"] = ~value.between(*self.bounds)
         return rules
 
 
@@ -56,6 +59,14 @@ class Feed:
         """The columns by which the staging table is sorted."""
         return list(dict.fromkeys([self.time_column, *self.primary_key]))
 
+    def bounded(self, column: str, least: float, most: float) -> "Feed":
+        """This feed with one more rule: ``column`` must lie between ``least`` and ``most``."""
+        fields = [
+            replace(field, bounds=(least, most)) if field.name == column else field
+            for field in self.fields
+        ]
+        return replace(self, fields=tuple(fields))
+
     def at_stored_precision(self, rows: DataFrame) -> DataFrame:
         """Cut the time column down to the unit in which the staging table keeps it."""
         return rows.withColumn(self.time_column, truncate(F.col(self.time_column), self.time_unit))

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.banking.metrics import daily_metrics, report_key, settled
+from martline.banking.metrics import BASE_CURRENCY, daily_metrics, report_key, settled
 from martline.functions.rules import first_that_applies
 from martline.functions.times import time_literal
 from martline.session import shuffle_partitions
@@ -23,9 +24,19 @@ MART_SCHEMA = """
 
 
 class MetricsMart:
-    """The daily metrics under ``warehouse``, and beside them the groups that broke a constraint."""
+    """The daily metrics under ``warehouse``, and beside them the groups that broke a constraint.
 
-    def __init__(self, spark: SparkSession, warehouse: str):
+    ``corrected`` and ``base_currency`` are those of ``daily_metrics``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        warehouse: str,
+        corrected: bool = False,
+        base_currency: int = BASE_CURRENCY,
+    ):
+        self._metrics = partial(daily_metrics, corrected=corrected, base_currency=base_currency)
         path, layout = f"{warehouse}/global_metrics", ("date_update", ["currency_from"])
         self.accepted = DailyTable(spark, path, MART_SCHEMA, *layout)
         self.rejects = DailyTable(spark, f"{path}_rej", f"{MART_SCHEMA}, reason string", *layout)
@@ -38,7 +49,7 @@ class MetricsMart:
         last: date = date.max,
     ) -> None:
         """Compute the run dates ``first`` to ``last`` in one pass and replace exactly those."""
-        metrics = daily_metrics(for_run_dates(transactions, first, last), rates)
+        metrics = self._metrics(for_run_dates(transactions, first, last), rates)
         self._replace(metrics, lambda day: first <= day <= last)
 
     def restate(self, transactions: DataFrame, rates: DataFrame, late: DataFrame) -> DataFrame:
@@ -61,7 +72,7 @@ class MetricsMart:
             run_date = F.date_add(F.col("transaction_dt").cast("date"), 1)
             span = for_run_dates(transactions, min(dates), max(dates))
             affected = span.where(run_date.isin(dates))
-            self._replace(daily_metrics(affected, rates), lambda day: day in dates)
+            self._replace(self._metrics(affected, rates), lambda day: day in dates)
         accounts = ["accounts_before", "accounts_after"]
         return (
             before.join(figures("after"), MART_KEY, "left")

@@ -139,6 +139,27 @@ EXACT_DAILY_COUNTS = f"""
     FROM {_SETTLED} GROUP BY ALL
 """
 
+SORTED_AMOUNTS = """
+    SELECT currency_code, transaction_type, list(amount ORDER BY amount) FROM bank_transactions
+    WHERE status = 'done' AND account_number_from > 0 AND amount IS NOT NULL
+        AND currency_code IS NOT NULL AND transaction_type IS NOT NULL
+    GROUP BY ALL
+"""
+
+COMPLETED_TRANSFERS = """
+    SELECT account_number_from, account_number_to FROM bank_transactions
+    WHERE status = 'done' AND account_number_from > 0 AND account_number_to > 0
+"""
+
+OPERATIONS_TO_SCORE = """
+    SELECT operation_id, account_number_from, account_number_to,
+        min(transaction_dt) FILTER (status = 'done') AS done_at,
+        bool_or(status = 'chargeback') AS charged_back
+    FROM bank_transactions
+    WHERE operation_id IS NOT NULL AND account_number_from > 0 AND account_number_to IS NOT NULL
+    GROUP BY ALL HAVING done_at >= '2022-11-01'
+"""
+
 CURRENT_OPERATIONS = """
     SELECT operation_id, account_number_from, account_number_to,
         first(status ORDER BY transaction_dt DESC, precedence NULLS LAST, status) AS status,
@@ -218,6 +239,11 @@ NEXT_TRANSACTIONS = f"""
         AS taken
 """
 
+LOADABLE_TRANSACTIONS = f"""
+    SELECT operation_id, amount, {VALID_TRANSACTION} AS accepted
+    FROM bank_transactions WHERE transaction_dt > '1970-01-01'
+"""
+
 ROWS_RECEIVED_PER_DAY = f"""
     SELECT dest_table, taken_at::DATE AS data_day, count(*) FILTER (accepted) AS staged_rows,
         count(*) FILTER (NOT accepted) AS rejected_rows,

@@ -104,6 +104,12 @@ class StagingArea:
         self.settings.save({feed.workflow_key: until})
         return replace(increment, rows_found=found)
 
+    def load_backlog(self, feed: Feed, source: Table, limit: int = BULK_LIMIT) -> None:
+        """Load increments until one is not full, so that a source that keeps growing ends too."""
+        while increment := self.load_increment(feed, source, limit):
+            if increment.rows_found < limit:
+                break
+
     def load_next(
         self,
         rates: Table,
@@ -162,7 +168,7 @@ class StagingArea:
         """Write the rows with a ``reason`` to the rejects, the others to staging; count all."""
         day = F.col(feed.time_column).cast("date")
         rows_per_day = dict(checked.groupBy(day).count().collect())
-        found = rows_per_day.pop(None, 0) + sum(rows_per_day.values())
+        found = sum(rows_per_day.values())
         log.info("%s: found %d rows for load %s", feed.name, found, load)
 
         files = max(len(rows_per_day), math.ceil(found / MIN_ROWS_PER_FILE))

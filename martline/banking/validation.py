@@ -14,7 +14,12 @@ from martline.functions.text import csv_field, parse_integer, parse_number
 from martline.functions.times import OPTIONAL_FRACTION, parse_time
 
 # The reason that a rejected row is given for each broken rule.
-REASONS = {"not_null": "missing", "uuid": "bad_value", "max_bytes": "too_long"}
+REASONS = {
+    "not_null": "missing",
+    "uuid": "bad_value",
+    "max_bytes": "too_long",
+    "bounds": "out_of_range",
+}
 
 _PARSERS = {
     "string": lambda text: text,

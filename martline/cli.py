@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martline.banking import streams as bank_streams
 from martline.banking.feeds import FEEDS, RATES, TRANSACTIONS
 from martline.banking.mart import FIRST_RUN_DATE, MetricsMart
+from martline.banking.metrics import BASE_CURRENCY
 from martline.banking.staging import StagingArea, export_csv, read_csv_lines
 from martline.catalog import QUERIES, query_warehouse
 from martline.counters import service as counters
@@ -70,6 +71,8 @@ OPTIONS = {
     "first": {"type": date.fromisoformat, "default": FIRST_RUN_DATE, "help": "first run date"},
     "last": {"type": date.fromisoformat, "default": date.max, "help": "last run date"},
     "run-date": {"type": date.fromisoformat, "help": "compute only this date"},
+    "corrected": {"action": "store_true", "help": "use one rate per day and a three-part key"},
+    "base-currency": {"type": int, "default": BASE_CURRENCY, "help": "default: %(default)s"},
     "name": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": "see list-queries"},
     "tables": {"required": True, "help": "folder of exported tables"},
     "statement": {"required": True, "help": "Spark SQL over the stored tables"},
@@ -260,11 +263,11 @@ def export_transactions(book: AddressBook, args: Namespace) -> None:
     export_csv(book.table(args.transactions, "bank_transactions").read(), TRANSACTIONS, args.csv)
 
 
-@command("warehouse", "run-date", "first", "last")
+@command("warehouse", "run-date", "first", "last", "corrected", "base-currency")
 def load_metrics(book: AddressBook, args: Namespace) -> None:
     """Compute one run date, or a range, from the staging tables. Schedule it daily."""
     staging = StagingArea(book.spark, args.warehouse)
-    mart = MetricsMart(book.spark, args.warehouse)
+    mart = MetricsMart(book.spark, args.warehouse, args.corrected, args.base_currency)
     load_run_dates(staging, mart, args.run_date or args.first, args.run_date or args.last)
 
 

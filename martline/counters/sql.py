@@ -93,3 +93,19 @@ FAVOURITE_CATEGORIES = f"""
         order_cnt / sum(order_cnt) OVER (PARTITION BY user_id) AS quantity_share
     FROM ({CATEGORY_COUNTERS}) WHERE order_cnt > 0 QUALIFY favourite_rank <= 3
 """
+
+BOUGHT_QUANTITIES = f"""
+    SELECT user_id, category_id, sum(quantity)::BIGINT FROM {ENTRIES}
+    WHERE quantity > 0 AND category_id IS NOT NULL GROUP BY ALL
+"""
+
+
+def _products_bought(period: str) -> str:
+    return f"""
+        SELECT user_id, list(product_id) FROM {ENTRIES}
+        WHERE quantity > 0 AND product_id IS NOT NULL AND {period} GROUP BY ALL
+    """
+
+
+EARLIER_PURCHASES = _products_bought("msg_ts < '2023-12-07'")
+LATER_PURCHASES = _products_bought("msg_ts >= '2023-12-07'")

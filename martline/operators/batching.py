@@ -72,33 +72,32 @@ def _block_crossings(times: DataFrame, limit: int, row_count: int) -> DataFrame:
 
     A load can pause only after the last row of some time. It enters a block at the first pause
     in or after it, and crosses with one batch, or with none if ties carried it past the block.
-    Pauses and the rows that fill a batch are sorted within their blocks, to find the nearest
-    pause after each such row.
+    Each pause is listed twice: at its own row, and as an entry at the row that fills its batch.
+    Sorting these within their blocks finds the nearest pause after each such row.
     """
-    pauses = times.selectExpr(
-        f"explode(sequence((loaded - count + 1) div {limit}, loaded div {limit})) AS block",
-        "loaded",
-        "time",
-    )
-    start = times.where("loaded = count").selectExpr("0L AS block", "0L AS loaded")
-    entries = (
-        pauses.where(F.col("loaded") < row_count)
-        .unionByName(start, allowMissingColumns=True)
-        .selectExpr("block", "loaded AS entry", "time AS previous_end")
-        .withColumn("batches", F.expr(f"int(entry div {limit} = block)"))
-    )
-    last_row = f"least(if(batches = 1, entry + {limit}, (block + 1) * {limit}), {row_count})"
-    backwards = Window.partitionBy(F.expr(f"row_no div {limit}")).orderBy(
-        F.desc("row_no"), F.asc_nulls_first("entry")
-    )
+    start = times.sparkSession.sql("SELECT 0L AS block, 0L AS loaded, NULL AS time")
+    blocks = f"explode(sequence((loaded - count + 1) div {limit}, loaded div {limit})) AS block"
+    pauses = times.selectExpr(blocks, "loaded", "time").union(start)
+
+    next_block = f"(block + 1) * {limit}"
+    as_pause = f"least(loaded, {next_block} - 1)"
+    as_entry = f"least(if(batches = 1, loaded + {limit}, {next_block}), {row_count})"
+    block_of_row = Window.partitionBy(F.expr(f"row_no div {limit}"))
+    backwards = block_of_row.orderBy(F.desc("row_no"), "is_entry")
+    pause = F.expr("if(is_entry, NULL, struct(loaded, time))")
     return (
-        pauses.selectExpr(
-            f"least(loaded, (block + 1) * {limit} - 1) AS row_no", "struct(loaded, time) AS pause"
+        pauses.withColumn("batches", F.expr(f"int(loaded div {limit} = block)"))
+        .selectExpr("*", f"stack(2, false, {as_pause}, true, {as_entry}) AS (is_entry, row_no)")
+        .withColumn("next_pause", F.last(pause, ignorenulls=True).over(backwards))
+        .where(f"is_entry AND loaded < {row_count}")
+        .selectExpr(
+            "block",
+            "batches",
+            "loaded AS entry",
+            "time AS previous_end",
+            "next_pause.loaded AS exit",
+            "next_pause.time AS batch_end",
         )
-        .unionByName(entries.withColumn("row_no", F.expr(last_row)), allowMissingColumns=True)
-        .withColumn("pause", F.last("pause", ignorenulls=True).over(backwards))
-        .where("entry IS NOT NULL")
-        .selectExpr(*entries.columns, "pause.loaded AS exit", "pause.time AS batch_end")
     )
 
 

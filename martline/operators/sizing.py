@@ -38,7 +38,7 @@ def spread(records: DataFrame, key: str = "msg_seq") -> DataFrame:
 
 
 def packed_by_day(
-    rows: DataFrame, day: str, sizes: Mapping[date, int], tasks: int, salt: Sequence[str]
+    rows: DataFrame, day: str, sizes: Mapping[date | None, int], tasks: int, salt: Sequence[str]
 ) -> DataFrame:
     """Deal ``rows`` into ``tasks`` of equal size, and each ``day`` into as few as possible.
 
@@ -46,10 +46,12 @@ def packed_by_day(
     day by the hash of its ``salt`` columns. That balances like a range partitioning, even for
     very many copies of one row, but without reading all rows once more to draw a sample.
     """
-    if not sizes:
+    days = sorted(known for known in sizes if known is not None)
+    if not days:
         return rows
-    *starts, total = accumulate(sizes.values(), initial=0)
-    layout = pa.table({day: list(sizes), "start": starts, "size": list(sizes.values())})
+    counts = [sizes[known] for known in days]
+    *starts, total = accumulate(counts, initial=0)
+    layout = pa.table({day: days, "start": starts, "size": counts})
     place = F.col("start") + F.pmod(row_salt(salt), "size")
     return (
         rows.join(F.broadcast(rows.sparkSession.createDataFrame(layout)), day, "left")

@@ -35,8 +35,7 @@ def run_bank_flow(
     """
     staging, mart = StagingArea(rates.spark, warehouse), MetricsMart(rates.spark, warehouse)
     for feed, source in ((RATES, rates), (TRANSACTIONS, transactions)):
-        while staging.load_increment(feed, source, limit):
-            pass
+        staging.load_backlog(feed, source, limit)
 
     settings = staging.settings
     staged = {key: settings.mark(feed.workflow_key) for feed, key in MART_WORKFLOWS.items()}

@@ -56,7 +56,7 @@ def integrity_report(vault: Vault) -> DataFrame:
     an unused key can be harmless, such as an order without products.
     """
     hubs = {hub.entities[0]: hub for hub in model.HUBS}
-    references = [
+    foreign_keys = [
         (table, hubs[entity])
         for table in model.LINKS + model.SATELLITES
         for entity in table.entities
@@ -72,11 +72,11 @@ def integrity_report(vault: Vault) -> DataFrame:
         )
 
     uses = (
-        _union(keys_in(source, *pair) for pair in references for source in pair)
+        _union(keys_in(source, *pair) for pair in foreign_keys for source in pair)
         .groupBy("vault_table", "hub", "hub_pk")
         .agg(F.count_if(~F.col("in_hub")).alias("uses"), F.bool_or("in_hub").alias("in_hub"))
     )
-    names = [(table.name, hub.name) for table, hub in references]
+    names = [(table.name, hub.name) for table, hub in foreign_keys]
     return _per_group(uses, ["vault_table", "hub"], names).agg(
         total("uses").alias("stored_rows"),
         total(F.when(~F.col("in_hub"), F.col("uses"))).alias("orphan_rows"),

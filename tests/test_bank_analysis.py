@@ -38,13 +38,7 @@ def test_estimates_for_a_large_group_are_close_and_ignore_repeats(spark):
 
 
 def test_percentiles_are_amounts_near_their_rank(spark, folder):
-    completed = """
-        SELECT currency_code, transaction_type, list(amount ORDER BY amount) FROM bank_transactions
-        WHERE status = 'done' AND account_number_from > 0 AND amount IS NOT NULL
-            AND currency_code IS NOT NULL AND transaction_type IS NOT NULL
-        GROUP BY ALL
-    """
-    groups = {row[:2]: row[2] for row in fetch(completed, folder)}
+    groups = {row[:2]: row[2] for row in fetch(sql.SORTED_AMOUNTS, folder)}
     rows = queries.amount_quantiles_approx(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == sorted(groups)
     for row in rows:
@@ -58,12 +52,8 @@ def test_percentiles_are_amounts_near_their_rank(spark, folder):
 
 
 def test_account_groups_equal_a_search_along_all_transfers(spark, folder):
-    transfers = """
-        SELECT account_number_from, account_number_to FROM bank_transactions
-        WHERE status = 'done' AND account_number_from > 0 AND account_number_to > 0
-    """
     partners = defaultdict(set)
-    for sender, receiver in fetch(transfers, folder):
+    for sender, receiver in fetch(sql.COMPLETED_TRANSFERS, folder):
         partners[sender].add(receiver)
         partners[receiver].add(sender)
     expected = {}

@@ -49,14 +49,10 @@ def growing_source(spark, transactions, tmp_path):
 
 
 def assert_all_transactions_taken_once(staging, folder):
-    loadable = f"""
-        SELECT operation_id, amount, {sql.VALID_TRANSACTION} AS accepted
-        FROM bank_transactions WHERE transaction_dt > '1970-01-01'
-    """
     accepted = staging.staged(TRANSACTIONS).read().select("operation_id", "amount", F.lit(True))
     rejected = staging.rejects(TRANSACTIONS).read().select("operation_id", "amount", F.lit(False))
     taken = accepted.union(rejected).toDF("operation_id", "amount", "accepted")
-    assert_matches_sql(taken, loadable, folder)
+    assert_matches_sql(taken, sql.LOADABLE_TRANSACTIONS, folder)
 
 
 def test_catching_up_survives_stops_and_changed_limits(awkward, rates, transactions, warehouse):
@@ -84,6 +80,17 @@ def test_a_run_without_new_rows_writes_nothing(spark, empty_tables, warehouse):
     assert not Path(warehouse).exists()
 
 
+def test_rates_can_be_held_to_a_range(spark, rates, warehouse):
+    staging = StagingArea(spark, warehouse)
+    staging.load_backlog(RATES.bounded("currency_with_div", 0.01, 2.0), rates, limit=60)
+    rejects = staging.rejects(RATES).read().where("reason = 'out_of_range'")
+    assert set(bag(staging.staged(RATES).read().select("currency_with_div"))) == {
+        (1.234567,),
+        (None,),
+    }
+    assert set(bag(rejects.select("currency_with_div"))) == {(0.0,), (0.000001,), (999999.999999,)}
+
+
 def test_a_mark_keeps_its_precision_and_its_row_keeps_its_id(spark, warehouse):
     SettingsTable(spark, warehouse).save({"loader": datetime(2022, 10, 1)})
     first = SettingsTable(spark, warehouse).read().first()
@@ -135,6 +142,20 @@ def test_loading_dates_in_any_order_equals_one_backfill(awkward, rates, transact
     assert untouched <= stored_files(warehouse)
 
 
+def test_any_currency_can_be_the_base_currency(awkward, rates, transactions, warehouse):
+    def renumbered(rows, *columns):
+        return rows.replace(420, 840, list(columns))
+
+    mart = MetricsMart(awkward.spark, warehouse, corrected=True, base_currency=840)
+    mart.load(
+        renumbered(transactions.read(), "currency_code"),
+        renumbered(rates.read(), "currency_code", "currency_code_with"),
+        first=date(1960, 1, 1),
+    )
+    groups = mart.read_all().drop("accepted").replace(840, 420, "currency_from")
+    assert_matches_sql(groups, sql.CORRECTED_METRICS, awkward.folder)
+
+
 def test_the_flow_resumes_and_computes_only_new_dates(awkward, rates, growing_source, warehouse):
     source, arrive = growing_source
     arrive("transaction_dt < '2022-10-03 01:00'")

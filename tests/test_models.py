@@ -10,32 +10,20 @@ from pyspark.sql import functions as F
 
 from martline.banking.queries import chargeback_risk_scores
 from martline.banking.risk import chargeback_risk
+from martline.banking.sql import OPERATIONS_TO_SCORE
 from martline.counters import segments
 from martline.counters.queries import product_recommendations, user_taste_segments
-from martline.counters.sql import ENTRIES
+from martline.counters.sql import BOUGHT_QUANTITIES, EARLIER_PURCHASES, LATER_PURCHASES
 from tests.support import assert_matches_sql, fetch
 
-LATER_OPERATIONS = """
-    SELECT operation_id, account_number_from, account_number_to,
-        min(transaction_dt) FILTER (status = 'done') AS done_at,
-        bool_or(status = 'chargeback') AS charged_back
-    FROM bank_transactions
-    WHERE operation_id IS NOT NULL AND account_number_from > 0 AND account_number_to IS NOT NULL
-    GROUP BY ALL HAVING done_at >= '2022-11-01'
-"""
-
-
-def products_bought(folder, condition):
-    purchases = f"""
-        SELECT user_id, list(product_id) FROM {ENTRIES}
-        WHERE quantity > 0 AND product_id IS NOT NULL AND {condition} GROUP BY ALL
-    """
+
+def products_bought(folder, purchases):
     return {user: set(bought) for user, bought in fetch(purchases, folder)}
 
 
 def checked_recommendations(spark, folder):
     """Each user's suggested products, after checking that they are new, complete and ranked."""
-    owned = products_bought(folder, "msg_ts < '2023-12-07'")
+    owned = products_bought(folder, EARLIER_PURCHASES)
     known = set().union(*owned.values())
     lists = defaultdict(list)
     for row in sorted(product_recommendations(spark, folder).collect()):
@@ -57,8 +45,8 @@ def test_recommendations_for_awkward_orders(spark, awkward_tables):
 
 def test_recommendations_beat_the_bestsellers_on_later_purchases(spark, large_tables):
     suggested = checked_recommendations(spark, large_tables)
-    owned = products_bought(large_tables, "msg_ts < '2023-12-07'")
-    later = products_bought(large_tables, "msg_ts >= '2023-12-07'")
+    owned = products_bought(large_tables, EARLIER_PURCHASES)
+    later = products_bought(large_tables, LATER_PURCHASES)
     buyers = Counter(product for products in owned.values() for product in products)
     bestsellers = sorted(buyers, key=lambda product: (-buyers[product], product))
 
@@ -68,17 +56,13 @@ def test_recommendations_beat_the_bestsellers_on_later_purchases(spark, large_ta
         unbought = [product for product in leading if product not in owned[user]]
         hits += len(later[user] & suggested[user])
         bestseller_hits += len(later[user].intersection(unbought[:10]))
-    assert hits > 1.1 * bestseller_hits > 0, (hits, bestseller_hits)
+    assert hits > 3 * bestseller_hits > 0
 
 
 def unexplained_share(spark, folder):
     """The share of the profiles' spread that is left within segments, after checking each row."""
-    purchases = f"""
-        SELECT user_id, category_id, sum(quantity)::BIGINT AS quantity FROM {ENTRIES}
-        WHERE quantity > 0 AND category_id IS NOT NULL GROUP BY ALL
-    """
-    listed = pd.Series({(user, category): n for user, category, n in fetch(purchases, folder)})
-    quantities = listed.unstack(fill_value=0)
+    bought = {(user, category): n for user, category, n in fetch(BOUGHT_QUANTITIES, folder)}
+    quantities = pd.Series(bought).unstack(fill_value=0)
     profiles = quantities.div(quantities.sum(axis=1), axis=0)
     users = user_taste_segments(spark, folder).toPandas().set_index("user_id").sort_index()
 
@@ -110,7 +94,7 @@ def test_risk_ranks_later_chargebacks_high(spark, large_tables):
 def test_risk_is_given_to_awkward_rows_and_ignores_their_own_outcome(awkward):
     transactions, cut = awkward.read("bank_transactions"), date(2022, 11, 1)
     scored = chargeback_risk(transactions, cut)
-    assert_matches_sql(scored.drop("risk"), LATER_OPERATIONS, awkward.folder)
+    assert_matches_sql(scored.drop("risk"), OPERATIONS_TO_SCORE, awkward.folder)
 
     chargebacks = scored.select(*scored.columns[:3], F.lit("chargeback").alias("status"))
     all_bad = chargeback_risk(transactions.unionByName(chargebacks, allowMissingColumns=True), cut)
