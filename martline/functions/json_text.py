@@ -7,14 +7,19 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_framed(text: Column, fields: str) -> Column:
-    """The ``fields`` of the JSON object in ``text`` as ``body``, valid only if ``complete``.
+    """Parse ``text`` into a frame from which ``framed_object`` takes its ``fields``.
 
     An absent or mistyped field is null and leaves the others intact. ``from_json`` alone can
     not tell ``{}`` from broken text and overlooks whatever follows the closing brace, so the
     text is parsed inside a frame whose last field is reached only if the text is well formed.
     """
-    framed = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    return F.from_json(framed, f"body struct<{fields}>, complete boolean", STRICT_JSON)
+    framed = F.concat(F.lit('{"body":['), text, F.lit('],"complete":true}'))
+    return F.from_json(framed, f"body array<struct<{fields}>>, complete boolean", STRICT_JSON)
+
+
+def framed_object(frame: Column) -> Column:
+    """The fields in a parsed frame, or null unless its text was exactly one JSON object."""
+    return F.when(frame["complete"] & (F.size(frame["body"]) == 1), F.get(frame["body"], 0))
 
 
 def as_json_text(text: Column, field: str) -> Column:

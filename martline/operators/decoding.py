@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martline.functions.json_text import parse_framed, to_json_with_nulls
+from martline.functions.json_text import framed_object, parse_framed, to_json_with_nulls
 
 
 def decode_json(records: DataFrame, fields: str) -> DataFrame:
@@ -14,8 +14,8 @@ def decode_json(records: DataFrame, fields: str) -> DataFrame:
     """
     return (
         records.withColumn("msg_value", F.col("msg_value").cast("string"))
-        .select("*", F.inline(F.array(parse_framed(F.col("msg_value"), fields))))
-        .withColumn("message", F.when(F.col("complete"), F.col("body")))
+        .withColumn("frame", F.explode(F.array(parse_framed(F.col("msg_value"), fields))))
+        .withColumn("message", framed_object(F.col("frame")))
         .selectExpr(*records.columns, "message IS NOT NULL AS readable", "message.*")
     )
 

@@ -6,6 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+WRITE_OPTIONS = {
+    # Ids and JSON take half the space that they do with Spark's default, in about the same time.
+    "compression": "zstd",
+    # A rename says that an entry is complete, so a marker would only be one more small file.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 class Folder:
     """A folder whose entries are addressed by relative names. The first write creates it."""
@@ -56,7 +63,8 @@ class Folder:
     def write_hidden(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``rows`` to a new entry that readers ignore, and return its name."""
         name = f"_pending-{uuid.uuid4().hex}"
-        rows.write.parquet(self / name, partitionBy=list(partition_by) or None)
+        writer = rows.write.options(**WRITE_OPTIONS)
+        writer.parquet(self / name, partitionBy=list(partition_by) or None)
         return name
 
 

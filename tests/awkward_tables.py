@@ -23,8 +23,9 @@ PRODUCTS = ["p1", "p1", "p2", "p3", "p4", "P1", ""]
 CATEGORIES = ["Drinks", "Pizza", "pizza", "Pizza ", "", "Суп"]
 NAMES = ["plain", "plain", "other", "", None, 'say "hi"\\\n\t/', "ёж 🦔"]
 QUANTITIES = [1, 1, 2, 3, 0, -1, None, 2**40]
-NOT_OBJECTS = [None, "", " ", "42", "null", '"text"', "[]", "[{}]", "{'a': 1}", '{"a": 1} x', "{}}"]
-MISTYPED = [None, "12", 1.5, True, [1], {"a": 1}, 2**63]
+NOT_OBJECTS = [None, "", " ", "42", "null", '"text"', "[]", "[{}]", "{'a': 1}", '{"a": 1} x']
+NOT_OBJECTS += ["{}}", "{}]", "{}{}", "{}, {}", '{}, "a": 1']
+MISTYPED = [None, "12", "", 1.5, 2.0, True, [1], [], [{"id": "p1"}], {"a": 1}, {}, 2**63]
 UNREAL_TIMES = [
     "2023-02-29 10:00:00",
     "2024-01-05 24:00:00",
