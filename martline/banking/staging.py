@@ -165,18 +165,25 @@ class StagingArea:
             self._store(feed, checked, load)
 
     def _store(self, feed: Feed, checked: DataFrame, load: str) -> int:
-        """Write the rows with a ``reason`` to the rejects, the others to staging; count all."""
-        day = F.col(feed.time_column).cast("date")
-        rows_per_day = dict(checked.groupBy(day).count().collect())
-        found = sum(rows_per_day.values())
+        """Write the rows with a ``reason`` to the rejects, the others to staging; count all.
+
+        Each task writes one sorted file per day. A large source that is roughly in time order
+        gives large files as it is; any other is first shuffled to bring its days together.
+        """
+        dated = checked.withColumn("data_day", F.col(feed.time_column).cast("date"))
+        rows = feed.at_stored_precision(dated)
+        per_task = rows.groupBy("data_day", F.spark_partition_id()).count()
+        days = per_task.groupBy("data_day").agg(F.sum("count"), F.count("*")).collect()
+        rows_per_day = {day: count for day, count, _ in days}
+        found, files_as_read = sum(rows_per_day.values()), sum(files for *_, files in days)
         log.info("%s: found %d rows for load %s", feed.name, found, load)
 
-        files = max(len(rows_per_day), math.ceil(found / MIN_ROWS_PER_FILE))
-        tasks = min(files, shuffle_partitions(self._spark))
-        rows = feed.at_stored_precision(checked).withColumn("data_day", day)
         accepted = rows.where("reason IS NULL").select("line_id", *feed.columns, "data_day")
-        dealt = packed_by_day(accepted, "data_day", rows_per_day, tasks, salt=feed.order)
-        in_order = dealt.sortWithinPartitions("data_day", *feed.order)
+        full_files = math.ceil(found / MIN_ROWS_PER_FILE)
+        if files_as_read > full_files:
+            tasks = min(max(full_files, len(days)), shuffle_partitions(self._spark))
+            accepted = packed_by_day(accepted, "data_day", rows_per_day, tasks, salt=feed.order)
+        in_order = accepted.sortWithinPartitions("data_day", *feed.order)
         side_by_side(
             self._spark,
             lambda: self.staged(feed).append(in_order, load),

@@ -40,30 +40,39 @@ def build_session(
     """Start a session. ``settings`` and those of spark-submit beat the ``JOB_SETTINGS``."""
     builder = SparkSession.builder.appName(name)
     spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
-    _apply_job_settings(spark)
+    for key, value in _unchosen_job_settings(spark).items():
+        spark.conf.set(key, value)
     return spark
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session, and put them back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def job_settings(spark: SparkSession) -> Iterator[None]:
     """Apply for a moment those ``JOB_SETTINGS`` that the session's owner has not chosen.
 
-    A stream copies the settings when it starts, so it keeps them and the session does not.
+    A stream or cache that is started meanwhile copies them and so keeps them.
     """
-    with _changing_settings:
-        applied = _apply_job_settings(spark)
-        try:
-            yield
-        finally:
-            for key in applied:
-                spark.conf.unset(key)
+    with _changing_settings, configured(spark, _unchosen_job_settings(spark)):
+        yield
 
 
-def _apply_job_settings(spark: SparkSession) -> list[str]:
-    unset = [key for key in JOB_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, JOB_SETTINGS[key])
-    return unset
+def _unchosen_job_settings(spark: SparkSession) -> dict[str, str]:
+    return {key: value for key, value in JOB_SETTINGS.items() if spark.conf.get(key, None) is None}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martline.session import job_settings
+from martline.session import configured, job_settings
 
 log = logging.getLogger(__name__)
 
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+
 BatchHandler = Callable[[DataFrame, str], None]
 
 
@@ -45,11 +47,15 @@ def start_service(
     the same name again. Outputs that already hold a load of that name skip it. If ``stream``
     keeps state, ``handle`` must read the whole batch even then, because that saves the state.
     """
+    # Spark turns adaptive execution off for a stream with state. The writes of a batch come
+    # after that state and need it, or each would leave one file per shuffle partition.
+    adaptive = {ADAPTIVE_SETTING: stream.sparkSession.conf.get(ADAPTIVE_SETTING)}
 
     def run_batch(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         started = time.monotonic()
-        handle(batch, f"batch-{number:09d}-{stream_id}")
+        with configured(batch.sparkSession, adaptive):
+            handle(batch, f"batch-{number:09d}-{stream_id}")
         log.info("%s: batch %d took %.1f s", progress, number, time.monotonic() - started)
 
     with job_settings(stream.sparkSession):

@@ -93,17 +93,25 @@ class VaultTable:
         columns = [f"{source} AS {name}" for name, source in self._sources.items()]
         return rows.selectExpr(*columns, "msg_ts AS load_dt", *self._arrival)
 
-    def fold(self, mentions: DataFrame) -> DataFrame:
-        """The last mention of each row. Keys are derived afterwards, to keep the shuffle narrow."""
+    def latest(self, mentions: DataFrame) -> DataFrame:
+        """The last mention of each row. Hub keys are derived afterwards, for a narrow shuffle."""
         hub_keys = {
             entity.hub_key: entity.key_of(F.col(entity.business_key)) for entity in self.entities
         }
         unkeyed = mentions.drop(self.primary_key, *hub_keys)
         latest = latest_per_key(unkeyed, self.business_keys, list(self._arrival))
-        keyed = latest.withColumns(hub_keys)
+        return latest.withColumns(hub_keys)
+
+    def with_primary_key(self, latest: DataFrame) -> DataFrame:
+        """Derive the key of a link or satellite from those of its hubs. A hub has its own."""
+        hub_keys = [entity.hub_key for entity in self.entities]
         if self.primary_key in hub_keys:
-            return keyed
-        return keyed.withColumn(self.primary_key, surrogate_key(self.name, *map(F.col, hub_keys)))
+            return latest
+        return latest.withColumn(self.primary_key, surrogate_key(self.name, *map(F.col, hub_keys)))
+
+    def fold(self, mentions: DataFrame) -> DataFrame:
+        """The table that these mentions give."""
+        return self.with_primary_key(self.latest(mentions))
 
 
 def _hub(entity: Entity, **attributes: str) -> VaultTable:

@@ -1,6 +1,8 @@
 """The stored vault."""
 
+from collections import ChainMap, defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from martline.operators.joins import look_up
 from martline.sinks.keyed import KeyedTable
 from martline.vault.messages import product_lines
 from martline.vault.model import TABLES, VaultTable
-from martline.workspace import side_by_side
+from martline.workspace import side_by_side, write_all
 
 
 class Vault:
@@ -28,12 +30,11 @@ class Vault:
         Surrogate keys are derived and not looked up, so the tables are independent and load
         side by side. Repeating a load after a stop completes the tables that lack it.
         """
-        lines = product_lines(orders)
-
-        def merge(table: VaultTable) -> None:
-            self.stored[table].merge(table.mentions(lines if table.needs_lines else orders), load)
-
-        side_by_side(self._spark, *(partial(merge, table) for table in self.stored))
+        families = defaultdict(list)
+        for table in self.stored:
+            families[table.entities].append(table)
+        loads = [partial(self._load_family, family, orders, load) for family in families.values()]
+        side_by_side(self._spark, *loads)
 
     def read(self, table: VaultTable) -> DataFrame:
         """A table without the columns that only serve to order its loads."""
@@ -50,3 +51,15 @@ class Vault:
     def discard_folded(self) -> None:
         for stored in self.stored.values():
             stored.discard_folded()
+
+    def _load_family(self, family: Sequence[VaultTable], orders: DataFrame, load: str) -> None:
+        """A hub and its satellites have the same keys, so one aggregation serves them all."""
+        attributes = ChainMap(*(table.attributes for table in family))
+        combined = replace(family[0], attributes=attributes)
+        rows = product_lines(orders) if combined.needs_lines else orders
+        latest = combined.latest(combined.mentions(rows))
+
+        def merge(table: VaultTable) -> None:
+            self.stored[table].merge_folded(table.with_primary_key(latest), load)
+
+        write_all(latest, *(partial(merge, table) for table in family))

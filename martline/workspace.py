@@ -11,6 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from martline.session import job_settings
 from martline.sinks.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -56,7 +57,8 @@ def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
 
     Actions that run side by side need ``eager``, or each would start to compute the rows.
     """
-    rows.persist()
+    with job_settings(rows.sparkSession):
+        rows.persist()
     try:
         if eager:
             rows.select().write.format("noop").mode("append").save()

@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from martline.session import build_session
+from martline.session import build_session, configured
 from martline.sources.dataset import Dataset
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.support import AS_IF_LARGE, configured
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")

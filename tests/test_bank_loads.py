@@ -3,6 +3,7 @@
 import csv
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -55,6 +56,13 @@ def assert_all_transactions_taken_once(staging, folder):
     assert_matches_sql(taken, sql.LOADABLE_TRANSACTIONS, folder)
 
 
+def assert_split_by_day_and_sorted(warehouse):
+    for file in stored_files(f"{warehouse}/staging/transactions"):
+        rows = pq.ParquetFile(file).read(TRANSACTIONS.order)
+        assert rows == rows.sort_by([(name, "ascending") for name in TRANSACTIONS.order])
+        assert {f"data_day={time.date()}" for time in rows[0].to_pylist()} == {file.parent.name}
+
+
 def test_catching_up_survives_stops_and_changed_limits(awkward, rates, transactions, warehouse):
     limits = iter([(30, 100), (10, 250), (60, 300)])
 
@@ -67,10 +75,15 @@ def test_catching_up_survives_stops_and_changed_limits(awkward, rates, transacti
     assert len(staging.staged(TRANSACTIONS).loads()) > 2
     newest_rate = rates.read().agg(F.max("date_update")).first()[0]
     assert staging.settings.mark(RATES.workflow_key) == newest_rate
-    for file in stored_files(f"{warehouse}/staging/transactions"):
-        rows = pq.ParquetFile(file).read(TRANSACTIONS.order)
-        assert rows == rows.sort_by([(name, "ascending") for name in TRANSACTIONS.order])
-        assert {f"data_day={time.date()}" for time in rows[0].to_pylist()} == {file.parent.name}
+    assert_split_by_day_and_sorted(warehouse)
+
+
+def test_a_source_that_needs_no_shuffle_is_staged_alike(awkward, transactions, warehouse):
+    staging = StagingArea(awkward.spark, warehouse)
+    with mock.patch.multiple("martline.banking.staging", MIN_ROWS_PER_FILE=1, packed_by_day=None):
+        staging.load_backlog(TRANSACTIONS, transactions)
+    assert_all_transactions_taken_once(staging, awkward.folder)
+    assert_split_by_day_and_sorted(warehouse)
 
 
 def test_a_run_without_new_rows_writes_nothing(spark, empty_tables, warehouse):

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from martline.functions import text, times
 from martline.functions.keys import surrogate_key
 from martline.operators.decoding import decode_json
+from martline.session import configured
 from tests.awkward_tables import NOT_OBJECTS, UNREAL_TIMES
-from tests.support import FAR_ZONE, configured
+from tests.support import FAR_ZONE
 
 
 @pytest.fixture

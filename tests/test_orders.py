@@ -106,3 +106,4 @@ def test_the_intake_monitor_counts_no_message_twice(spark, awkward, tmp_path, wa
     run_with_stops(monitor, 2, 0)
     intake = service.hourly_intake_table(spark, warehouse).read()
     assert_matches_sql(intake, sql.HOURLY_INTAKE, awkward.folder)
+    assert len(intake.inputFiles()) == len(source.read().inputFiles())

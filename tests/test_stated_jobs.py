@@ -5,8 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark import inheritable_thread_target
 
+from martline.session import configured
 from tests.stated_jobs import STATED_JOBS
-from tests.support import AS_IF_LARGE, FAR_ZONE, assert_matches_sql, configured
+from tests.support import AS_IF_LARGE, FAR_ZONE, assert_matches_sql
 
 SETTINGS = {"medium_tables": {}, "awkward_tables": AS_IF_LARGE | FAR_ZONE, "empty_tables": {}}
 
