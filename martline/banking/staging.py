@@ -4,6 +4,7 @@ import logging
 import math
 import re
 import uuid
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 
@@ -14,7 +15,7 @@ from martline.banking.feeds import FEEDS, RATES, TRANSACTIONS, Feed
 from martline.banking.marks import SettingsTable
 from martline.banking.validation import check_lines, check_rows, csv_line
 from martline.functions.times import EPOCH
-from martline.operators.sizing import packed_by_day
+from martline.operators.sizing import packed_by_day, spread
 from martline.session import shuffle_partitions
 from martline.sinks.append import AppendTable
 from martline.sources.tables import Table
@@ -24,6 +25,8 @@ log = logging.getLogger(__name__)
 
 # A batch limit for working off a whole history, where each increment should fill a cluster.
 BULK_LIMIT = 50_000_000_000
+# A larger increment of Parquet files is read again, for its rejects, instead of being cached.
+MAX_CACHED_ROWS = 10_000_000
 # Fewer rows of one day are not worth a file of their own.
 MIN_ROWS_PER_FILE = 250_000
 
@@ -89,17 +92,19 @@ class StagingArea:
         with its own bounds, so nothing is staged twice or skipped even if the source or the
         limit has changed. Returns None, and writes nothing, if there are no new rows.
         """
-        after = self.settings.mark(feed.workflow_key)
+        after, limit = self.settings.mark(feed.workflow_key), limit or feed.batch_limit
         prefix = Increment.load_prefix(after)
         if begun := self.staged(feed).loads(prefix) + self.rejects(feed).loads(prefix):
             until = Increment.end_of(begun[0])
         else:
-            until = source.batch_end(feed.time_column, after, limit or feed.batch_limit)
+            until = source.batch_end(feed.time_column, after, limit)
         if until is None:
             log.info("%s: found 0 rows after %s", feed.name, after)
             return None
         increment = Increment(after, until)
-        with source.rows_between(feed.time_column, after, until) as rows:
+        rows = source.read_between(feed.time_column, after, until).select(*feed.columns)
+        reread = source.cheap_to_reread and limit > MAX_CACHED_ROWS
+        with nullcontext() if reread else cached(rows):
             found = self._store(feed, check_rows(rows, feed), increment.load)
         self.settings.save({feed.workflow_key: until})
         return replace(increment, rows_found=found)
@@ -152,16 +157,15 @@ class StagingArea:
             _since(table, first_day).where("line_id IS NULL").select(*feed.columns)
             for table in (self.staged(feed), self.rejects(feed))
         )
-        with source.rows_between(feed.time_column, after, mark) as rows:
-            due = feed.at_stored_precision(rows).select(*feed.columns)
-            missed = materialized(due.exceptAll(accepted.union(rejected)))
+        due = feed.at_stored_precision(source.read_between(feed.time_column, after, mark))
+        missed = materialized(due.select(*feed.columns).exceptAll(accepted.union(rejected)))
         load = MISSED_LOAD_PREFIX + uuid.uuid4().hex
         self._store(feed, check_rows(missed, feed), load)
         return load
 
     def load_csv(self, feed: Feed, lines: DataFrame, load: str) -> None:
         """Bulk load ``lines`` (``line_id``, ``csv_line``). A bad line never stops the load."""
-        with cached(check_lines(lines, feed)) as checked:
+        with cached(check_lines(spread(lines, "line_id"), feed)) as checked:
             self._store(feed, checked, load)
 
     def _store(self, feed: Feed, checked: DataFrame, load: str) -> int:

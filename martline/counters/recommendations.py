@@ -1,12 +1,13 @@
 """Suggesting new products to users.
 
 Products that are ordered together form a family, in practice one restaurant's menu. Each family
-is a shelf sorted by popularity, and one more shelf holds all products. A product's score for a
-user is the user's interest in a shelf times the product's share of that shelf's buyers, on the
-better of its two shelves. No step pairs all products of an order or all users with all products.
+is a shelf sorted by popularity. A product's score for a user is the number of products that the
+user has bought from its shelf, times its share of that shelf's buyers. Where a user's shelves
+hold too few new products, the bestsellers fill up the list, with scores below zero. No step pairs
+all products of an order, or all users with all products.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martline.operators.joins import look_up
@@ -14,8 +15,8 @@ from martline.operators.latest import top_per_key
 from martline.operators.ordering import with_position
 from martline.workspace import materialized
 
-FAMILY_PASSES = 2
-ALL_PRODUCTS = "all"
+# A family's shelf has the number of its leader's rank, from 1. This one holds all products.
+BESTSELLERS = 0
 # Buyers added to every shelf's total, so that the products of a tiny family do not look certain.
 PRIOR_BUYERS = 5
 _PLACES_PER_ROW = 1024
@@ -27,78 +28,95 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     A user who owns n products of a shelf finds its best unbought ones within its first
     n + ``count`` places. Only those are scored, and the result equals scoring everything.
     """
-    lines = materialized(purchases.select("msg_seq", "user_id", "product_id").dropna().distinct())
-    owned = lines.select("user_id", "product_id").distinct()
-    products = _with_families(lines, owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    interests = (
-        look_up(owned, products, "product_id")
-        .select("user_id", _shelves())
-        .groupBy("user_id", "shelf")
-        .agg(F.count("*").alias("owned"))
+    lines = purchases.select("msg_seq", "user_id", "product_id").dropna()
+    owned = materialized(lines.select("user_id", "product_id").distinct())
+    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    ranked = with_position(buyers, [F.desc("buyers"), "product_id"], "rank")
+    products = materialized(_on_shelves(ranked.join(_leaders(lines, ranked), "rank")))
+
+    stock = products.selectExpr(
+        "product_id", "share", f"stack(2, shelf, place, {BESTSELLERS}L, rank) AS (shelf, place)"
     )
-    wanted = _first_places(interests, F.col("owned") + count)
-    interest = F.when(F.col("shelf") == ALL_PRODUCTS, 1).otherwise(F.col("owned"))
+    score = F.expr(f"if(shelf = {BESTSELLERS}, -place, owned * share)")
     scores = (
-        look_up(wanted, materialized(_stocked_shelves(products)), ["shelf", "place"])
+        look_up(_each_place(_shelves_to_search(owned, products, count)), stock, ["shelf", "place"])
         .groupBy("user_id", "product_id")
-        .agg(F.max(interest * F.col("share")).alias("score"))
+        .agg(F.max(score).alias("score"))
         .join(owned, ["user_id", "product_id"], "left_anti")
     )
     best = top_per_key(scores, ["user_id"], [F.desc("score"), "product_id"], count, "rec_rank")
     return best.select("user_id", "rec_rank", "product_id", "score")
 
 
-def _with_families(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Add each product's ``leader``, a popular product that stands for its family.
+def _leaders(lines: DataFrame, ranked: DataFrame) -> DataFrame:
+    """For each product's ``rank``, that of the ``leader`` which stands for its family.
 
-    In each pass an order backs the most popular leader among its products, with one vote per
-    companion in the order, and a product follows the leader that its orders back most.
+    Every product starts as its own leader. A second election carries a leader on to products
+    that were never in one order with it.
     """
-    own = F.struct((-F.col("buyers")).alias("rarity"), F.col("product_id").alias("id"))
-    products = materialized(products.withColumn("leader", own))
-    for _ in range(FAMILY_PASSES):
-        labelled = look_up(lines, products, "product_id")
-        ballots = labelled.groupBy("msg_seq").agg(
-            F.min("leader").alias("leader"), (F.count("*") - 1).alias("votes")
-        )
-        products = materialized(
-            labelled.drop("leader")
-            .join(ballots, "msg_seq")
-            .groupBy("product_id", "buyers", "leader")
-            .agg(F.sum("votes").alias("votes"))
-            .groupBy("product_id", "buyers")
-            .agg(F.min_by("leader", F.struct(-F.col("votes"), "leader")).alias("leader"))
-        )
-    return products
-
-
-def _shelves() -> Column:
-    family = F.concat(F.lit("family of "), F.col("leader.id"))
-    return F.explode(F.array(family, F.lit(ALL_PRODUCTS))).alias("shelf")
-
-
-def _stocked_shelves(products: DataFrame) -> DataFrame:
-    """Each product's ``place``, from 1, and its ``share`` of the buyers on both its shelves."""
-    shelved = products.select("product_id", "buyers", _shelves())
-    numbered = with_position(shelved, ["shelf", F.desc("buyers"), "product_id"], "position")
-    shelves = numbered.groupBy("shelf").agg(
-        F.min("position").alias("start"), F.sum("buyers").alias("total")
+    baskets = materialized(look_up(lines, ranked, "product_id").select("msg_seq", "rank"))
+    first = materialized(_elect(baskets.withColumn("leader", F.col("rank"))))
+    return _elect(look_up(baskets, first, "rank"))
+
+
+def _elect(baskets: DataFrame) -> DataFrame:
+    """Let each product follow the leader that its orders back most.
+
+    An order backs the most popular leader among its lines, with one vote per companion line.
+    """
+    order = Window.partitionBy("msg_seq")
+    backed, companions = F.min("leader").over(order), F.count("*").over(order) - 1
+    return (
+        baskets.select("rank", backed.alias("leader"), companions.alias("votes"))
+        .groupBy("rank", "leader")
+        .agg(F.sum("votes").alias("votes"))
+        .groupBy("rank")
+        .agg(F.min_by("leader", F.struct(-F.col("votes"), "leader")).alias("leader"))
+    )
+
+
+def _on_shelves(products: DataFrame) -> DataFrame:
+    """Add ``shelf``, ``shelf_size``, the ``place`` on it from 1 and the ``share`` of its buyers."""
+    lined_up = with_position(products.withColumnRenamed("leader", "shelf"), ["shelf", "rank"], "at")
+    shelves = lined_up.groupBy("shelf").agg(
+        F.min("at").alias("start"), F.count("*").alias("shelf_size"), F.sum("buyers").alias("total")
     )
-    return look_up(numbered, shelves, "shelf").select(
+    return look_up(lined_up, shelves, "shelf").selectExpr(
         "product_id",
+        "rank",
         "shelf",
-        F.expr("position - start + 1 AS place"),
-        (F.col("buyers") / (F.col("total") + PRIOR_BUYERS)).alias("share"),
+        "shelf_size",
+        "at - start + 1 AS place",
+        f"buyers / (total + {PRIOR_BUYERS}) AS share",
     )
 
 
-def _first_places(rows: DataFrame, places: Column) -> DataFrame:
+def _shelves_to_search(owned: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """Per user and shelf: the number of products ``owned`` and of ``places`` worth a look."""
+    own_shelves = materialized(
+        look_up(owned, products.select("product_id", "shelf", "shelf_size"), "product_id")
+        .groupBy("user_id", "shelf", "shelf_size")
+        .agg(F.count("*").alias("owned"))
+        .selectExpr("user_id", "shelf", "owned", f"least(owned + {count}, shelf_size) AS places")
+    )
+    filling_up = (
+        own_shelves.groupBy("user_id")
+        .agg(F.sum("owned").alias("owned"), F.sum("places").alias("places"))
+        .where(f"places - owned < {count}")
+        .selectExpr("user_id", f"{BESTSELLERS}L", "owned", f"owned + {count}")
+    )
+    return own_shelves.union(filling_up)
+
+
+def _each_place(shelves: DataFrame) -> DataFrame:
     """Repeat each row for ``place`` 1 to ``places``.
 
     This takes two steps, so that the places of a user who owns very many products are made in
     many tasks and no list gets long.
     """
-    first = F.explode(F.sequence(F.lit(1), places, F.lit(_PLACES_PER_ROW)))
-    last = F.least(F.col("first") + _PLACES_PER_ROW - 1, places)
-    spans = rows.withColumn("first", first).repartition("user_id", "first")
-    return spans.withColumn("place", F.explode(F.sequence("first", last))).drop("first")
+    last = f"least(first + {_PLACES_PER_ROW - 1}, places)"
+    return (
+        shelves.selectExpr("*", f"explode(sequence(1, places, {_PLACES_PER_ROW})) AS first")
+        .repartition("user_id", "shelf", "first")
+        .selectExpr("user_id", "shelf", "owned", f"explode(sequence(first, {last})) AS place")
+    )

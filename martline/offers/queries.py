@@ -13,6 +13,7 @@ from martline.offers import messages, reports, service, triggers
 from martline.offers.pushes import SentPushes
 from martline.offers.snapshots import publish_daily_snapshots
 from martline.offers.subscribers import distinct_subscriptions, preview
+from martline.operators.sizing import spread
 from martline.sinks.quarantine import Quarantine
 from martline.sources.dataset import Dataset
 from martline.sources.topics import FolderTopic
@@ -27,8 +28,12 @@ FIRST_CLOCK = 1705276800
 SECOND_CLOCK = 1705363200
 
 
+def _records(data: Dataset) -> DataFrame:
+    return spread(data.read(OFFERS))
+
+
 def _run_at(data: Dataset, clock: int, outputs: service.TriggerOutputs) -> None:
-    offers = messages.offers_at(data.read(OFFERS), messages.fixed_clock(clock))
+    offers = messages.offers_at(_records(data), messages.fixed_clock(clock))
     with cached(triggers.active_offers(offers)) as active:
         due = triggers.match_subscribers(active, data.read(SUBSCRIBERS))
         outputs.deliver(due, f"clock-{clock}")
@@ -119,14 +124,14 @@ def offer_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each day's triggers in place of the day before; the last day's remain."""
     data = Dataset(spark, folder)
     snapshot = service.latest_triggers(spark, new_folder(spark, "offers"))
-    publish_daily_snapshots(data.read(OFFERS), data.read(SUBSCRIBERS), snapshot)
+    publish_daily_snapshots(_records(data), data.read(SUBSCRIBERS), snapshot)
     return snapshot.read().drop("msg_ts")
 
 
 def offer_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Set malformed offer messages aside with their reason and raw text."""
     quarantine = Quarantine(spark, new_folder(spark, "offers"), "offer")
-    offers = messages.decode_offers(Dataset(spark, folder).read(OFFERS))
+    offers = messages.decode_offers(_records(Dataset(spark, folder)))
     quarantine.add(messages.check_offers(offers), "backlog")
     return quarantine.read()
 
@@ -147,19 +152,19 @@ def subscribers_preview(spark: SparkSession, folder: str) -> DataFrame:
 def offer_outcomes_daily(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each day's offers, judged on arrival, and how many pushes they caused."""
     data = Dataset(spark, folder)
-    offers = messages.offers_at(data.read(OFFERS), messages.arrival_clock())
+    offers = messages.offers_at(_records(data), messages.arrival_clock())
     return reports.daily_outcomes(offers, data.read(SUBSCRIBERS))
 
 
 def active_campaign_reach(spark: SparkSession, folder: str, clock: int = FIRST_CLOCK) -> DataFrame:
     """The campaigns valid at ``clock``, with the time left and the clients each would notify."""
     data = Dataset(spark, folder)
-    offers = messages.offers_at(data.read(OFFERS), messages.fixed_clock(clock))
+    offers = messages.offers_at(_records(data), messages.fixed_clock(clock))
     return reports.campaign_reach(offers, data.read(SUBSCRIBERS))
 
 
 def offer_audience_approx(spark: SparkSession, folder: str) -> DataFrame:
     """About how many different clients get a push each day and over the trailing week."""
     data = Dataset(spark, folder)
-    offers = messages.offers_at(data.read(OFFERS), messages.arrival_clock())
+    offers = messages.offers_at(_records(data), messages.arrival_clock())
     return reports.estimated_audience(offers, data.read(SUBSCRIBERS))

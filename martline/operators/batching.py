@@ -1,16 +1,17 @@
 """Cutting rows into oldest-first batches that never split the rows sharing a time."""
 
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martline.functions.times import HOUR, MICROSECOND, MILLISECOND, time_literal, truncate
+from martline.functions.times import HOUR, MICROSECOND, time_literal, truncate
 from martline.operators.ordering import with_running_total
 from martline.workspace import materialized
 
-# Bar widths of successive histograms. After the first, none has more than 100,000 bars.
-_BAR_WIDTHS = (HOUR, 100 * MILLISECOND, MICROSECOND)
+# Histograms after the first, which has one bar per hour, have at most this many bars.
+_MAX_BARS = 100_000
 
 
 def nth_oldest_time(rows: DataFrame, column: str, n: int) -> datetime | None:
@@ -20,18 +21,19 @@ def nth_oldest_time(rows: DataFrame, column: str, n: int) -> datetime | None:
     per hour, and then more finely within the one hour that matters, moves only counts.
     """
     time = F.col(column)
-    rows = rows.where(time.isNotNull())
+    return _nth_by_histogram(rows.where(time.isNotNull()), time, n, HOUR)
+
+
+def _nth_by_histogram(rows: DataFrame, time: Column, n: int, width: int) -> datetime | None:
+    bars = rows.groupBy(truncate(time, width)).agg(F.count("*"), F.min(time), F.max(time))
     newest = None
-    for width in _BAR_WIDTHS:
-        bars = rows.groupBy(truncate(time, width)).agg(F.count("*"), F.min(time), F.max(time))
-        for _, count, oldest, newest in sorted(bars.collect()):
-            if n < count and oldest < newest:
-                rows = rows.where(time.between(time_literal(oldest), time_literal(newest)))
-                break
-            n -= count
-            if n <= 0:
-                return newest
-        else:
+    for _, count, oldest, newest in sorted(bars.collect()):
+        if n < count and oldest < newest:
+            in_bar = rows.where(time.between(time_literal(oldest), time_literal(newest)))
+            finer = MICROSECOND if count <= _MAX_BARS else math.ceil(width / _MAX_BARS)
+            return _nth_by_histogram(in_bar, time, n, finer)
+        n -= count
+        if n <= 0:
             break
     return newest
 

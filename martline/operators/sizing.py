@@ -32,7 +32,7 @@ def spread(records: DataFrame, key: str = "msg_seq") -> DataFrame:
     """
     cores = records.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, math.ceil(estimated_bytes(records) / MIN_BYTES_PER_TASK))
-    if tasks < 2 or 2 * records.rdd.getNumPartitions() > tasks:
+    if tasks < 2 or records.rdd.getNumPartitions() >= tasks:
         return records
     return records.repartition(tasks, key)
 

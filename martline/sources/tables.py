@@ -1,10 +1,10 @@
 """Source tables: in a database, or as Parquet. Every ``read`` sees the table as it is then."""
 
 from collections.abc import Mapping
-from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from martline.functions.times import time_literal
 from martline.operators.batching import nth_oldest_time
-from martline.workspace import cached
 
 DEFAULT_CONNECTIONS = 8
 
@@ -25,6 +24,8 @@ class ParquetTable:
     path: str
     schema: str
 
+    cheap_to_reread: ClassVar[bool] = True
+
     def read(self) -> DataFrame:
         schema = StructType.fromDDL(self.schema)
         return self.spark.read.schema(schema).parquet(self.path).selectExpr(*schema.names)
@@ -34,12 +35,10 @@ class ParquetTable:
         newer = self.read().where(F.col(column) > time_literal(after))
         return nth_oldest_time(newer, column, limit)
 
-    def rows_between(
-        self, column: str, after: datetime, until: datetime
-    ) -> AbstractContextManager[DataFrame]:
-        """Open the rows whose time is later than ``after`` and not later than ``until``."""
+    def read_between(self, column: str, after: datetime, until: datetime) -> DataFrame:
+        """The rows whose time is later than ``after`` and not later than ``until``."""
         within = (F.col(column) > time_literal(after)) & (F.col(column) <= time_literal(until))
-        return nullcontext(self.read().where(within))
+        return self.read().where(within)
 
 
 @dataclass(frozen=True)
@@ -51,6 +50,8 @@ class DatabaseTable:
     schema: str
     options: Mapping[str, str] = field(repr=False)
 
+    cheap_to_reread: ClassVar[bool] = False
+
     def read(self) -> DataFrame:
         return self._load(self.name).to(StructType.fromDDL(self.schema))
 
@@ -64,15 +65,13 @@ class DatabaseTable:
             f"ORDER BY {column} FETCH FIRST {limit:d} ROWS ONLY"
         )
         newest = f"SELECT MAX({column}) AS {column} FROM ({oldest}) oldest"
-        return self._load(f"({newest}) newest").first()[0]
+        return self._load(f"({newest}) newest", conditions=["1 = 1"]).first()[0]
 
-    def rows_between(
-        self, column: str, after: datetime, until: datetime
-    ) -> AbstractContextManager[DataFrame]:
-        """Open the rows whose time is later than ``after`` and not later than ``until``.
+    def read_between(self, column: str, after: datetime, until: datetime) -> DataFrame:
+        """The rows whose time is later than ``after`` and not later than ``until``.
 
-        They are fetched once, over ``numPartitions`` connections, and kept while they are open.
-        The connections share the span from the oldest row on, as ``after`` may be decades ago.
+        They come over ``numPartitions`` connections. These share the span from the oldest row
+        on, as ``after`` may be decades ago.
         """
         connections = int(self.options.get("numPartitions", DEFAULT_CONNECTIONS))
         oldest = min(self.batch_end(column, after, 1) or until, until)
@@ -81,17 +80,17 @@ class DatabaseTable:
             f"{column} > {_sql_time(start)} AND {column} <= {_sql_time(end)}"
             for start, end in pairwise([after, *sorted(cuts | {until})])
         ]
-        return cached(self._load(self.name, spans).to(StructType.fromDDL(self.schema)))
+        return self._load(self.name, spans).to(StructType.fromDDL(self.schema))
 
     def _load(self, table: str, conditions: list[str] | None = None) -> DataFrame:
-        """Read ``table``, in one task for each of the ``conditions`` if there are any."""
+        """Read ``table`` in one task per condition, or else as the ``options`` partition it."""
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
         url = options.pop("url")
         return self.spark.read.options(**options).jdbc(url, table, predicates=conditions)
 
 
 def _sql_time(time: datetime) -> str:
-    """A constant in JDBC's own notation, which every database understands."""
+    """A constant in JDBC's own notation, which does not depend on the database."""
     return f"{{ts '{time}'}}"
 
 

@@ -140,7 +140,9 @@ def tied_times(spark):
     table.unpersist()
 
 
-def test_nth_oldest_time(tied_times):
+@pytest.mark.parametrize("max_bars", [30, 100_000])
+def test_nth_oldest_time(tied_times, monkeypatch, max_bars):
+    monkeypatch.setattr("martline.operators.batching._MAX_BARS", max_bars)
     times, table = tied_times
     for n in [1, 2, 17, 40, len(times) // 2, len(times) - 1, len(times), len(times) + 1]:
         assert nth_oldest_time(table, "time", n) == times[:n][-1]
