@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martline.offers import messages, triggers
 from martline.offers.pushes import SentPushes
-from martline.operators.joins import narrowed
+from martline.operators.joins import fetched_for
 from martline.operators.sizing import spread
 from martline.sinks.append import AppendTable
 from martline.sinks.database import DatabaseAppendTable
@@ -83,11 +83,11 @@ def start_offer_service(
     sent = SentPushes(source.spark, warehouse)
 
     def notify(active: DataFrame, load: str) -> None:
-        concerned = narrowed(subscribers.read(), active, "restaurant_id")
-        if push_once:
-            outputs.deliver(sent.record(active, concerned, load), load)
-        else:
-            outputs.deliver(triggers.match_subscribers(active, concerned), load)
+        with fetched_for(subscribers.read(), active, "restaurant_id") as concerned:
+            if push_once:
+                outputs.deliver(sent.record(active, concerned, load), load)
+            else:
+                outputs.deliver(triggers.match_subscribers(active, concerned), load)
 
     def handle(records: DataFrame, load: str) -> None:
         offers = messages.check_offers(messages.decode_offers(spread(records)))

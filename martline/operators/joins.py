@@ -10,13 +10,15 @@ the ``MAX_HOT_KEYS`` heaviest keys; any other key holds less than that fraction
 is joined in the ordinary way. Both then read their inputs twice, so cache an expensive one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martline.operators.sizing import fits_broadcast, row_salt
 from martline.session import shuffle_partitions
+from martline.workspace import cached
 
 MAX_HOT_KEYS = 20_000
 # A hot key is cut into more pieces than there are tasks, so that hashing evens them out.
@@ -45,6 +47,19 @@ def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(words), may_occur, "left_semi")
 
 
+@contextmanager
+def fetched_for(table: DataFrame, batch: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Keep the ``narrowed`` table at hand while a batch is joined to it.
+
+    Its source is then read only once, and its measured size often lets the join broadcast it.
+    """
+    if fits_broadcast(table):
+        yield table
+    else:
+        with cached(narrowed(table, batch, key), eager=True) as rows:
+            yield rows
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,

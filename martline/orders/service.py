@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martline.functions.times import HOUR, epoch_micros, truncate, whole_seconds
 from martline.operators.decoding import usable
-from martline.operators.joins import narrowed
+from martline.operators.joins import fetched_for
 from martline.operators.latest import latest_per_key
 from martline.operators.sizing import spread
 from martline.orders.enrichment import enrich_orders
@@ -82,9 +82,11 @@ def start_staging_service(
         with cached(decode_orders(spread(batch))) as orders:
             records = orders.selectExpr("msg_seq", "raw_value AS msg_value")
             events.merge(order_events(records), load)
-            buyers = narrowed(users.read(), orders, "user_id")
-            sellers = narrowed(restaurants.read(), orders, "restaurant_id")
-            router.route(enrich_orders(orders, buyers, sellers), load)
+            with (
+                fetched_for(users.read(), orders, "user_id") as buyers,
+                fetched_for(restaurants.read(), orders, "restaurant_id") as sellers,
+            ):
+                router.route(enrich_orders(orders, buyers, sellers), load)
         events.discard_folded()
 
     progress = progress_folder(warehouse, "staging")

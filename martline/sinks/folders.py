@@ -35,6 +35,10 @@ class Folder:
     def has(self, name: str = ".") -> bool:
         return self._files.exists(self._entry(name))
 
+    def size(self, name: str) -> int:
+        """The number of bytes in an entry."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match ``pattern`` and that readers would see."""
         entries = self._files.globStatus(self._entry(pattern)) or []

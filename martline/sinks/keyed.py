@@ -130,9 +130,17 @@ class KeyedTable:
         span = 1
         while number % (span * FOLD_EVERY) == 0:
             span *= FOLD_EVERY
-        due = [part for part in _current(parts) if part.first > number - span]
+        if span > 1:
+            self._compact([part for part in _current(parts) if part.first > number - span])
+
+    def _compact(self, due: list[_Part]) -> None:
+        """Fold parts into one. An old one that dwarfs the rest, such as a backfill, is spared."""
+        sizes = [self._folder.size(part.name) for part in due]
+        while len(due) > 1 and sizes[0] > 2 * sum(sizes[1:]):
+            due, sizes = due[1:], sizes[1:]
         if len(due) > 1:
-            self._show(self._write(self._fold(self._scan(due))), _Part(due[0].first, number, load))
+            written = self._write(self._fold(self._scan(due)))
+            self._show(written, due[-1]._replace(first=due[0].first))
 
     def _parts(self) -> list[_Part]:
         return [_Part.parse(name) for name in self._folder.names()]

@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 from martline.banking.feeds import RATES
 from martline.banking.staging import StagingArea
-from martline.offers.sql import DISTINCT_SUBSCRIPTIONS
+from martline.offers.messages import fixed_clock
+from martline.offers.service import TriggerOutputs, start_offer_service, trigger_archive
+from martline.offers.sql import DISTINCT_SUBSCRIPTIONS, TRIGGERS_AT_CLOCK
 from martline.offers.subscribers import distinct_subscriptions
+from martline.offers.triggers import FEEDBACK_SCHEMA, TRIGGER_KEY
 from martline.schemas import SOURCE_TABLES, TOPIC_RECORD
 from martline.sources.addresses import AddressBook
 from martline.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
+from martline.streaming.service import DRAIN
+from tests.awkward_tables import CLOCK
 from tests.support import assert_matches_sql, bag
 
 
@@ -40,6 +45,22 @@ def test_subscribers_are_read_from_a_database_in_parallel(spark, awkward, databa
     assert_matches_sql(distinct_subscriptions(subscribers), DISTINCT_SUBSCRIPTIONS, awkward.folder)
 
 
+def test_the_offer_service_runs_between_database_tables(spark, awkward, database, warehouse):
+    fill(database, "fans", awkward.read("subscribers_restaurants"))
+    book = AddressBook(spark, {"jdbc": database})
+    feedback = book.growing_table("jdbc:feedback", FEEDBACK_SCHEMA, TRIGGER_KEY)
+    start_offer_service(
+        awkward.topic("offer_messages"),
+        book.table("jdbc:fans", "subscribers_restaurants"),
+        TriggerOutputs(trigger_archive(spark, warehouse), feedback=feedback),
+        fixed_clock(CLOCK),
+        warehouse,
+        DRAIN,
+    ).awaitTermination()
+    stored = spark.read.jdbc(database["url"], "feedback").drop("feedback", "load_name")
+    assert_matches_sql(stored, TRIGGERS_AT_CLOCK, awkward.folder)
+
+
 def test_increments_from_a_database_keep_ties_together(spark, database, warehouse):
     start = datetime(2022, 10, 1, 0, 0, 0, 1)
     times = [start + timedelta(hours=hours) for hours in (0, 1, 1, 1, 30, 31, 32)]

@@ -15,7 +15,9 @@ from martline.counters import queries as counters
 from martline.offers import queries as offers
 from martline.offers.messages import fixed_clock, offers_at
 from martline.offers.triggers import active_offers
+from martline.operators.joins import fetched_for, look_up
 from martline.operators.latest import latest_per_key
+from martline.operators.sizing import fits_broadcast
 from martline.orders import queries as orders
 from martline.sinks.keyed import KeyedTable
 from martline.vault import queries as vault
@@ -79,6 +81,16 @@ def test_a_ranking_is_cut_short_before_its_shuffle(spark, medium_tables):
     assert "row_number(), 10, Partial" in plan
 
 
+def test_a_small_batch_is_not_shuffled_to_meet_a_large_table(spark):
+    table = spark.range(2_000_000).selectExpr("id AS key", "string(id) AS name")
+    batch = spark.range(0, 2_000_000, 1_000).toDF("key")
+    assert not fits_broadcast(table)
+    with fetched_for(table, batch, "key") as concerned:
+        joined = look_up(batch, concerned, "key", "left")
+        assert "BroadcastHashJoin LeftOuter" in physical_plan(joined)
+        assert joined.where("name = string(key)").count() == 2_000
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_stored_table_is_narrowed_before_it_is_shuffled(spark, warehouse):
     fold = partial(latest_per_key, keys=["key"])

@@ -81,6 +81,17 @@ def test_many_loads_are_folded_into_few_parts(spark, rows, warehouse, monkeypatc
     assert of_earlier_run <= stored_files(warehouse)
 
 
+def test_a_backfill_is_not_rewritten_for_a_few_small_loads(spark, rows, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "FOLD_EVERY", 4)
+    table = KeyedTable(spark, warehouse, SCHEMA, add_up)
+    table.merge(spark.range(5_000).selectExpr("md5(string(id)) AS key", "1L AS n"), "backfill")
+    backfill = set(table.read().inputFiles())
+    for load in ("two", "three", "four"):
+        table.merge(rows(a=1), load)
+    assert table.read().agg(F.count("*"), F.sum("n")).first() == (5_001, 5_003)
+    assert len(set(table.read().inputFiles()) ^ backfill) == 1
+
+
 def test_a_stop_between_a_load_and_its_folding_loses_nothing(spark, rows, warehouse, monkeypatch):
     monkeypatch.setattr(keyed, "FOLD_EVERY", 2)
     table = KeyedTable(spark, warehouse, SCHEMA, add_up)
