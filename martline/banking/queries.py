@@ -33,17 +33,12 @@ def _rates(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).read(SOURCES[RATES])
 
 
-def _everything_taken(staging: StagingArea, feed: Feed, *columns: str) -> DataFrame:
-    accepted = staging.staged(feed).read().select(*columns, F.lit(True).alias("accepted"))
-    return accepted.union(staging.rejects(feed).read().select(*columns, F.lit(False)))
-
-
 def _next_increment(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     data = Dataset(spark, folder)
     staging = StagingArea(spark, new_folder(spark, "bank"), data.read(SETTINGS))
     increment = staging.load_increment(feed, data.table(SOURCES[feed]))
     new_mark = time_literal(increment.until if increment else EPOCH)
-    return _everything_taken(staging, feed, *feed.columns).withColumn("new_mark", new_mark)
+    return staging.taken(feed, *feed.columns).withColumn("new_mark", new_mark)
 
 
 def rates_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +59,7 @@ def staging_catch_up(spark: SparkSession, folder: str, limit: int = BULK_LIMIT)
 
     def received(feed: Feed) -> DataFrame:
         return (
-            _everything_taken(staging, feed, "data_day")
+            staging.taken(feed, "data_day")
             .groupBy(F.lit(feed.name).alias("dest_table"), "data_day")
             .agg(
                 F.count_if("accepted").alias("staged_rows"),
@@ -96,7 +91,7 @@ def transactions_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def rates_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Bulk load the delivered rate lines; every line, with its typed values if it was accepted."""
-    taken = _everything_taken(_bulk_loaded(spark, folder, RATES), RATES, "line_id", *RATES.columns)
+    taken = _bulk_loaded(spark, folder, RATES).taken(RATES, "line_id", *RATES.columns)
     values = [F.when(F.col("accepted"), F.col(name)).alias(name) for name in RATES.columns]
     return taken.select("line_id", "accepted", *values)
 

@@ -4,6 +4,7 @@ import logging
 import math
 import re
 import uuid
+from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
@@ -82,6 +83,11 @@ class StagingArea:
         """The accepted rows from ``first_day`` on. Older increments are not even listed."""
         return _since(self.staged(feed), first_day)
 
+    def taken(self, feed: Feed, *columns: str, loads: Sequence[str] | None = None) -> DataFrame:
+        """Some ``columns`` of staged and rejected rows alike, and whether each was ``accepted``."""
+        accepted = self.staged(feed).read(loads).selectExpr(*columns, "true AS accepted")
+        return accepted.union(self.rejects(feed).read(loads).selectExpr(*columns, "false"))
+
     def load_increment(
         self, feed: Feed, source: Table, limit: int | None = None
     ) -> Increment | None:

@@ -229,7 +229,7 @@ def count_days(book: AddressBook, args: Namespace) -> None:
 
 @command("source", "warehouse")
 def rebuild_counters(book: AddressBook, args: Namespace) -> None:
-    """Replace both counter marts with the totals of a topic's whole history."""
+    """Replace both counter marts with a topic's totals. First let count-orders drain the topic."""
     for mart in MARTS:
         mart.table(book.spark, args.warehouse).replace(mart.additions(_keyed_entries(book, args)))
 

@@ -1,11 +1,13 @@
 """Segments of users with a similar taste."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martline.operators.joins import look_up
+from martline.session import shuffle_partitions
 from martline.workspace import materialized
 
 MAX_DIMENSIONS = 128
@@ -22,7 +24,9 @@ def taste_segments(purchases: DataFrame, segments: int = 8, seed: int = 1) -> Da
         .groupBy("user_id", "category_id")
         .agg(F.sum("quantity").alias("quantity"))
     )
-    profiles = materialized(_profile_vectors(quantities))
+    # Profiles compress so well that, split by size, the iterations would run in too few tasks.
+    tasks = shuffle_partitions(purchases.sparkSession)
+    profiles = materialized(_profile_vectors(quantities).repartition(tasks, "user_id"))
     if profiles.isEmpty():
         labelled = profiles.withColumn("segment", F.lit(0))
     else:
@@ -32,7 +36,7 @@ def taste_segments(purchases: DataFrame, segments: int = 8, seed: int = 1) -> Da
 
 
 def _profile_vectors(quantities: DataFrame) -> DataFrame:
-    """One vector per user, of bounded length however many categories there are.
+    """One sparse vector per user, of bounded length however many categories there are.
 
     The categories with most buyers have a dimension each; any others share these by hash.
     """
@@ -45,7 +49,7 @@ def _profile_vectors(quantities: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.lit(len(leading))),
         lambda index: F.zeroifnull(F.try_element_at("quantities", index)) / F.col("total_quantity"),
     )
-    return (
+    dense = (
         quantities.groupBy("user_id", dimension.cast("int").alias("dimension"))
         .agg(F.sum("quantity").alias("quantity"))
         .groupBy("user_id")
@@ -53,8 +57,11 @@ def _profile_vectors(quantities: DataFrame) -> DataFrame:
             F.sum("quantity").alias("total_quantity"),
             F.expr("map_from_entries(collect_list(struct(dimension, quantity))) AS quantities"),
         )
-        .select("user_id", "total_quantity", array_to_vector(shares).alias("features"))
+        .select("user_id", "total_quantity", array_to_vector(shares).alias("shares"))
     )
+    sized = VectorSizeHint(inputCol="shares", size=len(leading), handleInvalid="optimistic")
+    compressor = VectorAssembler(inputCols=["shares"], outputCol="features")
+    return compressor.transform(sized.transform(dense)).drop("shares")
 
 
 def _with_distances(quantities: DataFrame, users: DataFrame) -> DataFrame:
@@ -68,7 +75,7 @@ def _with_distances(quantities: DataFrame, users: DataFrame) -> DataFrame:
         *users.columns, "category_id", "quantity / total_quantity AS share"
     )
     sizes = users.groupBy("segment").agg(F.count("*").alias("members"))
-    means = (
+    means = materialized(
         shares.groupBy(*cell)
         .agg(F.sum("share").alias("share"))
         .join(F.broadcast(sizes), "segment")

@@ -1 +1 @@
-"""Column expressions. All are built-in Spark functions; none starts a Python worker."""
+"""Column expressions, made of built-in Spark functions so that none starts a Python worker."""

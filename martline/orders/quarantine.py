@@ -25,8 +25,8 @@ class OrderQuarantine:
     def __init__(self, spark: SparkSession, warehouse: str):
         path = f"{warehouse}/order_quarantine"
         self._entered = AppendTable(spark, f"{path}/entered", ENTRY_SCHEMA)
-        self._resolved = AppendTable(spark, f"{path}/resolved", TOPIC_RECORD)
-        self._released = AppendTable(spark, f"{path}/released", "msg_seq bigint")
+        self._resolved = AppendTable(spark, f"{path}/resolved", f"{TOPIC_RECORD}, item_count int")
+        self._released = AppendTable(spark, f"{path}/released", "msg_seq bigint, item_count int")
 
     def add(self, enriched: DataFrame, load: str) -> None:
         """Set aside those of the ``enriched`` orders that have a reason."""
@@ -39,6 +39,14 @@ class OrderQuarantine:
             return entered
         return entered.join(self._released.read(), "msg_seq", "left_anti")
 
+    def outcomes(self) -> DataFrame:
+        """Every message that was set aside: was it ``released``, and with how many items?"""
+        return (
+            self._entered.read()
+            .join(self._released.read(), "msg_seq", "left")
+            .selectExpr("msg_seq", "object_id", "item_count IS NOT NULL AS released", "item_count")
+        )
+
     def replay(self, users: DataFrame, restaurants: DataFrame, output: Topic) -> DataFrame:
         """Publish the messages that now resolve, take them out of the quarantine and return them.
 
@@ -51,7 +59,8 @@ class OrderQuarantine:
         load = f"replay-{len(self._released.loads()) + 1:09d}"
         records = self.read().selectExpr("msg_seq", "msg_ts", "raw_value AS msg_value")
         with cached(decode_orders(records)) as orders:
-            self._resolved.append(usable(enrich_orders(orders, users, restaurants)), load)
+            resolved = usable(enrich_orders(orders, users, restaurants))
+            self._resolved.append(resolved.selectExpr("*", "size(items) AS item_count"), load)
         self._release(load, output)
         return self._resolved.read([load])
 

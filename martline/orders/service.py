@@ -46,14 +46,19 @@ class OrderRouter:
         self._quarantine = OrderQuarantine(output.spark, warehouse)
         self._outbox = Snapshot(output.spark, f"{warehouse}/order_outbox", OUTBOX_SCHEMA)
 
-    def route(self, enriched: DataFrame, load: str) -> None:
-        """Store the batch's verdicts, then act on them.
+    def route(self, orders: DataFrame, users: DataFrame, restaurants: DataFrame, load: str) -> None:
+        """Enrich a cached batch of ``orders``, store the verdicts and then act on them.
 
         A retry acts on the stored verdicts. Judged anew after a change of the documents, an
         order could otherwise end up in both places or in neither.
         """
         raw_if_failed = F.when(F.col("reason").isNotNull(), F.col("raw_value"))
-        self._outbox.replace(enriched.withColumn("raw_value", raw_if_failed), load)
+        with (
+            fetched_for(users, orders, "user_id") as buyers,
+            fetched_for(restaurants, orders, "restaurant_id") as sellers,
+        ):
+            enriched = enrich_orders(orders, buyers, sellers)
+            self._outbox.replace(enriched.withColumn("raw_value", raw_if_failed), load)
         verdicts = self._outbox.read()
         side_by_side(
             verdicts.sparkSession,
@@ -82,11 +87,7 @@ def start_staging_service(
         with cached(decode_orders(spread(batch))) as orders:
             records = orders.selectExpr("msg_seq", "raw_value AS msg_value")
             events.merge(order_events(records), load)
-            with (
-                fetched_for(users.read(), orders, "user_id") as buyers,
-                fetched_for(restaurants.read(), orders, "restaurant_id") as sellers,
-            ):
-                router.route(enrich_orders(orders, buyers, sellers), load)
+            router.route(orders, users.read(), restaurants.read(), load)
         events.discard_folded()
 
     progress = progress_folder(warehouse, "staging")

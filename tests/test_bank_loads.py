@@ -50,9 +50,7 @@ def growing_source(spark, transactions, tmp_path):
 
 
 def assert_all_transactions_taken_once(staging, folder):
-    accepted = staging.staged(TRANSACTIONS).read().select("operation_id", "amount", F.lit(True))
-    rejected = staging.rejects(TRANSACTIONS).read().select("operation_id", "amount", F.lit(False))
-    taken = accepted.union(rejected).toDF("operation_id", "amount", "accepted")
+    taken = staging.taken(TRANSACTIONS, "operation_id", "amount")
     assert_matches_sql(taken, sql.LOADABLE_TRANSACTIONS, folder)
 
 

@@ -61,6 +61,15 @@ def test_batches_and_stops_change_no_table(spark, awkward, tmp_path, warehouse):
     assert bag(read_again.select(*skipped.columns)) == bag(skipped)
 
 
+def test_loading_the_same_messages_again_changes_no_row_and_no_key(spark, awkward, warehouse):
+    orders = usable(decode_enriched(awkward.read("enriched_order_messages")))
+    vault = Vault(spark, warehouse, [model.H_PRODUCT, model.S_PRODUCT_NAMES, model.L_ORDER_USER])
+    vault.load(orders, "first")
+    vault.load(orders.where("msg_seq < 1000"), "older-messages-again")
+    for table in vault.stored:
+        assert_matches_sql(vault.read(table), TABLE_CONTENTS[table], awkward.folder)
+
+
 def test_the_integrity_report_finds_a_hub_that_missed_a_load(spark, awkward, warehouse):
     orders = usable(decode_enriched(awkward.read("enriched_order_messages")))
     Vault(spark, warehouse, [model.H_USER]).load(orders.where("user_id != 'u1'"), "partial")
