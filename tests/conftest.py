@@ -10,29 +10,34 @@ from martline.sources.dataset import Dataset
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.support import AS_IF_LARGE
 
+# The tests run thousands of tiny jobs. These settings cut what each one costs before its first row.
+TINY_JOB_SETTINGS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+JAVA_MEMORY = "-Xms4g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
-    # The tests run thousands of tiny jobs, which finish before the optimising compiler pays off.
-    java_options = [
-        "-XX:TieredStopAtLevel=1",
-        "-XX:ReservedCodeCacheSize=512m",
-        "-XX:+UseParallelGC",
-        f"-Dderby.stream.error.file={scratch}/derby.log",
-    ]
+    java_options = f"{JAVA_MEMORY} -Dderby.stream.error.file={scratch}/derby.log"
     session = build_session(
         "martline tests",
         {
+            **TINY_JOB_SETTINGS,
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.driver.host": "127.0.0.1",
             "spark.driver.bindAddress": "127.0.0.1",
-            "spark.driver.extraJavaOptions": " ".join(java_options),
+            "spark.driver.extraJavaOptions": java_options,
         },
     )
     session.sparkContext.setLogLevel("OFF")
