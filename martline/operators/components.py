@@ -1,13 +1,18 @@
 """Connected components."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martline.operators.joins import look_up
 from martline.workspace import materialized
 
+Join = Callable[..., DataFrame]
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, broadcast_rows: int = 0) -> DataFrame:
     """Label the integer nodes of the undirected ``edges`` (two columns): ``node``, ``component``.
 
     Two nodes get the same label exactly if a path joins them. Each pass merges nodes with
@@ -15,15 +20,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     follow a hash that changes from pass to pass, so whatever the graph's shape, a fixed share
     of its nodes is expected to vanish and the number of passes is logarithmic. A hub's edges
     are never gathered in one task: its choice is a plain minimum, and its joins are striped.
+    A pass over no more than ``broadcast_rows`` nodes broadcasts their merges instead.
     """
+    join = partial(look_up, broadcast_rows=broadcast_rows)
     edges = materialized(_distinct_pairs(edges))
-    merges = [_merge_targets(edges, seed=0)]
-    while not (edges := materialized(_contract(edges, merges[-1]))).isEmpty():
-        merges.append(_merge_targets(edges, seed=len(merges)))
+    merges = [_merge_targets(edges, join, seed=0)]
+    while not (edges := materialized(_contract(edges, merges[-1], join))).isEmpty():
+        merges.append(_merge_targets(edges, join, seed=len(merges)))
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        followed = look_up(earlier, labels.toDF("target", "final"), "target", "left")
+        followed = join(earlier, labels.toDF("target", "final"), "target", "left")
         labels = materialized(followed.selectExpr("node", "coalesce(final, target) AS target"))
     return labels.toDF("node", "component")
 
@@ -33,7 +40,7 @@ def _distinct_pairs(edges: DataFrame) -> DataFrame:
     return edges.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, join: Join, seed: int) -> DataFrame:
     """Each ``node`` and its ``target``: its lightest neighbour or that one's, whichever is lighter.
 
     Looking two steps ahead gives a hub and all its leaves the same target in a single pass.
@@ -48,11 +55,11 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         .agg(F.min_by("neighbour", weight("neighbour")).alias("near"))
     )
     target = F.when(weight("near") < weight("far"), F.col("near")).otherwise(F.col("far"))
-    two_steps = look_up(lightest, lightest.toDF("near", "far"), "near")
+    two_steps = join(lightest, lightest.toDF("near", "far"), "near")
     return materialized(two_steps.select("node", target.alias("target")))
 
 
-def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    half_moved = look_up(edges, targets.toDF("low", "new_low"), "low")
-    moved = look_up(half_moved, targets.toDF("high", "new_high"), "high", counted=edges)
+def _contract(edges: DataFrame, targets: DataFrame, join: Join) -> DataFrame:
+    half_moved = join(edges, targets.toDF("low", "new_low"), "low")
+    moved = join(half_moved, targets.toDF("high", "new_high"), "high", counted=edges)
     return _distinct_pairs(moved.select("new_low", "new_high").where("new_low != new_high"))

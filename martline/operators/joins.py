@@ -67,12 +67,14 @@ def look_up(
     how: str = "inner",
     counted: DataFrame | None = None,
     broadcast_rows: int = 0,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join of ``rows`` to a ``table`` that has one or a few rows per key.
 
     The rows of a hot key are dealt into stripes, and each stripe gets a copy of the key's rows
     of ``table``. A null key matches nothing and is spread in the same way. Hot keys are found by
     counting ``rows``, or ``counted`` where that has the same keys and is cheaper to compute.
+    Counts that are known already can be given as ``sizes``: the keys, and their rows as ``work``.
 
     A table with narrow rows may be broadcast beyond the session's limit, if it is counted to
     have no more than ``broadcast_rows``.
@@ -81,7 +83,9 @@ def look_up(
     if fits_broadcast(table) or (broadcast_rows and table.count() <= broadcast_rows):
         return rows.join(F.broadcast(table), keys, how)
     max_stripes = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    sizes = (rows if counted is None else counted).groupBy(*keys).agg(F.count("*").alias("work"))
+    if sizes is None:
+        counted = rows if counted is None else counted
+        sizes = counted.groupBy(*keys).agg(F.count("*").alias("work"))
     heaviest = _heaviest(sizes, STRIPE_ROWS)
     if heaviest is None:
         return rows.join(table, keys, how)

@@ -29,6 +29,11 @@ class Folder:
     def _entry(self, name: str):
         return self._hadoop_path(self / name)
 
+    @property
+    def uri(self) -> str:
+        """The folder's address with its file system spelled out, for use outside the JVM."""
+        return self._files.makeQualified(self._entry(".")).toUri().toASCIIString().rstrip("/")
+
     def make(self, name: str = ".") -> None:
         self._files.mkdirs(self._entry(name))
 
