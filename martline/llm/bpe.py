@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martline.llm.relations import stored
 from martline.llm.tasks import (
@@ -115,20 +116,26 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add to rows with ``ids`` the text ``decoded`` from them, special tokens included.
 
     Null ids and ids that the vocabulary lacks are skipped, and no ids give an empty text. The
-    vocabulary is broadcast, so the pieces of a row stay together and in order, and are put
-    together again without a shuffle.
+    table of pieces is broadcast and joined to the ids within their lists, so that nothing is
+    shuffled and no token becomes a row.
     """
-    tokenizer = BpeFile.read(tokenizer_path)
-    pieces = encoded.sparkSession.createDataFrame(tokenizer.pieces())
-    # Only the first id of a row carries the row along.
-    ids = F.coalesce("ids", F.array().cast("array<int>")).alias("id")
-    tokens = F.inline(F.arrays_zip(F.array(F.struct("*")).alias("row"), ids)).alias("row", "id")
-    spelled = (
-        encoded.drop("decoded").select(tokens).join(F.broadcast(pieces), "id", "left").drop("id")
-    )
+    tokenizer, rows = BpeFile.read(tokenizer_path), encoded.drop("decoded")
+    pieces = PerWorker(encoded.sparkSession, tokenizer.pieces)
     separator = b" " if tokenizer.has_word_ends else b""
-    texts = spelled.mapInArrow(partial(_put_together, separator=separator), spelled.schema)
-    return texts.select("row.*", F.make_valid_utf8(F.col("piece").cast("string")).alias("decoded"))
+
+    def spelled(batches: Batches) -> Batches:
+        for batch in batches:
+            sizes = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
+            for run in chunks(sizes, WORDS_PER_CHUNK):
+                matches = pc.index_in(batch["ids"][run].flatten(), pieces.value["id"])
+                unmatched = np.flatnonzero(matches.is_null().to_numpy(zero_copy_only=False))
+                offsets = offsets_of(sizes[run])
+                offsets -= np.searchsorted(unmatched, offsets)
+                found = lists_of(pieces.value["piece"].take(matches.drop_null()), offsets)
+                yield batch[run].append_column("decoded", pc.binary_join(found, separator))
+
+    texts = rows.mapInArrow(spelled, StructType([*rows.schema]).add("decoded", "binary"))
+    return texts.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
 def _is_frequent(table: DataFrame, most: int) -> Column:
@@ -173,26 +180,3 @@ def _filled_in(batches: Batches, head_ids: PerWorker[pa.Array]) -> Batches:
             offsets = lists.offsets.to_numpy()[offsets_of(rows["n_words"].to_numpy())]
             ids = lists_of(lists.values, offsets)
             yield pa.record_batch({"doc_id": rows["doc_id"], **id_columns(ids)})
-
-
-def _put_together(batches: Batches, separator: bytes) -> Batches:
-    """Join the pieces from each non-null ``row`` up to the next."""
-
-    def joined(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.concat_batches(held)
-        starts = pc.indices_nonzero(rows["row"].is_valid()).to_numpy().astype(np.int64)
-        known = pc.indices_nonzero(rows["piece"].is_valid()).to_numpy().astype(np.int64)
-        offsets = np.searchsorted(known, np.append(starts, len(rows)))
-        texts = pc.binary_join(lists_of(rows["piece"].drop_null(), offsets), separator)
-        return pa.record_batch({"row": rows["row"].take(starts), "piece": texts})
-
-    held, size = [], 0
-    for batch in batches:
-        if size >= WORDS_PER_CHUNK and batch["row"].null_count < len(batch):
-            first = batch["row"].is_valid().index(True).as_py()
-            yield joined([*held, batch[:first]])
-            held, size, batch = [], 0, batch[first:]
-        held.append(batch)
-        size += len(batch)
-    if held:
-        yield joined(held)

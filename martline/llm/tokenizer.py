@@ -70,12 +70,12 @@ class BpeFile:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self.definition)
 
-    def pieces(self) -> pa.Table:
+    def pieces(self) -> pa.RecordBatch:
         """Each ``id`` with the bytes of its ``piece`` in a decoded text."""
         vocabulary = self.load().get_vocab()
         spell = str.encode if self.has_word_ends else _piece_bytes
         ids = pa.array(vocabulary.values(), pa.int32())
-        return pa.table({"id": ids, "piece": pa.array(map(spell, vocabulary), pa.binary())})
+        return pa.record_batch({"id": ids, "piece": pa.array(map(spell, vocabulary), pa.binary())})
 
 
 def split_words(texts: pa.Array, has_word_ends: bool) -> Words:
