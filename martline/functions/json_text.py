@@ -1,25 +1,33 @@
 """Reading and writing JSON messages."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A name that no sender can know, so that no text can imitate the frame around it.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 
 def parse_framed(text: Column, fields: str) -> Column:
     """Parse ``text`` into a frame from which ``framed_object`` takes its ``fields``.
 
     An absent or mistyped field is null and leaves the others intact. ``from_json`` alone can
     not tell ``{}`` from broken text and overlooks whatever follows the closing brace, so the
-    text is parsed inside a frame whose last field is reached only if the text is well formed.
+    text is parsed as the start of a list. A seal is that list's second and last entry only if
+    the text is exactly one well-formed value.
     """
-    framed = F.concat(F.lit('{"body":['), text, F.lit('],"complete":true}'))
-    return F.from_json(framed, f"body array<struct<{fields}>>, complete boolean", STRICT_JSON)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    return F.from_json(framed, f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>", STRICT_JSON)
 
 
 def framed_object(frame: Column) -> Column:
     """The fields in a parsed frame, or null unless its text was exactly one JSON object."""
-    return F.when(frame["complete"] & (F.size(frame["body"]) == 1), F.get(frame["body"], 0))
+    entries = frame[_SEAL]
+    is_sealed = (F.size(entries) == 2) & F.get(entries, 1)[_SEAL]
+    return F.when(is_sealed, F.get(entries, 0).dropFields(_SEAL))
 
 
 def as_json_text(text: Column, field: str) -> Column:

@@ -74,3 +74,9 @@ def test_a_mistyped_field_is_null_and_leaves_the_others(spark):
     records = spark.createDataFrame([(message,) for message in messages], "msg_value string")
     decoded = decode_json(records, "n bigint, t string").collect()
     assert {row.msg_value: row[1:] for row in decoded} == messages
+
+
+def test_no_text_can_imitate_the_frame_that_it_is_parsed_in(spark):
+    endings = ['],"x":[1', '],"complete":true} junk', ",{}]}", ',{"n":', ",[", '],"body":[{}', ","]
+    records = spark.createDataFrame([(f'{{"n":1}}{it}',) for it in endings], "msg_value string")
+    assert {row[1:] for row in decode_json(records, "n bigint").collect()} == {(False, None)}
