@@ -1,17 +1,16 @@
 """Segments of users with a similar taste."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martline.operators.joins import look_up
+from martline.operators.ordering import with_position
 from martline.session import shuffle_partitions
 from martline.workspace import materialized
 
-MAX_DIMENSIONS = 128
-
 
 def taste_segments(purchases: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     """Cluster users by each category's share of their quantity, with k-means.
@@ -24,9 +23,7 @@ def taste_segments(purchases: DataFrame, segments: int = 8, seed: int = 1) -> Da
         .groupBy("user_id", "category_id")
         .agg(F.sum("quantity").alias("quantity"))
     )
-    # Profiles compress so well that, split by size, the iterations would run in too few tasks.
-    tasks = shuffle_partitions(purchases.sparkSession)
-    profiles = materialized(_profile_vectors(quantities).repartition(tasks, "user_id"))
+    profiles = _profile_vectors(quantities)
     if profiles.isEmpty():
         labelled = profiles.withColumn("segment", F.lit(0))
     else:
@@ -36,32 +33,27 @@ def taste_segments(purchases: DataFrame, segments: int = 8, seed: int = 1) -> Da
 
 
 def _profile_vectors(quantities: DataFrame) -> DataFrame:
-    """One sparse vector per user, of bounded length however many categories there are.
+    """One sparse vector per user, in which every category has a dimension of its own.
 
-    The categories with most buyers have a dimension each; any others share these by hash.
+    The vectors are written in the layout in which Spark stores them, and read back as vectors.
     """
-    by_buyers = quantities.groupBy("category_id").count().orderBy(F.desc("count"), "category_id")
-    leading = [row.category_id for row in by_buyers.limit(MAX_DIMENSIONS).collect()] or [""]
-    own_dimension = F.nullif(F.array_position(F.lit(leading), F.col("category_id")), F.lit(0))
-    shared_dimension = F.pmod(F.xxhash64("category_id"), F.lit(len(leading))) + 1
-    dimension = F.coalesce(own_dimension, shared_dimension)
-    shares = F.transform(
-        F.sequence(F.lit(1), F.lit(len(leading))),
-        lambda index: F.zeroifnull(F.try_element_at("quantities", index)) / F.col("total_quantity"),
-    )
-    dense = (
-        quantities.groupBy("user_id", dimension.cast("int").alias("dimension"))
-        .agg(F.sum("quantity").alias("quantity"))
+    bought = quantities.select("category_id").distinct()
+    categories = with_position(bought, ["category_id"], "place")
+    entries = F.sort_array(F.collect_list(F.expr("struct(int(place - 1) AS dimension, quantity)")))
+    vector = f"""struct(
+        0Y AS type, {categories.count()} AS size, entries.dimension AS indices,
+        transform(entries.quantity, quantity -> quantity / total_quantity) AS values
+    ) AS features"""
+    # Profiles compress so well that, split by size, the iterations would run in too few tasks.
+    profiles = (
+        look_up(quantities, categories, "category_id")
+        .repartition(shuffle_partitions(quantities.sparkSession), "user_id")
         .groupBy("user_id")
-        .agg(
-            F.sum("quantity").alias("total_quantity"),
-            F.expr("map_from_entries(collect_list(struct(dimension, quantity))) AS quantities"),
-        )
-        .select("user_id", "total_quantity", array_to_vector(shares).alias("shares"))
+        .agg(F.sum("quantity").alias("total_quantity"), entries.alias("entries"))
+        .selectExpr("user_id", "total_quantity", vector)
     )
-    sized = VectorSizeHint(inputCol="shares", size=len(leading), handleInvalid="optimistic")
-    compressor = VectorAssembler(inputCols=["shares"], outputCol="features")
-    return compressor.transform(sized.transform(dense)).drop("shares")
+    with_vectors = StructType(profiles.schema.fields[:2]).add("features", VectorUDT())
+    return materialized(profiles, read_as=with_vectors)
 
 
 def _with_distances(quantities: DataFrame, users: DataFrame) -> DataFrame:

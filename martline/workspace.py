@@ -10,6 +10,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martline.session import job_settings
 from martline.sinks.folders import Folder
@@ -36,7 +37,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/martline/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def materialized(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which lasts until the run ends.
 
     This cuts their lineage. Unlike ``checkpoint()`` it also gives Spark their true size; the
@@ -48,7 +49,7 @@ def materialized(rows: DataFrame) -> DataFrame:
     name = uuid.uuid4().hex
     rows.write.parquet(scratch / name)
     scratch.remove_at_exit(name)
-    return spark.read.schema(rows.schema).parquet(scratch / name)
+    return spark.read.schema(read_as or rows.schema).parquet(scratch / name)
 
 
 @contextmanager

@@ -78,11 +78,20 @@ def test_segments_explain_much_of_the_difference_in_taste(spark, large_tables):
     assert unexplained_share(spark, large_tables) < 0.75
 
 
-def test_distances_stay_exact_when_categories_share_dimensions(spark, awkward_tables, monkeypatch):
-    monkeypatch.setattr(segments, "MAX_DIMENSIONS", 2)
+def test_distances_are_exact_on_awkward_rows(spark, awkward_tables):
     assert unexplained_share(spark, awkward_tables) < 1
 
 
+def test_users_are_told_apart_by_the_rarest_of_many_categories(spark):
+    users = range(64)
+    common = [(f"u{user}", f"common {n}", 1) for user in users for n in range(150)]
+    rare = [(f"u{user}", f"rare {user % 32}", 1_000) for user in users]
+    layout = "user_id string, category_id string, quantity long"
+    rows = segments.taste_segments(spark.createDataFrame(common + rare, layout), 32).collect()
+    assert len({row.segment for row in rows}) == 32
+    assert max(row.distance for row in rows) < 1e-6
+
+
 def test_risk_ranks_later_chargebacks_high(spark, large_tables):
     scored = chargeback_risk_scores(spark, large_tables).select("risk", "charged_back").toPandas()
     bad = scored["charged_back"]
