@@ -48,27 +48,38 @@ def base_rates(rates: DataFrame, base_currency: int = BASE_CURRENCY) -> DataFram
 
 def all_rates_per_day(rates: DataFrame, base_currency: int = BASE_CURRENCY) -> DataFrame:
     """Day rates under which a transaction counts once for every rate row of its day."""
+    rate = F.col("rate")
+    exact_sum = F.when(F.count(_exact(rate)) == F.count(rate), F.sum(_exact(rate)))
     return (
         base_rates(rates, base_currency)
         .groupBy(*RATE_KEY)
-        .agg(F.sum(_exact(F.col("rate"))).alias("rate"), F.count("*").alias("rate_rows"))
+        .agg(
+            exact_sum.alias("rate"),
+            F.sum(rate.cast("double")).alias("float_rate"),
+            F.count("*").alias("rate_rows"),
+        )
     )
 
 
 def latest_rate_per_day(rates: DataFrame, base_currency: int = BASE_CURRENCY) -> DataFrame:
     """Day rates that keep only the last one published, and of several such the greatest."""
+    latest = F.max(F.struct("published_at", "rate"))["rate"]
     return (
         base_rates(rates, base_currency)
         .where(F.col("rate").isNotNull())
         .groupBy(*RATE_KEY)
-        .agg(_exact(F.max(F.struct("published_at", "rate"))["rate"]).alias("rate"))
+        .agg(_exact(latest).alias("rate"), latest.cast("double").alias("float_rate"))
         .withColumn("rate_rows", F.lit(1))
     )
 
 
 def _exact(rate: Column) -> Column:
-    """Decimal arithmetic keeps totals independent of the order in which rows are added."""
-    return rate.try_cast("decimal(24,12)")
+    """Decimal arithmetic keeps totals independent of the order in which rows are added.
+
+    This is null for a rate that is too large or too fine for it. The ``float_rate`` then applies.
+    """
+    decimal = rate.try_cast("decimal(18,6)")
+    return F.when(decimal == rate, decimal)
 
 
 def signed_amount() -> Column:
@@ -80,10 +91,20 @@ def signed_amount() -> Column:
 def in_base_currency(amount: Column, base_currency: int = BASE_CURRENCY) -> Column:
     """Convert an amount by the day rate joined to it. Null if a needed rate is missing."""
     unconverted = (amount * F.coalesce("rate_rows", F.lit(1))).cast("decimal(38,6)")
-    converted = (amount * F.col("rate")).cast("decimal(38,6)")
+    converted = F.try_multiply(amount, "rate").try_cast("decimal(38,6)")
     return F.when(F.col("currency_code") == base_currency, unconverted).otherwise(converted)
 
 
+def _converted(amount: Column, base_currency: int) -> tuple[Column, Column]:
+    """An amount in the base currency as a decimal or, only where that fails, as a double."""
+    exact = in_base_currency(amount, base_currency)
+    return exact, F.when(exact.isNull(), amount.cast("double") * F.col("float_rate"))
+
+
+def _added_up(exact: Column, inexact: Column) -> Column:
+    return F.coalesce(exact.cast("double") + inexact, exact.cast("double"), inexact)
+
+
 def joined_operation_key() -> Column:
     """An operation's three columns as one text, as the published figures have always used it."""
     return F.concat(*(F.col(name).cast("string") for name in OPERATION_KEY))
@@ -138,7 +159,7 @@ def priced_days(
 ) -> DataFrame:
     """Daily metrics from each day's and currency's unconverted ``amount`` and distinct counts."""
     priced = totals.join(day_rates, RATE_KEY, "left")
-    return _finished(priced, in_base_currency(F.col("amount"), base_currency), *report_key())
+    return _finished(priced, _added_up(*_converted(F.col("amount"), base_currency)), *report_key())
 
 
 def weekly_metrics(
@@ -162,8 +183,8 @@ def weekly_metrics(
         .agg(F.sum(signed_amount()).alias("amount"))
         .join(all_rates_per_day(rates, base_currency), RATE_KEY, "left")
     )
-    converted = in_base_currency(F.col("amount"), base_currency)
-    amounts = per_week(daily_amounts, F.sum(converted).alias("amount"))
+    sums = map(F.sum, _converted(F.col("amount"), base_currency))
+    amounts = per_week(daily_amounts, _added_up(*sums).alias("amount"))
     counts = per_week(rows, *_distinct_counts(joined_operation_key()))
     return _finished(counts.join(amounts, key), F.col("amount"), *key)
 
