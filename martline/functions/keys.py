@@ -1,4 +1,6 @@
-"""Surrogate keys."""
+"""Surrogate keys and row hashes."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +15,8 @@ def surrogate_key(table: str, *parts: Column) -> Column:
     """
     identity = F.concat_ws("|", F.lit(table), *(part.cast("string") for part in parts))
     return F.substring(F.sha2(identity, 256), 1, 32)
+
+
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash that, unlike ``xxhash64`` alone, also depends on which columns are null."""
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))

@@ -1,6 +1,7 @@
 """Cutting rows into oldest-first batches that never split the rows sharing a time."""
 
 import math
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,27 +16,37 @@ _MAX_BARS = 100_000
 
 
 def nth_oldest_time(rows: DataFrame, column: str, n: int) -> datetime | None:
-    """The time of the ``n``-th oldest row, of the newest if there are fewer, or None if empty.
+    """The time of the ``n``-th oldest row, of the newest if there are fewer, or None if empty."""
+    return next(batch_ends([rows], column, n), None)
 
-    ``orderBy().limit(n)`` would send ``n`` rows from every task to a single one. Counting rows
-    per hour, and then more finely within the one hour that matters, moves only counts.
+
+def batch_ends(spans: Iterable[DataFrame], column: str, limit: int) -> Iterator[datetime]:
+    """The last time of each batch of ``limit`` rows and their ties, over successive ``spans``.
+
+    ``orderBy().limit(n)`` would send ``n`` rows from every task to a single one. Counting rows per
+    hour, and more finely within an hour in which a batch ends, moves only counts. Each span and
+    each hour is counted at most once, and only when a batch reaches it.
     """
-    time = F.col(column)
-    return _nth_by_histogram(rows.where(time.isNotNull()), time, n, HOUR)
-
-
-def _nth_by_histogram(rows: DataFrame, time: Column, n: int, width: int) -> datetime | None:
-    bars = rows.groupBy(truncate(time, width)).agg(F.count("*"), F.min(time), F.max(time))
-    newest = None
-    for _, count, oldest, newest in sorted(bars.collect()):
-        if n < count and oldest < newest:
-            in_bar = rows.where(time.between(time_literal(oldest), time_literal(newest)))
-            finer = MICROSECOND if count <= _MAX_BARS else math.ceil(width / _MAX_BARS)
-            return _nth_by_histogram(in_bar, time, n, finer)
-        n -= count
-        if n <= 0:
-            break
-    return newest
+    time, needed = F.col(column), limit
+    for rows in spans:
+        bars = _histogram(rows.where(time.isNotNull()), time, HOUR)
+        while bars:
+            oldest, newest, count, width = bars.pop()
+            if needed < count and oldest < newest:
+                in_bar = rows.where(time.between(time_literal(oldest), time_literal(newest)))
+                finer = MICROSECOND if count <= _MAX_BARS else math.ceil(width / _MAX_BARS)
+                bars += _histogram(in_bar, time, finer)
+            elif (needed := needed - count) <= 0:
+                yield newest
+                needed = limit
+    if needed < limit:
+        yield newest
+
+
+def _histogram(rows: DataFrame, time: Column, width: int) -> list[tuple]:
+    """The oldest and newest time, the count and the width of each bar, newest bar first."""
+    bars = rows.groupBy(truncate(time, width)).agg(F.min(time), F.max(time), F.count("*"))
+    return sorted(((*bar[1:], width) for bar in bars.collect()), reverse=True)
 
 
 def plan_batches(rows: DataFrame, column: str, limit: int) -> DataFrame:

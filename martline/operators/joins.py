@@ -11,7 +11,7 @@ is joined in the ordinary way. Both then read their inputs twice, so cache an ex
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,25 +26,28 @@ PIECES_PER_TASK = 8
 # The least that is worth a piece of its own: rows in a stripe, and rows on each side of a tile.
 STRIPE_ROWS = 2_000
 TILE_SIDE = 256
-# 64-bit words in the filter of ``narrowed``. A million keys let about 1% of the others pass.
-FILTER_WORDS = 1 << 18
+# The most keys of a batch that are sent to a source as a filter, and that are broadcast as hashes.
+MAX_LISTED_KEYS = 1_000
+MAX_BROADCAST_KEYS = 5_000_000
 
 
 def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """``table`` with every row whose ``key`` occurs in ``batch``, and few of the others.
+    """``table`` without the rows whose ``key`` does not occur in ``batch``, where that pays.
 
-    A service joins small batches to large tables, which would be shuffled whole each time.
-    Here a Bloom filter of the batch's keys drops rows as they are scanned. The filter has at
-    most ``FILTER_WORDS`` rows whatever the size of the batch, so it can always be broadcast.
+    A service joins small batches to large tables, which would be shuffled whole each time. A few
+    keys become a filter that the source applies, so an empty batch reads nothing. More are
+    broadcast and drop rows as they are scanned. With yet more, ``table`` is returned as it is.
     """
     if fits_broadcast(table):
         return table
-    digest = f"xxhash64({key})"
-    word = F.expr(f"pmod({digest} >> 18, {FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"(1L << int(({digest} >> {skip}) & 63))" for skip in (0, 6, 12)))
-    words = batch.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    may_occur = (F.col("word") == word) & (F.col("bits").bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(words), may_occur, "left_semi")
+    keys = batch.select(key).dropna().distinct()
+    count = keys.count()
+    if count <= MAX_LISTED_KEYS:
+        return table.where(F.col(key).isin([value for (value,) in keys.collect()]))
+    if count > MAX_BROADCAST_KEYS:
+        return table
+    digests = keys.select(F.xxhash64(key).alias("wanted_key"))
+    return table.join(F.broadcast(digests), F.xxhash64(key) == F.col("wanted_key"), "left_semi")
 
 
 @contextmanager
@@ -53,11 +56,9 @@ def fetched_for(table: DataFrame, batch: DataFrame, key: str) -> Iterator[DataFr
 
     Its source is then read only once, and its measured size often lets the join broadcast it.
     """
-    if fits_broadcast(table):
-        yield table
-    else:
-        with cached(narrowed(table, batch, key), eager=True) as rows:
-            yield rows
+    concerned = narrowed(table, batch, key)
+    with nullcontext(table) if concerned is table else cached(concerned, eager=True) as rows:
+        yield rows
 
 
 def look_up(

@@ -1,19 +1,20 @@
 """Source tables: in a database, or as Parquet. Every ``read`` sees the table as it is then."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
-from itertools import pairwise
+from datetime import datetime, timedelta
+from itertools import chain, pairwise
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from martline.functions.times import time_literal
-from martline.operators.batching import nth_oldest_time
+from martline.functions.times import EPOCH, time_literal
+from martline.operators.batching import batch_ends
 
 DEFAULT_CONNECTIONS = 8
+SEARCH_SPANS = (timedelta(days=1), timedelta(days=32))
 
 
 @dataclass(frozen=True)
@@ -30,10 +31,16 @@ class ParquetTable:
         schema = StructType.fromDDL(self.schema)
         return self.spark.read.schema(schema).parquet(self.path).selectExpr(*schema.names)
 
-    def batch_end(self, column: str, after: datetime, limit: int) -> datetime | None:
-        """The greatest time among the ``limit`` oldest rows after ``after``, if there are any."""
-        newer = self.read().where(F.col(column) > time_literal(after))
-        return nth_oldest_time(newer, column, limit)
+    def batch_ends(self, column: str, after: datetime, limit: int) -> Iterator[datetime]:
+        """The last time of each batch of the ``limit`` oldest rows from ``after`` on.
+
+        The search widens step by step, so that for one batch most row groups are skipped.
+        """
+        time = F.col(column)
+        cuts = [after + min(span, datetime.max - after) for span in SEARCH_SPANS if after > EPOCH]
+        spans = (self.read_between(column, *bounds) for bounds in pairwise([after, *cuts]))
+        rest = self.read().where(time > time_literal(max([after, *cuts])))
+        return batch_ends(chain(spans, [rest]), column, limit)
 
     def read_between(self, column: str, after: datetime, until: datetime) -> DataFrame:
         """The rows whose time is later than ``after`` and not later than ``until``."""
@@ -53,7 +60,16 @@ class DatabaseTable:
     cheap_to_reread: ClassVar[bool] = False
 
     def read(self) -> DataFrame:
-        return self._load(self.name).to(StructType.fromDDL(self.schema))
+        """All rows. Unless the options say how, a numbered table is split evenly by its ``id``."""
+        schema = StructType.fromDDL(self.schema)
+        is_numbered = "id" in schema.names and schema["id"].dataType == LongType()
+        by_id = is_numbered and "partitionColumn" not in self.options
+        return self._load(self.name, self._id_ranges() if by_id else None).to(schema)
+
+    def batch_ends(self, column: str, after: datetime, limit: int) -> Iterator[datetime]:
+        """The last time of each batch of the ``limit`` oldest rows from ``after`` on."""
+        while after := self.batch_end(column, after, limit):
+            yield after
 
     def batch_end(self, column: str, after: datetime, limit: int) -> datetime | None:
         """The greatest time among the ``limit`` oldest rows after ``after``, if there are any.
@@ -73,7 +89,7 @@ class DatabaseTable:
         They come over ``numPartitions`` connections. These share the span from the oldest row
         on, as ``after`` may be decades ago.
         """
-        connections = int(self.options.get("numPartitions", DEFAULT_CONNECTIONS))
+        connections = self._connections
         oldest = min(self.batch_end(column, after, 1) or until, until)
         cuts = {oldest + (until - oldest) * part / connections for part in range(1, connections)}
         spans = [
@@ -82,6 +98,19 @@ class DatabaseTable:
         ]
         return self._load(self.name, spans).to(StructType.fromDDL(self.schema))
 
+    @property
+    def _connections(self) -> int:
+        return int(self.options.get("numPartitions", DEFAULT_CONNECTIONS))
+
+    def _id_ranges(self) -> list[str]:
+        """Conditions that cover every row, also one that is added while they are read."""
+        bounds = f"(SELECT MIN(id) AS low_id, MAX(id) AS high_id FROM {self.name}) bounds"
+        low, high = (int(bound or 0) for bound in self._load(bounds, ["1 = 1"]).first())
+        parts = self._connections
+        cuts = sorted({low + (high - low) * part // parts for part in range(1, max(parts, 2))})
+        inner = [f"id >= {start} AND id < {end}" for start, end in pairwise(cuts)]
+        return [f"id < {cuts[0]} OR id IS NULL", *inner, f"id >= {cuts[-1]}"]
+
     def _load(self, table: str, conditions: list[str] | None = None) -> DataFrame:
         """Read ``table`` in one task per condition, or else as the ``options`` partition it."""
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
