@@ -26,11 +26,11 @@ class DatabaseAppendTable:
     def append(self, rows: DataFrame, load: str) -> None:
         rows = rows.to(StructType.fromDDL(self.schema)).withColumn("load_name", F.lit(load))
         options = {"createTableColumnTypes": "load_name VARCHAR(100)", **self.options}
-        _insert(rows.limit(0), self.name, options)
+        insert(rows.limit(0), self.name, options)
         table = rows.sparkSession.read.format("jdbc").options(**options, dbtable=self.name).load()
         stored = table.where(F.col("load_name") == load).select(*self.key)
         same_row = [rows[name].eqNullSafe(stored[name]) for name in self.key]
-        _insert(rows.join(stored, same_row, "left_anti"), self.name, options)
+        insert(rows.join(stored, same_row, "left_anti"), self.name, options)
 
 
 def upsert(rows: DataFrame, table: str, key: Sequence[str], options: Mapping[str, str]) -> None:
@@ -40,13 +40,13 @@ def upsert(rows: DataFrame, table: str, key: Sequence[str], options: Mapping[str
     statement. Rows of ``table`` with other keys stay as they are.
     """
     spark, incoming = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
-    _insert(rows.limit(0), table, options)
-    _insert(rows.limit(0), incoming, options)
+    insert(rows.limit(0), table, options)
+    insert(rows.limit(0), incoming, options)
     try:
-        _insert(rows, incoming, options)
-        _execute(spark, _merge_statement(table, incoming, rows.columns, key), options)
+        insert(rows, incoming, options)
+        execute(spark, _merge_statement(table, incoming, rows.columns, key), options)
     finally:
-        _execute(spark, f"DROP TABLE {incoming}", options)
+        execute(spark, f"DROP TABLE {incoming}", options)
 
 
 def _merge_statement(table: str, incoming: str, columns: Sequence[str], key: Sequence[str]) -> str:
@@ -61,11 +61,13 @@ def _merge_statement(table: str, incoming: str, columns: Sequence[str], key: Seq
     )
 
 
-def _insert(rows: DataFrame, table: str, options: Mapping[str, str]) -> None:
+def insert(rows: DataFrame, table: str, options: Mapping[str, str]) -> None:
+    """Add ``rows``. Each task commits its own, so a stop can leave some of them behind."""
     rows.write.format("jdbc").options(**options, dbtable=table).mode("append").save()
 
 
-def _execute(spark: SparkSession, statement: str, options: Mapping[str, str]) -> None:
+def execute(spark: SparkSession, statement: str, options: Mapping[str, str]) -> None:
+    """Run one statement in the database."""
     java = spark._jvm.java
     properties = java.util.Properties()
     for name, value in options.items():

@@ -69,10 +69,13 @@ class Folder:
         reader = self._spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(self / name for name in names)).selectExpr(*schema.names)
 
-    def write_hidden(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def write_hidden(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int | None = None
+    ) -> str:
         """Write ``rows`` to a new entry that readers ignore, and return its name."""
         name = f"_pending-{uuid.uuid4().hex}"
-        writer = rows.write.options(**WRITE_OPTIONS)
+        bound = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        writer = rows.write.options(**WRITE_OPTIONS, **bound)
         writer.parquet(self / name, partitionBy=list(partition_by) or None)
         return name
 

@@ -3,7 +3,8 @@
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martline.operators.joins import narrowed
@@ -82,9 +83,9 @@ class KeyedTable:
                 self._add_load(f"{written}/{name}", partition_value(name))
         self._folder.remove(written)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, load: str = "replacement") -> None:
         """Make ``rows`` the whole table. Readers see the earlier content until it is done."""
-        everything = _Part(1, _next_number(self._parts()), "replacement")
+        everything = _Part(1, _next_number(self._parts()), load)
         self._show(self._write(self._fold(rows)), everything)
 
     def loads(self) -> set[str]:
@@ -96,10 +97,22 @@ class KeyedTable:
         parts = self._parts_before(before)
         return self._combined(self._scan(parts), parts)
 
-    def read_for(self, batch: DataFrame, key: str, before: str) -> DataFrame:
-        """Like ``read``, but rows may be left out if ``batch`` lacks their value of ``key``."""
+    def read_for(
+        self, batch: DataFrame, key: str, before: str | None = None, where: Column | str = "true"
+    ) -> DataFrame:
+        """Like ``read``, but rows may be left out if ``batch`` lacks their value of ``key``.
+
+        Only the stored changes that meet ``where`` are folded, which lets old files be skipped.
+        """
         parts = self._parts_before(before)
-        return self._combined(narrowed(self._scan(parts), batch, key), parts)
+        return self._combined(narrowed(self._scan(parts).where(where), batch, key), parts)
+
+    def latest_of(self, load: str, key: Sequence[str]) -> DataFrame:
+        """The keys that a merged load touched, with the values of their last ``msg_seq``."""
+        changed = self.changes(load)
+        since = F.col("msg_seq") >= F.lit(changed.agg(F.min("msg_seq")).first()[0])
+        rows = self.read_for(changed, key[0], where=since)
+        return rows.join(changed.select(*key), list(key), "left_semi")
 
     def changes(self, load: str) -> DataFrame:
         """What one merged load brought, one row per key."""

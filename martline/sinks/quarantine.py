@@ -15,7 +15,9 @@ class Quarantine:
 
     def add(self, messages: DataFrame, load: str) -> None:
         """Set aside those of the ``messages`` that have a ``reason``, once per load."""
-        self._table.append(messages.where("reason IS NOT NULL"), load)
+        unusable = messages.where("reason IS NOT NULL")
+        if not unusable.isEmpty():
+            self._table.append(unusable, load)
 
     def read(self) -> DataFrame:
         return self._table.read()

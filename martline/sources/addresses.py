@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from martline.schemas import SOURCE_TABLES, TOPIC_RECORD
 from martline.sinks.append import AppendTable
 from martline.sinks.database import DatabaseAppendTable, upsert
+from martline.sinks.external import (
+    DatabaseTarget,
+    GrowingFolder,
+    GrowingTarget,
+    KeyedFolder,
+    KeyedTarget,
+)
 from martline.sources.tables import DatabaseTable, ParquetTable, Table
 from martline.sources.topics import FolderTopic, KafkaTopic, Topic
 
@@ -56,6 +63,20 @@ class AddressBook:
             return DatabaseAppendTable(name, schema, key, self._options(address))
         return AppendTable(self.spark, address, schema)
 
+    def keyed_target(self, address: str, schema: str) -> KeyedTarget:
+        """A caller's table to keep current by key, or a folder that stands in for one."""
+        kind, _, name = address.partition(":")
+        if kind == "jdbc":
+            return DatabaseTarget(self.spark, name, schema, self._options(address))
+        return KeyedFolder(self.spark, address, schema)
+
+    def growing_target(self, address: str, schema: str) -> GrowingTarget:
+        """A caller's table to insert into, or a folder that stands in for one."""
+        kind, _, name = address.partition(":")
+        if kind == "jdbc":
+            return DatabaseTarget(self.spark, name, schema, self._options(address))
+        return GrowingFolder(self.spark, address, schema)
+
     def save(self, rows: DataFrame, address: str, key: Sequence[str] = ()) -> None:
         """Upsert ``rows`` by ``key`` into a database table, or write them to a new folder."""
         kind, _, name = address.partition(":")

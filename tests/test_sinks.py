@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martline.sinks import keyed
 from martline.sinks.append import AppendTable
 from martline.sinks.keyed import KeyedTable
+from martline.sinks.quarantine import QUARANTINE_SCHEMA, Quarantine
 from martline.sinks.replacing import DailyTable, Snapshot
 from tests.support import bag, stop_after, stored_files
 
@@ -137,3 +138,9 @@ def test_only_the_covered_days_are_replaced(spark, rows, warehouse):
     assert bag(table.read()) == bag([("a", 1, DAYS[0]), ("x", 2, DAYS[1])])
     assert table.days() == DAYS[:2]
     assert first_day <= stored_files(warehouse)
+
+
+def test_a_batch_without_faults_leaves_nothing_in_the_quarantine(spark, warehouse):
+    sound = spark.createDataFrame([(1, None, None, None)], QUARANTINE_SCHEMA)
+    Quarantine(spark, warehouse, "offer").add(sound, "load")
+    assert not Path(warehouse).exists()
