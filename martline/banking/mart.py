@@ -1,8 +1,7 @@
 """The stored mart of daily metrics."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,8 @@ from martline.banking.metrics import BASE_CURRENCY, daily_metrics, report_key, s
 from martline.functions.rules import first_that_applies
 from martline.functions.times import time_literal
 from martline.session import shuffle_partitions
-from martline.sinks.replacing import DailyTable
+from martline.sinks.external import KeyedTarget
+from martline.sinks.replacing import DailyTable, Snapshot
 from martline.workspace import materialized, write_all
 
 FIRST_RUN_DATE = date(2022, 10, 2)
@@ -21,22 +21,30 @@ MART_SCHEMA = """
     date_update date, currency_from bigint, amount_total double, cnt_transactions bigint,
     avg_transactions_per_account double, cnt_accounts_make_transactions bigint
 """
+FORMULA_SCHEMA = "corrected boolean, base_currency bigint"
+DEFAULT_FORMULA = {"corrected": False, "base_currency": BASE_CURRENCY}
 
 
 class MetricsMart:
     """The daily metrics under ``warehouse``, and beside them the groups that broke a constraint.
 
-    ``corrected`` and ``base_currency`` are those of ``daily_metrics``.
+    ``corrected`` and ``base_currency`` are those of ``daily_metrics``. They are stored with the
+    mart, and one that is not given stays as it was, so all dates follow one formula. The caller's
+    ``target``, if there is one, is given every accepted row too.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         warehouse: str,
-        corrected: bool = False,
-        base_currency: int = BASE_CURRENCY,
+        corrected: bool | None = None,
+        base_currency: int | None = None,
+        target: KeyedTarget | None = None,
     ):
-        self._metrics = partial(daily_metrics, corrected=corrected, base_currency=base_currency)
+        self._target = target
+        self._saved_formula = Snapshot(spark, f"{warehouse}/global_metrics_formula", FORMULA_SCHEMA)
+        chosen = {"corrected": corrected, "base_currency": base_currency}
+        self._chosen = {name: value for name, value in chosen.items() if value is not None}
         path, layout = f"{warehouse}/global_metrics", ("date_update", ["currency_from"])
         self.accepted = DailyTable(spark, path, MART_SCHEMA, *layout)
         self.rejects = DailyTable(spark, f"{path}_rej", f"{MART_SCHEMA}, reason string", *layout)
@@ -49,44 +57,64 @@ class MetricsMart:
         last: date = date.max,
     ) -> None:
         """Compute the run dates ``first`` to ``last`` in one pass and replace exactly those."""
-        metrics = self._metrics(for_run_dates(transactions, first, last), rates)
-        self._replace(metrics, lambda day: first <= day <= last)
+        span = for_run_dates(transactions, first, last)
+        self._replace(span, rates, lambda day: first <= day <= last)
+
+    def load_dates(
+        self, transactions: DataFrame, rates: DataFrame, dates: Collection[date]
+    ) -> None:
+        """Compute some run dates in one pass and replace exactly those."""
+        days = [day - timedelta(days=1) for day in dates]
+        span = for_run_dates(transactions, min(dates), max(dates))
+        day = F.col("data_day" if "data_day" in span.columns else "transaction_dt").cast("date")
+        self._replace(span.where(day.isin(days)), rates, lambda day: day in dates)
 
     def restate(self, transactions: DataFrame, rates: DataFrame, late: DataFrame) -> DataFrame:
         """Recompute only the dates that the ``late`` rows, which ``transactions`` include, touch.
 
         Returns for each date and currency with late rows its figures before and after.
         """
-
-        def figures(when: str) -> DataFrame:
-            return self.read_all().selectExpr(
-                *MART_KEY,
-                f"amount_total AS amount_{when}",
-                f"cnt_accounts_make_transactions AS accounts_{when}",
-            )
-
         touched = settled(late).groupBy(*report_key()).agg(F.count("*").alias("late_rows"))
-        before = materialized(touched.join(figures("before"), MART_KEY, "left"))
+        before = materialized(touched.join(self.figures("before"), MART_KEY, "left"))
         dates = {row.date_update for row in before.select("date_update").distinct().collect()}
         if dates:
-            run_date = F.date_add(F.col("transaction_dt").cast("date"), 1)
-            span = for_run_dates(transactions, min(dates), max(dates))
-            affected = span.where(run_date.isin(dates))
-            self._replace(self._metrics(affected, rates), lambda day: day in dates)
+            self.load_dates(transactions, rates, dates)
         accounts = ["accounts_before", "accounts_after"]
         return (
-            before.join(figures("after"), MART_KEY, "left")
+            before.join(self.figures("after"), MART_KEY, "left")
             .fillna(0, accounts)
             .select(*MART_KEY, "late_rows", "amount_before", "amount_after", *accounts)
         )
 
+    def figures(self, when: str, dates: Collection[date] | None = None) -> DataFrame:
+        """``amount_<when>`` and ``accounts_<when>`` of all groups, or of those of some dates."""
+        is_wanted = F.lit(True) if dates is None else F.col("date_update").isin(list(dates))
+        amount, accounts = F.col("amount_total"), F.col("cnt_accounts_make_transactions")
+        named = [amount.alias(f"amount_{when}"), accounts.alias(f"accounts_{when}")]
+        return self.read_all().where(is_wanted).select(*MART_KEY, *named)
+
     def read_all(self) -> DataFrame:
         """Every computed group, with ``accepted`` saying which of the two tables holds it."""
         accepted = self.accepted.read().withColumn("accepted", F.lit(True))
         rejected = self.rejects.read().drop("reason").withColumn("accepted", F.lit(False))
         return accepted.union(rejected)
 
-    def _replace(self, metrics: DataFrame, covers: Callable[[date], bool]) -> None:
+    def _formula_for(self, covers: Callable[[date], bool]) -> dict:
+        """The formula of a load. It can differ from the stored one only if no date stays."""
+        stored = self._saved_formula
+        published = stored.read().first().asDict() if stored.exists() else DEFAULT_FORMULA
+        formula = published | self._chosen
+        if formula != published:
+            if not all(map(covers, self.accepted.days() + self.rejects.days())):
+                raise ValueError(f"The mart follows {published}. Load all dates to change that.")
+            row = [F.lit(value).alias(name) for name, value in formula.items()]
+            stored.replace(stored.read().sparkSession.range(1, numPartitions=1).select(*row))
+        return formula
+
+    def _replace(
+        self, transactions: DataFrame, rates: DataFrame, covers: Callable[[date], bool]
+    ) -> None:
+        metrics = daily_metrics(transactions, rates, **self._formula_for(covers))
         reason = first_that_applies(
             {
                 "no_amount": F.col("amount_total").isNull(),
@@ -101,6 +129,9 @@ class MetricsMart:
             lambda: self.accepted.replace(judged.where(F.col("reason").isNull()), covers),
             lambda: self.rejects.replace(judged.where(F.col("reason").isNotNull()), covers),
         )
+        if self._target:
+            is_new = F.col("date_update").isin(list(filter(covers, self.accepted.days())))
+            self._target.upsert(self.accepted.read().where(is_new), MART_KEY)
 
 
 def for_run_dates(transactions: DataFrame, first: date, last: date) -> DataFrame:

@@ -4,7 +4,9 @@ Each function takes the session and that folder, stores its outputs in a new fol
 workspace and returns the result.
 """
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +73,23 @@ def staging_catch_up(spark: SparkSession, folder: str, limit: int = BULK_LIMIT)
     return received(RATES).union(received(TRANSACTIONS))
 
 
+def staging_compaction(
+    spark: SparkSession,
+    folder: str,
+    run_dates: Sequence[date] = (date(2023, 1, 15), date(2024, 1, 15)),
+    loads: int = 3,
+) -> DataFrame:
+    """Stage both sources in a few loads, compact them on each date and report the periods."""
+    data, staging = Dataset(spark, folder), StagingArea(spark, new_folder(spark, "bank"))
+    for feed, name in SOURCES.items():
+        staging.load_backlog(feed, data.table(name), data.read(name).count() // loads + 1)
+    reports = []
+    for run_date in run_dates:
+        staging.compact(run_date)
+        reports.append(staging.period_report().select(F.lit(run_date).alias("run_date"), "*"))
+    return reduce(DataFrame.union, reports)
+
+
 def _bulk_loaded(spark: SparkSession, folder: str, feed: Feed) -> StagingArea:
     lines = Dataset(spark, folder).read("staging_csv_lines").where(F.col("dest_table") == feed.name)
     staging = StagingArea(spark, new_folder(spark, "bank"))

@@ -358,3 +358,23 @@ JUDGED_RATE_LINES = f"""
             AND regexp_full_match(f[4], '(-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?)?')
     ) USING (line_id)
 """
+
+COMPACTED_PERIODS = f"""
+    SELECT run_date, dest_table, date_trunc(grain, taken_at)::DATE AS period_start, grain,
+        count(*) AS stored_rows, date_trunc('millisecond', min(taken_at)) AS first_dt,
+        date_trunc('millisecond', max(taken_at)) AS last_dt
+    FROM (
+        SELECT *,
+            CASE WHEN year(run_date) - year(taken_at) >= 2 THEN 'year'
+                WHEN date_diff('month', date_trunc('month', taken_at), run_date) >= 3 THEN 'month'
+                ELSE 'day'
+            END AS grain
+        FROM (
+            SELECT 'currencies' AS dest_table, date_update AS taken_at
+            FROM currency_rates WHERE {_VALID_RATE}
+            UNION ALL
+            SELECT 'transactions', transaction_dt FROM bank_transactions WHERE {VALID_TRANSACTION}),
+            (SELECT unnest([DATE '2023-01-15', DATE '2024-01-15']) AS run_date)
+        WHERE taken_at > '1970-01-01')
+    GROUP BY ALL
+"""

@@ -4,21 +4,26 @@ import logging
 import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
+from functools import partial
+from itertools import starmap, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martline.banking.feeds import FEEDS, RATES, TRANSACTIONS, Feed
 from martline.banking.marks import SettingsTable
 from martline.banking.validation import check_lines, check_rows, csv_line
-from martline.functions.times import EPOCH
+from martline.functions.times import EPOCH, MILLISECOND, truncate
+from martline.operators.differences import lacking, unequal_days
 from martline.operators.sizing import packed_by_day, spread
 from martline.session import shuffle_partitions
 from martline.sinks.append import AppendTable
+from martline.sinks.periods import CompactingTable
 from martline.sources.tables import Table
 from martline.workspace import cached, materialized, side_by_side
 
@@ -68,10 +73,11 @@ class StagingArea:
         self._path = f"{warehouse}/staging"
         self.settings = SettingsTable(spark, f"{self._path}/srv_wf_settings", initial_settings)
 
-    def staged(self, feed: Feed) -> AppendTable:
+    def staged(self, feed: Feed) -> CompactingTable:
         """The accepted rows, split by ``data_day``. ``line_id`` is set for rows from CSV."""
         schema = f"line_id bigint, {feed.schema}, data_day date"
-        return AppendTable(self._spark, f"{self._path}/{feed.name}", schema, ["data_day"])
+        path = f"{self._path}/{feed.name}"
+        return CompactingTable(self._spark, path, schema, "data_day", feed.order)
 
     def rejects(self, feed: Feed) -> AppendTable:
         """The refused rows with their fault, their CSV form and the values that could be read."""
@@ -81,7 +87,9 @@ class StagingArea:
 
     def staged_since(self, feed: Feed, first_day: date) -> DataFrame:
         """The accepted rows from ``first_day`` on. Older increments are not even listed."""
-        return _since(self.staged(feed), first_day)
+        staged = self.staged(feed)
+        rows = staged.read_with_periods(_reaching(staged.loose_loads(), first_day), first_day)
+        return rows.where(F.col("data_day") >= first_day)
 
     def taken(self, feed: Feed, *columns: str, loads: Sequence[str] | None = None) -> DataFrame:
         """Some ``columns`` of staged and rejected rows alike, and whether each was ``accepted``."""
@@ -98,26 +106,11 @@ class StagingArea:
         with its own bounds, so nothing is staged twice or skipped even if the source or the
         limit has changed. Returns None, and writes nothing, if there are no new rows.
         """
-        after, limit = self.settings.mark(feed.workflow_key), limit or feed.batch_limit
-        prefix = Increment.load_prefix(after)
-        if begun := self.staged(feed).loads(prefix) + self.rejects(feed).loads(prefix):
-            until = Increment.end_of(begun[0])
-        else:
-            until = source.batch_end(feed.time_column, after, limit)
-        if until is None:
-            log.info("%s: found 0 rows after %s", feed.name, after)
-            return None
-        increment = Increment(after, until)
-        rows = source.read_between(feed.time_column, after, until).select(*feed.columns)
-        reread = source.cheap_to_reread and limit > MAX_CACHED_ROWS
-        with nullcontext() if reread else cached(rows):
-            found = self._store(feed, check_rows(rows, feed), increment.load)
-        self.settings.save({feed.workflow_key: until})
-        return replace(increment, rows_found=found)
+        return next(self._increments(feed, source, limit or feed.batch_limit), None)
 
     def load_backlog(self, feed: Feed, source: Table, limit: int = BULK_LIMIT) -> None:
         """Load increments until one is not full, so that a source that keeps growing ends too."""
-        while increment := self.load_increment(feed, source, limit):
+        for increment in self._increments(feed, source, limit):
             if increment.rows_found < limit:
                 break
 
@@ -144,36 +137,93 @@ class StagingArea:
 
         Afterwards all tables exist, even if there was nothing to load.
         """
-        while self.load_next(rates, transactions, rate_limit, transaction_limit):
+        feeds = (RATES, rates, rate_limit), (TRANSACTIONS, transactions, transaction_limit)
+        while list(zip_longest(*starmap(self._increments, feeds))):
             pass
         for feed in FEEDS:
             self.staged(feed).create()
             self.rejects(feed).create()
         self.settings.create()
 
-    def load_missed(self, feed: Feed, source: Table, first_day: date = EPOCH.date()) -> str:
+    def load_missed(self, feed: Feed, source: Table, first_day: date = EPOCH.date()) -> str | None:
         """Stage the rows from ``first_day`` on that reached the source after the mark had passed.
 
         They are the source's rows up to the mark less those already taken, copy for copy, so
-        the job can be repeated or stopped at any point. Returns the name of the load.
+        the job can be repeated or stopped at any point. Only the days whose checksums differ are
+        compared row by row. Returns the name of the load, or None if nothing was missed.
         """
-        after = max(EPOCH, datetime.combine(first_day, time()) - timedelta(microseconds=1))
-        mark = self.settings.mark(feed.workflow_key)
-        accepted, rejected = (
-            _since(table, first_day).where("line_id IS NULL").select(*feed.columns)
-            for table in (self.staged(feed), self.rejects(feed))
+        tick = timedelta(microseconds=1)
+        after = max(EPOCH, datetime.combine(first_day, time()) - tick)
+        mark, rejects = self.settings.mark(feed.workflow_key), self.rejects(feed)
+        day = F.col(feed.time_column).cast("date")
+        taken = self.staged_since(feed, first_day).unionByName(
+            rejects.read(_reaching(rejects.loads(), first_day)), allowMissingColumns=True
         )
-        due = feed.at_stored_precision(source.read_between(feed.time_column, after, mark))
-        missed = materialized(due.select(*feed.columns).exceptAll(accepted.union(rejected)))
+        taken = taken.where(F.col("line_id").isNull() & (F.col("data_day") >= first_day))
+
+        def due(after: datetime, until: datetime) -> DataFrame:
+            rows = source.read_between(feed.time_column, after, until).select(*feed.columns)
+            return feed.at_stored_precision(rows).to(StructType.fromDDL(feed.schema))
+
+        days = unequal_days(due(after, mark), taken, day)
+        if not days:
+            return None
+        after = max(after, datetime.combine(days[0], time.min) - tick)
+        suspect = due(after, min(mark, datetime.combine(days[-1], time.max))).where(day.isin(days))
+        missed = materialized(lacking(suspect, taken.where(F.col("data_day").isin(days))))
+        if missed.isEmpty():
+            return None
         load = MISSED_LOAD_PREFIX + uuid.uuid4().hex
-        self._store(feed, check_rows(missed, feed), load)
+        self.load_rows(feed, missed, load)
         return load
 
+    def compact(self, run_date: date) -> None:
+        """Merge the loads of both tables into days, months and years, by their age on a date."""
+        side_by_side(self._spark, *(partial(self.staged(it).compact, run_date) for it in FEEDS))
+
+    def period_report(self) -> DataFrame:
+        """The number of rows, and their first and last time, in each compacted period."""
+        rates, transactions = (
+            self.staged(feed)
+            .read_by_period()
+            .groupBy(F.lit(feed.name).alias("dest_table"), "period_start", "grain")
+            .agg(
+                F.count("*").alias("stored_rows"),
+                truncate(F.min(feed.time_column), MILLISECOND).alias("first_dt"),
+                truncate(F.max(feed.time_column), MILLISECOND).alias("last_dt"),
+            )
+            for feed in FEEDS
+        )
+        return rates.union(transactions)
+
+    def load_rows(self, feed: Feed, rows: DataFrame, load: str) -> None:
+        """Check and stage typed ``rows`` under the name ``load``, whatever the mark."""
+        self._store(feed, check_rows(rows.select(*feed.columns), feed), load)
+
     def load_csv(self, feed: Feed, lines: DataFrame, load: str) -> None:
         """Bulk load ``lines`` (``line_id``, ``csv_line``). A bad line never stops the load."""
         with cached(check_lines(spread(lines, "line_id"), feed)) as checked:
             self._store(feed, checked, load)
 
+    def _increments(self, feed: Feed, source: Table, limit: int) -> Iterator[Increment]:
+        """Load one increment for each that is asked for. The backlog is searched only once."""
+        prefix = Increment.load_prefix(self.settings.mark(feed.workflow_key))
+        if begun := self.staged(feed).loads(prefix) + self.rejects(feed).loads(prefix):
+            yield self._load_until(Increment.end_of(begun[0]), feed, source, limit)
+        mark = self.settings.mark(feed.workflow_key)
+        for until in source.batch_ends(feed.time_column, mark, limit):
+            yield self._load_until(until, feed, source, limit)
+        log.info("%s: found 0 rows after %s", feed.name, self.settings.mark(feed.workflow_key))
+
+    def _load_until(self, until: datetime, feed: Feed, source: Table, limit: int) -> Increment:
+        increment = Increment(self.settings.mark(feed.workflow_key), until)
+        rows = source.read_between(feed.time_column, increment.after, until).select(*feed.columns)
+        reread = source.cheap_to_reread and limit > MAX_CACHED_ROWS
+        with nullcontext() if reread else cached(rows):
+            found = self._store(feed, check_rows(rows, feed), increment.load)
+        self.settings.save({feed.workflow_key: until})
+        return replace(increment, rows_found=found)
+
     def _store(self, feed: Feed, checked: DataFrame, load: str) -> int:
         """Write the rows with a ``reason`` to the rejects, the others to staging; count all.
 
@@ -202,9 +252,8 @@ class StagingArea:
         return found
 
 
-def _since(table: AppendTable, first_day: date) -> DataFrame:
-    loads = [load for load in table.loads() if Increment.end_of(load).date() >= first_day]
-    return table.read(loads).where(F.col("data_day") >= first_day)
+def _reaching(loads: Sequence[str], first_day: date) -> list[str]:
+    return [load for load in loads if Increment.end_of(load).date() >= first_day]
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from martline.banking.mart import MetricsMart
 from martline.banking.staging import StagingArea
 from martline.counters import queries as counters
 from martline.counters.marts import MARTS
-from martline.counters.service import order_totals_table
+from martline.counters.service import order_totals
 from martline.offers import queries as offers
 from martline.offers import service as offer_service
 from martline.offers.pushes import SentPushes
@@ -26,6 +26,7 @@ from martline.plans.bank_flow import restatements_table
 from martline.sinks.quarantine import Quarantine
 from martline.vault import queries as vault
 from martline.vault.store import Vault
+from martline.vault.takeover import refused_rows
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -48,8 +49,7 @@ def stored_tables(spark: SparkSession, warehouse: str) -> dict[str, Callable[[],
         "order_intake_hourly": order_service.hourly_intake_table(spark, warehouse),
         "order_quarantine": OrderQuarantine(spark, warehouse),
         "vault_quarantine": Quarantine(spark, warehouse, "vault"),
-        **{counted.name: counted.table(spark, warehouse) for counted in MARTS},
-        "user_product_totals": order_totals_table(spark, warehouse),
+        "takeover_quarantine": refused_rows(spark, warehouse),
         "counter_quarantine": Quarantine(spark, warehouse, "counter"),
         **{feed.name: staging.staged(feed) for feed in FEEDS},
         **{f"{feed.name}_rej": staging.rejects(feed) for feed in FEEDS},
@@ -64,6 +64,9 @@ def stored_tables(spark: SparkSession, warehouse: str) -> dict[str, Callable[[],
     return {
         **{name: table.read for name, table in tables.items()},
         **{table.name: partial(stored_vault.read, table) for table in stored_vault.stored},
+        **{it.name: partial(it.read, spark, warehouse) for it in MARTS},
+        **{f"{it.name}_overflow": partial(it.overflowing, spark, warehouse) for it in MARTS},
+        "user_product_totals": partial(order_totals, spark, warehouse),
     }
 
 

@@ -14,27 +14,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martline.banking import streams as bank_streams
 from martline.banking.feeds import FEEDS, RATES, TRANSACTIONS
-from martline.banking.mart import FIRST_RUN_DATE, MetricsMart
-from martline.banking.metrics import BASE_CURRENCY
+from martline.banking.mart import FIRST_RUN_DATE, MART_SCHEMA, MetricsMart
 from martline.banking.staging import StagingArea, export_csv, read_csv_lines
 from martline.catalog import QUERIES, query_warehouse
 from martline.counters import service as counters
-from martline.counters.daily import merge_by_day
+from martline.counters.daily import merge_by_day, rebuild
 from martline.counters.marts import MARTS, decode_keyed, order_entries
 from martline.offers import messages as offer_messages
 from martline.offers import service as offers
+from martline.offers.backfill import backfill_feedback
 from martline.offers.subscribers import distinct_subscriptions
-from martline.offers.triggers import FEEDBACK_SCHEMA, TRIGGER_KEY
+from martline.offers.triggers import FEEDBACK_SCHEMA, PLAIN_FEEDBACK_SCHEMA, TRIGGER_KEY
+from martline.operators.decoding import usable
 from martline.orders import service as orders
+from martline.orders.messages import PLAIN_EVENT_SCHEMA
 from martline.orders.quarantine import OrderQuarantine
-from martline.plans.bank_flow import load_run_dates, repair_late_transactions, run_bank_flow
+from martline.plans import bank_flow as bank
 from martline.plans.order_chain import OrderChain
 from martline.session import build_session
 from martline.sources.addresses import AddressBook
 from martline.sources.tables import Table
 from martline.sources.topics import without_resent
 from martline.streaming.service import Pace
+from martline.vault.fallback import add_missed_lines
+from martline.vault.messages import decode_enriched, product_lines
+from martline.vault.reports import integrity_report
 from martline.vault.service import start_vault_service
+from martline.vault.store import Vault
+from martline.vault.takeover import DUMP_TABLES, VaultDump, take_over
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
@@ -71,8 +78,21 @@ OPTIONS = {
     "first": {"type": date.fromisoformat, "default": FIRST_RUN_DATE, "help": "first run date"},
     "last": {"type": date.fromisoformat, "default": date.max, "help": "last run date"},
     "run-date": {"type": date.fromisoformat, "help": "compute only this date"},
-    "corrected": {"action": "store_true", "help": "use one rate per day and a three-part key"},
-    "base-currency": {"type": int, "default": BASE_CURRENCY, "help": "default: %(default)s"},
+    "corrected": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "use one rate per day and a three-part key (default: as the mart has it)",
+    },
+    "base-currency": {"type": int, "help": "default: as the mart has it, at first 420"},
+    "settings": {"help": "existing settings table whose marks to start from"},
+    "as-of": {"required": True, "type": date.fromisoformat, "help": "date by which rows age"},
+    "hubs": {"required": True, "help": "table of the existing vault's hub rows"},
+    "links": {"required": True, "help": "table of its link rows"},
+    "satellites": {"required": True, "help": "table of its satellite rows"},
+    "existing": {"required": True, "help": "existing feedback table of eleven columns"},
+    "events-to": {"help": "your table of order events, to keep current"},
+    "products-to": {"help": "your table of user-product counters, to keep current"},
+    "categories-to": {"help": "your table of user-category counters, to keep current"},
+    "metrics-to": {"help": "your table of daily metrics, to keep current"},
     "name": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": "see list-queries"},
     "tables": {"required": True, "help": "folder of exported tables"},
     "statement": {"required": True, "help": "Spark SQL over the stored tables"},
@@ -85,6 +105,7 @@ Command = Callable[[AddressBook, Namespace], None]
 COMMANDS: dict[Command, Sequence[str]] = {}
 PACE = ("batch-bound", "interval", "drain")
 RESULT = ("to", "key")
+BANK = ("rates", "transactions", "warehouse")
 TRIGGERING = ("feedback", "clock", "push-once", "latest-only")
 
 
@@ -122,6 +143,10 @@ def _bank_sources(book: AddressBook, args: Namespace) -> tuple[Table, Table]:
     return rates, book.table(args.transactions, "bank_transactions")
 
 
+def _settings(book: AddressBook, args: Namespace) -> DataFrame | None:
+    return book.table(args.settings, "srv_wf_settings").read() if args.settings else None
+
+
 def _present(rows: DataFrame, book: AddressBook, args: Namespace) -> None:
     if args.to:
         book.save(rows, args.to, args.key)
@@ -162,6 +187,19 @@ def trigger_offers(book: AddressBook, args: Namespace) -> None:
     _wait(service)
 
 
+@command("source", "subscribers", "existing", "clock")
+def backfill_triggers(book: AddressBook, args: Namespace) -> None:
+    """Append to an existing feedback table the triggers of a fixed --clock that it lacks."""
+    if not args.clock.isdigit():
+        raise ValueError("A backfill needs --clock in epoch seconds")
+    backfill_feedback(
+        book.topic(args.source, "offer_messages").read(),
+        book.table(args.subscribers, "subscribers_restaurants").read(),
+        book.growing_target(args.existing, PLAIN_FEEDBACK_SCHEMA),
+        int(args.clock),
+    )
+
+
 @command("source", "warehouse", "format", "path", *PACE)
 def inspect_offers(book: AddressBook, args: Namespace) -> None:
     """Show or store every offer record, decoded beside its raw text."""
@@ -177,12 +215,13 @@ def list_subscribers(book: AddressBook, args: Namespace) -> None:
     _present(distinct_subscriptions(subscribers.read()), book, args)
 
 
-@command("source", "users", "restaurants", "output", "warehouse", *PACE)
+@command("source", "users", "restaurants", "output", "warehouse", "events-to", *PACE)
 def stage_orders(book: AddressBook, args: Namespace) -> None:
     """Store raw order events, publish them enriched and quarantine those that fail."""
     source, output = book.topic(args.source, "order_messages"), book.outgoing_topic(args.output)
-    documents = _documents(book, args)
-    _wait(orders.start_staging_service(source, *documents, output, args.warehouse, _pace(args)))
+    documents, pace = _documents(book, args), _pace(args)
+    target = args.events_to and book.keyed_target(args.events_to, PLAIN_EVENT_SCHEMA)
+    _wait(orders.start_staging_service(source, *documents, output, args.warehouse, pace, target))
 
 
 @command("users", "restaurants", "output", "warehouse")
@@ -209,19 +248,45 @@ def load_vault(book: AddressBook, args: Namespace) -> None:
     _wait(start_vault_service(source, output, args.warehouse, _pace(args)))
 
 
-@command("source", "warehouse", "once-per-order", *PACE)
+@command("hubs", "links", "satellites", "source", "output", "warehouse", *PACE)
+def take_over_vault(book: AddressBook, args: Namespace) -> None:
+    """Adopt another system's vault with its surrogate keys, then go on as load-vault does."""
+    tables = map(book.table, (args.hubs, args.links, args.satellites), DUMP_TABLES)
+    take_over(VaultDump(*(table.read() for table in tables)), args.warehouse)
+    load_vault(book, args)
+
+
+@command("warehouse", *RESULT)
+def check_vault(book: AddressBook, args: Namespace) -> None:
+    """Count the link and satellite rows whose hub keys the stored hubs lack."""
+    _present(integrity_report(Vault(book.spark, args.warehouse)), book, args)
+
+
+@command("source", "warehouse", "once-per-order", "products-to", "categories-to", *PACE)
 def count_orders(book: AddressBook, args: Namespace) -> None:
     """Keep running totals of what each user ordered."""
     source = book.topic(args.source, "keyed_order_messages")
-    if args.once_per_order:
-        _wait(counters.start_once_per_order_service(source, args.warehouse, _pace(args)))
+    addresses = zip(MARTS, (args.products_to, args.categories_to))
+    targets = {mart: book.keyed_target(to, mart.plain_schema) for mart, to in addresses if to}
+    if not args.once_per_order:
+        _wait(counters.start_counter_service(source, args.warehouse, _pace(args), targets))
+    elif targets:
+        raise ValueError("--once-per-order keeps no table of yours current")
     else:
-        _wait(counters.start_counter_service(source, args.warehouse, _pace(args)))
+        _wait(counters.start_once_per_order_service(source, args.warehouse, _pace(args)))
+
+
+@command("source", "warehouse", "delivery")
+def count_missed(book: AddressBook, args: Namespace) -> None:
+    """Add enriched orders that count-orders missed to its marts, resolved through the vault."""
+    topic = book.topic(args.source, "enriched_order_messages")
+    lines = product_lines(usable(decode_enriched(without_resent(topic.read(), topic))))
+    add_missed_lines(lines, Vault(book.spark, args.warehouse), args.warehouse, args.delivery)
 
 
 @command("source", "warehouse", "before")
 def count_days(book: AddressBook, args: Namespace) -> None:
-    """Add the finished days that the counters lack. A daily alternative to count-orders."""
+    """Add the messages that the counters lack, day by day. An alternative to count-orders."""
     entries = _keyed_entries(book, args)
     for mart in MARTS:
         merge_by_day(entries.where(entries.msg_ts.cast("date") < args.before), mart, args.warehouse)
@@ -231,7 +296,7 @@ def count_days(book: AddressBook, args: Namespace) -> None:
 def rebuild_counters(book: AddressBook, args: Namespace) -> None:
     """Replace both counter marts with a topic's totals. First let count-orders drain the topic."""
     for mart in MARTS:
-        mart.table(book.spark, args.warehouse).replace(mart.additions(_keyed_entries(book, args)))
+        rebuild(_keyed_entries(book, args), mart, args.warehouse)
 
 
 @command("source", "users", "restaurants", "enriched", "keyed", "warehouse", *PACE)
@@ -242,10 +307,10 @@ def order_chain(book: AddressBook, args: Namespace) -> None:
     _wait(*OrderChain(source, *_documents(book, args), *topics, args.warehouse).start(_pace(args)))
 
 
-@command("rates", "transactions", "warehouse", "rate-limit", "transaction-limit", "drain")
+@command(*BANK, "settings", "rate-limit", "transaction-limit", "drain")
 def stage_bank(book: AddressBook, args: Namespace) -> None:
     """Stage the next increment of rates and then of transactions. Schedule it every minute."""
-    staging = StagingArea(book.spark, args.warehouse)
+    staging = StagingArea(book.spark, args.warehouse, _settings(book, args))
     load = staging.catch_up if args.drain else staging.load_next
     load(*_bank_sources(book, args), args.rate_limit, args.transaction_limit)
 
@@ -263,25 +328,49 @@ def export_transactions(book: AddressBook, args: Namespace) -> None:
     export_csv(book.table(args.transactions, "bank_transactions").read(), TRANSACTIONS, args.csv)
 
 
-@command("warehouse", "run-date", "first", "last", "corrected", "base-currency")
+@command("warehouse", "as-of", *RESULT)
+def compact_staging(book: AddressBook, args: Namespace) -> None:
+    """Merge the staged loads into sorted days, months and years. Schedule it daily."""
+    staging = StagingArea(book.spark, args.warehouse)
+    staging.compact(args.as_of)
+    _present(staging.period_report(), book, args)
+
+
+@command("warehouse")
+def list_superseded(book: AddressBook, args: Namespace) -> None:
+    """List the staging folders that compaction has replaced, for a retention rule to clear."""
+    for feed in FEEDS:
+        for path in StagingArea(book.spark, args.warehouse).staged(feed).superseded():
+            print(path)
+
+
+@command("warehouse", "run-date", "first", "last", "corrected", "base-currency", "metrics-to")
 def load_metrics(book: AddressBook, args: Namespace) -> None:
     """Compute one run date, or a range, from the staging tables. Schedule it daily."""
     staging = StagingArea(book.spark, args.warehouse)
-    mart = MetricsMart(book.spark, args.warehouse, args.corrected, args.base_currency)
-    load_run_dates(staging, mart, args.run_date or args.first, args.run_date or args.last)
+    target = args.metrics_to and book.keyed_target(args.metrics_to, MART_SCHEMA)
+    mart = MetricsMart(book.spark, args.warehouse, args.corrected, args.base_currency, target)
+    bank.load_run_dates(staging, mart, args.run_date or args.first, args.run_date or args.last)
 
 
-@command("rates", "transactions", "warehouse")
+@command(*BANK, "settings")
 def bank_flow(book: AddressBook, args: Namespace) -> None:
     """Stage everything that is new and bring the metrics mart up to date."""
-    run_bank_flow(*_bank_sources(book, args), args.warehouse)
+    bank.run_bank_flow(*_bank_sources(book, args), args.warehouse, settings=_settings(book, args))
+
+
+@command(*BANK, "settings", *RESULT)
+def resume_bank(book: AddressBook, args: Namespace) -> None:
+    """Run bank-flow, also picking up rates behind their mark, and show how the amounts moved."""
+    sources, settings = _bank_sources(book, args), _settings(book, args)
+    _present(bank.resume_bank_flow(*sources, args.warehouse, settings), book, args)
 
 
-@command("transactions", "warehouse", "first", *RESULT)
+@command(*BANK, "first", *RESULT)
 def repair_late(book: AddressBook, args: Namespace) -> None:
-    """Stage the transactions that arrived behind the mark and restate their run dates."""
-    transactions = book.table(args.transactions, "bank_transactions")
-    _present(repair_late_transactions(transactions, args.warehouse, args.first), book, args)
+    """Stage the rates and transactions that arrived behind their marks; restate their dates."""
+    moved = bank.repair_late_rows(*_bank_sources(book, args), args.warehouse, args.first)
+    _present(moved, book, args)
 
 
 @command("source", "rates", "warehouse", *PACE)

@@ -1,40 +1,94 @@
-"""Adding orders to a counter mart in daily batches, with a log of what each batch changed."""
+"""Filling a counter mart in batch: day by day with a log of the changes, or all over again.
+
+Each run first lists the entries that it covers, so that no later run counts them again. That list
+holds only once the run's log, or its rebuilt mart, is stored.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martline.counters.marts import CounterMart
-from martline.sinks.replacing import DailyTable
+from martline.counters.marts import ENTRY_ORDER, EXACT_SUM, CounterMart
+from martline.operators.differences import unequal_days
+from martline.sinks.append import AppendTable
+from martline.workspace import materialized
 
+ENTRY_KEY = ["batch_day", *ENTRY_ORDER]
 
-def change_log(spark: SparkSession, warehouse: str, mart: CounterMart) -> DailyTable:
-    """Per day and counter: what was ``added``, the counter afterwards and whether it was new."""
-    schema = f"""
-        batch_day date, user_id string, {mart.item_id} string, {mart.item_name} string,
-        added bigint, order_cnt bigint, is_new boolean, msg_seq bigint, line_no int
-    """
-    return DailyTable(spark, f"{warehouse}/user_{mart.item}_changes", schema, "batch_day", mart.key)
+
+def change_log(spark: SparkSession, warehouse: str, mart: CounterMart) -> DataFrame:
+    """Per batch and counter: what was ``added``, the counter afterwards and whether it was new."""
+    log = _Runs(spark, warehouse, mart).log.read().drop(*ENTRY_ORDER)
+    return log.withColumns({name: log[name].try_cast("bigint") for name in ("added", "order_cnt")})
 
 
 def merge_by_day(entries: DataFrame, mart: CounterMart, warehouse: str) -> None:
-    """Add ``entries`` to the stored mart in one batch per day of arrival, oldest first.
+    """Add the ``entries`` that are not counted yet, in one batch per day of arrival, oldest first.
 
-    A day counts once: days that the mart already holds are skipped, so pass whole days only.
-    The log of all pending days is worked out in one pass and stored first. The batches are then
-    taken from the log, so a run that stops halfway can simply be repeated.
+    Entries that turn up for a day that was merged before make a further batch of that day. The log
+    of all batches is worked out in one pass and stored first. The batches are then taken from the
+    log, so a run that stops halfway can simply be repeated.
     """
-    spark = entries.sparkSession
-    table, log = mart.table(spark, warehouse), change_log(spark, warehouse, mart)
-    merged = table.loads()
-    is_pending = ~F.col("batch_day").cast("string").isin(sorted(merged))
-    pending = entries.withColumn("batch_day", F.col("msg_ts").cast("date")).where(is_pending)
-    if pending.isEmpty():
-        return
-    daily = mart.fold(mart.additions(pending, "batch_day"), "batch_day")
-    changes = _running_counters(daily, table.read(), mart).hint("rebalance", "batch_day")
-    log.replace(changes, covers=lambda day: str(day) not in merged)
-    batches = log.read().where(is_pending).withColumn("order_cnt", F.col("added"))
-    table.merge_each(batches, "batch_day")
+    runs = _Runs(entries.sparkSession, warehouse, mart)
+    runs.finish_last()
+    additions, counted, day = _dated_additions(entries, mart), runs.counted(), F.col("batch_day")
+    days = unequal_days(additions.select(*ENTRY_KEY), counted, day)
+    fresh = materialized(
+        additions.where(day.isin(days)).join(counted.where(day.isin(days)), ENTRY_KEY, "left_anti")
+    )
+    if not fresh.isEmpty():
+        changes = _running_counters(mart.fold(fresh, "batch_day"), runs.table.read(), mart)
+        runs.log.append(changes.hint("rebalance", "batch_day"), runs.begin(fresh))
+        runs.finish_last()
+
+
+def rebuild(entries: DataFrame, mart: CounterMart, warehouse: str) -> None:
+    """Replace the mart with the totals of ``entries``. Daily merges then go on from there."""
+    runs = _Runs(entries.sparkSession, warehouse, mart)
+    additions = materialized(_dated_additions(entries, mart))
+    runs.table.replace(additions, runs.begin(additions))
+
+
+class _Runs:
+    """A mart, its log and the entries that each run covers."""
+
+    def __init__(self, spark: SparkSession, warehouse: str, mart: CounterMart):
+        path = f"{warehouse}/user_{mart.item}"
+        arrival = "batch_day date, msg_seq bigint, line_no int"
+        change = f"""
+            {arrival}, user_id string, {mart.item_id} string, {mart.item_name} string,
+            added {EXACT_SUM}, order_cnt {EXACT_SUM}, is_new boolean
+        """
+        self.table = mart.table(spark, warehouse)
+        self.log = AppendTable(spark, f"{path}_changes", change, ["batch_day"])
+        self._covered = AppendTable(spark, f"{path}_counted", arrival)
+
+    def begin(self, additions: DataFrame) -> str:
+        run = f"run{len(self._covered.loads()) + 1:09d}"
+        self._covered.append(additions, run)
+        return run
+
+    def counted(self) -> DataFrame:
+        return self._covered.read(self._in_force())
+
+    def finish_last(self) -> None:
+        """Merge those batches of the last run's log that the mart still lacks."""
+        for run in set(self._in_force()[-1:]) & set(self.log.loads()):
+            load = F.concat(F.lit(f"{run}-"), F.col("batch_day").cast("string"))
+            merged = [name for name in self.table.loads() if name.startswith(run)]
+            due = self.log.read([run]).where(~load.isin(merged))
+            if not due.isEmpty():
+                batches = due.withColumns({"order_cnt": due.added, "batch": load})
+                self.table.merge_each(batches, "batch")
+
+    def _in_force(self) -> list[str]:
+        """The last rebuild, if there was one, and the logged runs after it."""
+        rebuilt = sorted(self.table.loads().intersection(self._covered.loads()))[-1:]
+        return rebuilt + [run for run in self.log.loads() if [run] > rebuilt]
+
+
+def _dated_additions(entries: DataFrame, mart: CounterMart) -> DataFrame:
+    dated = entries.withColumn("batch_day", F.col("msg_ts").cast("date"))
+    return mart.additions(dated, "batch_day")
 
 
 def _running_counters(daily: DataFrame, stored: DataFrame, mart: CounterMart) -> DataFrame:

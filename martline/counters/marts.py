@@ -13,6 +13,8 @@ from martline.sinks.keyed import KeyedTable
 
 # Entries are ordered by the arrival of their message and then by their place in its list.
 ENTRY_ORDER = ("msg_seq", "line_no")
+# Counters are stored this wide, so that no sum of 64-bit quantities can overflow.
+EXACT_SUM = "decimal(38,0)"
 
 
 def decode_keyed(records: DataFrame) -> DataFrame:
@@ -59,10 +61,16 @@ class CounterMart:
     def key(self) -> list[str]:
         return ["user_id", self.item_id]
 
+    @property
+    def plain_schema(self) -> str:
+        """The four columns that a reader of the mart needs."""
+        return f"user_id string, {self.item_id} string, {self.item_name} string, order_cnt bigint"
+
     def additions(self, entries: DataFrame, *kept: str) -> DataFrame:
         """What each entry with an id adds to this mart. A null quantity adds 0."""
-        return entries.where(F.col(self.item_id).isNotNull()).selectExpr(
-            *kept, *self.key, self.item_name, "coalesce(quantity, 0) AS order_cnt", *ENTRY_ORDER
+        quantity = F.zeroifnull("quantity").cast(EXACT_SUM).alias("order_cnt")
+        return entries.where(F.col(self.item_id).isNotNull()).select(
+            *kept, *self.key, self.item_name, quantity, *ENTRY_ORDER
         )
 
     def fold(self, additions: DataFrame, *per: str) -> DataFrame:
@@ -75,16 +83,24 @@ class CounterMart:
 
     def table(self, spark: SparkSession, warehouse: str) -> KeyedTable:
         schema = f"""
-            user_id string, {self.item_id} string, {self.item_name} string, order_cnt bigint,
+            user_id string, {self.item_id} string, {self.item_name} string, order_cnt {EXACT_SUM},
             msg_seq bigint, line_no int
         """
         return KeyedTable(spark, f"{warehouse}/{self.name}", schema, self.fold)
 
+    def read(self, spark: SparkSession, warehouse: str) -> DataFrame:
+        """The stored mart. A counter that does not fit 64 bits is null, and is ``overflowing``."""
+        stored = self.table(spark, warehouse).read()
+        return stored.withColumn("order_cnt", F.col("order_cnt").try_cast("bigint"))
+
+    def overflowing(self, spark: SparkSession, warehouse: str) -> DataFrame:
+        """The counters that do not fit 64 bits, with their exact values."""
+        return self.table(spark, warehouse).read().where("try_cast(order_cnt AS bigint) IS NULL")
+
     def listing(self, spark: SparkSession, warehouse: str) -> DataFrame:
         """The stored mart under column names that both marts share."""
         return (
-            self.table(spark, warehouse)
-            .read()
+            self.read(spark, warehouse)
             .select(F.lit(self.item), *self.key, self.item_name, "order_cnt")
             .toDF("mart", "user_id", "item_id", "item_name", "order_cnt")
         )

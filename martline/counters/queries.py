@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.counters import reports, service
-from martline.counters.daily import change_log, merge_by_day
+from martline.counters.daily import change_log, merge_by_day, rebuild
 from martline.counters.marts import (
     CATEGORY_MART,
     ENTRY_ORDER,
@@ -49,31 +49,28 @@ def counters_once_per_order_stream(spark: SparkSession, folder: str) -> DataFram
     warehouse = new_folder(spark, "counters")
     source = Dataset(spark, folder).topic(KEYED_ORDERS)
     service.start_once_per_order_service(source, warehouse, DRAIN).awaitTermination()
-    return service.order_totals_table(spark, warehouse).read()
+    return service.order_totals(spark, warehouse)
 
 
 def product_counters_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the user-product mart with one computed from the topic's whole history."""
-    table = PRODUCT_MART.table(spark, new_folder(spark, "counters"))
-    table.replace(PRODUCT_MART.additions(_entries(spark, folder)))
-    return table.read().drop(*ENTRY_ORDER)
+    warehouse = new_folder(spark, "counters")
+    rebuild(_entries(spark, folder), PRODUCT_MART, warehouse)
+    return PRODUCT_MART.read(spark, warehouse).drop(*ENTRY_ORDER)
 
 
 def category_counters_daily_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Add each day to the user-category mart, retry the last day and return the change log."""
     warehouse, entries = new_folder(spark, "counters"), _entries(spark, folder)
-    log = change_log(spark, warehouse, CATEGORY_MART)
     merge_by_day(entries, CATEGORY_MART, warehouse)
-    last_day = entries.where(F.col("msg_ts").cast("date").isin(log.days()[-1:]))
-    merge_by_day(last_day, CATEGORY_MART, warehouse)
-    return log.read().drop(*ENTRY_ORDER)
+    last_day = change_log(spark, warehouse, CATEGORY_MART).agg(F.max("batch_day")).first()[0]
+    merge_by_day(entries.where(F.col("msg_ts").cast("date") == last_day), CATEGORY_MART, warehouse)
+    return change_log(spark, warehouse, CATEGORY_MART)
 
 
 def counters_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """The users whose totals in the product mart and the category mart disagree."""
-    entries = _entries(spark, folder)
-    products, categories = PRODUCT_MART.counters(entries), CATEGORY_MART.counters(entries)
-    return reports.disagreeing_users(products, categories)
+    return reports.disagreeing_users(_entries(spark, folder))
 
 
 def product_popularity(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,18 +8,16 @@ from martline.functions.aggregates import total
 from martline.operators.latest import top_per_key
 
 
-def disagreeing_users(products: DataFrame, categories: DataFrame) -> DataFrame:
+def disagreeing_users(entries: DataFrame) -> DataFrame:
     """The users whose totals differ between the product and the category counters."""
-
-    def per_user(counters: DataFrame, item: str) -> DataFrame:
-        return counters.groupBy("user_id").agg(
-            F.sum("order_cnt").alias(f"{item}_total"), F.count("*").alias(f"{item}_counters")
-        )
-
+    figures = []
+    for item in ("product", "category"):
+        quantity = F.when(F.col(f"{item}_id").isNotNull(), F.col("quantity"))
+        counters = F.count_distinct(f"{item}_id")
+        figures += [total(quantity).alias(f"{item}_total"), counters.alias(f"{item}_counters")]
     return (
-        per_user(products, "product")
-        .join(per_user(categories, "category"), "user_id", "full")
-        .fillna(0)
+        entries.groupBy("user_id")
+        .agg(*figures)
         .where("product_total != category_total")
         .selectExpr(
             "user_id",
@@ -45,7 +43,8 @@ def popular_products(entries: DataFrame, count: int = 10) -> DataFrame:
         )
     )
     order = [F.desc("buyers"), F.desc("total_quantity"), "product_id"]
-    return top_per_key(products, ["category_id"], order, count, "popularity_rank")
+    ranked = top_per_key(products, ["category_id"], order, count, "popularity_rank")
+    return ranked.withColumn("total_quantity", F.col("total_quantity").try_cast("bigint"))
 
 
 def category_shares(entries: DataFrame) -> DataFrame:
@@ -72,6 +71,7 @@ def favourite_categories(counters: DataFrame, count: int = 3) -> DataFrame:
     return (
         top_per_key(positive, ["user_id"], order, count, "favourite_rank")
         .join(totals, "user_id")
-        .withColumn("quantity_share", F.col("order_cnt") / F.col("user_total"))
+        .withColumn("quantity_share", F.col("order_cnt").cast("double") / F.col("user_total"))
+        .withColumn("order_cnt", F.col("order_cnt").try_cast("bigint"))
         .drop("user_total")
     )

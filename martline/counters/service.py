@@ -1,49 +1,69 @@
 """The streaming counter jobs."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martline.counters.marts import CATEGORY_MART, PRODUCT_MART, decode_keyed, order_entries
+from martline.counters.marts import EXACT_SUM, MARTS, CounterMart, decode_keyed, order_entries
+from martline.counters.mirror import CounterMirror
 from martline.functions.aggregates import total
+from martline.operators.decoding import typed_messages
 from martline.operators.latest import latest_per_key
 from martline.operators.sizing import spread
+from martline.sinks.external import KeyedTarget
 from martline.sinks.keyed import KeyedTable
 from martline.sinks.quarantine import Quarantine
-from martline.sources.topics import Topic, without_resent
+from martline.sources.topics import Topic
+from martline.streaming.receipts import start_consumer
 from martline.streaming.service import CONTINUOUS, Pace, progress_folder, start_service
-from martline.workspace import write_all
+from martline.streaming.sightings import STORED_AT, sighted, with_sightings
+from martline.workspace import cached, side_by_side, write_all
 
-COUNTED_ORDER_SCHEMA = """
+COUNTED_ORDER_SCHEMA = f"""
     order_id string, msg_seq bigint, user_id string, product_ids array<string>,
-    quantities array<bigint>
+    quantities array<bigint>, {STORED_AT} bigint
 """
-ORDER_TOTALS_SCHEMA = """
-    user_id string, product_id string, total_quantity bigint, distinct_orders bigint
+ORDER_TOTALS_SCHEMA = f"""
+    user_id string, product_id string, total_quantity {EXACT_SUM}, distinct_orders bigint
 """
 
 
-def start_counter_service(source: Topic, warehouse: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
-    """Add every keyed message to both marts exactly once, also if it repeats an earlier order."""
-    products = PRODUCT_MART.table(source.spark, warehouse)
-    categories = CATEGORY_MART.table(source.spark, warehouse)
-    quarantine = Quarantine(source.spark, warehouse, "counter")
+def start_counter_service(
+    source: Topic,
+    warehouse: str,
+    pace: Pace = CONTINUOUS,
+    targets: Mapping[CounterMart, KeyedTarget] | None = None,
+) -> StreamingQuery:
+    """Add every keyed message to both marts exactly once, also if it repeats an earlier order.
+
+    After each batch, the same is added to the caller's ``targets``, if there are any.
+    """
+    spark = source.spark
+    tables = {mart: mart.table(spark, warehouse) for mart in MARTS}
+    mirrors = {it: CounterMirror(spark, warehouse, it, to) for it, to in (targets or {}).items()}
+    quarantine = Quarantine(spark, warehouse, "counter")
+
+    def count(mart: CounterMart, entries: DataFrame, load: str) -> None:
+        tables[mart].merge(mart.additions(entries), load)
+        if mart in mirrors:
+            mirrors[mart].follow(tables[mart], load)
+        tables[mart].discard_folded()
 
     def handle(records: DataFrame, load: str) -> None:
         messages = decode_keyed(spread(records))
-        entries = order_entries(messages)
-        write_all(
-            messages,
-            lambda: products.merge(PRODUCT_MART.additions(entries), load),
-            lambda: categories.merge(CATEGORY_MART.additions(entries), load),
-            lambda: quarantine.add(messages, load),
-        )
-        products.discard_folded()
-        categories.discard_folded()
+        counts = [partial(count, mart, order_entries(messages), load) for mart in MARTS]
+        write_all(messages, *counts, lambda: quarantine.add(messages, load))
 
-    stream = without_resent(source.stream(pace.batch_bound), source)
-    return start_service(stream, handle, progress_folder(warehouse, "counters"), pace)
+    return start_consumer(source, handle, warehouse, "counters", pace)
+
+
+def order_totals(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The once-per-order counters. A total that does not fit 64 bits is null."""
+    stored = order_totals_table(spark, warehouse).read()
+    return stored.withColumn("total_quantity", F.col("total_quantity").try_cast("bigint"))
 
 
 def order_totals_table(spark: SparkSession, warehouse: str) -> KeyedTable:
@@ -69,19 +89,24 @@ def start_once_per_order_service(
     counted = KeyedTable(source.spark, f"{warehouse}/counted_orders", COUNTED_ORDER_SCHEMA, newest)
     totals = order_totals_table(source.spark, warehouse)
 
-    def handle(records: DataFrame, load: str) -> None:
-        arrived = newest(_versions(decode_keyed(spread(records))))
-        earlier = counted.read_for(arrived, "order_id", before=load)
-        write_all(
-            arrived,
-            lambda: totals.merge(_corrections(arrived, earlier), load),
-            lambda: counted.merge_folded(arrived, load),
-        )
+    def handle(batch: DataFrame, load: str) -> None:
+        with (
+            sighted(batch) as (records, sighting),
+            cached(newest(_versions(decode_keyed(spread(records)))), eager=True) as arrived,
+        ):
+            earlier = sighting.earlier_rows(counted, arrived, "order_id", load)
+            side_by_side(
+                source.spark,
+                lambda: totals.merge(_corrections(arrived, earlier), load),
+                lambda: counted.merge_folded(sighting.stamped(arrived), load),
+            )
         totals.discard_folded()
         counted.discard_folded()
 
+    records = source.stream(pace.batch_bound)
+    orders = typed_messages(records, "payload struct<order_id string>").select("payload.order_id")
     progress = progress_folder(warehouse, "once-per-order")
-    return start_service(source.stream(pace.batch_bound), handle, progress, pace)
+    return start_service(with_sightings(records, orders), handle, progress, pace, "update")
 
 
 def _versions(messages: DataFrame) -> DataFrame:
@@ -111,7 +136,7 @@ def _corrections(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         .selectExpr(
             "user_id",
             "product_id",
-            "sign * quantities[index] AS total_quantity",
+            "sign * CAST(quantities[index] AS decimal(19,0)) AS total_quantity",
             "if(array_position(product_ids, product_id) = index + 1, sign, 0) AS distinct_orders",
         )
     )

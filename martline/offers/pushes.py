@@ -10,11 +10,12 @@ from martline.offers.triggers import match_subscribers
 from martline.operators.joins import look_up
 from martline.operators.latest import earliest_per_key
 from martline.sinks.keyed import KeyedTable
+from martline.streaming.sightings import STORED_AT, Sighting
 
 PUSH_KEY = ["adv_campaign_id", "client_id"]
 PUSH_SCHEMA = f"""
     adv_campaign_id string, client_id string, msg_seq bigint, restaurant_id string, {CLOCK} bigint,
-    pushed_seq bigint
+    pushed_seq bigint, {STORED_AT} bigint
 """
 
 
@@ -29,9 +30,11 @@ class SentPushes:
         fold = partial(earliest_per_key, keys=PUSH_KEY)
         self._table = KeyedTable(spark, f"{warehouse}/sent_pushes", PUSH_SCHEMA, fold)
 
-    def record(self, active: DataFrame, subscribers: DataFrame, load: str) -> DataFrame:
+    def record(
+        self, active: DataFrame, subscribers: DataFrame, sighting: Sighting, load: str
+    ) -> DataFrame:
         """Store whom the ``active`` offers reach, and return the triggers of those new to them."""
-        known = self._table.read_for(active, "adv_campaign_id", before=load)
+        known = sighting.earlier_rows(self._table, active, "adv_campaign_id", load)
         earlier = known.selectExpr(*PUSH_KEY, "msg_seq AS known_seq", "pushed_seq")
         changes = (
             _first_reached(active, subscribers)
@@ -39,13 +42,13 @@ class SentPushes:
             .where("known_seq IS NULL OR msg_seq < known_seq")
             .withColumn("pushed_seq", F.coalesce("pushed_seq", "msg_seq"))
         )
-        self._table.merge_folded(changes, load)
+        self._table.merge_folded(sighting.stamped(changes), load)
         self._table.discard_folded()
         due = self._table.changes(load).where("pushed_seq = msg_seq")
         return look_up(due.select("msg_seq", "client_id"), active, "msg_seq")
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("pushed_seq")
+        return self._table.read().drop("pushed_seq", STORED_AT)
 
 
 def _first_reached(active: DataFrame, subscribers: DataFrame) -> DataFrame:

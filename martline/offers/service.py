@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martline.offers import messages, triggers
 from martline.offers.pushes import SentPushes
+from martline.operators.decoding import decode_json
 from martline.operators.joins import fetched_for
 from martline.operators.sizing import spread
 from martline.sinks.append import AppendTable
@@ -17,6 +18,7 @@ from martline.sinks.replacing import Snapshot
 from martline.sources.tables import Table
 from martline.sources.topics import Topic
 from martline.streaming.service import CONTINUOUS, Pace, progress_folder, start_service
+from martline.streaming.sightings import Sighting, sighted, with_sightings
 from martline.workspace import side_by_side, write_all
 
 
@@ -82,23 +84,31 @@ def start_offer_service(
     quarantine = Quarantine(source.spark, warehouse, "offer")
     sent = SentPushes(source.spark, warehouse)
 
-    def notify(active: DataFrame, load: str) -> None:
+    def notify(active: DataFrame, load: str, sighting: Sighting | None) -> None:
         with fetched_for(subscribers.read(), active, "restaurant_id") as concerned:
-            if push_once:
-                outputs.deliver(sent.record(active, concerned, load), load)
+            if sighting:
+                outputs.deliver(sent.record(active, concerned, sighting, load), load)
             else:
                 outputs.deliver(triggers.match_subscribers(active, concerned), load)
 
-    def handle(records: DataFrame, load: str) -> None:
+    def handle(records: DataFrame, load: str, sighting: Sighting | None = None) -> None:
         offers = messages.check_offers(messages.decode_offers(spread(records)))
         write_all(
             offers,
-            lambda: notify(triggers.active_offers(offers), load),
+            lambda: notify(triggers.active_offers(offers), load, sighting),
             lambda: quarantine.add(offers, load),
         )
 
+    def handle_once(batch: DataFrame, load: str) -> None:
+        with sighted(batch) as (records, sighting):
+            handle(records, load, sighting)
+
     stream = source.stream(pace.batch_bound).withColumn(messages.CLOCK, clock)
-    return start_service(stream, handle, progress_folder(warehouse, "offers"), pace)
+    progress = progress_folder(warehouse, "offers")
+    if not push_once:
+        return start_service(stream, handle, progress, pace)
+    campaigns = decode_json(stream, "adv_campaign_id string").select("adv_campaign_id")
+    return start_service(with_sightings(stream, campaigns), handle_once, progress, pace, "update")
 
 
 def start_inspection(

@@ -12,7 +12,8 @@ _MESSAGE_FIELDS = f"{schemas.OFFER}, client_id string, {CLOCK} bigint"
 
 TRIGGER_KEY = ("msg_seq", "client_id")
 TRIGGER_SCHEMA = f"msg_seq bigint, msg_ts timestamp_ntz, {_MESSAGE_FIELDS}"
-FEEDBACK_SCHEMA = f"msg_seq bigint, {_MESSAGE_FIELDS}, feedback string"
+PLAIN_FEEDBACK_SCHEMA = f"{_MESSAGE_FIELDS}, feedback string"
+FEEDBACK_SCHEMA = f"msg_seq bigint, {PLAIN_FEEDBACK_SCHEMA}"
 
 
 def active_offers(offers: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martline.functions.json_text import to_json_with_nulls
 from martline.functions.rules import first_that_applies
-from martline.operators.joins import look_up
+from martline.operators.joins import look_up, narrowed
 
 
 def menu_items(restaurants: DataFrame) -> DataFrame:
@@ -30,8 +30,9 @@ def enrich_orders(orders: DataFrame, users: DataFrame, restaurants: DataFrame) -
     ``reason`` names the first thing that could not be resolved. Items are looked up in the menu
     that comes with the restaurant's document, so orders are never split into lines and gathered
     again. ``orders`` should be cached: with documents too large to broadcast, they are also
-    read to find the hot users and restaurants.
+    read to find the hot users and restaurants. Their ``raw_value`` is left out of the joins.
     """
+    orders = orders.drop("raw_value")
     known_users = users.selectExpr("user_id", "name AS user_name", "true AS has_user")
     known_restaurants = restaurants.selectExpr(
         "restaurant_id",
@@ -64,6 +65,13 @@ def enrich_orders(orders: DataFrame, users: DataFrame, restaurants: DataFrame) -
     )
 
 
+def failures(enriched: DataFrame, orders: DataFrame) -> DataFrame:
+    """The stored or cached ``enriched`` orders that have a reason, with their ``raw_value``."""
+    failed = enriched.where("reason IS NOT NULL").select("msg_seq", "msg_ts", "object_id", "reason")
+    texts = narrowed(orders.select("msg_seq", "raw_value"), failed, "msg_seq")
+    return failed.join(texts, "msg_seq")
+
+
 def _place_on_menu(item: Column) -> Column:
     """The index of the first menu entry with the item's id; -1 if there is none."""
     return F.coalesce(F.array_position("menu_ids", item["id"]), F.lit(0)).cast("int") - 1

@@ -11,6 +11,7 @@ from martline.operators.decoding import decode_json
 EVENT_SCHEMA = """
     object_id bigint, msg_seq bigint, object_type string, sent_dttm timestamp_ntz, payload string
 """
+PLAIN_EVENT_SCHEMA = "object_id bigint, object_type string, sent_dttm timestamp_ntz, payload string"
 
 
 def decode_orders(records: DataFrame) -> DataFrame:
@@ -53,6 +54,17 @@ def order_events(records: DataFrame) -> DataFrame:
     )
 
 
+def order_versions(records: DataFrame) -> DataFrame:
+    """Of each record only the order, the time of sending and the status. Items are not parsed."""
+    fields = "object_id bigint, sent_dttm string, payload struct<final_status string>"
+    return decode_json(records, fields).select(
+        "msg_seq",
+        "object_id",
+        parse_time(F.col("sent_dttm")).alias("sent_dttm"),
+        F.col("payload.final_status").alias("status"),
+    )
+
+
 def order_lines(orders: DataFrame) -> DataFrame:
     """One row per ordered item. ``line_amount`` is null where it does not fit 64 bits."""
     return orders.select("*", F.posexplode("items").alias("index", "item")).select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martline.operators.decoding import usable
-from martline.orders.enrichment import enrich_orders
+from martline.orders.enrichment import enrich_orders, failures
 from martline.orders.messages import decode_orders
 from martline.schemas import TOPIC_RECORD
 from martline.sinks.append import AppendTable
@@ -28,9 +28,10 @@ class OrderQuarantine:
         self._resolved = AppendTable(spark, f"{path}/resolved", f"{TOPIC_RECORD}, item_count int")
         self._released = AppendTable(spark, f"{path}/released", "msg_seq bigint, item_count int")
 
-    def add(self, enriched: DataFrame, load: str) -> None:
-        """Set aside those of the ``enriched`` orders that have a reason."""
-        self._entered.append(enriched.where("reason IS NOT NULL"), load)
+    def add(self, enriched: DataFrame, orders: DataFrame, load: str) -> None:
+        """Set aside the ``orders`` that were ``enriched`` with a reason. None leave no file."""
+        if not enriched.where("reason IS NOT NULL").isEmpty():
+            self._entered.append(failures(enriched, orders), load)
 
     def read(self) -> DataFrame:
         """The unresolved messages, each with the reason for which it was set aside."""

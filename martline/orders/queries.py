@@ -16,7 +16,7 @@ from martline.operators.latest import latest_per_key
 from martline.operators.sizing import spread
 from martline.orders import reports, service
 from martline.orders.enrichment import enrich_orders, menu_items
-from martline.orders.messages import decode_orders, order_events, order_lines
+from martline.orders.messages import decode_orders, order_events, order_lines, order_versions
 from martline.orders.quarantine import OrderQuarantine
 from martline.sources.dataset import Dataset
 from martline.sources.topics import FolderTopic
@@ -82,7 +82,9 @@ def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     quarantine = OrderQuarantine(spark, new_folder(spark, "orders"))
     with cached(_orders(spark, folder)) as orders:
-        quarantine.add(enrich_orders(orders, data.read(USERS), data.read(RESTAURANTS)), "backlog")
+        enriched = enrich_orders(orders, data.read(USERS), data.read(RESTAURANTS))
+        with cached(enriched.where("reason IS NOT NULL").drop("msg_value")) as failed:
+            quarantine.add(failed, orders, "backlog")
     return quarantine.read().drop("msg_ts")
 
 
@@ -105,7 +107,7 @@ def enriched_orders_republish(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_stale_overwrites(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose stored event is out of date because an older version arrived last."""
-    return reports.stale_overwrites(_orders(spark, folder))
+    return reports.stale_overwrites(order_versions(spread(Dataset(spark, folder).read(ORDERS))))
 
 
 def order_intake_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:

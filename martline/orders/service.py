@@ -15,6 +15,7 @@ from martline.orders.enrichment import enrich_orders
 from martline.orders.messages import EVENT_SCHEMA, decode_orders, order_events
 from martline.orders.quarantine import OrderQuarantine
 from martline.schemas import TOPIC_RECORD
+from martline.sinks.external import KeyedTarget
 from martline.sinks.keyed import KeyedTable
 from martline.sinks.replacing import Snapshot
 from martline.sources.tables import Table
@@ -25,7 +26,7 @@ from martline.workspace import cached, side_by_side
 
 LATE_AFTER_SECONDS = 3600
 
-OUTBOX_SCHEMA = f"{TOPIC_RECORD}, object_id bigint, reason string, raw_value string"
+OUTBOX_SCHEMA = f"{TOPIC_RECORD}, object_id bigint, reason string"
 INTAKE_SCHEMA = """
     sent_hour timestamp_ntz, messages bigint, distinct_orders bigint, late_messages bigint,
     max_delay_seconds bigint
@@ -52,18 +53,16 @@ class OrderRouter:
         A retry acts on the stored verdicts. Judged anew after a change of the documents, an
         order could otherwise end up in both places or in neither.
         """
-        raw_if_failed = F.when(F.col("reason").isNotNull(), F.col("raw_value"))
         with (
             fetched_for(users, orders, "user_id") as buyers,
             fetched_for(restaurants, orders, "restaurant_id") as sellers,
         ):
-            enriched = enrich_orders(orders, buyers, sellers)
-            self._outbox.replace(enriched.withColumn("raw_value", raw_if_failed), load)
+            self._outbox.replace(enrich_orders(orders, buyers, sellers), load)
         verdicts = self._outbox.read()
         side_by_side(
             verdicts.sparkSession,
             lambda: self._output.publish(usable(verdicts), load),
-            lambda: self._quarantine.add(verdicts, load),
+            lambda: self._quarantine.add(verdicts, orders, load),
         )
 
 
@@ -74,11 +73,13 @@ def start_staging_service(
     output: Topic,
     warehouse: str,
     pace: Pace = CONTINUOUS,
+    target: KeyedTarget | None = None,
 ) -> StreamingQuery:
     """Store each raw order event, then publish the enriched order or quarantine it.
 
     An event is stored first, whether or not it can be enriched. The documents are read anew
-    for each batch, so changes reach a running service.
+    for each batch, so changes reach a running service. The caller's ``target``, if there is one,
+    is given the latest event of each order too.
     """
     events = order_events_table(source.spark, warehouse)
     router = OrderRouter(output, warehouse)
@@ -87,6 +88,8 @@ def start_staging_service(
         with cached(decode_orders(spread(batch))) as orders:
             records = orders.selectExpr("msg_seq", "raw_value AS msg_value")
             events.merge(order_events(records), load)
+            if target:
+                target.upsert(events.latest_of(load, ["object_id"]), ["object_id"])
             router.route(orders, users.read(), restaurants.read(), load)
         events.discard_folded()
 

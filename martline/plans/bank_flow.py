@@ -1,49 +1,80 @@
 """Bank sources to the daily metrics mart."""
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.banking.feeds import RATES, TRANSACTIONS
-from martline.banking.mart import FIRST_RUN_DATE, MetricsMart, for_run_dates
-from martline.banking.staging import BULK_LIMIT, MISSED_LOAD_PREFIX, StagingArea
+from martline.banking.feeds import FEEDS, RATES, TRANSACTIONS
+from martline.banking.mart import FIRST_RUN_DATE, MART_KEY, MetricsMart
+from martline.banking.staging import BULK_LIMIT, StagingArea
 from martline.sinks.append import AppendTable
+from martline.sinks.folders import Folder
 from martline.sources.tables import Table
 
 ONE_DAY = timedelta(days=1)
 
-# The workflows whose marks say how much of each staging table the mart reflects.
-MART_WORKFLOWS = {
-    RATES: "currencies_to_mart_workflow",
-    TRANSACTIONS: "transactions_to_mart_workflow",
-}
-
-RESTATEMENT_SCHEMA = """
-    date_update date, currency_from bigint, late_rows bigint, amount_before double,
-    amount_after double, accounts_before bigint, accounts_after bigint
+EARLIER_FIGURES_SCHEMA = """
+    date_update date, currency_from bigint, amount_before double, accounts_before bigint
 """
+RESTATEMENT_SCHEMA = f"{EARLIER_FIGURES_SCHEMA}, amount_after double, accounts_after bigint"
 
 
 def run_bank_flow(
-    rates: Table, transactions: Table, warehouse: str, limit: int = BULK_LIMIT
+    rates: Table,
+    transactions: Table,
+    warehouse: str,
+    limit: int = BULK_LIMIT,
+    settings: DataFrame | None = None,
 ) -> MetricsMart:
     """Stage all new rates, then all new transactions, and bring the mart up to date.
 
-    Only run dates that the newly staged rows can affect are computed. After a stop at any point,
-    running the flow again resumes at the saved marks and replaces dates, so no row is doubled.
+    The marks start from those in an existing ``settings`` table, which is copied and not changed.
+    After a stop at any point, running the flow again resumes at the saved marks and replaces
+    dates, so no row is doubled.
+    """
+    updates = MartUpdates(rates.spark, warehouse, settings)
+    for feed, source in ((RATES, rates), (TRANSACTIONS, transactions)):
+        updates.staging.load_backlog(feed, source, limit)
+    updates.run("flow")
+    return updates.mart
+
+
+def resume_bank_flow(
+    rates: Table, transactions: Table, warehouse: str, settings: DataFrame | None = None
+) -> DataFrame:
+    """``run_bank_flow`` that also stages the rates which were left at or behind their mark.
+
+    Returns every date and real currency of the mart with its amount before and after. If there is
+    nothing to add to what an earlier call did, it reports that call's figures again.
     """
-    staging, mart = StagingArea(rates.spark, warehouse), MetricsMart(rates.spark, warehouse)
+    updates = MartUpdates(rates.spark, warehouse, settings)
+    updates.staging.load_missed(RATES, rates)
     for feed, source in ((RATES, rates), (TRANSACTIONS, transactions)):
-        staging.load_backlog(feed, source, limit)
+        updates.staging.load_backlog(feed, source)
+    updates.staging.settings.create()
+    made = updates.run("resume") or [it for it in updates.log.loads()[-1:] if it.endswith("resume")]
+    figures = updates.mart.figures("after").withColumn("amount_before", F.col("amount_after"))
+    for update in reversed(made):
+        replaced = updates.log.read([update]).selectExpr(*MART_KEY, "struct(amount_before) AS was")
+        earlier = F.expr("if(was IS NULL, amount_before, was.amount_before)")
+        figures = figures.join(replaced, MART_KEY, "left").withColumn("amount_before", earlier)
+        figures = figures.drop("was")
+    return figures.where("currency_from > 0").select(*MART_KEY, "amount_before", "amount_after")
+
+
+def repair_late_rows(
+    rates: Table, transactions: Table, warehouse: str, first: date = FIRST_RUN_DATE
+) -> DataFrame:
+    """Stage the rates and transactions that their marks missed, and restate the dates they touch.
 
-    settings = staging.settings
-    staged = {key: settings.mark(feed.workflow_key) for feed, key in MART_WORKFLOWS.items()}
-    behind = [settings.mark(key) for key, mark in staged.items() if settings.mark(key) < mark]
-    if behind:
-        load_run_dates(staging, mart, max(FIRST_RUN_DATE, min(behind).date() + ONE_DAY))
-        settings.save(staged)
-    return mart
+    Looks back as far as the run date ``first`` and returns those dates' figures before and after.
+    """
+    updates = MartUpdates(rates.spark, warehouse)
+    for feed, source in ((RATES, rates), (TRANSACTIONS, transactions)):
+        updates.staging.load_missed(feed, source, first - ONE_DAY)
+    return updates.log.read(updates.run("repair"))
 
 
 def load_run_dates(
@@ -54,29 +85,55 @@ def load_run_dates(
 
 
 def restatements_table(spark: SparkSession, warehouse: str) -> AppendTable:
-    """How the published figures moved, with one load for each pickup of late transactions."""
+    """How the published figures moved, with one load for each update of the mart."""
     return AppendTable(spark, f"{warehouse}/restatements", RESTATEMENT_SCHEMA)
 
 
-def repair_late_transactions(
-    transactions: Table, warehouse: str, first: date = FIRST_RUN_DATE
-) -> DataFrame:
-    """Stage the transactions that the mark missed, and restate the run dates that they touch.
+class MartUpdates:
+    """Recomputes the run dates that have gained staged rows, by the mart's own formula.
 
-    Looks back as far as the run date ``first`` and returns the figures before and after. Rows
-    that an earlier, stopped run has staged but not yet restated are made up for.
+    An update first names the staged loads that it covers, then stores the figures that it is about
+    to replace, and is finished when it is in the log. So one that was stopped can be completed,
+    and still reports what had been published.
     """
-    spark = transactions.spark
-    staging, mart = StagingArea(spark, warehouse), MetricsMart(spark, warehouse)
-    staged, restatements = staging.staged(TRANSACTIONS), restatements_table(spark, warehouse)
-    staging.load_missed(TRANSACTIONS, transactions, first - ONE_DAY)
-
-    pending = sorted(set(staged.loads(MISSED_LOAD_PREFIX)) - set(restatements.loads()))
-    for load in pending:
-        late = for_run_dates(staged.read([load]), FIRST_RUN_DATE, date.max)
-        earliest = late.select(F.date_add(F.min("data_day"), 1)).first()[0] or first
-        restatements.append(mart.restate(*_staged_for(staging, earliest), late), load)
-    return restatements.read(pending)
+
+    def __init__(self, spark: SparkSession, warehouse: str, settings: DataFrame | None = None):
+        path = f"{warehouse}/mart_updates"
+        self.staging = StagingArea(spark, warehouse, settings)
+        self.mart = MetricsMart(spark, warehouse)
+        self.log = restatements_table(spark, warehouse)
+        self._covered = Folder(spark, f"{path}/covered")
+        self._replaced = AppendTable(spark, f"{path}/replaced", EARLIER_FIGURES_SCHEMA)
+
+    def run(self, cause: str) -> list[str]:
+        """Finish any stopped update and make one for all further loads. Returns their names."""
+        staged = {
+            f"{feed.name}-{load}": (feed, load)
+            for feed in FEEDS
+            for load in self.staging.staged(feed).loads()
+        }
+        self._begin(staged.keys() - set(self._covered.names("update-*/*")), cause)
+        due = sorted(set(self._covered.names()) - set(self.log.loads()))
+        for update in due:
+            loads = [staged[name] for name in self._covered.names(f"{update}/*")]
+            days = {day for feed, load in loads for day in self.staging.staged(feed).days_of(load)}
+            reported = (day for day in days if FIRST_RUN_DATE - ONE_DAY <= day < date.max)
+            self._restate(update, sorted(day + ONE_DAY for day in reported))
+        return due
+
+    def _begin(self, loads: set[str], cause: str) -> None:
+        pending = f"_pending-{uuid.uuid4().hex}"
+        for load in loads:
+            self._covered.make(f"{pending}/{load}")
+        if loads:
+            self._covered.rename(pending, f"update-{len(self._covered.names()) + 1:09d}-{cause}")
+
+    def _restate(self, update: str, dates: list[date]) -> None:
+        self._replaced.append(self.mart.figures("before", dates), update)
+        if dates:
+            self.mart.load_dates(*_staged_for(self.staging, dates[0]), dates)
+        before, after = self._replaced.read([update]), self.mart.figures("after", dates)
+        self.log.append(before.join(after, MART_KEY, "full"), update)
 
 
 def _staged_for(staging: StagingArea, first: date) -> tuple[DataFrame, DataFrame]:

@@ -6,13 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martline.counters.marts import CATEGORY_MART, PRODUCT_MART, CounterMart
 from martline.counters.service import start_counter_service
 from martline.orders.service import start_staging_service
 from martline.sources.tables import Table
 from martline.sources.topics import Topic
 from martline.streaming.service import CONTINUOUS, Pace
-from martline.vault import model
+from martline.vault.fallback import marts_by_business_key
 from martline.vault.service import start_vault_service
 from martline.vault.store import Vault
 
@@ -45,19 +44,5 @@ class OrderChain:
 
     def marts(self) -> DataFrame:
         """Both marts, with their surrogate keys resolved to business keys through the hubs."""
-        spark = self.raw_orders.spark
-        vault = Vault(spark, self.warehouse, [model.H_USER, model.H_PRODUCT, model.H_CATEGORY])
-
-        def resolved(mart: CounterMart, items: model.VaultTable) -> DataFrame:
-            counters = mart.listing(spark, self.warehouse)
-            keyed = counters.withColumnsRenamed(
-                {"user_id": model.H_USER.primary_key, "item_id": items.primary_key}
-            )
-            return (
-                vault.with_business_keys(keyed, model.H_USER, items)
-                .withColumnRenamed(items.business_keys[0], "item_id")
-                .select(*counters.columns)
-            )
-
-        products = resolved(PRODUCT_MART, model.H_PRODUCT)
-        return products.union(resolved(CATEGORY_MART, model.H_CATEGORY))
+        vault = Vault(self.raw_orders.spark, self.warehouse)
+        return marts_by_business_key(vault, self.warehouse).drop("user_pk", "item_pk")

@@ -53,6 +53,11 @@ SETTINGS = "id string, workflow_key string, workflow_settings string"
 
 _ARRIVAL = "msg_seq bigint, msg_ts timestamp_ntz"
 
+
+def _vault_dump(columns: str) -> str:
+    return f"row_id bigint, vault_table string, row_pk string, {columns}, load_dt timestamp_ntz"
+
+
 SOURCE_TABLES = {
     "offer_messages": f"{_ARRIVAL}, msg_key binary, msg_value binary",
     "subscribers_restaurants": "id bigint, client_id string, restaurant_id string",
@@ -71,4 +76,9 @@ SOURCE_TABLES = {
     """,
     "staging_csv_lines": "line_id bigint, dest_table string, csv_line string",
     "srv_wf_settings": SETTINGS,
+    "stored_hubs": _vault_dump("natural_key string, order_dt timestamp_ntz"),
+    "stored_links": _vault_dump("left_pk string, right_pk string"),
+    "stored_satellites": _vault_dump(
+        "hub_pk string, name string, login string, cost bigint, payment bigint, status string"
+    ),
 }

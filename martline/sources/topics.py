@@ -16,7 +16,13 @@ from martline.sinks.append import AppendTable
 
 DEFAULT_FILES_PER_BATCH = 2_000
 DEFAULT_RECORDS_PER_BATCH = 5_000_000
-MAX_KAFKA_PARTITIONS = 65_536
+
+# The column that names the batch in which one of these jobs sent a record to Kafka.
+SENT_IN = "sent_in"
+# How the 64 bits of a Kafka record's arrival number are shared. Milliseconds count from the start
+# of 2040, which covers the years 2006 to 2073.
+TIME_BITS, PARTITION_BITS, OFFSET_BITS = 41, 9, 14
+TIME_ORIGIN = 2_208_988_800_000
 
 
 @dataclass(frozen=True)
@@ -87,11 +93,7 @@ Topic = FolderTopic | KafkaTopic
 
 
 def without_resent(records: DataFrame, source: Topic) -> DataFrame:
-    """The ``records`` that an order service has published to ``source``, each once.
-
-    A service that repeats a batch sends it to Kafka a second time. The copies keep their
-    ``msg_seq``, by which they are dropped here however much later they come.
-    """
+    """The ``records`` read at once from a topic that a service fills, without resent copies."""
     return records if source.publishes_once else records.dropDuplicates(["msg_seq"])
 
 
@@ -99,23 +101,34 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     """Kafka rows as topic records.
 
     A message that one of these jobs passed on keeps its first arrival number and time. Any
-    other is numbered by its offset, which orders all messages that share a Kafka key.
+    other is numbered in the order of its time stamp, its partition and its offset.
     """
 
     def header(name: str) -> Column:
         found = F.filter("headers", lambda entry: entry["key"] == name)
         return F.get(found, 0)["value"].cast("string")
 
-    own_seq = F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")
     own_ts = from_epoch_micros(F.unix_micros("timestamp"))
     return rows.select(
-        F.coalesce(header("msg_seq").try_cast("bigint"), own_seq).alias("msg_seq"),
+        F.coalesce(header("msg_seq").try_cast("bigint"), _arrival_number()).alias("msg_seq"),
         F.coalesce(header("msg_ts").try_cast("timestamp_ntz"), own_ts).alias("msg_ts"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
+        header("load").alias(SENT_IN),
     )
 
 
+def _arrival_number() -> Column:
+    """Unique as long as no partition stamps more than 16,384 records with one millisecond."""
+    reach, partition = 1 << (TIME_BITS - 1), F.col("partition")
+    millis = F.unix_millis("timestamp") - TIME_ORIGIN
+    millis = F.greatest(F.lit(-reach), F.least(millis, F.lit(reach - 1)))
+    too_many = F.raise_error(f"A topic can have at most {1 << PARTITION_BITS} partitions.")
+    partition = F.when(partition < 1 << PARTITION_BITS, partition).otherwise(too_many)
+    place = F.shiftleft(F.shiftleft(millis, PARTITION_BITS) + partition, OFFSET_BITS)
+    return place + F.col("offset") % (1 << OFFSET_BITS)
+
+
 def to_kafka(records: DataFrame, load: str) -> DataFrame:
     """Topic records as Kafka rows, with their arrival and the name of their batch as headers."""
     values = {"msg_seq": F.col("msg_seq"), "msg_ts": F.col("msg_ts"), "load": F.lit(load)}

@@ -69,21 +69,35 @@ def product_lines(orders: DataFrame) -> DataFrame:
 
 
 def keyed_records(orders: DataFrame) -> DataFrame:
-    """Orders as records for the counter service, naming everything by its surrogate key."""
+    """Orders as records for the counter service, naming everything by its derived key."""
 
     def keyed_product(product: Column) -> Column:
-        return F.struct(
-            CATEGORY.key_of(product["category"]).alias("category_id"),
-            product["category"].alias("category_name"),
-            PRODUCT.key_of(product["id"]).alias("product_id"),
-            product["name"].alias("product_name"),
-            product["quantity"].alias("quantity"),
-        )
+        category, name, quantity = (product[field] for field in ("category", "name", "quantity"))
+        product_key = PRODUCT.key_of(product["id"])
+        return _keyed_product(CATEGORY.key_of(category), category, product_key, name, quantity)
+
+    keys = {entity.hub_key: entity.key_of(F.col(entity.business_key)) for entity in (ORDER, USER)}
+    return _records(orders.withColumns(keys), F.transform("products", keyed_product))
+
+
+def records_of_keyed_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Like ``keyed_records``, for orders and their lines that carry their hub keys already."""
+    fields = (CATEGORY.hub_key, "category_name", PRODUCT.hub_key, "product_name", "quantity")
+    entry = F.struct("line_no", _keyed_product(*map(F.col, fields)).alias("product"))
+    lists = lines.groupBy("msg_seq").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return _records(orders.join(lists, "msg_seq", "left"), F.coalesce("entries.product", F.array()))
+
+
+def _keyed_product(*values: Column) -> Column:
+    names = ("category_id", "category_name", "product_id", "product_name", "quantity")
+    return F.struct(*(value.alias(name) for name, value in zip(names, values)))
+
 
+def _records(orders: DataFrame, products: Column) -> DataFrame:
     payload = F.struct(
-        ORDER.key_of(F.col("order_id")).alias("order_id"),
-        USER.key_of(F.col("user_id")).alias("user_id"),
-        F.transform("products", keyed_product).alias("products"),
+        F.col(ORDER.hub_key).alias("order_id"),
+        F.col(USER.hub_key).alias("user_id"),
+        products.alias("products"),
     )
     object_id = F.col("order_id").alias("object_id")
     message = F.struct(object_id, "object_type", payload.alias("payload"))

@@ -42,7 +42,7 @@ class Entity:
         return f"h_{self.name}_pk"
 
     def key_of(self, business_key: Column) -> Column:
-        """The surrogate key that the hub gives to this business key."""
+        """The surrogate key that the hub gives to a business key that it did not adopt."""
         return surrogate_key(f"h_{self.name}", business_key)
 
 
@@ -94,13 +94,8 @@ class VaultTable:
         return rows.selectExpr(*columns, "msg_ts AS load_dt", *self._arrival)
 
     def latest(self, mentions: DataFrame) -> DataFrame:
-        """The last mention of each row. Hub keys are derived afterwards, for a narrow shuffle."""
-        hub_keys = {
-            entity.hub_key: entity.key_of(F.col(entity.business_key)) for entity in self.entities
-        }
-        unkeyed = mentions.drop(self.primary_key, *hub_keys)
-        latest = latest_per_key(unkeyed, self.business_keys, list(self._arrival))
-        return latest.withColumns(hub_keys)
+        """The last mention of each row, or its last stored version with the keys that it holds."""
+        return latest_per_key(mentions, self.business_keys, list(self._arrival))
 
     def with_primary_key(self, latest: DataFrame) -> DataFrame:
         """Derive the key of a link or satellite from those of its hubs. A hub has its own."""
@@ -109,10 +104,6 @@ class VaultTable:
             return latest
         return latest.withColumn(self.primary_key, surrogate_key(self.name, *map(F.col, hub_keys)))
 
-    def fold(self, mentions: DataFrame) -> DataFrame:
-        """The table that these mentions give."""
-        return self.with_primary_key(self.latest(mentions))
-
 
 def _hub(entity: Entity, **attributes: str) -> VaultTable:
     return VaultTable(f"h_{entity.name}", entity.hub_key, (entity,), attributes)
@@ -155,3 +146,4 @@ HUBS = (H_USER, H_PRODUCT, H_CATEGORY, H_RESTAURANT, H_ORDER)
 LINKS = (L_ORDER_PRODUCT, L_ORDER_USER, L_PRODUCT_RESTAURANT, L_PRODUCT_CATEGORY)
 SATELLITES = (S_USER_NAMES, S_PRODUCT_NAMES, S_RESTAURANT_NAMES, S_ORDER_COST, S_ORDER_STATUS)
 TABLES = HUBS + LINKS + SATELLITES
+HUB_OF = {hub.entities[0]: hub for hub in HUBS}

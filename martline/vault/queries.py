@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline import schemas
-from martline.counters.marts import CATEGORY_MART, PRODUCT_MART
+from martline.counters.marts import CATEGORY_MART, PRODUCT_MART, CounterMart
+from martline.counters.service import start_counter_service
 from martline.functions.times import time_literal
 from martline.operators.decoding import decode_json, usable
 from martline.sinks.quarantine import Quarantine
@@ -19,9 +20,11 @@ from martline.sources.dataset import Dataset
 from martline.sources.topics import FolderTopic
 from martline.streaming.service import DRAIN
 from martline.vault import model, reports, views
+from martline.vault.fallback import ITEM_HUBS, add_missed_lines, marts_by_business_key
 from martline.vault.messages import decode_enriched, keyed_records, product_lines
 from martline.vault.service import start_vault_service
 from martline.vault.store import Vault
+from martline.vault.takeover import DUMP_TABLES, VaultDump, take_over, vault_listing
 from martline.workspace import cached, new_folder
 
 ENRICHED_ORDERS = "enriched_order_messages"
@@ -45,14 +48,30 @@ def _loaded_table(spark: SparkSession, folder: str, table: model.VaultTable) ->
     return _loaded_vault(spark, folder, [table]).read(table)
 
 
-def vault_load_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the vault service; one row per product entry it published, traced back to the hubs."""
-    warehouse = new_folder(spark, "vault")
+def _dump(spark: SparkSession, folder: str) -> VaultDump:
+    return VaultDump(*map(Dataset(spark, folder).read, DUMP_TABLES))
+
+
+def _drain_service(spark: SparkSession, folder: str, warehouse: str) -> FolderTopic:
     output = FolderTopic(spark, f"{warehouse}/topics/keyed_orders").create()
     source = Dataset(spark, folder).topic(ENRICHED_ORDERS)
     start_vault_service(source, output, warehouse, DRAIN).awaitTermination()
+    return output
+
 
-    published = decode_json(output.read(), schemas.KEYED_ORDER)
+def _counted_by_name(
+    spark: SparkSession, folder: str, mart: CounterMart, route: Sequence[model.VaultTable]
+) -> DataFrame:
+    vault = _loaded_vault(spark, folder, [*route, model.H_USER, ITEM_HUBS[mart]])
+    warehouse = new_folder(spark, "counters")
+    add_missed_lines(product_lines(_orders(spark, folder)), vault, warehouse, "backlog", [mart])
+    return marts_by_business_key(vault, warehouse, [mart])
+
+
+def vault_load_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the vault service; one row per product entry it published, traced back to the hubs."""
+    warehouse = new_folder(spark, "vault")
+    published = decode_json(_drain_service(spark, folder, warehouse).read(), schemas.KEYED_ORDER)
     listed = published.selectExpr("*", "posexplode(payload.products) AS (index, entry)")
     entries = listed.selectExpr(
         "msg_seq",
@@ -169,11 +188,19 @@ def vault_incremental_merge(
 
 
 def vault_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the vault and check that every link and satellite row finds its keys in the hubs."""
-    vault = Vault(spark, new_folder(spark, "vault"))
-    with cached(_orders(spark, folder), eager=True) as orders:
-        vault.load(orders, "backlog")
-    return reports.integrity_report(vault)
+    """Check that every link and satellite row of a dumped vault finds its keys in the hubs.
+
+    The command ``check-vault`` does the same for the vault in a warehouse.
+    """
+    return reports.integrity_report(_dump(spark, folder))
+
+
+def vault_takeover(spark: SparkSession, folder: str) -> DataFrame:
+    """Adopt a dumped vault with its keys, run the vault service on it and list all its rows."""
+    warehouse = new_folder(spark, "vault")
+    vault = take_over(_dump(spark, folder), warehouse)
+    _drain_service(spark, folder, warehouse)
+    return vault_listing(vault)
 
 
 def vault_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,20 +217,32 @@ def vault_current_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def vault_product_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Fill user-product counters from order ids and product names, resolved through the vault."""
-    vault = _loaded_vault(spark, folder, views.PRODUCT_ROUTE_TABLES)
-    counters = PRODUCT_MART.table(spark, new_folder(spark, "counters"))
-    entries = views.product_entries(product_lines(_orders(spark, folder)), vault)
-    counters.merge(PRODUCT_MART.additions(entries), "backlog")
-    return counters.read().select("user_id", "product_id", "product_name", "order_cnt")
+    counters = _counted_by_name(spark, folder, PRODUCT_MART, views.PRODUCT_ROUTE_TABLES)
+    return counters.selectExpr(
+        "user_id", "item_id AS product_id", "item_name AS product_name", "order_cnt"
+    )
 
 
 def vault_category_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Fill user-category counters from order ids and category names, resolved through the vault."""
-    vault = _loaded_vault(spark, folder, views.CATEGORY_ROUTE_TABLES)
-    counters = CATEGORY_MART.table(spark, new_folder(spark, "counters"))
-    entries = views.category_entries(product_lines(_orders(spark, folder)), vault)
-    counters.merge(CATEGORY_MART.additions(entries), "backlog")
-    return counters.read().select("user_id", "category_name", "order_cnt")
+    counters = _counted_by_name(spark, folder, CATEGORY_MART, views.CATEGORY_ROUTE_TABLES)
+    return counters.selectExpr("user_id", "item_id AS category_name", "order_cnt")
+
+
+def counter_marts_fallback_merge(
+    spark: SparkSession, folder: str, missed_from: date = date(2023, 12, 22)
+) -> DataFrame:
+    """Count the earlier orders by the service, and add the later ones through the vault."""
+    warehouse, is_missed = new_folder(spark, "vault"), F.col("msg_ts") >= time_literal(missed_from)
+    tables = {*views.PRODUCT_ROUTE_TABLES, *views.CATEGORY_ROUTE_TABLES, *ITEM_HUBS.values()}
+    vault = Vault(spark, warehouse, [model.H_USER, *tables])
+    keyed = FolderTopic(spark, f"{warehouse}/topics/keyed_orders")
+    with cached(_orders(spark, folder), eager=True) as orders:
+        vault.load(orders, "backlog")
+        keyed.publish(vault.keyed_records(orders.where(~is_missed)), "backlog")
+        start_counter_service(keyed, warehouse, DRAIN).awaitTermination()
+        add_missed_lines(product_lines(orders.where(is_missed)), vault, warehouse, "missed")
+    return marts_by_business_key(vault, warehouse).drop("item_name")
 
 
 def vault_link_conflicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,9 @@ from martline.operators.history import validity_periods
 from martline.operators.latest import latest_per_key
 from martline.sinks.keyed import KeyedTable
 from martline.vault import model
-from martline.vault.messages import product_lines
 from martline.vault.model import VaultTable
 from martline.vault.store import Vault
+from martline.vault.takeover import VaultDump
 
 # Links whose first entity is expected to have a single partner.
 SINGLE_PARTNER_LINKS = (model.L_ORDER_USER, model.L_PRODUCT_CATEGORY, model.L_PRODUCT_RESTAURANT)
@@ -48,16 +48,15 @@ def merge_report(vault: Vault, load: str) -> DataFrame:
     )
 
 
-def integrity_report(vault: Vault) -> DataFrame:
+def integrity_report(vault: Vault | VaultDump) -> DataFrame:
     """Check every link and satellite against its hubs, as foreign keys would in a database.
 
     Per table and hub: ``stored_rows``, the ``orphan_rows`` whose key the hub lacks, and the
     ``unused_hub_keys`` that no row refers to. Orphans mean that a load is unfinished or lost;
     an unused key can be harmless, such as an order without products.
     """
-    hubs = {hub.entities[0]: hub for hub in model.HUBS}
     foreign_keys = [
-        (table, hubs[entity])
+        (table, model.HUB_OF[entity])
         for table in model.LINKS + model.SATELLITES
         for entity in table.entities
     ]
@@ -73,6 +72,7 @@ def integrity_report(vault: Vault) -> DataFrame:
 
     uses = (
         _union(keys_in(source, *pair) for pair in foreign_keys for source in pair)
+        .where("hub_pk IS NOT NULL OR NOT in_hub")
         .groupBy("vault_table", "hub", "hub_pk")
         .agg(F.count_if(~F.col("in_hub")).alias("uses"), F.bool_or("in_hub").alias("in_hub"))
     )
@@ -97,19 +97,16 @@ def _per_group(rows: DataFrame, columns: list[str], groups: list[tuple[str, ...]
 
 def link_conflicts(orders: DataFrame) -> DataFrame:
     """Orders and products with several partners in a link; they multiply rows in vault joins."""
-    lines, whole_orders = product_lines(orders), orders.withColumn("line_no", F.lit(0))
-
-    def pairs(link: VaultTable) -> DataFrame:
-        subject, partner = link.business_keys
-        return (lines if link.needs_lines else whole_orders).select(
-            F.lit(link.name).alias("link_name"),
-            F.col(subject).cast("string").alias("subject_id"),
-            F.col(partner).alias("partner"),
-            F.struct("msg_seq", "line_no").alias("arrival"),
-        )
-
+    pairs = ", ".join(
+        f"'{link.name}', string({link.business_keys[0]}), {link.business_keys[1]}"
+        for link in SINGLE_PARTNER_LINKS
+    )
+    mentions = f"stack({len(SINGLE_PARTNER_LINKS)}, {pairs}) AS (link_name, subject_id, partner)"
     return (
-        _union(map(pairs, SINGLE_PARTNER_LINKS))
+        orders.selectExpr("*", "posexplode_outer(products) AS (line_no, product)")
+        .selectExpr("*", "product.id AS product_id", "product.category AS category_name")
+        .selectExpr("struct(msg_seq, line_no) AS arrival", mentions)
+        .where("subject_id IS NOT NULL")
         .groupBy("link_name", "subject_id", "partner")
         .agg(F.max("arrival").alias("arrival"))
         .groupBy("link_name", "subject_id")

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from martline.operators.decoding import usable
 from martline.operators.sizing import spread
 from martline.sinks.quarantine import Quarantine
-from martline.sources.topics import Topic, without_resent
-from martline.streaming.service import CONTINUOUS, Pace, progress_folder, start_service
-from martline.vault.messages import decode_enriched, keyed_records
+from martline.sources.topics import Topic
+from martline.streaming.receipts import start_consumer
+from martline.streaming.service import CONTINUOUS, Pace
+from martline.vault.messages import decode_enriched
 from martline.vault.store import Vault
 from martline.workspace import cached, side_by_side
 
@@ -32,8 +33,7 @@ def start_vault_service(
                 lambda: vault.load(orders, load),
                 lambda: quarantine.add(messages, load),
             )
-            output.publish(keyed_records(orders), load)
+            output.publish(vault.keyed_records(orders), load)
         vault.discard_folded()
 
-    stream = without_resent(source.stream(pace.batch_bound), source)
-    return start_service(stream, handle, progress_folder(warehouse, "vault"), pace)
+    return start_consumer(source, handle, warehouse, "vault", pace)

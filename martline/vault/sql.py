@@ -133,19 +133,115 @@ MERGE_COUNTS = f"WITH {_LOADED}" + "UNION ALL".join(
     for name, (source, keys) in _TABLE_KEYS.items()
 )
 
-HUB_COVERAGE = f"WITH {_LOADED}" + "UNION ALL".join(
+_HUBS_OF = {
+    name: [f"h_{entity}" for entity in name.split("_")[1 : 3 if name[0] == "l" else 2]]
+    for name in _TABLE_KEYS
+}
+
+_DUMP = """
+    dump AS (
+        SELECT *, natural_key AS part_1, '' AS part_2 FROM stored_hubs WHERE vault_table[1] = 'h'
+        UNION ALL BY NAME
+        SELECT *, left_pk AS part_1, right_pk AS part_2 FROM stored_links WHERE vault_table[1] = 'l'
+        UNION ALL BY NAME
+        SELECT *, hub_pk AS part_1, '' AS part_2 FROM stored_satellites WHERE vault_table[1] = 's')
+"""
+
+HUB_COVERAGE = f"WITH {_DUMP}" + "UNION ALL".join(
     f"""
-    SELECT '{name}' AS vault_table, 'h_{entity}' AS hub, count(*) AS stored_rows,
-        0::BIGINT AS orphan_rows,
-        (SELECT count(DISTINCT {key}) FROM {_TABLE_KEYS[f"h_{entity}"][0]})
-            - count(DISTINCT {key}) AS unused_hub_keys
-    FROM (SELECT DISTINCT {keys} FROM {source})
+    SELECT '{name}' AS vault_table, '{hub}' AS hub, count(row_id) AS stored_rows,
+        count(*) FILTER (row_pk IS NULL) AS orphan_rows,
+        count(*) FILTER (row_id IS NULL) AS unused_hub_keys
+    FROM (SELECT row_id, part_{part} AS reference FROM dump WHERE vault_table = '{name}')
+    FULL JOIN (SELECT DISTINCT row_pk FROM dump WHERE vault_table = '{hub}' AND row_pk IS NOT NULL)
+        ON reference = row_pk
     """
-    for name, (source, keys) in _TABLE_KEYS.items()
-    for entity, key in _BUSINESS_KEYS.items()
-    if key in keys and not name.startswith("h_")
+    for name, hubs in _HUBS_OF.items()
+    for part, hub in enumerate(hubs, 1)
+    if hub != name
 )
 
+# Per table, the attributes of the dump and the fields of a message that replace them.
+_DUMP_ATTRIBUTES = {
+    "h_order": {"order_dt": "order_dt"},
+    "s_user_names": {"name": "username", "login": "userlogin"},
+    "s_product_names": {"name": "product_name"},
+    "s_restaurant_names": {"name": "restaurant_name"},
+    "s_order_cost": {"cost": "cost", "payment": "payment"},
+    "s_order_status": {"status": "status"},
+}
+
+
+def _taken_over(name: str) -> str:
+    (source, keys), hubs = _TABLE_KEYS[name], _HUBS_OF[name]
+    attributes = _DUMP_ATTRIBUTES.get(name, {})
+    natural_keys, hub_keys = [], []
+    for part, hub in enumerate(hubs, 1):
+        hub_row = f"FROM sound hub WHERE hub.vault_table = '{hub}'"
+        reference = "row_pk" if hub == name else f"part_{part}"
+        natural_keys.append(f"(SELECT hub.part_1 {hub_row} AND hub.row_pk = own.{reference})")
+        kept = f"(SELECT hub.row_pk {hub_row} AND hub.part_1 = key_{part})"
+        hub_keys.append(f"coalesce({kept}, {_key(hub, f'key_{part}')})")
+    old_keys, new_keys = [*natural_keys, "''"], [*keys.split(", "), "''"]
+    merged = "".join(
+        f", if(msg_seq IS NULL, old.{stored}, new.{field}) AS {stored}"
+        for stored, field in {"load_dt": "msg_ts", **attributes}.items()
+    )
+    return f"""
+        SELECT '{name}' AS vault_table, *,
+            coalesce(kept_pk, {hub_keys[0] if name in hubs else _key(name, *hub_keys)}) AS row_pk
+        FROM (
+            SELECT key_1, key_2, old.row_pk AS kept_pk {merged}
+            FROM (
+                FROM (
+                    SELECT *, {old_keys[0]} AS key_1, {old_keys[1]} AS key_2
+                    FROM sound own WHERE vault_table = '{name}')
+                WHERE key_1 IS NOT NULL AND key_2 IS NOT NULL) old
+            FULL JOIN (
+                SELECT *, {new_keys[0]}::VARCHAR AS key_1, {new_keys[1]} AS key_2
+                FROM {_last(source, keys)}) new USING (key_1, key_2))
+    """
+
+
+TAKEN_OVER_VAULT = f"""
+    WITH {_LOADED}, {_DUMP},
+    sound AS (
+        FROM dump
+        QUALIFY row_pk IS NOT NULL AND part_1 IS NOT NULL AND part_2 IS NOT NULL
+            AND row_id = min(row_id) OVER (PARTITION BY vault_table, row_pk)
+            AND row_id = min(row_id) OVER (PARTITION BY vault_table, part_1, part_2)
+            AND (vault_table != 'h_order' OR try_cast(part_1 AS BIGINT)::VARCHAR = part_1))
+    SELECT vault_table, key_1, key_2, row_pk, kept_pk, load_dt, order_dt, name, login, cost,
+        payment, status
+    FROM ({"UNION ALL BY NAME".join(map(_taken_over, _TABLE_KEYS))})
+"""
+
+COUNTERS_OF_BOTH_ROUTES = f"""
+    WITH {_LOADED},
+    missed AS (
+        FROM (
+            SELECT order_id, product_name, category_name, quantity
+            FROM lines WHERE msg_ts >= '2023-12-22')
+        JOIN (SELECT DISTINCT order_id, user_id FROM loaded) USING (order_id)),
+    served AS (FROM lines WHERE msg_ts < '2023-12-22')
+    SELECT 'product' AS mart, user_id, product_id AS item_id, {_hub_key("user")} AS user_pk,
+        {_hub_key("product")} AS item_pk, sum(coalesce(quantity, 0))::BIGINT AS order_cnt
+    FROM (
+        SELECT user_id, product_id, quantity FROM served
+        UNION ALL
+        SELECT user_id, product_id, quantity
+        FROM missed JOIN (
+            FROM (SELECT DISTINCT order_id, product_id FROM lines)
+            JOIN (SELECT product_id, product_name FROM {_last("lines", "product_id")})
+                USING (product_id)
+        ) USING (order_id, product_name))
+    GROUP BY ALL
+    UNION ALL
+    SELECT 'category', user_id, category_name, {_hub_key("user")}, {_hub_key("category")},
+        sum(coalesce(quantity, 0))::BIGINT
+    FROM (FROM served UNION ALL BY NAME FROM missed) GROUP BY ALL
+"""
+
 RESOLVED_KEYS = f"""
     WITH {_LOADED},
     menus AS (SELECT unnest(menu) AS entry FROM restaurant_documents)

@@ -1,40 +1,90 @@
 """The stored vault."""
 
 from collections import ChainMap, defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martline.operators.joins import look_up
+from martline.operators.joins import look_up, narrowed
+from martline.sinks.folders import Folder
 from martline.sinks.keyed import KeyedTable
-from martline.vault.messages import product_lines
-from martline.vault.model import TABLES, VaultTable
-from martline.workspace import side_by_side, write_all
+from martline.vault.messages import keyed_records, product_lines, records_of_keyed_lines
+from martline.vault.model import (
+    CATEGORY,
+    HUB_OF,
+    HUBS,
+    ORDER,
+    PRODUCT,
+    TABLES,
+    USER,
+    Entity,
+    VaultTable,
+)
+from martline.workspace import cached, side_by_side, write_all
+
+TAKEOVER = "takeover"
+ADOPTED_MARK = "_adopted"
 
 
 class Vault:
     """The vault tables under ``warehouse``: all fourteen, or those that a job names."""
 
     def __init__(self, spark: SparkSession, warehouse: str, tables: Sequence[VaultTable] = TABLES):
-        self._spark = spark
+        self.spark = spark
+        self._folder = Folder(spark, f"{warehouse}/vault")
         self.stored = {
-            table: KeyedTable(spark, f"{warehouse}/vault/{table.name}", table.schema, table.fold)
+            table: KeyedTable(spark, self._folder / table.name, table.schema, table.latest)
             for table in tables
         }
 
+    @property
+    def is_adopted(self) -> bool:
+        """Whether the vault began with another system's rows, and so holds keys of theirs."""
+        return self._folder.has(ADOPTED_MARK)
+
+    def adopt(self, contents: Mapping[VaultTable, DataFrame]) -> None:
+        """Fill a new vault with rows that have keys already. A repeat fills what is still empty."""
+        if any(stored.loads() for stored in self.stored.values()) and not self.is_adopted:
+            raise ValueError("Only a vault without loads can take over another one's keys.")
+        self._folder.make(ADOPTED_MARK)
+        merges = [partial(self.stored[it].merge_folded, contents[it], TAKEOVER) for it in contents]
+        side_by_side(self.spark, *merges)
+
+    def adopted(self, table: VaultTable) -> DataFrame:
+        """The rows that a table began with. They never change, so neither do their keys."""
+        if TAKEOVER not in self.stored[table].loads():
+            raise RuntimeError(f"The takeover of {table.name} has not finished.")
+        return self.stored[table].changes(TAKEOVER)
+
+    def with_hub_keys(self, rows: DataFrame, *entities: Entity) -> DataFrame:
+        """Add the hub keys of ``entities``. Only a vault that was taken over looks any up."""
+        keyed = rows.withColumns({it.hub_key: it.key_of(rows[it.business_key]) for it in entities})
+        for entity in entities if self.is_adopted else ():
+            keyed = self._with_kept_key(keyed, HUB_OF[entity], batch=rows)
+        return keyed
+
+    def keyed_records(self, orders: DataFrame) -> DataFrame:
+        """Orders as records for the counter service, under the keys that the hubs hold."""
+        if not self.is_adopted:
+            return keyed_records(orders)
+        lines = self.with_hub_keys(product_lines(orders), PRODUCT, CATEGORY)
+        return records_of_keyed_lines(self.with_hub_keys(orders, ORDER, USER), lines)
+
     def load(self, orders: DataFrame, load: str) -> None:
         """Upsert usable ``orders`` into every table, the last arrival winning.
 
-        Surrogate keys are derived and not looked up, so the tables are independent and load
-        side by side. Repeating a load after a stop completes the tables that lack it.
+        Surrogate keys are derived or were adopted at the start, so the tables are independent
+        and load side by side. Repeating a load after a stop completes the tables that lack it.
         """
         families = defaultdict(list)
         for table in self.stored:
             families[table.entities].append(table)
         loads = [partial(self._load_family, family, orders, load) for family in families.values()]
-        side_by_side(self._spark, *loads)
+        side_by_side(self.spark, *loads)
 
     def read(self, table: VaultTable) -> DataFrame:
         """A table without the columns that only serve to order its loads."""
@@ -59,7 +109,20 @@ class Vault:
         rows = product_lines(orders) if combined.needs_lines else orders
         latest = combined.latest(combined.mentions(rows))
 
-        def merge(table: VaultTable) -> None:
-            self.stored[table].merge_folded(table.with_primary_key(latest), load)
+        def merge(table: VaultTable, with_hub_keys: DataFrame) -> None:
+            keyed = table.with_primary_key(with_hub_keys)
+            if is_adopted and table not in HUBS:
+                keyed = self._with_kept_key(keyed, table, batch=latest)
+            self.stored[table].merge_folded(keyed, load)
+
+        is_adopted = self.is_adopted
+        with cached(latest, eager=True) if is_adopted else nullcontext():
+            with_hub_keys = self.with_hub_keys(latest, *combined.entities)
+            write_all(with_hub_keys, *(partial(merge, table, with_hub_keys) for table in family))
 
-        write_all(latest, *(partial(merge, table) for table in family))
+    def _with_kept_key(self, rows: DataFrame, table: VaultTable, batch: DataFrame) -> DataFrame:
+        """Replace the derived primary key of ``table`` wherever an adopted one exists."""
+        keys, primary = table.business_keys, table.primary_key
+        kept = narrowed(self.adopted(table).selectExpr(*keys, f"{primary} AS kept"), batch, keys[0])
+        both = look_up(rows, kept, keys, "left", counted=batch)
+        return both.withColumn(primary, F.coalesce("kept", primary)).drop("kept")

@@ -56,7 +56,9 @@ def resolve_keys(requests: DataFrame, vault: Vault) -> DataFrame:
 def _order_categories(vault: Vault) -> DataFrame:
     """Each order with every category that one of its products was ever sold under."""
     products = vault.read(model.L_ORDER_PRODUCT).select("order_id", "product_id")
-    categories = vault.read(model.L_PRODUCT_CATEGORY).select("product_id", "category_name")
+    categories = vault.read(model.L_PRODUCT_CATEGORY).selectExpr(
+        "product_id", "category_name", "h_category_pk AS category_id"
+    )
     return fan_out_join(products, categories, "product_id").drop("product_id").distinct()
 
 
@@ -87,10 +89,12 @@ def product_entries(requests: DataFrame, vault: Vault) -> DataFrame:
     """Resolve order lines known only by ``order_id`` and ``product_name`` into counter entries.
 
     This is the route for messages that carry no surrogate keys. A line counts for every user
-    linked to its order and for every linked product whose current name is the one given.
+    linked to its order and for every linked product whose current name is the one given. The
+    entries name users and items by their hub keys, as the counter service's messages do.
     """
-    names = vault.read(model.S_PRODUCT_NAMES).selectExpr("product_id", "name AS product_name")
-    products = vault.read(model.L_ORDER_PRODUCT).select("order_id", "product_id")
+    product = "h_product_pk AS product_id"
+    names = vault.read(model.S_PRODUCT_NAMES).selectExpr(product, "name AS product_name")
+    products = vault.read(model.L_ORDER_PRODUCT).selectExpr("order_id", product)
     key = ["order_id", "product_name"]
     named = look_up(products, names.dropna(), "product_id")
     return _for_each_buyer(look_up(named, _summed(requests, key), key), vault)
@@ -100,11 +104,11 @@ def category_entries(requests: DataFrame, vault: Vault) -> DataFrame:
     """Resolve order lines known only by ``order_id`` and ``category_name`` into counter entries.
 
     A line counts once per linked user, however many of the order's products lead to its
-    category, and not at all if none does. The name serves as the category's id.
+    category, and not at all if none does.
     """
     key = ["order_id", "category_name"]
-    matched = _summed(requests, key).join(_order_categories(vault), key, "left_semi")
-    return _for_each_buyer(matched, vault).withColumn("category_id", F.col("category_name"))
+    matched = _summed(requests, key).join(_order_categories(vault), key)
+    return _for_each_buyer(matched, vault)
 
 
 def _summed(requests: DataFrame, key: list[str]) -> DataFrame:
@@ -113,5 +117,5 @@ def _summed(requests: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _for_each_buyer(matched: DataFrame, vault: Vault) -> DataFrame:
-    buyers = vault.read(model.L_ORDER_USER).select("order_id", "user_id")
+    buyers = vault.read(model.L_ORDER_USER).selectExpr("order_id", "h_user_pk AS user_id")
     return fan_out_join(materialized(matched), buyers, "order_id")

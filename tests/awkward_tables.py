@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martline.schemas import SOURCE_TABLES
+from martline.vault import model
 
 CLOCK = 1705276800
 USERS = ["u1", "u1", "u1", "u2", "u3", "U1", "u1 ", "", "7"]
@@ -260,6 +261,40 @@ class _Maker(random.Random):
         columns = ("id", "workflow_key", "workflow_settings")
         return [dict(zip(columns, row)) for row in rows + rows[:2]]
 
+    def dumped(self, count, tables, columns):
+        for row_id in self.sample(range(-5, 10 * count), count):
+            table = self.mostly(self.choice(tables).name, ["h_other", "H_USER", "s_order_cost"])
+            own = {"row_pk": self.dumped_key(40), "load_dt": self.or_null(datetime(2023, 11, 1))}
+            yield {"row_id": row_id, "vault_table": table, **own, **columns(table)}
+
+    def dumped_key(self, choices):
+        return self.mostly(f"key-{self.randint(1, choices)}", [None, "KEY-1", ""], 0.1)
+
+    def stored_hubs(self):
+        order_ids = [*map(str, range(-2, 9)), "01", "+2", " 3", "4.0", "-0", "x", str(2**63)]
+        named = (USERS, PRODUCTS, CATEGORIES, RESTAURANTS, order_ids)
+        natural_keys = {hub.name: keys for hub, keys in zip(model.HUBS, named)}
+
+        def columns(table):
+            natural_key = self.choice([*natural_keys.get(table, USERS), "999", "998", None])
+            order_dt = self.or_null(datetime(2023, 10, 30))
+            return {"row_pk": self.dumped_key(9), "natural_key": natural_key, "order_dt": order_dt}
+
+        return self.dumped(70, model.HUBS, columns)
+
+    def stored_links(self):
+        def columns(table):
+            return {"left_pk": self.dumped_key(9), "right_pk": self.dumped_key(9)}
+
+        return self.dumped(200, model.LINKS, columns)
+
+    def stored_satellites(self):
+        def columns(table):
+            names = {"name": self.choice(NAMES), "login": self.choice(NAMES)}
+            return {"hub_pk": self.dumped_key(9), **names, "cost": 1, "payment": 2, "status": "OLD"}
+
+        return self.dumped(100, model.SATELLITES, columns)
+
 
 def write_table(folder: Path, name: str, rows) -> None:
     schema = to_arrow_schema(StructType.fromDDL(SOURCE_TABLES[name]))

@@ -54,6 +54,8 @@ STATED_JOBS = {
     vault.vault_sat_order_cost: vault_sql.ORDER_COSTS,
     vault.vault_sat_order_status: vault_sql.ORDER_STATUSES,
     vault.vault_incremental_merge: vault_sql.MERGE_COUNTS,
+    vault.vault_takeover: vault_sql.TAKEN_OVER_VAULT,
+    vault.counter_marts_fallback_merge: vault_sql.COUNTERS_OF_BOTH_ROUTES,
     vault.vault_key_lookup: vault_sql.RESOLVED_KEYS,
     vault.vault_current_orders: vault_sql.CURRENT_ORDERS,
     vault.vault_product_counters: vault_sql.PRODUCT_COUNTERS_BY_NAME,
@@ -72,6 +74,7 @@ STATED_JOBS = {
     banking.rates_incremental_load: banking_sql.NEXT_RATES,
     banking.transactions_incremental_load: banking_sql.NEXT_TRANSACTIONS,
     banking.staging_catch_up: banking_sql.ROWS_RECEIVED_PER_DAY,
+    banking.staging_compaction: banking_sql.COMPACTED_PERIODS,
     banking.transactions_csv_load: banking_sql.LOADED_TRANSACTION_LINES,
     banking.transactions_csv_rejects: banking_sql.REJECTED_TRANSACTION_LINES,
     banking.rates_csv_load: banking_sql.JUDGED_RATE_LINES,

@@ -14,7 +14,7 @@ from martline.banking.feeds import RATES, TRANSACTIONS
 from martline.banking.marks import SettingsTable
 from martline.banking.mart import MetricsMart
 from martline.banking.staging import StagingArea, export_csv, read_csv_lines
-from martline.plans.bank_flow import repair_late_transactions, restatements_table, run_bank_flow
+from martline.plans.bank_flow import repair_late_rows, restatements_table, run_bank_flow
 from martline.plans.sql import MART_OF_STAGED_ROWS
 from martline.schemas import SOURCE_TABLES
 from martline.sources.tables import ParquetTable
@@ -188,8 +188,8 @@ def test_late_rows_are_picked_up_once_and_restated(awkward, rates, growing_sourc
     mart = run_bank_flow(rates, source, warehouse)
     arrive("arrived_at >= transaction_dt + INTERVAL 1 HOUR")
 
-    run_with_stops(lambda: repair_late_transactions(source, warehouse, date(2022, 9, 1)), 2)
-    assert repair_late_transactions(source, warehouse).isEmpty()
+    run_with_stops(lambda: repair_late_rows(rates, source, warehouse, date(2022, 9, 1)), 2)
+    assert repair_late_rows(rates, source, warehouse).isEmpty()
     assert not restatements_table(spark, warehouse).read().isEmpty()
     assert_all_transactions_taken_once(StagingArea(spark, warehouse), awkward.folder)
     assert_matches_sql(mart.accepted.read(), MART_OF_STAGED_ROWS, awkward.folder)

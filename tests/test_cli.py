@@ -78,19 +78,43 @@ def test_counters_in_batch(run, assert_stored, command):
     assert_stored(counters, counters_sql.PRODUCT_COUNTERS)
 
 
-def test_bank_commands(run, assert_stored):
+def test_bank_commands(run, assert_stored, warehouse):
     run("stage-bank", RATES, TRANSACTIONS, "--warehouse $OUT --transaction-limit 300")
-    run("load-metrics --warehouse $OUT --run-date 2022-10-02")
+    run("load-metrics --warehouse $OUT --run-date 2022-10-02 --metrics-to $OUT/mine")
     first_date = f"FROM ({plans_sql.MART_OF_STAGED_ROWS}) WHERE date_update = '2022-10-02'"
     assert_stored("FROM global_metrics", first_date)
+    assert_stored(f"FROM parquet.`{warehouse}/mine/current`", first_date)
 
     run("bank-flow", RATES, TRANSACTIONS, "--warehouse $OUT")
-    run("repair-late", TRANSACTIONS, "--warehouse $OUT")
+    run("compact-staging --warehouse $OUT --as-of 2023-01-15")
+    run("repair-late", RATES, TRANSACTIONS, "--warehouse $OUT")
     assert_stored("FROM global_metrics", plans_sql.MART_OF_STAGED_ROWS)
     run("stream-bank --source export:$IN/bank_transactions.parquet", RATES, DRAINING)
     assert_stored("FROM live_metrics", banking_sql.DAILY_METRICS)
 
 
+def test_staging_starts_from_the_marks_of_an_existing_table(run, assert_stored):
+    settings = "--settings $IN/srv_wf_settings.parquet"
+    run("stage-bank", RATES, TRANSACTIONS, settings, "--warehouse $OUT")
+    expected = f"SELECT amount FROM ({banking_sql.NEXT_TRANSACTIONS}) WHERE accepted"
+    assert_stored("SELECT amount FROM transactions", expected)
+
+
+def test_commands_on_a_vault_that_is_taken_over(run, assert_stored, warehouse):
+    dump = [f"--{kind} $IN/stored_{kind}.parquet" for kind in ("hubs", "links", "satellites")]
+    source = "--source export:$IN/enriched_order_messages.parquet"
+    run("take-over-vault", *dump, source, "--output $OUT/keyed", DRAINING)
+    run("check-vault --warehouse $OUT --to $OUT/report")
+    orphans = f"SELECT sum(orphan_rows) AS n FROM parquet.`{warehouse}/report`"
+    assert_stored(orphans, "SELECT 0::BIGINT AS n")
+    run("count-missed", source, "--warehouse $OUT --delivery outage")
+    resolved = """
+        SELECT DISTINCT h_user_pk IS NOT NULL AS is_known, h_user_pk LIKE 'key-%' AS is_adopted
+        FROM user_category_counters counters LEFT JOIN h_user ON h_user_pk = counters.user_id
+    """
+    assert_stored(resolved, "SELECT true AS is_known, unnest([true, false]) AS is_adopted")
+
+
 def test_csv_commands(run, capsys):
     run("export-transactions", TRANSACTIONS, "--csv $OUT/csv")
     run("load-csv --table transactions --csv $OUT/csv --delivery monday --warehouse $OUT")

@@ -4,26 +4,40 @@ The database is the Derby library that ships with Spark, held in this process's
 no broker, so Kafka is tested up to the rows that its connector takes and gives.
 """
 
+import json
 import uuid
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from martline.banking.feeds import RATES
 from martline.banking.staging import StagingArea
-from martline.offers.messages import fixed_clock
+from martline.counters.marts import PRODUCT_MART
+from martline.counters.service import start_counter_service
+from martline.offers.backfill import backfill_feedback
+from martline.offers.messages import fixed_clock, offers_at
 from martline.offers.service import TriggerOutputs, start_offer_service, trigger_archive
 from martline.offers.sql import DISTINCT_SUBSCRIPTIONS, TRIGGERS_AT_CLOCK
 from martline.offers.subscribers import distinct_subscriptions
-from martline.offers.triggers import FEEDBACK_SCHEMA, TRIGGER_KEY
+from martline.offers.triggers import (
+    FEEDBACK_SCHEMA,
+    PLAIN_FEEDBACK_SCHEMA,
+    TRIGGER_KEY,
+    active_offers,
+    match_subscribers,
+)
 from martline.schemas import SOURCE_TABLES, TOPIC_RECORD
+from martline.sinks.database import execute
+from martline.sinks.external import DatabaseTarget
 from martline.sources.addresses import AddressBook
+from martline.sources.tables import DEFAULT_CONNECTIONS
 from martline.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from martline.streaming.service import DRAIN
 from tests.awkward_tables import CLOCK
-from tests.support import assert_matches_sql, bag
+from tests.support import FILE_BY_FILE, SimulatedStop, assert_matches_sql, bag
 
 
 @pytest.fixture
@@ -32,16 +46,26 @@ def database():
 
 
 def fill(database, name, rows):
-    """Create a source table. Derby reads unquoted names as upper case."""
-    rows.toDF(*map(str.upper, rows.columns)).coalesce(1).write.jdbc(database["url"], name)
+    """Create a source table. Derby reads unquoted names as upper case, and compares no CLOB."""
+    stored = rows.toDF(*map(str.upper, rows.columns))
+    stored.coalesce(1).write.jdbc(database["url"], f"{name}_rows")
+    columns = [
+        f"CAST({column} AS VARCHAR(99)) AS {column}" if kind == "string" else column
+        for column, kind in rows.dtypes
+    ]
+    view = f"CREATE VIEW {name} AS SELECT {', '.join(columns)} FROM {name}_rows"
+    execute(rows.sparkSession, view, database)
 
 
-def test_subscribers_are_read_from_a_database_in_parallel(spark, awkward, database):
+IN_FOUR = {"partitionColumn": "id", "lowerBound": "0", "upperBound": "999", "numPartitions": "4"}
+
+
+@pytest.mark.parametrize("split, tasks", [(IN_FOUR, 4), ({}, DEFAULT_CONNECTIONS)])
+def test_subscribers_are_read_from_a_database_in_parallel(spark, awkward, database, split, tasks):
     fill(database, "fans", awkward.read("subscribers_restaurants"))
-    split = {"partitionColumn": "id", "lowerBound": "0", "upperBound": "999", "numPartitions": "4"}
     book = AddressBook(spark, {"jdbc": database, "jdbc:fans": split})
     subscribers = book.table("jdbc:fans", "subscribers_restaurants").read()
-    assert subscribers.select(F.spark_partition_id()).distinct().count() == 4
+    assert subscribers.select(F.spark_partition_id()).distinct().count() == tasks
     assert_matches_sql(distinct_subscriptions(subscribers), DISTINCT_SUBSCRIPTIONS, awkward.folder)
 
 
@@ -96,9 +120,54 @@ def test_saving_to_a_database_overwrites_by_key(spark, database):
     assert [row.TABLENAME for row in tables.collect()] == ["MART"]
 
 
-def as_delivered(rows, offset, partition):
+class StoppingTarget(DatabaseTarget):
+    """Stops the service between writing the table and saving its progress."""
+
+    def upsert(self, rows, key):
+        super().upsert(rows, key)
+        raise SimulatedStop
+
+
+def test_a_database_mart_is_kept_current_through_a_stop(spark, database, warehouse):
+    held = [("u", "tea", "held", 1_000), ("other", "tea", "held", 7)]
+    texts = "user_id VARCHAR(9), product_id VARCHAR(9), product_name VARCHAR(9)"
+    table = spark, "mart", PRODUCT_MART.plain_schema, database | {"createTableColumnTypes": texts}
+    DatabaseTarget(*table).insert(spark.createDataFrame(held, PRODUCT_MART.plain_schema))
+    source = FolderTopic(spark, f"{warehouse}/keyed")
+    for msg_seq, product, name in [(20, "tea", "newest"), (3, "tea", "late"), (5, "pie", "new")]:
+        entry = {"product_id": product, "product_name": name, "quantity": msg_seq}
+        record = msg_seq, None, None, json.dumps({"payload": {"user_id": "u", "products": [entry]}})
+        source.publish(spark.createDataFrame([record], TOPIC_RECORD).coalesce(1), name)
+
+    def count(target):
+        targets = {PRODUCT_MART: target}
+        start_counter_service(source, warehouse, FILE_BY_FILE, targets).awaitTermination()
+
+    with pytest.raises(StreamingQueryException, match="SimulatedStop"):
+        count(StoppingTarget(*table))
+    count(DatabaseTarget(*table))
+    expected = [("u", "tea", "newest", 1_023), ("u", "pie", "new", 5), held[1]]
+    assert bag(spark.read.jdbc(database["url"], "mart")) == bag(expected)
+
+
+def test_a_backfill_completes_a_feedback_table_and_keeps_its_answers(spark, awkward, database):
+    records, subscribers = awkward.read("offer_messages"), awkward.read("subscribers_restaurants")
+    active = active_offers(offers_at(records.where("msg_seq % 2 = 0"), fixed_clock(CLOCK)))
+    answered = match_subscribers(active, subscribers).withColumn("feedback", F.lit("seen"))
+    feedback = DatabaseTarget(spark, "feedback", PLAIN_FEEDBACK_SCHEMA, database)
+    feedback.insert(spark.createDataFrame([], PLAIN_FEEDBACK_SCHEMA))
+    feedback.insert(answered)
+    for source in (records, records.union(records), records):
+        backfill_feedback(source, subscribers, feedback, CLOCK)
+    stored = spark.read.jdbc(database["url"], "feedback")
+    twice = f"SELECT * EXCLUDE (msg_seq) FROM ({TRIGGERS_AT_CLOCK} UNION ALL {TRIGGERS_AT_CLOCK})"
+    assert_matches_sql(stored.drop("feedback"), twice, awkward.folder)
+    assert bag(stored.select("feedback"))["seen",] == answered.count() > 0
+
+
+def as_delivered(rows, offset, partition, day=1):
     """Add what a broker adds to the rows that were sent to it."""
-    stamp = F.lit(datetime(2030, 1, 1, tzinfo=timezone.utc))
+    stamp = F.lit(datetime(2030, 1, day, tzinfo=timezone.utc))
     place = {"offset": F.lit(offset).cast("long"), "partition": F.lit(partition)}
     binary = {name: F.col(name).cast("binary") for name in ("key", "value")}
     return rows.withColumns({"timestamp": stamp, **place, **binary})
@@ -107,13 +176,14 @@ def as_delivered(rows, offset, partition):
 def test_a_record_keeps_its_arrival_through_kafka(spark):
     records = [(7, datetime(2024, 1, 5, 10, 0, 0, 1), "ключ", "{}"), (-1, datetime.min, None, None)]
     sent = to_kafka(spark.createDataFrame(records, TOPIC_RECORD), "batch-1")
-    assert bag(from_kafka(as_delivered(sent, offset=99, partition=3))) == bag(records)
+    received = from_kafka(as_delivered(sent, offset=99, partition=3))
+    assert bag(received) == bag((*record, "batch-1") for record in records)
 
 
-def test_foreign_kafka_records_are_numbered_by_offset_and_partition(spark):
+def test_foreign_kafka_records_are_numbered_by_time_then_partition_then_offset(spark):
     headers = "CAST(NULL AS array<struct<key string, value binary>>) AS headers"
     row = spark.range(1).selectExpr("'k' AS key", "'v' AS value", headers)
-    places = [(0, 0), (0, 1), (1, 0), (2**40, 5)]
+    places = [(900, 0, 1), (901, 0, 1), (0, 1, 1), (2**40 - 1, 511, 1), (902, 0, 2), (5, 1, 2)]
     records = [from_kafka(as_delivered(row, *place)).first() for place in places]
     numbers = [record.msg_seq for record in records]
     assert numbers == sorted(set(numbers))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martline.counters import service, sql
-from martline.counters.daily import change_log, merge_by_day
+from martline.counters.daily import change_log, merge_by_day, rebuild
 from martline.counters.marts import (
     CATEGORY_MART,
     ENTRY_ORDER,
@@ -14,7 +14,9 @@ from martline.counters.marts import (
     decode_keyed,
     order_entries,
 )
-from tests.support import FILE_BY_FILE, assert_matches_sql, run_with_stops, shuffled_topic
+from martline.sinks.keyed import KeyedTable
+from martline.sources.topics import FolderTopic
+from tests.support import FILE_BY_FILE, assert_matches_sql, bag, run_with_stops, shuffled_topic
 
 
 @pytest.fixture
@@ -29,7 +31,7 @@ def entries(awkward):
 
 @pytest.fixture
 def stored(spark, warehouse):
-    return lambda mart: mart.table(spark, warehouse).read().drop(*ENTRY_ORDER)
+    return lambda mart: mart.read(spark, warehouse).drop(*ENTRY_ORDER)
 
 
 def test_every_message_counts_once(awkward, source, stored, warehouse):
@@ -47,16 +49,16 @@ def test_a_newer_version_replaces_its_order_in_any_batch_order(spark, awkward, s
         service.start_once_per_order_service(source, warehouse, FILE_BY_FILE).awaitTermination()
 
     run_with_stops(count, 3, 2)
-    totals = service.order_totals_table(spark, warehouse).read()
+    totals = service.order_totals(spark, warehouse)
     assert_matches_sql(totals, sql.ONCE_PER_ORDER_TOTALS, awkward.folder)
 
 
 def test_daily_merges_continue_from_the_stored_counters(spark, awkward, entries, stored, warehouse):
     merge_by_day(entries.where(F.col("msg_ts") < date(2023, 12, 5)), CATEGORY_MART, warehouse)
-    run_with_stops(lambda: merge_by_day(entries, CATEGORY_MART, warehouse), 2, 9)
+    run_with_stops(lambda: merge_by_day(entries, CATEGORY_MART, warehouse), 1, 3, 2)
     merge_by_day(entries, CATEGORY_MART, warehouse)
 
-    log = change_log(spark, warehouse, CATEGORY_MART).read().drop(*ENTRY_ORDER)
+    log = change_log(spark, warehouse, CATEGORY_MART)
     assert_matches_sql(log, sql.DAILY_CATEGORY_CHANGES, awkward.folder)
     assert_matches_sql(stored(CATEGORY_MART), sql.CATEGORY_COUNTERS, awkward.folder)
 
@@ -67,3 +69,43 @@ def test_a_rebuild_replaces_whatever_the_mart_held(spark, awkward, entries, stor
     table.replace(additions)
     table.replace(additions)
     assert_matches_sql(stored(PRODUCT_MART), sql.PRODUCT_COUNTERS, awkward.folder)
+
+
+@pytest.mark.parametrize("begin", [merge_by_day, rebuild])
+def test_a_daily_merge_adds_exactly_what_is_not_counted(awkward, entries, stored, warehouse, begin):
+    merge_by_day(entries.where("msg_seq % 5 = 0"), CATEGORY_MART, warehouse)
+    begin(entries.where("msg_seq % 3 = 0"), CATEGORY_MART, warehouse)
+    merge_by_day(entries, CATEGORY_MART, warehouse)
+    assert_matches_sql(stored(CATEGORY_MART), sql.CATEGORY_COUNTERS, awkward.folder)
+
+
+def test_one_overflowing_counter_leaves_the_mart_readable(spark, stored, warehouse):
+    layout = "user_id string, product_id string, product_name string, quantity long, msg_seq long"
+    for number, quantity in enumerate([2**63 - 1, 5]):
+        rows = [("u", "huge", "", quantity, number), ("u", "usual", "", 1, number)]
+        entries = spark.createDataFrame(rows, layout).withColumn("line_no", F.lit(1))
+        PRODUCT_MART.table(spark, warehouse).merge(PRODUCT_MART.additions(entries), str(number))
+    assert bag(stored(PRODUCT_MART)) == bag([("u", "huge", "", None), ("u", "usual", "", 2)])
+    assert bag(PRODUCT_MART.overflowing(spark, warehouse).select("order_cnt")) == {(2**63 + 4,): 1}
+
+
+def test_a_batch_reads_only_the_stored_orders_since_its_oldest(spark, warehouse, monkeypatch):
+    read_for, rows_read = KeyedTable.read_for, []
+
+    def counting(*arguments, **options):
+        rows = read_for(*arguments, **options)
+        rows_read.append(rows.count() if rows.inputFiles() else None)
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read_for", counting)
+    topic = FolderTopic(spark, f"{warehouse}/topic")
+    for number, orders in enumerate([(0, 5_000), (5_000, 5_010), (5_009, 5_020), (0, 1)]):
+        records = spark.range(*orders, numPartitions=1).selectExpr(
+            f"id + {number} * 10000 AS msg_seq",
+            "localtimestamp() AS msg_ts",
+            "'' AS msg_key",
+            "to_json(struct(struct(string(id) AS order_id) AS payload)) AS msg_value",
+        )
+        topic.publish(records, str(number))
+    service.start_once_per_order_service(topic, warehouse, FILE_BY_FILE).awaitTermination()
+    assert rows_read == [None, None, 10, 5_020]

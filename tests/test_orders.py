@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from martline.orders import service, sql
+from martline.orders.messages import PLAIN_EVENT_SCHEMA
 from martline.orders.quarantine import OrderQuarantine
 from martline.schemas import SOURCE_TABLES
+from martline.sinks.external import KeyedFolder
 from martline.sinks.replacing import Snapshot
 from martline.sources.topics import FolderTopic
 from tests.support import (
@@ -32,10 +34,10 @@ def quarantine(spark, warehouse):
 
 @pytest.fixture
 def stage(awkward, output, warehouse):
-    def run(source, users):
+    def run(source, users, target=None):
         restaurants = awkward.table("restaurant_documents")
         service.start_staging_service(
-            source, users, restaurants, output, warehouse, FILE_BY_FILE
+            source, users, restaurants, output, warehouse, FILE_BY_FILE, target
         ).awaitTermination()
 
     return run
@@ -59,6 +61,14 @@ def test_batches_and_stops_change_nothing(awkward, tmp_path, stage, output, quar
     assert_matches_sql(quarantine.read().drop("msg_ts"), sql.QUARANTINED_ORDERS, awkward.folder)
 
 
+def test_a_callers_table_gets_the_latest_events_in_any_batch_order(spark, awkward, tmp_path, stage):
+    target = KeyedFolder(spark, str(tmp_path / "events"), PLAIN_EVENT_SCHEMA)
+    source = shuffled_topic(awkward, "order_messages", tmp_path, files=2)
+    stage(source, awkward.table("user_documents"), target)
+    expected = f"SELECT * EXCLUDE (msg_seq) FROM ({sql.LATEST_EVENTS})"
+    assert_matches_sql(target.read(), expected, awkward.folder)
+
+
 def test_events_are_stored_before_anything_is_published(awkward, stage, output, warehouse):
     with stop_after(1):
         stage(awkward.topic("order_messages"), awkward.table("user_documents"))

@@ -15,12 +15,15 @@ from martline.counters import queries as counters
 from martline.offers import queries as offers
 from martline.offers.messages import fixed_clock, offers_at
 from martline.offers.triggers import active_offers
-from martline.operators.joins import fetched_for, look_up
+from martline.operators.joins import fetched_for, look_up, narrowed
 from martline.operators.latest import latest_per_key
 from martline.operators.sizing import fits_broadcast
 from martline.orders import queries as orders
+from martline.orders.enrichment import enrich_orders
+from martline.orders.messages import decode_orders
 from martline.sinks.keyed import KeyedTable
 from martline.vault import queries as vault
+from martline.workspace import materialized
 from tests.support import physical_plan
 
 REPORTS = [
@@ -98,5 +101,26 @@ def test_a_stored_table_is_narrowed_before_it_is_shuffled(spark, warehouse):
     for number in (1, 2):
         rows = spark.range(10).selectExpr("id AS key", f"{number}L AS msg_seq", "'a' AS name")
         table.merge(rows, f"load-{number}")
-    tree = physical_plan(table.read_for(spark.range(3).toDF("key"), "key", before="load-3"))
+    tree = physical_plan(table.read_for(spark.range(3_000).toDF("key"), "key", before="load-3"))
     assert tree.index("Exchange") < tree.index("BroadcastHashJoin LeftSemi") < tree.index("Scan")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_few_keys_go_to_the_source_and_no_keys_read_nothing(spark, awkward):
+    subscribers = awkward.read("subscribers_restaurants")
+    batch = spark.sql("SELECT explode(array('r1', 'r2')) AS restaurant_id")
+    assert "In(restaurant_id" in physical_plan(narrowed(subscribers, batch, "restaurant_id"))
+    assert not narrowed(subscribers, batch.limit(0), "restaurant_id").inputFiles()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_raw_texts_stay_out_of_the_lookups(awkward):
+    decoded = materialized(decode_orders(awkward.read("order_messages")))
+    documents = awkward.read("user_documents"), awkward.read("restaurant_documents")
+    assert "raw_value" not in physical_plan(enrich_orders(decoded, *documents))
+
+
+def test_reports_scan_once_and_parse_only_what_they_need(spark, awkward_tables):
+    for report in (counters.counters_reconcile, vault.vault_link_conflicts):
+        assert physical_plan(report(spark, awkward_tables)).count("ReadSchema") == 1
+    assert "order_items" not in physical_plan(orders.order_stale_overwrites(spark, awkward_tables))

@@ -2,15 +2,24 @@
 
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
+from martline.counters.marts import PRODUCT_MART, decode_keyed, order_entries
 from martline.operators.decoding import usable
 from martline.plans.order_chain import OrderChain
 from martline.plans.sql import CHAIN_MARTS
+from martline.schemas import TOPIC_RECORD
 from martline.sinks.quarantine import Quarantine
-from martline.sources.topics import FolderTopic
+from martline.sources.topics import SENT_IN, FolderTopic
+from martline.streaming.receipts import start_consumer
 from martline.vault import model, reports, sql
-from martline.vault.messages import decode_enriched
+from martline.vault.fallback import add_missed_lines, marts_by_business_key
+from martline.vault.messages import decode_enriched, product_lines
 from martline.vault.service import start_vault_service
 from martline.vault.store import Vault
+from martline.vault.takeover import DUMP_TABLES, VaultDump, refused_rows, take_over, vault_listing
+from martline.vault.views import PRODUCT_ROUTE_TABLES
 from tests.support import FILE_BY_FILE, assert_matches_sql, bag, run_with_stops, shuffled_topic
 
 TABLE_CONTENTS = {
@@ -36,9 +45,13 @@ class RepeatingTopic(FolderTopic):
 
     publishes_once = False
 
+    def __init__(self, spark, path):
+        super().__init__(spark, path, f"{TOPIC_RECORD}, {SENT_IN} string")
+
     def publish(self, records, load):
+        sent = records.withColumn(SENT_IN, F.lit(load)).coalesce(1)
         for _ in range(2):
-            super().publish(records.coalesce(1), f"copy-{uuid.uuid4().hex}")
+            super().publish(sent, f"copy-{uuid.uuid4().hex}")
 
 
 def test_batches_and_stops_change_no_table(spark, awkward, tmp_path, warehouse):
@@ -91,3 +104,72 @@ def test_the_chain_counts_once_through_stops_and_resent_batches(spark, awkward,
     )
     run_with_stops(lambda: chain.start(FILE_BY_FILE), 12, 29)
     assert_matches_sql(chain.marts(), CHAIN_MARTS, awkward.folder)
+
+
+def test_resent_batches_are_dropped_however_late_and_without_state(spark, warehouse):
+    topic, handled = RepeatingTopic(spark, f"{warehouse}/topic"), []
+    for load, numbers in [("a", [1]), ("b", [3, 4]), ("a", [1, 2])]:
+        records = [(number, None, "", "") for number in numbers]
+        topic.publish(spark.createDataFrame(records, TOPIC_RECORD), load)
+
+    def handle(records, load):
+        handled.extend(row.msg_seq for row in records.collect())
+
+    consumer = start_consumer(topic, handle, warehouse, "test", FILE_BY_FILE)
+    consumer.awaitTermination()
+    assert sorted(handled) == [1, 2, 3, 4]
+    assert not consumer.lastProgress.stateOperators
+
+
+def test_a_vault_that_was_taken_over_keeps_its_keys_everywhere(spark, awkward, tmp_path, warehouse):
+    dump = VaultDump(*map(awkward.read, DUMP_TABLES))
+    run_with_stops(lambda: take_over(dump, warehouse), 5)
+    source = shuffled_topic(awkward, "enriched_order_messages", tmp_path, files=2)
+    output, vault = FolderTopic(spark, f"{warehouse}/keyed"), Vault(spark, warehouse)
+
+    def load():
+        start_vault_service(source, output, warehouse, FILE_BY_FILE).awaitTermination()
+
+    run_with_stops(load, 20)
+    listing = vault_listing(vault).cache()
+    assert_matches_sql(listing, sql.TAKEN_OVER_VAULT, awkward.folder)
+    kept = bag(listing.where("kept_pk IS NOT NULL").selectExpr("left(vault_table, 1)"))
+    refused = bag(refused_rows(spark, warehouse).read().select("reason"))
+    assert (len(kept), len(refused), (kept + refused).total()) == (3, 7, dump.rows().count())
+    assert reports.integrity_report(vault).where("orphan_rows > 0").isEmpty()
+
+    hubs = [model.H_ORDER, model.H_USER, model.H_PRODUCT, model.H_CATEGORY]
+    keys = [F.col(f"{hub.entities[0].name}_id").alias(hub.primary_key) for hub in hubs]
+    published = order_entries(decode_keyed(output.read())).select("msg_seq", "line_no", *keys)
+    columns = ["msg_seq", "line_no", *(hub.business_keys[0] for hub in hubs)]
+    lines = product_lines(usable(decode_enriched(source.read())))
+    assert bag(vault.with_business_keys(published, *hubs)[columns]) == bag(lines[columns])
+
+
+def test_keys_that_were_not_taken_over_show_as_changed(spark, awkward, warehouse):
+    orders = usable(decode_enriched(awkward.read("enriched_order_messages")))
+    vault = Vault(spark, warehouse, [model.H_USER])
+    foreign = spark.createDataFrame([("foreign", "u1", None, -999)], model.H_USER.schema)
+    vault.stored[model.H_USER].merge_folded(foreign, "by-hand")
+    vault.load(orders, "next")
+    assert reports.merge_report(vault, "next").first().changed_surrogates == 1
+    with pytest.raises(ValueError, match="without loads"):
+        vault.adopt({model.H_USER: foreign})
+
+
+def test_a_fallback_load_counts_once_and_replaces_item_names(spark, awkward, warehouse):
+    orders = usable(decode_enriched(awkward.read("enriched_order_messages")))
+    vault = Vault(spark, warehouse, [*PRODUCT_ROUTE_TABLES, model.H_USER, model.H_PRODUCT])
+    vault.load(orders, "backlog")
+    served = order_entries(decode_keyed(vault.keyed_records(orders))).withColumns(
+        {"product_name": F.lit("stale"), "quantity": F.lit(0), "msg_seq": F.lit(2**40)}
+    )
+    PRODUCT_MART.table(spark, warehouse).merge(PRODUCT_MART.additions(served), "service")
+    for _ in range(2):
+        add_missed_lines(product_lines(orders), vault, warehouse, "missed", [PRODUCT_MART])
+    counters = marts_by_business_key(vault, warehouse, [PRODUCT_MART]).selectExpr(
+        "user_id", "item_id AS product_id", "item_name AS product_name", "order_cnt"
+    )
+    renamed = counters.where("product_name != 'stale'")
+    assert_matches_sql(renamed, sql.PRODUCT_COUNTERS_BY_NAME, awkward.folder)
+    assert max(bag(counters.select("user_id", "product_id")).values()) == 1
