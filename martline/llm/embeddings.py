@@ -9,26 +9,35 @@ signs of further projections, in as many independent ways as the same calibratio
 counts in the first of them that keeps it together. A cell that is still too large is cut into
 blocks, and each pair of blocks is a task of its own. Tasks return counts and a spanning forest,
 never the pairs.
+
+Vectors within half the threshold's angle of one centre are all linked with each other. Such a core
+of a crowded cell is counted instead of compared, so a large group of near copies takes linear work.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martline.llm.fitting import sure_successes
 from martline.llm.relations import smallest_reachable, stored, with_numbers
 from martline.llm.tasks import lists_of, offsets_of
+from martline.operators.latest import top_per_key
 
 BLOCK_ROWS = 2_048
 # Half the width of a window, in standard deviations of how far apart a pair at the threshold lies.
 WINDOW_DEVIATIONS = 2.0
 CELL = ["label", "length", "dealing", "cell"]
+CORE = ["label", "length", "core"]
+# Centres are sought in so many of the fullest cells, from so many vectors each. This only saves
+# work: whatever lies in no core is compared in the ordinary way.
+MAX_CENTRES, ROWS_PER_CENTRE = 100, 32
 
 
 @dataclass(frozen=True)
@@ -90,8 +99,10 @@ def near_duplicate_vectors(
         .withColumn("length", F.size("embedding"))
     )
     layout = originals.selectExpr("vec_id", "copies AS n_links", "vec_id AS root").schema
-    tiles = _tiles(originals, closeness, block_rows).groupBy(*CELL, "low", "high")
-    found = stored(tiles.applyInArrow(_tile_linker(closeness), layout.toNullable()))
+    placed = _with_cores(_with_cells(originals, closeness, block_rows), closeness, block_rows)
+    tiles = _tiles(placed, block_rows).groupBy(*CELL, "low", "high")
+    compared = tiles.applyInArrow(_tile_linker(closeness), layout.toNullable())
+    found = stored(compared.union(_links_within_cores(placed)))
 
     links = found.where(F.col("vec_id") != F.col("root")).select("vec_id", "root")
     components = smallest_reachable(links, "original").toDF("original", "reached")
@@ -109,8 +120,8 @@ def near_duplicate_vectors(
     ).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _tiles(originals: DataFrame, closeness: Closeness, block_rows: int) -> DataFrame:
-    """Send each vector to its cell of every dealing, and there to every tile of its block."""
+def _with_cells(originals: DataFrame, closeness: Closeness, block_rows: int) -> DataFrame:
+    """Add ``cells``: the vector's cell in each dealing of its group."""
 
     @F.arrow_udf("array<long>")
     def cells_of(embeddings: pa.Array, signs: pa.Array) -> pa.Array:
@@ -129,20 +140,76 @@ def _tiles(originals: DataFrame, closeness: Closeness, block_rows: int) -> DataF
 
     signs = F.ceil(F.log2(2 * F.count("*") / block_rows)).alias("signs")
     large = stored(originals.groupBy("label", "length").agg(signs).where(F.col("signs") > 1))
-    dealt = (
-        with_numbers(originals, large, ["label", "length"])
-        .withColumn("cells", cells_of.asNondeterministic()("embedding", F.zeroifnull("signs")))
-        .select("*", F.posexplode("cells").alias("dealing", "cell"))
+    cells = cells_of.asNondeterministic()("embedding", F.zeroifnull("signs"))
+    return with_numbers(originals, large, ["label", "length"]).withColumn("cells", cells)
+
+
+def _with_cores(placed: DataFrame, closeness: Closeness, block_rows: int) -> DataFrame:
+    """Add ``core``: the number of the first centre that the vector is very close to, if any."""
+    first_cells = placed.withColumns({"dealing": F.lit(0), "cell": F.col("cells")[0]})
+    sizes = first_cells.groupBy(*CELL).count().where(F.col("count") > block_rows)
+    fullest = stored(sizes.orderBy(F.desc("count"), *CELL).limit(MAX_CENTRES))
+    if fullest.isEmpty():
+        return placed.withColumn("core", F.lit(None).cast("long"))
+    members = first_cells.join(F.broadcast(fullest), CELL)
+    drawn = top_per_key(members, CELL, [F.xxhash64("vec_id")], ROWS_PER_CENTRE, "draw")
+    samples = drawn.groupBy("count", *CELL).agg(F.collect_list("embedding").alias("embeddings"))
+
+    least_cosine, centres = math.cos(math.acos(closeness.cosine) / 2) + 1e-9, defaultdict(list)
+    for sample in sorted(samples.collect(), reverse=True):
+        centre = np.median(_directions(pa.array(sample.embeddings)), axis=0)
+        centre /= np.linalg.norm(centre) or 1
+        if all(centre @ known < least_cosine for known in centres[len(centre)]):
+            centres[len(centre)].append(centre)
+
+    @F.arrow_udf("long")
+    def core_of(embeddings: pa.Array) -> pa.Array:
+        cores, lengths = np.full(len(embeddings), -1), pc.list_value_length(embeddings).to_numpy()
+        for length in centres.keys() & set(lengths.tolist()):
+            rows = np.flatnonzero(lengths == length)
+            cosines = _directions(embeddings.take(rows)) @ np.transpose(centres[length])
+            is_close = cosines >= least_cosine
+            cores[rows] = np.where(is_close.any(axis=1), is_close.argmax(axis=1), -1)
+        return pa.array(cores, mask=cores < 0)
+
+    return stored(placed.withColumn("core", core_of("embedding")))
+
+
+def _links_within_cores(placed: DataFrame) -> DataFrame:
+    members = placed.dropna(subset="core").select(*CORE, "vec_id", "copies")
+    cores = members.groupBy(*CORE).agg(F.sum("copies").alias("size"), F.min("vec_id").alias("root"))
+    sized = with_numbers(members, stored(cores), CORE)
+    return sized.select("vec_id", F.col("size") - F.col("copies"), "root")
+
+
+def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Send each vector to its cell of every dealing, and there to every tile of its block.
+
+    The first blocks of a crowded cell hold its main core, and do not meet each other.
+    """
+    dealt = placed.select("*", F.posexplode("cells").alias("dealing", "cell"))
+    main = F.max(F.when(F.col("core").isNotNull(), F.struct("count", "core")))
+    in_core = F.zeroifnull(main["count"])
+    crowded = stored(
+        dealt.groupBy(*CELL, "core")
+        .count()
+        .groupBy(*CELL)
+        .agg(
+            main["core"].alias("main"),
+            F.ceil(in_core / block_rows).alias("core_blocks"),
+            F.ceil((F.sum("count") - in_core + 1) / block_rows).alias("other_blocks"),
+        )
+        .where("core_blocks + other_blocks > 1")
     )
-    blocks = F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")
-    crowded = stored(dealt.groupBy(*CELL).agg(blocks).where(F.col("blocks") > 1))
+    in_main, draw = F.col("core") == F.col("main"), F.xxhash64("vec_id")
+    first_other, others = F.zeroifnull("core_blocks"), F.coalesce("other_blocks", F.lit(1))
+    block = F.when(in_main, F.pmod(draw, first_other)).otherwise(first_other + F.pmod(draw, others))
+    partners = F.sequence(F.when(in_main, first_other).otherwise(0), first_other + others - 1)
     return (
         with_numbers(dealt, crowded, CELL)
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"block": block, "partner": F.explode(partners)})
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select(*CELL, "low", "high", "block", "vec_id", "copies", "cells", "embedding")
+        .select(*CELL, "low", "high", "block", "vec_id", "copies", "cells", "core", "embedding")
     )
 
 
@@ -163,6 +230,8 @@ def _tile_linker(closeness: Closeness) -> Callable[[pa.Table], pa.Table]:
         cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1)
         for earlier in cells.T[:dealing]:
             is_open &= earlier[queries, None] != earlier[points]
+        cores = tile["core"].fill_null(-1).to_numpy()
+        is_open &= (cores[queries, None] != cores[points]) | (cores[points] < 0)
         has_pair, is_paired = is_open.any(axis=1), is_open.any(axis=0)
         queries, points = queries[has_pair], points[is_paired]
         cosines = matrix[queries] @ matrix[points].T / np.outer(norms[queries], norms[points])
@@ -202,5 +271,10 @@ def _matrix(embeddings: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _directions(embeddings: pa.Array) -> np.ndarray:
+    matrix = _matrix(embeddings)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def _lines(length: int, count: int, seed: int) -> np.ndarray:
     return np.random.RandomState(seed).standard_normal((length, count))

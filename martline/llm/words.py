@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from martline.llm.tasks import cut_bytes, lists_of, offsets_of, python_values, text_bytes
+from martline.llm.tasks import cut_bytes, lists_of, python_values, text_bytes
 
 MEMO_BYTES = 48 << 20
 

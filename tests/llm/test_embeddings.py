@@ -2,11 +2,13 @@
 
 import math
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from martline.llm import embeddings
 from martline.llm.embeddings import Closeness, collision_counts, near_duplicate_vectors
 from martline.llm.queries import near_duplicate_embeddings
 from tests.llm.corpora import smallest_reachable
@@ -43,7 +45,7 @@ def test_cells_and_blocks_count_every_link_once(spark, as_if_large):
     random = np.random.default_rng(0)
     vectors = list(random.normal(size=(400, 32)))
     vectors += [7 * turned(it, random.choice([0.9799, 0.9801]), random) for it in vectors[:300]]
-    vectors += [turned(vectors[0], 0.99, random) for _ in range(300)]
+    vectors += [turned(vectors[0], cosine, random) for cosine in [0.99, 0.998, 0.998] * 300]
     for _ in range(30):
         vectors.append(turned(vectors[-1], 0.985, random))
     vectors += [vectors[1]] * 50
@@ -54,6 +56,16 @@ def test_cells_and_blocks_count_every_link_once(spark, as_if_large):
     assert bag(result) == bag(all_pairs(rows))
 
 
+def test_a_large_group_of_near_copies_takes_linear_work(spark):
+    random, size = np.random.default_rng(2), 5_000
+    centre = random.normal(size=16)
+    rows = [(vec_id, turned(centre, 0.999, random).tolist(), 1) for vec_id in range(size)]
+    with mock.patch.object(embeddings, "_tiles", wraps=embeddings._tiles) as tiles:
+        result = near_duplicate_vectors(spark.createDataFrame(rows, VECTORS), block_rows=100)
+    assert bag(result.select("n_links", "component_id")) == {(size - 1, 0): size}
+    assert embeddings._tiles(*tiles.call_args.args).count() == size * Closeness().dealings(7)
+
+
 def test_the_calibrated_count_keeps_close_pairs_and_drops_the_rest():
     random, closeness = np.random.default_rng(1), Closeness()
     points = random.normal(size=(1_000, 64))

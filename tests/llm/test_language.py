@@ -4,7 +4,6 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from martline.llm.gru import PAD, ByteGru
 from martline.llm.language import identify_language, language_spans, train_language_model

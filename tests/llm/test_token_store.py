@@ -63,7 +63,7 @@ def test_an_index_of_several_parts_knows_its_keys_and_no_others(
         store.get(min(texts))
 
 
-def test_an_empty_store_finds_nothing_and_is_not_overwritten(no_docs, odd_docs, word_bpe, warehouse):
+def test_an_empty_store_is_empty_and_is_not_overwritten(no_docs, odd_docs, word_bpe, warehouse):
     store = write_token_store(no_docs, warehouse, word_bpe, end_id=2)
     assert store.get(1) is None and store.scan().isEmpty() and store.fetch(odd_docs).isEmpty()
     with pytest.raises(FileExistsError):
