@@ -77,7 +77,7 @@ def encode(docs: DataFrame, tokenizer_path: str, frequent_words: int = FREQUENT_
         return rows.select("doc_id", F.hash("doc_id").alias("salt"), "fields.*")
 
     outlines = keyed(over_texts(outline, "digest long, n_words long, ranks binary"))
-    fillings = (
+    fillings = stored(
         keyed(over_texts(rare_words, "digest long, words array<string>"))
         .select("digest", "salt", F.posexplode("words").alias("gap", "word"))
         .join(table.where(~is_frequent), "word")
