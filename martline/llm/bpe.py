@@ -6,15 +6,14 @@ frequent words are broadcast, which settles nearly all places and all hot keys w
 Only the places of rare words become rows, and are joined to the table by word.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,15 +37,21 @@ FREQUENT_WORD_BYTES = 48
 WORDS_PER_CHUNK = 1 << 18
 
 Batches = Iterator[pa.RecordBatch]
+Step = Callable[[Batches], Batches]
 
 
-def encode(docs: DataFrame, tokenizer_path: str, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    tokenizer_path: str,
+    frequent_words: int = FREQUENT_WORDS,
+    and_decode: bool = False,
+) -> DataFrame:
     """Encode each text as the tokenizers library does, without adding special tokens.
 
     Returns ``doc_id``, ``ids`` and ``id_bytes`` (the same as little-endian 32-bit integers) for
     every row, also where a ``doc_id`` is null or repeated. A null or empty text has no ids, and a
     long one is not truncated. At most ``frequent_words`` short words are broadcast; the number
-    changes the plan only.
+    changes the plan only. ``and_decode`` adds what ``decode`` would, in the same pass.
     """
     tokenizer = BpeFile.read(tokenizer_path)
     has_word_ends = tokenizer.has_word_ends
@@ -85,10 +90,14 @@ def encode(docs: DataFrame, tokenizer_path: str, frequent_words: int = FREQUENT_
         .agg(F.sort_array(F.collect_set(F.struct("gap", "ids")))["ids"].alias("fillings"))
     )
     joined = outlines.join(fillings, ["digest", "salt"], "left")
-    return joined.drop("digest", "salt").mapInArrow(
-        partial(_filled_in, head_ids=head_ids),
-        f"doc_id {joined.schema['doc_id'].dataType.simpleString()}, {ID_COLUMNS}",
-    )
+    spell = _speller(docs.sparkSession, tokenizer) if and_decode else iter
+
+    def encoded(batches: Batches) -> Batches:
+        return spell(_filled_in(batches, head_ids))
+
+    layout = StructType([joined.schema["doc_id"], *StructType.fromDDL(ID_COLUMNS)])
+    rows = joined.drop("digest", "salt")
+    return _with_decoded(rows, encoded, layout) if and_decode else rows.mapInArrow(encoded, layout)
 
 
 def word_table(docs: DataFrame, tokenizer: BpeFile) -> DataFrame:
@@ -119,8 +128,17 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     table of pieces is broadcast and joined to the ids within their lists, so that nothing is
     shuffled and no token becomes a row.
     """
-    tokenizer, rows = BpeFile.read(tokenizer_path), encoded.drop("decoded")
-    pieces = PerWorker(encoded.sparkSession, tokenizer.pieces)
+    rows, tokenizer = encoded.drop("decoded"), BpeFile.read(tokenizer_path)
+    return _with_decoded(rows, _speller(rows.sparkSession, tokenizer), rows.schema)
+
+
+def _with_decoded(rows: DataFrame, step: Step, other_columns: StructType) -> DataFrame:
+    texts = rows.mapInArrow(step, StructType([*other_columns]).add("decoded", "binary"))
+    return texts.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
+
+
+def _speller(spark: SparkSession, tokenizer: BpeFile) -> Step:
+    pieces = PerWorker(spark, tokenizer.pieces)
     separator = b" " if tokenizer.has_word_ends else b""
 
     def spelled(batches: Batches) -> Batches:
@@ -134,8 +152,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
                 found = lists_of(pieces.value["piece"].take(matches.drop_null()), offsets)
                 yield batch[run].append_column("decoded", pc.binary_join(found, separator))
 
-    texts = rows.mapInArrow(spelled, StructType([*rows.schema]).add("decoded", "binary"))
-    return texts.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
+    return spelled
 
 
 def _is_frequent(table: DataFrame, most: int) -> Column:

@@ -43,15 +43,12 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give its length in tokens and digests of both."""
-    path = tokenizer_path(BPE_FILE)
-    encoded = bpe.encode(read_documents(spark, sf_dir), path).select(
+    docs = read_documents(spark, sf_dir)
+    return bpe.encode(docs, tokenizer_path(BPE_FILE), and_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("id_bytes", 256).alias("ids_sha256"),
-        "ids",
-    )
-    return bpe.decode(encoded, path).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
