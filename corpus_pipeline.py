@@ -41,9 +41,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each ``doc_id`` its ``n_tokens``, its ``ids`` and the text ``decoded`` from them."""
-    path = tokenizer_path(BPE_FILE)
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return bpe.decode(bpe.encode(docs, path).select("doc_id", n_tokens, "ids"), path)
+    encoded = bpe.encode(docs, tokenizer_path(BPE_FILE), and_decode=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [
