@@ -23,23 +23,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.llm.fitting import labelled_sample, sigmoid
-from martline.llm.tasks import PerWorker, over_texts, python_values, text_bytes
+from martline.llm.tasks import PerWorker, over_texts, python_values, struct_of, text_bytes
 from martline.llm.words import WordMemo, Words, combined, sorted_set
 
-DICTIONARY_BYTES = 2 << 20
+DICTIONARY_BYTES, DICTIONARY_WINDOWS = 4 << 20, 250_000
+TRAINER_SETTINGS = {"k": 1_000, "d": 8, "f": 22, "split_point": 1.0, "level": 3}
 COMPRESSION_LEVEL = 13
 # Marks the ends of a word, and makes even a short word long enough to be worth a match.
 WORD_BREAK = b">\n<"
 # Zstandard stores a tiny input as it is, and seeks no match in the last bytes of any.
 LEAD_IN, LEAD_OUT = bytes(24), bytes(12)
+# What a window without any match takes at least, besides its own bytes.
+SPELLING_BYTES = 4
 
 FRAGMENT_BYTES = 7
 # How many times more common in toxic documents a telling fragment is, and a window that holds it.
 FRAGMENT_LIFT, WINDOW_LIFT = 8, 4
 FOLDS = 4
-# The pairs of (least gain, greatest toxic length), in bytes, of which calibration picks two.
-# Stricter pairs come first, and so win a tie.
-THRESHOLDS = tuple(product(range(6, 0, -1), (4, 5, 6, 7, 8, 10, 12, 16, math.inf)))
+RIDGE = 0.3
+# The pairs of (least gain, greatest toxic length), in bytes, that calibration weighs or rejects.
+THRESHOLDS = tuple(product(range(1, 6), range(4, 10)))
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,7 @@ class ToxicityModel:
 
     toxic: bytes
     ordinary: bytes
-    thresholds: tuple[tuple[int, float], ...]
+    thresholds: tuple[tuple[int, int], ...]
     weights: np.ndarray
 
 
@@ -66,7 +69,8 @@ def train_toxicity_model(
         return ToxicityModel(_dictionary([]), _dictionary([]), (), np.array([-np.inf, 0]))
     words = Words.folded(sample.texts)
     corpus = _TrainingCorpus(words, sample.labels == 1)
-    folds = np.where(_are_originals(words), np.arange(len(sample.labels)) % FOLDS, -1)
+    by_label = np.argsort(np.argsort(sample.labels, kind="stable"))
+    folds = np.where(_are_originals(words), by_label % FOLDS, -1)
 
     evidence = np.zeros((len(folds), 2 + len(THRESHOLDS)))
     for fold in range(FOLDS):
@@ -102,7 +106,9 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
         words = Words.folded(texts)
         owners, numbers = _distinct_windows(words)
         lengths = measured.value(words.distinct).take(numbers)
-        logits = (_evidence(lengths, owners, len(texts), thresholds) * weights).sum(axis=1)
+        terms = _evidence(lengths, owners, len(texts), thresholds) * weights
+        # Its length alone never makes a text toxic.
+        logits = np.minimum(terms[:, :2].sum(axis=1), -1) + terms[:, 2:].sum(axis=1)
         return pa.array(np.where(words.lengths > 0, sigmoid(logits), 0.0))
 
     return over_texts(toxicity, "double")
@@ -135,13 +141,20 @@ class _TrainingCorpus:
 
     def _most_used(self, uses: np.ndarray) -> bytes:
         order = np.argsort(uses, kind="stable")
-        used = self._windows.take(order[uses[order] > 0])
+        used = self._windows.take(order[uses[order] > 0][-DICTIONARY_WINDOWS:])
         return _dictionary(python_values(used.cast(pa.binary())))
 
 
 def _dictionary(windows: list[bytes]) -> bytes:
-    """The end of a dictionary is cheapest to refer to, so the most used windows come last."""
-    return (bytes(8) + WORD_BREAK.join([b"", *windows, b""]) + bytes(8))[-DICTIONARY_BYTES:]
+    """Train a dictionary. Too few windows for the trainer are a dictionary as they stand."""
+    runs = (windows[start : start + 4] for start in range(0, len(windows), 4))
+    samples = [WORD_BREAK.join([b"", *run, b""]) for run in runs]
+    size = min(2 * sum(map(len, samples)) + 1_024, DICTIONARY_BYTES)
+    try:
+        # The trainer picks whole segments. With the samples twice over, it leaves fewer gaps.
+        return zstandard.train_dictionary(size, 2 * samples, **TRAINER_SETTINGS).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join([LEAD_IN, *samples, LEAD_OUT])
 
 
 def _stand_out(toxic: np.ndarray, ordinary: np.ndarray, odds: float) -> np.ndarray:
@@ -170,24 +183,29 @@ def _distinct_windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _measurer(toxic: bytes, ordinary: bytes) -> Callable[[pa.Array], pa.Array]:
-    """A function that gives the bytes that windows take with either dictionary."""
-    compressors = {"toxic": _compressor(toxic), "ordinary": _compressor(ordinary)}
-    overhead = len(compressors["toxic"](LEAD_IN + LEAD_OUT))
+    """A function that gives the bytes that windows take with either dictionary.
+
+    A window counts as ordinary for no more than it takes to spell it out. Otherwise a script that
+    the ordinary dictionary's entropy tables have never seen would look suspect.
+    """
+    compressors = _compressor(toxic), _compressor(ordinary)
+    overhead = len(compressors[0](LEAD_IN + LEAD_OUT))
 
     def measure(windows: pa.Array) -> pa.Array:
         bare = python_values(windows.cast(pa.binary()))
         framed = [WORD_BREAK.join((LEAD_IN, window, LEAD_OUT)) for window in bare]
-        lengths = [
+        as_toxic, as_ordinary = (
             np.fromiter(map(len, map(compress, framed)), np.int32) - overhead
-            for compress in compressors.values()
-        ]
-        return pa.StructArray.from_arrays(lengths, list(compressors))
+            for compress in compressors
+        )
+        spelled_out = pc.binary_length(windows).to_numpy() + SPELLING_BYTES
+        return struct_of(toxic=as_toxic, ordinary=np.minimum(as_ordinary, spelled_out))
 
     return measure
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
-    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(content)
     settings = zstandard.ZstdCompressionParameters.from_level(
         COMPRESSION_LEVEL, source_size=64, dict_size=len(content), min_match=3, write_content_size=0
     )
@@ -199,35 +217,32 @@ def _evidence(lengths: pa.Array, owners: np.ndarray, texts: int, thresholds: tup
     """Per text: 1, and the logarithms of its numbers of windows and of suspects by each pair."""
     toxic = lengths.field("toxic").to_numpy()
     gain = lengths.field("ordinary").to_numpy() - toxic
-    suspects = [owners[(gain >= least) & (toxic <= most)] for least, most in thresholds]
+    gainers, toxic, gain = (values[gain > 0] for values in (owners, toxic, gain))
+    suspects = [gainers[(gain >= least) & (toxic <= most)] for least, most in thresholds]
     counts = [np.bincount(some, minlength=texts) for some in (owners, *suspects)]
     return np.column_stack([np.ones(texts), *np.log1p(counts)])
 
 
 def _calibrated(
     evidence: np.ndarray, labels: np.ndarray, importance: np.ndarray
-) -> tuple[list[int], np.ndarray]:
-    """Pick, one after the other, the two columns of suspects that explain the labels best."""
-    columns = [0, 1]
-    _, weights = _logistic_fit(evidence[:, columns], labels, importance)
-    for _ in range(2):
-        trials = [[*columns, new] for new in range(evidence.shape[1]) if new not in columns]
-        fits = [(*_logistic_fit(evidence[:, trial], labels, importance), trial) for trial in trials]
-        sound = [fit for fit in fits if np.all(fit[1][2:] > 0)]
-        if sound:
-            _, weights, columns = min(sound, key=lambda fit: fit[0])
-    return columns, weights
-
-
-def _logistic_fit(
-    inputs: np.ndarray, labels: np.ndarray, importance: np.ndarray, ridge: float = 0.1
-) -> tuple[float, np.ndarray]:
-    """The loss and the weights of a logistic regression, by Newton's method."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The columns that count and their weights. Thresholds that would lower a score go."""
+    columns = np.arange(evidence.shape[1])
+    while True:
+        weights = _logistic_fit(evidence[:, columns], labels, importance)
+        is_sound = (columns < 2) | (weights > 0)
+        if is_sound.all():
+            return columns, weights
+        columns = columns[is_sound]
+
+
+def _logistic_fit(inputs: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton's method. The ridge spreads weight over similar thresholds."""
     weights = np.zeros(inputs.shape[1])
-    for _ in range(20):
+    ridge = np.where(np.arange(len(weights)) < 2, 0.1, RIDGE)
+    for _ in range(25):
         chances = sigmoid(inputs @ weights)
         slope = inputs.T @ (importance * (chances - labels)) + ridge * weights
         curvature = (inputs.T * (importance * chances * (1 - chances))) @ inputs
-        weights -= np.linalg.solve(curvature + ridge * np.eye(len(weights)), slope)
-    logits = inputs @ weights
-    return importance @ (np.logaddexp(0, logits) - labels * logits), weights
+        weights -= np.linalg.solve(curvature + np.diag(ridge), slope)
+    return weights
