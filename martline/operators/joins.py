@@ -100,17 +100,21 @@ def look_up(
     return dealt.drop("stripes").join(copied.drop("stripes"), [*keys, "stripe"], how).drop("stripe")
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def fan_out_join(
+    left: DataFrame, right: DataFrame, key: str, few_matches: bool = False
+) -> DataFrame:
     """Inner join of two sets of distinct rows, either of which may have very many per key.
 
     The output of a hot key is a grid of tiles that are joined in different tasks. A left row
     belongs to one grid row and is sent to each of its tiles, a right row likewise to one grid
     column, so every match is made exactly once. The number of tasks is fixed, because Spark
-    would merge them by the size of their input, which says little about their output.
+    would merge them by the size of their input, which says little about their output. Where
+    left rows have ``few_matches``, they are not shuffled to meet a right side that is broadcast.
     """
     tasks = shuffle_partitions(left.sparkSession)
     if fits_broadcast(right):
-        return left.repartition(tasks, F.hash(*left.columns)).join(F.broadcast(right), key)
+        dealt = left if few_matches else left.repartition(tasks, F.hash(*left.columns))
+        return dealt.join(F.broadcast(right), key)
     left, right, tile = left.dropna(subset=key), right.dropna(subset=key), [key]
     grids = _grids(left, right, key, PIECES_PER_TASK * tasks)
     if grids is not None:

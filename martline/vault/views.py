@@ -59,7 +59,8 @@ def _order_categories(vault: Vault) -> DataFrame:
     categories = vault.read(model.L_PRODUCT_CATEGORY).selectExpr(
         "product_id", "category_name", "h_category_pk AS category_id"
     )
-    return fan_out_join(products, categories, "product_id").drop("product_id").distinct()
+    pairs = fan_out_join(products, categories, "product_id", few_matches=True)
+    return pairs.drop("product_id").distinct()
 
 
 def _count_per_order(rows: DataFrame, name: str) -> DataFrame:
@@ -118,4 +119,4 @@ def _summed(requests: DataFrame, key: list[str]) -> DataFrame:
 
 def _for_each_buyer(matched: DataFrame, vault: Vault) -> DataFrame:
     buyers = vault.read(model.L_ORDER_USER).selectExpr("order_id", "h_user_pk AS user_id")
-    return fan_out_join(materialized(matched), buyers, "order_id")
+    return fan_out_join(materialized(matched), buyers, "order_id", few_matches=True)
