@@ -33,6 +33,7 @@ from martline.llm.tokenizer import ID_COLUMNS, BpeFile, id_columns, split_words,
 from martline.llm.words import Words, hashed, places_in
 
 FREQUENT_WORDS = 1 << 19
+# A longer word counts as several frequent ones.
 FREQUENT_WORD_BYTES = 48
 WORDS_PER_CHUNK = 1 << 18
 
@@ -50,8 +51,8 @@ def encode(
 
     Returns ``doc_id``, ``ids`` and ``id_bytes`` (the same as little-endian 32-bit integers) for
     every row, also where a ``doc_id`` is null or repeated. A null or empty text has no ids, and a
-    long one is not truncated. At most ``frequent_words`` short words are broadcast; the number
-    changes the plan only. ``and_decode`` adds what ``decode`` would, in the same pass.
+    long one is not truncated. At most ``frequent_words`` words are broadcast; the number changes
+    the plan only. ``and_decode`` adds what ``decode`` would, in the same pass.
     """
     tokenizer = BpeFile.read(tokenizer_path)
     has_word_ends = tokenizer.has_word_ends
@@ -156,15 +157,14 @@ def _speller(spark: SparkSession, tokenizer: BpeFile) -> Step:
 
 
 def _is_frequent(table: DataFrame, most: int) -> Column:
-    """A condition that the most used short words meet, and no more than ``most`` of them."""
-    is_short = F.octet_length("word") <= FREQUENT_WORD_BYTES
-    level = F.floor(8 * F.log2("uses"))
-    histogram = table.where(is_short).groupBy(level).count().collect()
-    for too_low, words in sorted(histogram, reverse=True):
-        most -= words
+    """A condition met by the words that are used most for their size, as many as ``most`` allow."""
+    size = F.ceil(F.octet_length("word") / FREQUENT_WORD_BYTES)
+    level = F.floor(8 * F.log2(F.col("uses") / size))
+    for too_low, taken in sorted(table.groupBy(level).agg(F.sum(size)).collect(), reverse=True):
+        most -= taken
         if most < 0:
-            return is_short & (level > too_low)
-    return is_short
+            return level > too_low
+    return F.lit(True)
 
 
 def _broadcast(docs: DataFrame, column: pa.ChunkedArray) -> PerWorker[pa.Array]:
