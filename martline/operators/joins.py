@@ -41,10 +41,10 @@ def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(table):
         return table
     keys = batch.select(key).dropna().distinct()
-    count = keys.count()
-    if count <= MAX_LISTED_KEYS:
-        return table.where(F.col(key).isin([value for (value,) in keys.collect()]))
-    if count > MAX_BROADCAST_KEYS:
+    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return table.where(F.col(key).isin(listed))
+    if keys.count() > MAX_BROADCAST_KEYS:
         return table
     digests = keys.select(F.xxhash64(key).alias("wanted_key"))
     return table.join(F.broadcast(digests), F.xxhash64(key) == F.col("wanted_key"), "left_semi")

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from martline.functions.json_text import to_json_with_nulls
 from martline.functions.rules import first_that_applies
-from martline.operators.joins import look_up, narrowed
+from martline.operators.joins import look_up
+
+MAX_BROADCAST_FAILURES = 1_000_000
 
 
 def menu_items(restaurants: DataFrame) -> DataFrame:
@@ -68,8 +70,8 @@ def enrich_orders(orders: DataFrame, users: DataFrame, restaurants: DataFrame) -
 def failures(enriched: DataFrame, orders: DataFrame) -> DataFrame:
     """The stored or cached ``enriched`` orders that have a reason, with their ``raw_value``."""
     failed = enriched.where("reason IS NOT NULL").select("msg_seq", "msg_ts", "object_id", "reason")
-    texts = narrowed(orders.select("msg_seq", "raw_value"), failed, "msg_seq")
-    return failed.join(texts, "msg_seq")
+    texts = orders.select("msg_seq", "raw_value")
+    return look_up(texts, failed, "msg_seq", broadcast_rows=MAX_BROADCAST_FAILURES)
 
 
 def _place_on_menu(item: Column) -> Column:
