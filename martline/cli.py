@@ -22,7 +22,7 @@ from martline.counters.daily import merge_by_day, rebuild
 from martline.counters.marts import MARTS, decode_keyed, order_entries
 from martline.offers import messages as offer_messages
 from martline.offers import service as offers
-from martline.offers.backfill import backfill_feedback
+from martline.offers.backfill import ExistingFeedback, backfill_feedback
 from martline.offers.subscribers import distinct_subscriptions
 from martline.offers.triggers import FEEDBACK_SCHEMA, PLAIN_FEEDBACK_SCHEMA, TRIGGER_KEY
 from martline.operators.decoding import usable
@@ -88,7 +88,7 @@ OPTIONS = {
     "hubs": {"required": True, "help": "table of the existing vault's hub rows"},
     "links": {"required": True, "help": "table of its link rows"},
     "satellites": {"required": True, "help": "table of its satellite rows"},
-    "existing": {"required": True, "help": "existing feedback table of eleven columns"},
+    "existing": {"help": "existing feedback table that has only the eleven plain columns"},
     "events-to": {"help": "your table of order events, to keep current"},
     "products-to": {"help": "your table of user-product counters, to keep current"},
     "categories-to": {"help": "your table of user-category counters, to keep current"},
@@ -106,7 +106,7 @@ COMMANDS: dict[Command, Sequence[str]] = {}
 PACE = ("batch-bound", "interval", "drain")
 RESULT = ("to", "key")
 BANK = ("rates", "transactions", "warehouse")
-TRIGGERING = ("feedback", "clock", "push-once", "latest-only")
+TRIGGERING = ("feedback", "existing", "clock", "push-once", "latest-only")
 
 
 def command(*options: str) -> Callable[[Command], Command]:
@@ -168,11 +168,16 @@ def _wait(*services: StreamingQuery) -> None:
 def trigger_offers(book: AddressBook, args: Namespace) -> None:
     """Turn offers into push triggers for a folder, a feedback table and an outgoing topic."""
     spark, warehouse = book.spark, args.warehouse
-    feedback = args.feedback or f"{warehouse}/subscribers_feedback"
+    if args.existing:
+        existing = book.growing_target(args.existing, PLAIN_FEEDBACK_SCHEMA)
+        feedback = ExistingFeedback(spark, warehouse, existing)
+    else:
+        address = args.feedback or f"{warehouse}/subscribers_feedback"
+        feedback = book.growing_table(address, FEEDBACK_SCHEMA, TRIGGER_KEY)
     outputs = offers.TriggerOutputs(
         archive=None if args.latest_only else offers.trigger_archive(spark, warehouse),
         latest=offers.latest_triggers(spark, warehouse) if args.latest_only else None,
-        feedback=book.growing_table(feedback, FEEDBACK_SCHEMA, TRIGGER_KEY),
+        feedback=feedback,
         topic=book.outgoing_topic(args.output),
     )
     service = offers.start_offer_service(
@@ -190,8 +195,8 @@ def trigger_offers(book: AddressBook, args: Namespace) -> None:
 @command("source", "subscribers", "existing", "clock")
 def backfill_triggers(book: AddressBook, args: Namespace) -> None:
     """Append to an existing feedback table the triggers of a fixed --clock that it lacks."""
-    if not args.clock.isdigit():
-        raise ValueError("A backfill needs --clock in epoch seconds")
+    if not (args.existing and args.clock.isdigit()):
+        raise ValueError("A backfill needs --existing, and --clock in epoch seconds")
     backfill_feedback(
         book.topic(args.source, "offer_messages").read(),
         book.table(args.subscribers, "subscribers_restaurants").read(),

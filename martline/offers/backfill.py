@@ -1,19 +1,42 @@
-"""Making up for the triggers that an existing feedback table has missed."""
+"""Filling an existing feedback table, which has only the trigger's fields and the answer."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.functions.keys import row_hash
 from martline.offers.messages import CLOCK, OFFER_FIELDS, fixed_clock, offers_at
-from martline.offers.triggers import active_offers, awaiting_feedback, match_subscribers
-from martline.operators.differences import repeated
+from martline.offers.triggers import (
+    MESSAGE_SCHEMA,
+    active_offers,
+    awaiting_feedback,
+    match_subscribers,
+)
+from martline.operators.differences import lacking, repeated
 from martline.operators.joins import look_up
 from martline.sinks.external import GrowingTarget
+from martline.sinks.replacing import Snapshot
 from martline.workspace import materialized
 
 OFFER_KEY = ["offer_high", "offer_low"]
 
 
+class ExistingFeedback:
+    """Lets the offer service append to such a table, each trigger once."""
+
+    def __init__(self, spark: SparkSession, warehouse: str, target: GrowingTarget):
+        self._target = target
+        self._wanted = Snapshot(spark, f"{warehouse}/feedback_outbox/wanted", MESSAGE_SCHEMA)
+        self._missing = Snapshot(spark, f"{warehouse}/feedback_outbox/missing", MESSAGE_SCHEMA)
+
+    def append(self, rows: DataFrame, load: str) -> None:
+        """Store what the table should hold for the batch's clocks, then insert what it lacks."""
+        first, last = map(F.lit, rows.agg(F.min(CLOCK), F.max(CLOCK)).first())
+        stored = self._target.read().where(F.col(CLOCK).between(first, last)).drop("feedback")
+        self._wanted.replace(stored.union(rows.select(*stored.columns)), load)
+        self._missing.replace(lacking(self._wanted.read(), stored))
+        self._target.insert(awaiting_feedback(self._missing.read()))
+
+
 def backfill_feedback(
     records: DataFrame, subscribers: DataFrame, feedback: GrowingTarget, clock: int
 ) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martline.offers import messages, triggers
+from martline.offers.backfill import ExistingFeedback
 from martline.offers.pushes import SentPushes
 from martline.operators.decoding import decode_json
 from martline.operators.joins import fetched_for
@@ -43,7 +44,7 @@ class TriggerOutputs:
 
     archive: AppendTable | None = None
     latest: Snapshot | None = None
-    feedback: AppendTable | DatabaseAppendTable | None = None
+    feedback: AppendTable | DatabaseAppendTable | ExistingFeedback | None = None
     topic: Topic | None = None
 
     def deliver(self, rows: DataFrame, load: str) -> None:

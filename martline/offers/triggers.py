@@ -8,11 +8,11 @@ from martline.offers.messages import CLOCK, OFFER_FIELDS, is_active
 from martline.offers.subscribers import distinct_subscriptions
 from martline.operators.joins import fan_out_join
 
-_MESSAGE_FIELDS = f"{schemas.OFFER}, client_id string, {CLOCK} bigint"
+MESSAGE_SCHEMA = f"{schemas.OFFER}, client_id string, {CLOCK} bigint"
 
 TRIGGER_KEY = ("msg_seq", "client_id")
-TRIGGER_SCHEMA = f"msg_seq bigint, msg_ts timestamp_ntz, {_MESSAGE_FIELDS}"
-PLAIN_FEEDBACK_SCHEMA = f"{_MESSAGE_FIELDS}, feedback string"
+TRIGGER_SCHEMA = f"msg_seq bigint, msg_ts timestamp_ntz, {MESSAGE_SCHEMA}"
+PLAIN_FEEDBACK_SCHEMA = f"{MESSAGE_SCHEMA}, feedback string"
 FEEDBACK_SCHEMA = f"msg_seq bigint, {PLAIN_FEEDBACK_SCHEMA}"
 
 

@@ -9,6 +9,7 @@ from martline.catalog import QUERIES, query_warehouse, stored_tables
 from martline.cli import main
 from martline.counters import sql as counters_sql
 from martline.offers import sql as offers_sql
+from martline.offers.triggers import PLAIN_FEEDBACK_SCHEMA
 from martline.orders import sql as orders_sql
 from martline.plans import sql as plans_sql
 from tests.awkward_tables import CLOCK
@@ -51,6 +52,11 @@ def test_offer_commands(spark, run, assert_stored, warehouse):
     run("trigger-offers", source, SUBSCRIBERS, options, DRAINING)
     assert_stored("SELECT * EXCEPT (msg_ts) FROM latest_triggers", offers_sql.TRIGGERS_AT_CLOCK)
 
+    spark.createDataFrame([], PLAIN_FEEDBACK_SCHEMA).write.parquet(f"{warehouse}/mine")
+    run("backfill-triggers", source, SUBSCRIBERS, f"--existing $OUT/mine --clock {CLOCK}")
+    owed = f"SELECT * EXCLUDE (msg_seq) FROM ({offers_sql.TRIGGERS_AT_CLOCK})"
+    assert_stored(f"SELECT * EXCEPT (feedback) FROM parquet.`{warehouse}/mine`", owed)
+
     run("inspect-offers", source, "--format json --path $OUT/decoded", DRAINING)
     assert spark.read.json(f"{warehouse}/decoded").count() == 250
     run("list-subscribers", SUBSCRIBERS, "--to $OUT/fans")
@@ -87,6 +93,8 @@ def test_bank_commands(run, assert_stored, warehouse):
 
     run("bank-flow", RATES, TRANSACTIONS, "--warehouse $OUT")
     run("compact-staging --warehouse $OUT --as-of 2023-01-15")
+    run("list-superseded --warehouse $OUT")
+    run("resume-bank", RATES, TRANSACTIONS, "--warehouse $OUT")
     run("repair-late", RATES, TRANSACTIONS, "--warehouse $OUT")
     assert_stored("FROM global_metrics", plans_sql.MART_OF_STAGED_ROWS)
     run("stream-bank --source export:$IN/bank_transactions.parquet", RATES, DRAINING)

@@ -17,7 +17,7 @@ from martline.banking.feeds import RATES
 from martline.banking.staging import StagingArea
 from martline.counters.marts import PRODUCT_MART
 from martline.counters.service import start_counter_service
-from martline.offers.backfill import backfill_feedback
+from martline.offers.backfill import ExistingFeedback, backfill_feedback
 from martline.offers.messages import fixed_clock, offers_at
 from martline.offers.service import TriggerOutputs, start_offer_service, trigger_archive
 from martline.offers.sql import DISTINCT_SUBSCRIPTIONS, TRIGGERS_AT_CLOCK
@@ -37,7 +37,7 @@ from martline.sources.tables import DEFAULT_CONNECTIONS
 from martline.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from martline.streaming.service import DRAIN
 from tests.awkward_tables import CLOCK
-from tests.support import FILE_BY_FILE, SimulatedStop, assert_matches_sql, bag
+from tests.support import FILE_BY_FILE, SimulatedStop, assert_matches_sql, bag, shuffled_topic
 
 
 @pytest.fixture
@@ -121,12 +121,16 @@ def test_saving_to_a_database_overwrites_by_key(spark, database):
 
 
 class StoppingTarget(DatabaseTarget):
-    """Stops the service between writing the table and saving its progress."""
+    """Stops the service after a write, or in the middle of one, before it saves its progress."""
 
     def upsert(self, rows, key):
         super().upsert(rows, key)
         raise SimulatedStop
 
+    def insert(self, rows):
+        super().insert(rows.limit(5))
+        raise SimulatedStop
+
 
 def test_a_database_mart_is_kept_current_through_a_stop(spark, database, warehouse):
     held = [("u", "tea", "held", 1_000), ("other", "tea", "held", 7)]
@@ -150,6 +154,25 @@ def test_a_database_mart_is_kept_current_through_a_stop(spark, database, warehou
     assert bag(spark.read.jdbc(database["url"], "mart")) == bag(expected)
 
 
+def test_the_service_fills_a_plain_feedback_table_once(spark, awkward, database, tmp_path):
+    table, warehouse = (spark, "feedback", PLAIN_FEEDBACK_SCHEMA, database), f"{tmp_path}/out"
+    DatabaseTarget(*table).insert(spark.createDataFrame([], PLAIN_FEEDBACK_SCHEMA))
+    source = shuffled_topic(awkward, "offer_messages", tmp_path, files=2)
+
+    def drain(target):
+        feedback = ExistingFeedback(spark, warehouse, target)
+        outputs = TriggerOutputs(trigger_archive(spark, warehouse), feedback=feedback)
+        fans, clock = awkward.table("subscribers_restaurants"), fixed_clock(CLOCK)
+        service = start_offer_service(source, fans, outputs, clock, warehouse, FILE_BY_FILE)
+        service.awaitTermination()
+
+    with pytest.raises(StreamingQueryException, match="SimulatedStop"):
+        drain(StoppingTarget(*table))
+    drain(DatabaseTarget(*table))
+    expected = f"SELECT * EXCLUDE (msg_seq), NULL::VARCHAR AS feedback FROM ({TRIGGERS_AT_CLOCK})"
+    assert_matches_sql(spark.read.jdbc(database["url"], "feedback"), expected, awkward.folder)
+
+
 def test_a_backfill_completes_a_feedback_table_and_keeps_its_answers(spark, awkward, database):
     records, subscribers = awkward.read("offer_messages"), awkward.read("subscribers_restaurants")
     active = active_offers(offers_at(records.where("msg_seq % 2 = 0"), fixed_clock(CLOCK)))
