@@ -21,6 +21,7 @@ from martline.llm.relations import stored
 from martline.llm.tasks import (
     PerWorker,
     chunks,
+    keep_batches_small,
     lists_of,
     offsets_of,
     over_texts,
@@ -105,6 +106,7 @@ def word_table(docs: DataFrame, tokenizer: BpeFile) -> DataFrame:
     """Each distinct ``word`` of the corpus, with the number of its ``uses`` and its ``ids``."""
     has_word_ends = tokenizer.has_word_ends
     loaded = PerWorker(docs.sparkSession, tokenizer.load)
+    keep_batches_small(docs.sparkSession)
 
     def counted(batches: Batches) -> Batches:
         for batch in batches:
@@ -139,6 +141,7 @@ def _with_decoded(rows: DataFrame, step: Step, other_columns: StructType) -> Dat
 
 
 def _speller(spark: SparkSession, tokenizer: BpeFile) -> Step:
+    keep_batches_small(spark)
     pieces = PerWorker(spark, tokenizer.pieces)
     separator = b" " if tokenizer.has_word_ends else b""
 

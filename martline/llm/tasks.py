@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # The text that a task works on at a time. Its arrays take some twenty times as much.
 CHUNK_BYTES = 3 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Value = TypeVar("Value")
 
@@ -27,9 +28,25 @@ class PerWorker(Generic[Value]):
         slot = self._slot.value
         if "value" not in slot:
             slot["value"] = cloudpickle.loads(slot["build"])()
+            del slot["build"]
         return slot["value"]
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark hand over about one chunk at a time, unless the session's owner chose a size.
+
+    The setting stays, since it counts when a plan is run and not when it is made.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, CHUNK_BYTES * 15 // 16)
+
+
+def release_memory() -> None:
+    """Give freed memory back. Python workers are reused, and would stay as large as they grew."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def whole_text() -> Column:
     """The ``text`` column as valid UTF-8, and empty where it is null."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
@@ -45,6 +62,7 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     def for_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(chunk) for chunk in text_chunks(texts)])
 
+    keep_batches_small(SparkSession.active())
     for_batch.__name__ = getattr(compute, "__name__", for_batch.__name__)
     return F.arrow_udf(for_batch, returns).asNondeterministic()(whole_text())
 
@@ -56,12 +74,16 @@ def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut rows into runs whose ``sizes`` stay within ``limit``. A larger row is a run by itself."""
+    """Cut rows into runs whose ``sizes`` stay within ``limit``. A larger row is a run by itself.
+
+    The memory that the work on the runs has freed is released after the last.
+    """
     offsets, start = offsets_of(sizes), 0
     while start < len(sizes):
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
         yield slice(start, stop)
         start = stop
+    release_memory()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

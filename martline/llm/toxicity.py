@@ -22,8 +22,15 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.llm.fitting import labelled_sample, sigmoid
-from martline.llm.tasks import PerWorker, over_texts, python_values, struct_of, text_bytes
+from martline.llm.fitting import Sample, labelled_sample, sigmoid
+from martline.llm.tasks import (
+    PerWorker,
+    over_texts,
+    python_values,
+    release_memory,
+    struct_of,
+    text_bytes,
+)
 from martline.llm.words import WordMemo, Words, combined, sorted_set
 
 DICTIONARY_BYTES, DICTIONARY_WINDOWS = 4 << 20, 250_000
@@ -67,13 +74,21 @@ def train_toxicity_model(
     sample = labelled_sample(docs, marks.where("label IN (0, 1)"), max_rows, max_chars)
     if sample.classes != [0, 1]:
         return ToxicityModel(_dictionary([]), _dictionary([]), (), np.array([-np.inf, 0]))
+    model = _fitted(sample)
+    release_memory()
+    return model
+
+
+def _fitted(sample: Sample) -> ToxicityModel:
     words = Words.folded(sample.texts)
+    release_memory()
     corpus = _TrainingCorpus(words, sample.labels == 1)
     by_label = np.argsort(np.argsort(sample.labels, kind="stable"))
     folds = np.where(_are_originals(words), by_label % FOLDS, -1)
 
     evidence = np.zeros((len(folds), 2 + len(THRESHOLDS)))
     for fold in range(FOLDS):
+        release_memory()
         is_tested = folds[corpus.owners] == fold
         tested, numbers = np.unique(corpus.numbers[is_tested], return_inverse=True)
         measure = _measurer(*corpus.dictionaries((folds >= 0) & (folds != fold)))
