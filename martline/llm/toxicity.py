@@ -30,6 +30,7 @@ from martline.llm.tasks import (
     release_memory,
     struct_of,
     text_bytes,
+    text_chunks,
 )
 from martline.llm.words import WordMemo, Words, combined, sorted_set
 
@@ -80,19 +81,17 @@ def train_toxicity_model(
 
 
 def _fitted(sample: Sample) -> ToxicityModel:
-    words = Words.folded(sample.texts)
-    release_memory()
-    corpus = _TrainingCorpus(words, sample.labels == 1)
     by_label = np.argsort(np.argsort(sample.labels, kind="stable"))
-    folds = np.where(_are_originals(words), by_label % FOLDS, -1)
+    folds = np.where(_are_originals(sample.texts), by_label % FOLDS, -1)
+    corpus = _TrainingCorpus(Words.folded(sample.texts), sample.labels == 1)
 
     evidence = np.zeros((len(folds), 2 + len(THRESHOLDS)))
     for fold in range(FOLDS):
         release_memory()
         is_tested = folds[corpus.owners] == fold
         tested, numbers = np.unique(corpus.numbers[is_tested], return_inverse=True)
-        measure = _measurer(*corpus.dictionaries((folds >= 0) & (folds != fold)))
-        lengths = measure(words.distinct.take(tested)).take(numbers)
+        dictionaries = corpus.dictionaries((folds >= 0) & (folds != fold))
+        lengths = _measurer(*dictionaries)(corpus.windows.take(tested)).take(numbers)
         found = _evidence(lengths, corpus.owners[is_tested], len(folds), THRESHOLDS)
         evidence[folds == fold] = found[folds == fold]
     columns, weights = _calibrated(evidence, sample.labels, sample.weights * (folds >= 0))
@@ -134,7 +133,7 @@ class _TrainingCorpus:
 
     def __init__(self, words: Words, is_toxic: np.ndarray):
         self.owners, self.numbers = _distinct_windows(words)
-        self._windows, self._is_toxic = words.distinct, is_toxic
+        self.windows, self._is_toxic = words.distinct, is_toxic
         data, offsets = text_bytes(pc.binary_join_element_wise("", words.distinct, "", " "))
         holders = np.repeat(np.arange(len(words.distinct)), np.diff(offsets))
         fits = np.arange(len(data)) + FRAGMENT_BYTES <= offsets[holders + 1]
@@ -144,7 +143,7 @@ class _TrainingCorpus:
     def dictionaries(self, is_used: np.ndarray) -> tuple[bytes, bytes]:
         """The toxic and the ordinary dictionary that the used texts give."""
         toxic, ordinary = (
-            np.bincount(self.numbers, (is_used & kind)[self.owners], len(self._windows))
+            np.bincount(self.numbers, (is_used & kind)[self.owners], len(self.windows))
             for kind in (self._is_toxic, ~self._is_toxic)
         )
         odds = (toxic.sum() + 1) / (ordinary.sum() + 1)
@@ -156,7 +155,7 @@ class _TrainingCorpus:
 
     def _most_used(self, uses: np.ndarray) -> bytes:
         order = np.argsort(uses, kind="stable")
-        used = self._windows.take(order[uses[order] > 0][-DICTIONARY_WINDOWS:])
+        used = self.windows.take(order[uses[order] > 0][-DICTIONARY_WINDOWS:])
         return _dictionary(python_values(used.cast(pa.binary())))
 
 
@@ -181,13 +180,14 @@ def _stand_out(toxic: np.ndarray, ordinary: np.ndarray, odds: float) -> np.ndarr
     return (toxic > 1) & (toxic >= FRAGMENT_LIFT * odds * ordinary) & (surprise >= needed)
 
 
-def _are_originals(words: Words) -> np.ndarray:
+def _are_originals(texts: pa.Array) -> np.ndarray:
     """Which texts are no near copies of earlier ones. Copies would make any word look telling."""
     seen, flags = set(), []
-    for shingles in words.shingle_sets(3):
-        sketch = set(shingles[:8].tolist())
-        flags.append(2 * len(sketch & seen) <= len(sketch))
-        seen |= sketch
+    for chunk in text_chunks(texts):
+        for shingles in Words.folded(chunk).shingle_sets(3):
+            sketch = set(shingles[:8].tolist())
+            flags.append(2 * len(sketch & seen) <= len(sketch))
+            seen |= sketch
     return np.array(flags)
 
 
