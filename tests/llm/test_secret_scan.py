@@ -29,9 +29,10 @@ FRAGMENTS = [
 ]
 
 
-def plain_search(text: str | None, rules: list) -> list[tuple[str, int, int]]:
+def plain_search(text: str | None, rules: list, whole: str = "") -> list[tuple[str, int, int]]:
+    """The spans of the secrets, but of the whole matches for the kind named by ``whole``."""
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if kind == whole else group))
         for kind, pattern, group, least in rules
         for match in pattern.finditer(text or "")
         if len(match[group].encode()) >= least
@@ -45,14 +46,26 @@ def test_the_corpus_has_the_secrets_of_a_plain_search(spark, medium_tables, corp
 
     expected = []
     for doc_id, text in corpus.items():
-        base = plain_search(text, BASE)
+        base = plain_search(text, BASE, whole="assign")
         counts = [sum(span[0] == rule[0] for span in base) for rule in BASE]
         digest = sha256(listed(base).encode()).hexdigest()
-        expected.append((doc_id, *counts, digest, listed(plain_search(text, BASE + FURTHER))))
+        spans = listed(plain_search(text, BASE + FURTHER, whole="assign"))
+        expected.append((doc_id, *counts, digest, spans))
     assert sum(bool(spans) for *_, spans in expected) > 10
     assert bag(secret_findings(spark, medium_tables)) == bag(expected)
 
 
+def test_an_assignment_is_reported_with_its_name_and_masked_without_it(spark, tmp_path):
+    # Made-up credentials.
+    docs = documents(spark, [(1, f"é😀 Token = '{'a' * 16}' secret=too_short db://me:hunter2@x")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    base = "assign:3:28,hex:12:28"
+    expected = (1, 1, 0, 1, sha256(base.encode()).hexdigest(), f"{base},url_password:55:62")
+    assert bag(secret_findings(spark, str(tmp_path))) == bag([expected])
+    masked = "é😀 Token = '[REDACTED]' secret=too_short db://me:[REDACTED]@x"
+    assert mask_secrets(docs).first().text == masked
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), min_size=25).map("".join), min_size=1))
 def test_tangled_texts_have_the_secrets_of_a_plain_search(texts):
@@ -82,7 +95,8 @@ def test_odd_rows_are_scanned_and_masked_to_their_end(spark, no_docs):
     rows = [*ODD_ROWS, (20, f"{LONG_TEXT} é password={'0' * 20}, AKIA{'B' * 16}")]
     docs = documents(spark, rows)
     found = [(row.doc_id, *map(tuple, row.secrets)) for row in find_secrets(docs).collect()]
-    assert bag(found) == bag((doc_id, *plain_search(text, BASE)) for doc_id, text in rows)
+    searched = [(doc_id, *plain_search(text, BASE, whole="assign")) for doc_id, text in rows]
+    assert bag(found) == bag(searched)
 
     masked = mask_secrets(docs, length_column="n_chars")
     clean = f"{LONG_TEXT} é password=[REDACTED], [REDACTED]"
