@@ -16,7 +16,7 @@ from contextlib import contextmanager, nullcontext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martline.operators.sizing import fits_broadcast, row_salt
+from martline.operators.sizing import estimated_bytes, fits_broadcast, row_salt
 from martline.session import shuffle_partitions
 from martline.workspace import cached
 
@@ -29,6 +29,9 @@ TILE_SIDE = 256
 # The most keys of a batch that are sent to a source as a filter, and that are broadcast as hashes.
 MAX_LISTED_KEYS = 1_000
 MAX_BROADCAST_KEYS = 5_000_000
+# So many keys are always cheap to broadcast. More pay only if the table has this much for each.
+CHEAP_BROADCAST_KEYS = 50_000
+TABLE_BYTES_PER_KEY = 1_000
 
 
 def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -36,7 +39,8 @@ def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     A service joins small batches to large tables, which would be shuffled whole each time. A few
     keys become a filter that the source applies, so an empty batch reads nothing. More are
-    broadcast and drop rows as they are scanned. With yet more, ``table`` is returned as it is.
+    broadcast and drop rows as they are scanned. With yet more, or with a batch that is not small
+    beside ``table``, such as a backlog, ``table`` is returned as it is.
     """
     if fits_broadcast(table):
         return table
@@ -44,7 +48,8 @@ def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
     if len(listed) <= MAX_LISTED_KEYS:
         return table.where(F.col(key).isin(listed))
-    if keys.count() > MAX_BROADCAST_KEYS:
+    worthwhile = max(CHEAP_BROADCAST_KEYS, estimated_bytes(table) // TABLE_BYTES_PER_KEY)
+    if keys.count() > min(worthwhile, MAX_BROADCAST_KEYS):
         return table
     digests = keys.select(F.xxhash64(key).alias("wanted_key"))
     return table.join(F.broadcast(digests), F.xxhash64(key) == F.col("wanted_key"), "left_semi")
@@ -69,6 +74,7 @@ def look_up(
     counted: DataFrame | None = None,
     broadcast_rows: int = 0,
     sizes: DataFrame | None = None,
+    broadcast_share: float = 1,
 ) -> DataFrame:
     """Inner or left join of ``rows`` to a ``table`` that has one or a few rows per key.
 
@@ -78,10 +84,16 @@ def look_up(
     Counts that are known already can be given as ``sizes``: the keys, and their rows as ``work``.
 
     A table with narrow rows may be broadcast beyond the session's limit, if it is counted to
-    have no more than ``broadcast_rows``.
+    have no more than ``broadcast_rows``. A job with many lookups can instead allow each only a
+    ``broadcast_share`` of that limit; Spark is then kept from broadcasting a larger table itself.
     """
+
+    def shuffled(side: DataFrame) -> DataFrame:
+        return side.hint("merge") if broadcast_share < 1 else side
+
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table) or (broadcast_rows and table.count() <= broadcast_rows):
+    is_small = fits_broadcast(table, broadcast_share)
+    if is_small or (broadcast_rows and table.count() <= broadcast_rows):
         return rows.join(F.broadcast(table), keys, how)
     max_stripes = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
     if sizes is None:
@@ -89,7 +101,7 @@ def look_up(
         sizes = counted.groupBy(*keys).agg(F.count("*").alias("work"))
     heaviest = _heaviest(sizes, STRIPE_ROWS)
     if heaviest is None:
-        return rows.join(table, keys, how)
+        return rows.join(shuffled(table), keys, how)
     stripes = _pieces(F.col("work") / STRIPE_ROWS, max_stripes)
     hot = F.broadcast(heaviest.select(*keys, stripes.alias("stripes")))
 
@@ -97,7 +109,8 @@ def look_up(
     own_stripes = F.when(has_null, max_stripes).otherwise(F.col("stripes"))
     dealt = rows.join(hot, keys, "left").withColumn("stripe", _one_of(own_stripes, rows))
     copied = table.join(hot, keys, "left").withColumn("stripe", _each_of(F.col("stripes")))
-    return dealt.drop("stripes").join(copied.drop("stripes"), [*keys, "stripe"], how).drop("stripe")
+    dealt, copied = dealt.drop("stripes"), shuffled(copied.drop("stripes"))
+    return dealt.join(copied, [*keys, "stripe"], how).drop("stripe")
 
 
 def fan_out_join(

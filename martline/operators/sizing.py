@@ -18,10 +18,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame, share: float = 1) -> bool:
+    """Whether ``rows`` are within a ``share`` of ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit * share
 
 
 def spread(records: DataFrame, key: str = "msg_seq") -> DataFrame:

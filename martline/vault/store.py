@@ -4,7 +4,7 @@ from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ from martline.workspace import cached, side_by_side, write_all
 
 TAKEOVER = "takeover"
 ADOPTED_MARK = "_adopted"
+# All tables look up adopted keys at the same time, so they share the session's broadcast limit.
+BROADCAST_SHARE = 1 / len(TABLES)
 
 
 class Vault:
@@ -62,10 +64,8 @@ class Vault:
 
     def with_hub_keys(self, rows: DataFrame, *entities: Entity) -> DataFrame:
         """Add the hub keys of ``entities``. Only a vault that was taken over looks any up."""
-        keyed = rows.withColumns({it.hub_key: it.key_of(rows[it.business_key]) for it in entities})
-        for entity in entities if self.is_adopted else ():
-            keyed = self._with_kept_key(keyed, HUB_OF[entity], batch=rows)
-        return keyed
+        hubs = [HUB_OF[entity] for entity in entities]
+        return _kept_or_derived(self._with_kept_keys(rows, hubs), entities)
 
     def keyed_records(self, orders: DataFrame) -> DataFrame:
         """Orders as records for the counter service, under the keys that the hubs hold."""
@@ -110,19 +110,44 @@ class Vault:
         latest = combined.latest(combined.mentions(rows))
 
         def merge(table: VaultTable, with_hub_keys: DataFrame) -> None:
-            keyed = table.with_primary_key(with_hub_keys)
-            if is_adopted and table not in HUBS:
-                keyed = self._with_kept_key(keyed, table, batch=latest)
+            keyed = _preferring_kept(table.with_primary_key(with_hub_keys), table)
             self.stored[table].merge_folded(keyed, load)
 
-        is_adopted = self.is_adopted
-        with cached(latest, eager=True) if is_adopted else nullcontext():
-            with_hub_keys = self.with_hub_keys(latest, *combined.entities)
+        hubs = [HUB_OF[entity] for entity in combined.entities]
+        others = [table for table in family if table not in HUBS]
+        with cached(latest, eager=True) if self.is_adopted else nullcontext():
+            found = self._with_kept_keys(latest, [*others, *hubs])
+            with_hub_keys = _kept_or_derived(found, combined.entities)
             write_all(with_hub_keys, *(partial(merge, table, with_hub_keys) for table in family))
 
-    def _with_kept_key(self, rows: DataFrame, table: VaultTable, batch: DataFrame) -> DataFrame:
-        """Replace the derived primary key of ``table`` wherever an adopted one exists."""
-        keys, primary = table.business_keys, table.primary_key
-        kept = narrowed(self.adopted(table).selectExpr(*keys, f"{primary} AS kept"), batch, keys[0])
-        both = look_up(rows, kept, keys, "left", counted=batch)
-        return both.withColumn(primary, F.coalesce("kept", primary)).drop("kept")
+    def _with_kept_keys(self, rows: DataFrame, tables: Sequence[VaultTable]) -> DataFrame:
+        """After a takeover, add the key that each of ``tables`` adopted for a row, or null.
+
+        Keys are derived only afterwards: they do not compress, and would swell every shuffle.
+        """
+        found = rows
+        for table in tables if self.is_adopted else ():
+            keys = table.business_keys
+            kept = self.adopted(table).select(*keys, F.col(table.primary_key).alias(_kept(table)))
+            kept = narrowed(kept, rows, keys[0])
+            found = look_up(
+                found, kept, keys, "left", counted=rows, broadcast_share=BROADCAST_SHARE
+            )
+        return found
+
+
+def _kept(table: VaultTable) -> str:
+    return f"kept_{table.primary_key}"
+
+
+def _preferring_kept(rows: DataFrame, table: VaultTable) -> DataFrame:
+    """Replace the derived primary key of ``table`` wherever an adopted one was found."""
+    kept, primary = _kept(table), table.primary_key
+    if kept not in rows.columns:
+        return rows
+    return rows.withColumn(primary, F.coalesce(kept, primary)).drop(kept)
+
+
+def _kept_or_derived(rows: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    keyed = rows.withColumns({it.hub_key: it.key_of(rows[it.business_key]) for it in entities})
+    return reduce(_preferring_kept, (HUB_OF[entity] for entity in entities), keyed)

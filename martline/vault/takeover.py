@@ -1,7 +1,7 @@
 """Taking over a vault that another system has filled, with its surrogate keys."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from martline.operators.joins import look_up
 from martline.sinks.append import AppendTable
 from martline.vault import model
 from martline.vault.model import VaultTable
-from martline.vault.store import Vault
+from martline.vault.store import BROADCAST_SHARE, Vault
 from martline.workspace import materialized
 
 DUMP_TABLES = ("stored_hubs", "stored_links", "stored_satellites")
@@ -32,6 +32,8 @@ REFUSED_SCHEMA = """
     row_id bigint, vault_table string, row_pk string, part_1 string, part_2 string, reason string
 """
 
+_look_up_keys = partial(look_up, how="left", broadcast_share=BROADCAST_SHARE)
+
 
 @dataclass(frozen=True)
 class VaultDump:
@@ -96,7 +98,8 @@ def vault_listing(vault: Vault) -> DataFrame:
         kept = vault.adopted(table).select(*keys, F.col(table.primary_key).alias("kept_pk"))
         own = {NAMES_IN_DUMP.get(name, name): name for name in table.attributes}
         first, second, *_ = *keys, "''"
-        rows = vault.read(table).join(kept, keys, "left")
+        # Left to itself, Spark would broadcast the adopted keys of all tables for one result.
+        rows = vault.read(table).join(kept.hint("merge"), keys, "left")
         return rows.selectExpr(
             f"'{table.name}' AS vault_table",
             f"string({first}) AS key_1",
@@ -116,7 +119,7 @@ def _with_own_faults(rows: DataFrame) -> DataFrame:
         key = ["known_table", *key]
         groups = rows.groupBy(*key).agg(F.min("row_id").alias(first), F.count("*").alias("work"))
         repeats = materialized(groups.where("work > 1"))
-        marked = look_up(marked, repeats.drop("work"), key, "left", sizes=repeats.drop(first))
+        marked = _look_up_keys(marked, repeats.drop("work"), key, sizes=repeats.drop(first))
     is_plain_integer = F.col("part_1").try_cast("bigint").cast("string").eqNullSafe(F.col("part_1"))
     reason = first_that_applies(
         {
@@ -140,7 +143,7 @@ def _with_natural_keys(rows: DataFrame) -> DataFrame:
     for n in (1, 2):
         reference = [f"hub_{n}", f"part_{n}"]
         known = hubs.toDF(*reference, f"key_{n}")
-        resolved = look_up(resolved, known, reference, "left", counted=unresolved)
+        resolved = _look_up_keys(resolved, known, reference, counted=unresolved)
     is_orphan = F.expr("key_1 IS NULL OR hub_2 IS NOT NULL AND key_2 IS NULL")
     resolved = resolved.withColumn("reason", F.coalesce("reason", F.when(is_orphan, "no_hub_row")))
     own_keys = rows.where(is_hub).withColumn("key_1", F.col("part_1"))

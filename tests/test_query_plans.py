@@ -17,12 +17,16 @@ from martline.offers.messages import fixed_clock, offers_at
 from martline.offers.triggers import active_offers
 from martline.operators.joins import fetched_for, look_up, narrowed
 from martline.operators.latest import latest_per_key
-from martline.operators.sizing import fits_broadcast
+from martline.operators.sizing import estimated_bytes, fits_broadcast
 from martline.orders import queries as orders
 from martline.orders.enrichment import enrich_orders
 from martline.orders.messages import decode_orders
+from martline.session import configured
 from martline.sinks.keyed import KeyedTable
 from martline.vault import queries as vault
+from martline.vault.model import H_USER, USER
+from martline.vault.store import Vault
+from martline.vault.takeover import vault_listing
 from martline.workspace import materialized
 from tests.support import physical_plan
 
@@ -105,6 +109,28 @@ def test_a_stored_table_is_narrowed_before_it_is_shuffled(spark, warehouse):
     assert tree.index("Exchange") < tree.index("BroadcastHashJoin LeftSemi") < tree.index("Scan")
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_keys_of_a_backlog_are_broadcast_only_to_a_far_larger_table(spark):
+    backlog = spark.range(100_000)
+    assert "Broadcast" not in physical_plan(narrowed(spark.range(200_000), backlog, "id"))
+    assert "Broadcast" in physical_plan(narrowed(spark.range(200_000_000), backlog, "id"))
+
+
+@pytest.mark.parametrize("user", ["id", "if(id % 2 = 0, 0, id)"], ids=["even", "hot key"])
+def test_one_adopted_table_does_not_take_the_whole_broadcast_limit(spark, warehouse, user):
+    stored = Vault(spark, warehouse, [H_USER])
+    hub = spark.range(6_000).selectExpr("md5(string(id)) AS h_user_pk", "string(id) AS user_id")
+    stored.adopt({H_USER: hub})
+    rows = spark.range(6_000).selectExpr(f"string({user}) AS user_id")
+    limit = 2 * estimated_bytes(stored.adopted(H_USER))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
+        keyed, listing = stored.with_hub_keys(rows, USER), vault_listing(stored)
+        assert "SortMergeJoin" in physical_plan(keyed)
+        assert "Broadcast" not in physical_plan(listing)
+        assert keyed.where("h_user_pk = md5(user_id)").count() == 6_000
+        assert listing.where("kept_pk = md5(key_1)").count() == 6_000
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_few_keys_go_to_the_source_and_no_keys_read_nothing(spark, awkward):
     subscribers = awkward.read("subscribers_restaurants")
