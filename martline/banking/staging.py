@@ -20,7 +20,7 @@ from martline.banking.marks import SettingsTable
 from martline.banking.validation import check_lines, check_rows, csv_line
 from martline.functions.times import EPOCH, MILLISECOND, truncate
 from martline.operators.differences import lacking, unequal_days
-from martline.operators.sizing import packed_by_day, spread
+from martline.operators.sizing import packed_by_day, portioned
 from martline.session import shuffle_partitions
 from martline.sinks.append import AppendTable
 from martline.sinks.periods import CompactingTable
@@ -202,7 +202,7 @@ class StagingArea:
 
     def load_csv(self, feed: Feed, lines: DataFrame, load: str) -> None:
         """Bulk load ``lines`` (``line_id``, ``csv_line``). A bad line never stops the load."""
-        with cached(check_lines(spread(lines, "line_id"), feed)) as checked:
+        with cached(check_lines(portioned(lines, "line_id"), feed)) as checked:
             self._store(feed, checked, load)
 
     def _increments(self, feed: Feed, source: Table, limit: int) -> Iterator[Increment]:

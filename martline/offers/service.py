@@ -11,7 +11,7 @@ from martline.offers.backfill import ExistingFeedback
 from martline.offers.pushes import SentPushes
 from martline.operators.decoding import decode_json
 from martline.operators.joins import fetched_for
-from martline.operators.sizing import spread
+from martline.operators.sizing import portioned
 from martline.sinks.append import AppendTable
 from martline.sinks.database import DatabaseAppendTable
 from martline.sinks.quarantine import Quarantine
@@ -93,7 +93,7 @@ def start_offer_service(
                 outputs.deliver(triggers.match_subscribers(active, concerned), load)
 
     def handle(records: DataFrame, load: str, sighting: Sighting | None = None) -> None:
-        offers = messages.check_offers(messages.decode_offers(spread(records)))
+        offers = messages.check_offers(messages.decode_offers(portioned(records)))
         write_all(
             offers,
             lambda: notify(triggers.active_offers(offers), load, sighting),

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 # Compressed input that is worth a task of its own when every row needs parsing.
 MIN_BYTES_PER_TASK = 200_000
+# Compressed input for one cached partition. Decoded messages take some fifteen times as much.
+PORTION_BYTES = 4_000_000
+# An estimate beyond this says that Spark does not know the size.
+UNKNOWN_BYTES = 2**50
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -37,6 +41,23 @@ def spread(records: DataFrame, key: str = "msg_seq") -> DataFrame:
     return records.repartition(tasks, key)
 
 
+def portioned(records: DataFrame, key: str = "msg_seq") -> DataFrame:
+    """``spread`` for ``records`` that will be decoded and cached: more input makes more partitions.
+
+    Spark cuts files by their compressed size, which leaves a task over a gigabyte of decoded
+    messages to keep and to read again. A batch of unknown size, such as one from Kafka, is only
+    spread; its source has to bound it.
+    """
+    size = estimated_bytes(records)
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if not cores * PORTION_BYTES < size < UNKNOWN_BYTES:
+        return spread(records, key)
+    portions = math.ceil(size / PORTION_BYTES)
+    if records.rdd.getNumPartitions() >= portions:
+        return records
+    return records.repartition(cores * math.ceil(portions / cores), key)
+
+
 def packed_by_day(
     rows: DataFrame, day: str, sizes: Mapping[date | None, int], tasks: int, salt: Sequence[str]
 ) -> DataFrame:

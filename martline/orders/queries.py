@@ -13,7 +13,7 @@ from martline import schemas
 from martline.functions.times import time_literal
 from martline.operators.decoding import decode_json, usable
 from martline.operators.latest import latest_per_key
-from martline.operators.sizing import spread
+from martline.operators.sizing import portioned, spread
 from martline.orders import reports, service
 from martline.orders.enrichment import enrich_orders, menu_items
 from martline.orders.messages import decode_orders, order_events, order_lines, order_versions
@@ -81,7 +81,7 @@ def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside the order messages that cannot be enriched, with reason and original text."""
     data = Dataset(spark, folder)
     quarantine = OrderQuarantine(spark, new_folder(spark, "orders"))
-    with cached(_orders(spark, folder)) as orders:
+    with cached(decode_orders(portioned(data.read(ORDERS)))) as orders:
         enriched = enrich_orders(orders, data.read(USERS), data.read(RESTAURANTS))
         with cached(enriched.where("reason IS NOT NULL").drop("msg_value")) as failed:
             quarantine.add(failed, orders, "backlog")
