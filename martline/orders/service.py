@@ -10,7 +10,7 @@ from martline.functions.times import HOUR, epoch_micros, truncate, whole_seconds
 from martline.operators.decoding import usable
 from martline.operators.joins import fetched_for
 from martline.operators.latest import latest_per_key
-from martline.operators.sizing import spread
+from martline.operators.sizing import portioned
 from martline.orders.enrichment import enrich_orders
 from martline.orders.messages import EVENT_SCHEMA, decode_orders, order_events
 from martline.orders.quarantine import OrderQuarantine
@@ -85,7 +85,7 @@ def start_staging_service(
     router = OrderRouter(output, warehouse)
 
     def handle(batch: DataFrame, load: str) -> None:
-        with cached(decode_orders(spread(batch))) as orders:
+        with cached(decode_orders(portioned(batch))) as orders:
             records = orders.selectExpr("msg_seq", "raw_value AS msg_value")
             events.merge(order_events(records), load)
             if target:

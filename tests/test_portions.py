@@ -5,7 +5,7 @@ from unittest import mock
 import pytest
 
 from martline.operators import sizing
-from martline.orders import queries, sql
+from martline.orders import queries, service, sql
 from tests.support import assert_matches_sql, bag
 
 
@@ -53,3 +53,10 @@ def test_a_backlog_is_judged_in_portions(spark, awkward_tables, cores, partition
     failed = queries.order_quarantine(spark, awkward_tables)
     assert partitions == [2 * cores]
     assert_matches_sql(failed, sql.QUARANTINED_ORDERS, awkward_tables)
+
+
+def test_a_batch_is_staged_in_portions(spark, awkward_tables, cores, partitions_given_to):
+    partitions = partitions_given_to(service, "decode_orders")
+    published = queries.order_staging_stream(spark, awkward_tables)
+    assert partitions == [2 * cores]
+    assert_matches_sql(published, sql.ENRICHED_ORDERS, awkward_tables)
