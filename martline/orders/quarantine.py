@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martline.operators.decoding import usable
+from martline.operators.sizing import portioned
 from martline.orders.enrichment import enrich_orders, failures
 from martline.orders.messages import decode_orders
 from martline.schemas import TOPIC_RECORD
@@ -59,7 +60,7 @@ class OrderQuarantine:
             self._release(unfinished, output)
         load = f"replay-{len(self._released.loads()) + 1:09d}"
         records = self.read().selectExpr("msg_seq", "msg_ts", "raw_value AS msg_value")
-        with cached(decode_orders(records)) as orders:
+        with cached(decode_orders(portioned(records))) as orders:
             resolved = usable(enrich_orders(orders, users, restaurants))
             self._resolved.append(resolved.selectExpr("*", "size(items) AS item_count"), load)
         self._release(load, output)

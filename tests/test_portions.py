@@ -5,7 +5,9 @@ from unittest import mock
 import pytest
 
 from martline.operators import sizing
-from martline.orders import queries, service, sql
+from martline.orders import quarantine, queries, service, sql
+from martline.orders.messages import decode_orders
+from martline.sources.topics import FolderTopic
 from tests.support import assert_matches_sql, bag
 
 
@@ -60,3 +62,15 @@ def test_a_batch_is_staged_in_portions(spark, awkward_tables, cores, partitions_
     published = queries.order_staging_stream(spark, awkward_tables)
     assert partitions == [2 * cores]
     assert_matches_sql(published, sql.ENRICHED_ORDERS, awkward_tables)
+
+
+def test_a_quarantine_is_retried_in_portions(spark, awkward, warehouse, cores, partitions_given_to):
+    users, restaurants = awkward.read(queries.USERS), awkward.read(queries.RESTAURANTS)
+    output = FolderTopic(spark, f"{warehouse}/enriched")
+    orders = decode_orders(awkward.read(queries.ORDERS))
+    service.OrderRouter(output, warehouse).route(orders, users.limit(0), restaurants, "backlog")
+    partitions = partitions_given_to(quarantine, "decode_orders")
+    quarantine.OrderQuarantine(spark, warehouse).replay(users, restaurants, output)
+    assert partitions == [2 * cores]
+    passing = f"SELECT msg_seq FROM ({sql.ENRICHED_ORDERS})"
+    assert_matches_sql(output.read().select("msg_seq"), passing, awkward.folder)
