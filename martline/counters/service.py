@@ -12,7 +12,7 @@ from martline.counters.mirror import CounterMirror
 from martline.functions.aggregates import total
 from martline.operators.decoding import typed_messages
 from martline.operators.latest import latest_per_key
-from martline.operators.sizing import spread
+from martline.operators.sizing import portioned, spread
 from martline.sinks.external import KeyedTarget
 from martline.sinks.keyed import KeyedTable
 from martline.sinks.quarantine import Quarantine
@@ -53,7 +53,7 @@ def start_counter_service(
         tables[mart].discard_folded()
 
     def handle(records: DataFrame, load: str) -> None:
-        messages = decode_keyed(spread(records))
+        messages = decode_keyed(portioned(records))
         counts = [partial(count, mart, order_entries(messages), load) for mart in MARTS]
         write_all(messages, *counts, lambda: quarantine.add(messages, load))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from martline.operators.decoding import usable
-from martline.operators.sizing import spread
+from martline.operators.sizing import portioned
 from martline.sinks.quarantine import Quarantine
 from martline.sources.topics import Topic
 from martline.streaming.receipts import start_consumer
@@ -26,7 +26,7 @@ def start_vault_service(
     quarantine = Quarantine(source.spark, warehouse, "vault")
 
     def handle(records: DataFrame, load: str) -> None:
-        with cached(decode_enriched(spread(records)), eager=True) as messages:
+        with cached(decode_enriched(portioned(records)), eager=True) as messages:
             orders = usable(messages)
             side_by_side(
                 source.spark,

@@ -4,10 +4,14 @@ from unittest import mock
 
 import pytest
 
+from martline.counters import service as counter_service
 from martline.operators import sizing
 from martline.orders import quarantine, queries, service, sql
 from martline.orders.messages import decode_orders
+from martline.plans.queries import order_chain_stream
+from martline.plans.sql import CHAIN_MARTS
 from martline.sources.topics import FolderTopic
+from martline.vault import service as vault_service
 from tests.support import assert_matches_sql, bag
 
 
@@ -74,3 +78,14 @@ def test_a_quarantine_is_retried_in_portions(spark, awkward, warehouse, cores, p
     assert partitions == [2 * cores]
     passing = f"SELECT msg_seq FROM ({sql.ENRICHED_ORDERS})"
     assert_matches_sql(output.read().select("msg_seq"), passing, awkward.folder)
+
+
+def test_the_whole_chain_works_in_portions(spark, awkward_tables, cores, partitions_given_to):
+    partitions = [
+        partitions_given_to(service, "decode_orders"),
+        partitions_given_to(vault_service, "decode_enriched"),
+        partitions_given_to(counter_service, "decode_keyed"),
+    ]
+    marts = order_chain_stream(spark, awkward_tables)
+    assert partitions == [[2 * cores]] * 3
+    assert_matches_sql(marts, CHAIN_MARTS, awkward_tables)
