@@ -8,14 +8,20 @@ per key instead.
 Both broadcast their right side if its size allows that. Otherwise they broadcast only a list of
 the ``MAX_HOT_KEYS`` heaviest keys; any other key holds less than that fraction of the work and
 is joined in the ordinary way. Both then read their inputs twice, so cache an expensive one.
+Several lookups for the same rows can share their counting through a ``KeyCensus``.
 """
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from martline.functions.rules import first_that_applies
 from martline.operators.sizing import estimated_bytes, fits_broadcast, row_salt
 from martline.session import shuffle_partitions
 from martline.workspace import cached
@@ -34,22 +40,75 @@ CHEAP_BROADCAST_KEYS = 50_000
 TABLE_BYTES_PER_KEY = 1_000
 
 
-def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+class KeyCensus:
+    """How many ``rows`` each value of several ``keys`` has, counted in one pass for all of them.
+
+    The keys must have no column in common. Nothing is counted until a join asks, so rows that
+    meet only small tables cost nothing. Joins that are built side by side may share a census.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str]):
+        self._keys = [_columns(key) for key in keys]
+        self._counting = threading.Lock()
+        counted_by = first_that_applies({key[0]: F.grouping(key[0]) == 0 for key in self._keys})
+        groups = rows.groupingSets(self._keys, *(name for key in self._keys for name in key))
+        self.sizes = groups.agg(counted_by.alias("counted_by"), F.count("*").alias("work"))
+
+    def values(self, key: str) -> DataFrame:
+        """The distinct values of a key of one column, without null."""
+        return self.sizes.select(key).dropna()
+
+    def value_count(self, key: str) -> int:
+        with self._counting:
+            return self._value_counts[key]
+
+    def heaviest(self, key: Sequence[str]) -> DataFrame | None:
+        """The hot values of a key with their rows as ``work``, or None if it has none."""
+        with self._counting:
+            hot = self._hot.filter(pc.field("counted_by") == key[0]).select([*key, "work"])
+        schema = self.sizes.select(*key, "work").schema
+        return self.sizes.sparkSession.createDataFrame(hot[:MAX_HOT_KEYS], schema) if hot else None
+
+    @cached_property
+    def _value_counts(self) -> Row:
+        return self.sizes.agg(*(F.count(key[0]).alias(key[0]) for key in self._keys)).first()
+
+    @cached_property
+    def _hot(self) -> pa.Table:
+        hot = self.sizes.where(F.col("work") > STRIPE_ROWS)
+        return hot.orderBy(F.desc("work")).limit(MAX_HOT_KEYS * len(self._keys)).toArrow()
+
+
+@contextmanager
+def cached_census(batch: DataFrame, *keys: str) -> Iterator[KeyCensus]:
+    """A ``KeyCensus`` that keeps the values at hand too, so that tables can be ``narrowed``."""
+    census = KeyCensus(batch, *keys)
+    with cached(census.sizes):
+        yield census
+
+
+def narrowed(
+    table: DataFrame, batch: DataFrame, key: str, census: KeyCensus | None = None
+) -> DataFrame:
     """``table`` without the rows whose ``key`` does not occur in ``batch``, where that pays.
 
     A service joins small batches to large tables, which would be shuffled whole each time. A few
     keys become a filter that the source applies, so an empty batch reads nothing. More are
     broadcast and drop rows as they are scanned. With yet more, or with a batch that is not small
     beside ``table``, such as a backlog, ``table`` is returned as it is.
+
+    Given a ``cached_census`` that covers the keys of ``batch``, the batch itself is not read.
     """
     if fits_broadcast(table):
         return table
-    keys = batch.select(key).dropna().distinct()
-    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
-    if len(listed) <= MAX_LISTED_KEYS:
-        return table.where(F.col(key).isin(listed))
+    keys = census.values(key) if census else batch.select(key).dropna().distinct()
+    if not census or census.value_count(key) <= MAX_LISTED_KEYS:
+        listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
+        if len(listed) <= MAX_LISTED_KEYS:
+            return table.where(F.col(key).isin(listed))
+    key_count = census.value_count(key) if census else keys.count()
     worthwhile = max(CHEAP_BROADCAST_KEYS, estimated_bytes(table) // TABLE_BYTES_PER_KEY)
-    if keys.count() > min(worthwhile, MAX_BROADCAST_KEYS):
+    if key_count > min(worthwhile, MAX_BROADCAST_KEYS):
         return table
     digests = keys.select(F.xxhash64(key).alias("wanted_key"))
     return table.join(F.broadcast(digests), F.xxhash64(key) == F.col("wanted_key"), "left_semi")
@@ -75,6 +134,8 @@ def look_up(
     broadcast_rows: int = 0,
     sizes: DataFrame | None = None,
     broadcast_share: float = 1,
+    census: KeyCensus | None = None,
+    has_hot_keys: bool = True,
 ) -> DataFrame:
     """Inner or left join of ``rows`` to a ``table`` that has one or a few rows per key.
 
@@ -82,6 +143,8 @@ def look_up(
     of ``table``. A null key matches nothing and is spread in the same way. Hot keys are found by
     counting ``rows``, or ``counted`` where that has the same keys and is cheaper to compute.
     Counts that are known already can be given as ``sizes``: the keys, and their rows as ``work``.
+    A shared ``census`` serves as well, and may overcount. Rows that cannot have a hot key, as
+    after an aggregation by that key, are not counted if ``has_hot_keys`` is turned off.
 
     A table with narrow rows may be broadcast beyond the session's limit, if it is counted to
     have no more than ``broadcast_rows``. A job with many lookups can instead allow each only a
@@ -91,15 +154,20 @@ def look_up(
     def shuffled(side: DataFrame) -> DataFrame:
         return side.hint("merge") if broadcast_share < 1 else side
 
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _columns(on)
     is_small = fits_broadcast(table, broadcast_share)
     if is_small or (broadcast_rows and table.count() <= broadcast_rows):
         return rows.join(F.broadcast(table), keys, how)
     max_stripes = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    if sizes is None:
-        counted = rows if counted is None else counted
-        sizes = counted.groupBy(*keys).agg(F.count("*").alias("work"))
-    heaviest = _heaviest(sizes, STRIPE_ROWS)
+    if not has_hot_keys:
+        heaviest = None
+    elif census:
+        heaviest = census.heaviest(keys)
+    else:
+        if sizes is None:
+            counted = rows if counted is None else counted
+            sizes = counted.groupBy(*keys).agg(F.count("*").alias("work"))
+        heaviest = _heaviest(sizes, STRIPE_ROWS)
     if heaviest is None:
         return rows.join(shuffled(table), keys, how)
     stripes = _pieces(F.col("work") / STRIPE_ROWS, max_stripes)
@@ -138,6 +206,10 @@ def fan_out_join(
     return left.join(right.hint("merge"), tile).drop("tile_row", "tile_column")
 
 
+def _columns(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
 def _grids(left: DataFrame, right: DataFrame, key: str, max_tiles: int) -> DataFrame | None:
     """The number of tile rows and columns for each key that exceeds one tile, if there is any."""
     lefts, rights = F.col("lefts"), F.col("rights")

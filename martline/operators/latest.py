@@ -1,6 +1,6 @@
 """Reducing the rows of a key to one row, or to its best few."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,21 +13,24 @@ def latest_per_key(
     keys: Sequence[str],
     order: Sequence[str] = ("msg_seq",),
     sums: Sequence[str] = (),
+    lists: Sequence[str] = (),
 ) -> DataFrame:
     """Each key's last row by ``order``, nulls included, with the ``sums`` columns added up.
 
     ``order`` must tell a key's different rows apart. This is an aggregation and not a window,
     so every task reduces a hot key to one row before the shuffle. The result has the columns
-    of ``rows`` and can be reduced again together with later rows.
+    of ``rows`` and can be reduced again together with later rows, unless there are ``lists``:
+    columns that gather all their non-null values, of which a key should have only a few.
     """
-    return _extreme_per_key("max", rows, keys, order, sums)
+    totals = {name: F.sum(name) for name in sums} | {name: F.collect_list(name) for name in lists}
+    return _extreme_per_key("max", rows, keys, order, totals)
 
 
 def earliest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("msg_seq",)
 ) -> DataFrame:
     """Each key's first row by ``order``, which must tell the key's different rows apart."""
-    return _extreme_per_key("min", rows, keys, order, sums=())
+    return _extreme_per_key("min", rows, keys, order, totals={})
 
 
 def top_per_key(
@@ -43,18 +46,22 @@ def top_per_key(
 
 
 def _extreme_per_key(
-    extreme: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Sequence[str]
+    extreme: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, Column],
 ) -> DataFrame:
     """Fixed-width values are picked one by one, which Spark can do without sorting.
 
     With any other value it has to sort, and then picking them as one struct is cheaper.
     """
     types = dict(rows.dtypes)
-    picked = [*order, *(name for name in types if name not in (*keys, *order, *sums))]
-    totals = [F.sum(name).alias(name) for name in sums]
+    picked = [*order, *(name for name in types if name not in (*keys, *order, *totals))]
+    combined = [total.alias(name) for name, total in totals.items()]
     if len(order) == 1 and all(types[name] in _FIXED_WIDTH_TYPES for name in picked):
         values = [F.expr(f"{extreme}_by({name}, {order[0]}) AS {name}") for name in picked]
-        return rows.groupBy(*keys).agg(*values, *totals).selectExpr(*types)
+        return rows.groupBy(*keys).agg(*values, *combined).selectExpr(*types)
     row = F.expr(f"{extreme}(struct({', '.join(picked)})) AS picked")
     columns = [f"picked.{name}" if name in picked else name for name in types]
-    return rows.groupBy(*keys).agg(row, *totals).selectExpr(*columns)
+    return rows.groupBy(*keys).agg(row, *combined).selectExpr(*columns)

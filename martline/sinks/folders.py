@@ -6,12 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martline.session import configured
+
 WRITE_OPTIONS = {
     # Ids and JSON take half the space that they do with Spark's default, in about the same time.
     "compression": "zstd",
     # A rename says that an entry is complete, so a marker would only be one more small file.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+# The most files that a task fills at a time. They share the buffer that one file would have.
+MAX_OPEN_FILES = 16
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 class Folder:
@@ -79,6 +84,18 @@ class Folder:
         writer.parquet(self / name, partitionBy=list(partition_by) or None)
         return name
 
+    def write_hidden_by(self, rows: DataFrame, column: str) -> str:
+        """``write_hidden`` with a partition for each of the few values of ``column``.
+
+        A task keeps a file open for each value, and so does not have to hold and sort its rows.
+        """
+        name = f"_pending-{uuid.uuid4().hex}"
+        options = {**WRITE_OPTIONS, "parquet.block.size": ROW_GROUP_BYTES // MAX_OPEN_FILES}
+        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}
+        with configured(rows.sparkSession, unsorted):
+            rows.write.options(**options).parquet(self / name, partitionBy=column)
+        return name
+
 
 def partition_value(name: str) -> str:
     """The value in a partition name such as ``day=2024-01-31``."""

@@ -31,6 +31,9 @@ class _Part(NamedTuple):
     def name(self) -> str:
         return f"{self.first:09d}-{self.last:09d}-{self.load}"
 
+    def holds_only(self, load: str | None) -> bool:
+        return self.load == load and self.first == self.last
+
 
 def _current(parts: Iterable[_Part]) -> list[_Part]:
     """The parts that no wider part covers, oldest first."""
@@ -92,10 +95,16 @@ class KeyedTable:
         """The names of the merged loads."""
         return {part.load for part in self._parts()}
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a load if that has been merged."""
-        parts = self._parts_before(before)
-        return self._combined(self._scan(parts), parts)
+    def read(
+        self, before: str | None = None, fold: Fold | None = None, supplied: str | None = None
+    ) -> DataFrame:
+        """The table as it is, or as it was ``before`` a load if that has been merged.
+
+        A reader that wants more from the same shuffle can bring its own ``fold``. If that adds the
+        ``changes`` of a load itself, this ``supplied`` load is skipped until it has been compacted.
+        """
+        parts = [part for part in self._parts_before(before) if not part.holds_only(supplied)]
+        return self._combined(self._scan(parts), parts, fold)
 
     def read_for(
         self, batch: DataFrame, key: str, before: str | None = None, where: Column | str = "true"
@@ -116,8 +125,7 @@ class KeyedTable:
 
     def changes(self, load: str) -> DataFrame:
         """What one merged load brought, one row per key."""
-        own = [part for part in self._parts() if part.load == load and part.first == part.last]
-        return self._scan(own)
+        return self._scan([part for part in self._parts() if part.holds_only(load)])
 
     def discard_folded(self) -> None:
         """Free the space of parts written through this object and folded a while ago.
@@ -163,7 +171,11 @@ class KeyedTable:
         end = next((part.last for part in parts if part.load == load), _next_number(parts))
         return _current(part for part in parts if part.last < end)
 
-    def _combined(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
+    def _combined(
+        self, rows: DataFrame, parts: Sequence[_Part], fold: Fold | None = None
+    ) -> DataFrame:
+        if fold:
+            return fold(rows)
         return self._fold(rows).selectExpr(*self._schema.names) if len(parts) > 1 else rows
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:

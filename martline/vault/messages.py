@@ -68,6 +68,17 @@ def product_lines(orders: DataFrame) -> DataFrame:
     )
 
 
+def mentioned_keys(orders: DataFrame) -> DataFrame:
+    """The five business keys of each product line. An order without lines has one row too."""
+    return orders.select("*", F.explode_outer("products").alias("product")).selectExpr(
+        "order_id",
+        "user_id",
+        "restaurant_id",
+        "product.id AS product_id",
+        "product.category AS category_name",
+    )
+
+
 def keyed_records(orders: DataFrame) -> DataFrame:
     """Orders as records for the counter service, naming everything by its derived key."""
 

@@ -5,7 +5,7 @@ attributes. Links and satellites store the business keys beside the hubs' surrog
 that readers need not join a hub only to translate a key.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -93,9 +93,9 @@ class VaultTable:
         columns = [f"{source} AS {name}" for name, source in self._sources.items()]
         return rows.selectExpr(*columns, "msg_ts AS load_dt", *self._arrival)
 
-    def latest(self, mentions: DataFrame) -> DataFrame:
+    def latest(self, mentions: DataFrame, lists: Sequence[str] = ()) -> DataFrame:
         """The last mention of each row, or its last stored version with the keys that it holds."""
-        return latest_per_key(mentions, self.business_keys, list(self._arrival))
+        return latest_per_key(mentions, self.business_keys, list(self._arrival), lists=lists)
 
     def with_primary_key(self, latest: DataFrame) -> DataFrame:
         """Derive the key of a link or satellite from those of its hubs. A hub has its own."""

@@ -28,12 +28,13 @@ def start_vault_service(
     def handle(records: DataFrame, load: str) -> None:
         with cached(decode_enriched(portioned(records)), eager=True) as messages:
             orders = usable(messages)
-            side_by_side(
-                source.spark,
-                lambda: vault.load(orders, load),
-                lambda: quarantine.add(messages, load),
-            )
-            output.publish(vault.keyed_records(orders), load)
+            with vault.census_of(orders) as census:
+                side_by_side(
+                    source.spark,
+                    lambda: vault.load(orders, load, census),
+                    lambda: quarantine.add(messages, load),
+                )
+                output.publish(vault.keyed_records(orders, census), load)
         vault.discard_folded()
 
     return start_consumer(source, handle, warehouse, "vault", pace)

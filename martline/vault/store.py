@@ -2,21 +2,27 @@
 
 from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.operators.joins import look_up, narrowed
+from martline.operators.joins import KeyCensus, cached_census, look_up, narrowed
 from martline.sinks.folders import Folder
 from martline.sinks.keyed import KeyedTable
-from martline.vault.messages import keyed_records, product_lines, records_of_keyed_lines
+from martline.vault.messages import (
+    keyed_records,
+    mentioned_keys,
+    product_lines,
+    records_of_keyed_lines,
+)
 from martline.vault.model import (
     CATEGORY,
     HUB_OF,
     HUBS,
+    LINE_FIELDS,
     ORDER,
     PRODUCT,
     TABLES,
@@ -24,7 +30,7 @@ from martline.vault.model import (
     Entity,
     VaultTable,
 )
-from martline.workspace import cached, side_by_side, write_all
+from martline.workspace import side_by_side, write_all
 
 TAKEOVER = "takeover"
 ADOPTED_MARK = "_adopted"
@@ -62,33 +68,61 @@ class Vault:
             raise RuntimeError(f"The takeover of {table.name} has not finished.")
         return self.stored[table].changes(TAKEOVER)
 
-    def with_hub_keys(self, rows: DataFrame, *entities: Entity) -> DataFrame:
+    def census_of(self, orders: DataFrame) -> AbstractContextManager[KeyCensus | None]:
+        """Count the keys of cached ``orders`` once for all lookups, if the vault makes any."""
+        if not self.is_adopted:
+            return nullcontext()
+        keys = mentioned_keys(orders)
+        return cached_census(keys, *keys.columns)
+
+    def with_hub_keys(
+        self, rows: DataFrame, *entities: Entity, census: KeyCensus | None = None
+    ) -> DataFrame:
         """Add the hub keys of ``entities``. Only a vault that was taken over looks any up."""
         hubs = [HUB_OF[entity] for entity in entities]
-        return _kept_or_derived(self._with_kept_keys(rows, hubs), entities)
+        return _kept_or_derived(self._with_kept_keys(rows, hubs, census), entities)
 
-    def keyed_records(self, orders: DataFrame) -> DataFrame:
+    def keyed_records(self, orders: DataFrame, census: KeyCensus | None = None) -> DataFrame:
         """Orders as records for the counter service, under the keys that the hubs hold."""
         if not self.is_adopted:
             return keyed_records(orders)
-        lines = self.with_hub_keys(product_lines(orders), PRODUCT, CATEGORY)
-        return records_of_keyed_lines(self.with_hub_keys(orders, ORDER, USER), lines)
-
-    def load(self, orders: DataFrame, load: str) -> None:
+        # A lookup deals out a hot key by all columns, so Spark cannot drop the unused ones itself.
+        heads = orders.select("msg_seq", "msg_ts", "object_type", "order_id", "user_id")
+        lines = product_lines(orders).select("msg_seq", "line_no", "quantity", *LINE_FIELDS)
+        return records_of_keyed_lines(
+            self.with_hub_keys(heads, ORDER, USER, census=census),
+            self.with_hub_keys(lines, PRODUCT, CATEGORY, census=census),
+        )
+
+    def load(self, orders: DataFrame, load: str, census: KeyCensus | None = None) -> None:
         """Upsert usable ``orders`` into every table, the last arrival winning.
 
         Surrogate keys are derived or were adopted at the start, so the tables are independent
         and load side by side. Repeating a load after a stop completes the tables that lack it.
+        A caller that also wants ``keyed_records`` can give both the same ``census_of`` the orders.
         """
         families = defaultdict(list)
         for table in self.stored:
             families[table.entities].append(table)
-        loads = [partial(self._load_family, family, orders, load) for family in families.values()]
-        side_by_side(self.spark, *loads)
+        with nullcontext(census) if census else self.census_of(orders) as census:
+            load_family = partial(self._load_family, orders=orders, load=load, census=census)
+            side_by_side(self.spark, *(partial(load_family, it) for it in families.values()))
 
-    def read(self, table: VaultTable) -> DataFrame:
-        """A table without the columns that only serve to order its loads."""
-        return self.stored[table].read().drop("msg_seq", "line_no")
+    def read(self, table: VaultTable, with_kept_pk: bool = False) -> DataFrame:
+        """A table without the columns that only serve to order its loads.
+
+        ``kept_pk``, if it is asked for, is the key under which a row was adopted, or null.
+        """
+
+        def with_adopted(loaded: DataFrame) -> DataFrame:
+            adopted = self.adopted(table).withColumn("kept_pk", F.col(table.primary_key))
+            versions = loaded.unionByName(adopted, allowMissingColumns=True)
+            latest = table.latest(versions, lists=["kept_pk"])
+            return latest.withColumn("kept_pk", F.explode_outer("kept_pk"))
+
+        stored = self.stored[table]
+        rows = stored.read(fold=with_adopted, supplied=TAKEOVER) if with_kept_pk else stored.read()
+        return rows.drop("msg_seq", "line_no")
 
     def with_business_keys(self, rows: DataFrame, *hubs: VaultTable) -> DataFrame:
         """Add to ``rows``, which carry the surrogate keys of ``hubs``, their business keys."""
@@ -102,7 +136,9 @@ class Vault:
         for stored in self.stored.values():
             stored.discard_folded()
 
-    def _load_family(self, family: Sequence[VaultTable], orders: DataFrame, load: str) -> None:
+    def _load_family(
+        self, family: Sequence[VaultTable], orders: DataFrame, load: str, census: KeyCensus | None
+    ) -> None:
         """A hub and its satellites have the same keys, so one aggregation serves them all."""
         attributes = ChainMap(*(table.attributes for table in family))
         combined = replace(family[0], attributes=attributes)
@@ -115,12 +151,18 @@ class Vault:
 
         hubs = [HUB_OF[entity] for entity in combined.entities]
         others = [table for table in family if table not in HUBS]
-        with cached(latest, eager=True) if self.is_adopted else nullcontext():
-            found = self._with_kept_keys(latest, [*others, *hubs])
-            with_hub_keys = _kept_or_derived(found, combined.entities)
-            write_all(with_hub_keys, *(partial(merge, table, with_hub_keys) for table in family))
-
-    def _with_kept_keys(self, rows: DataFrame, tables: Sequence[VaultTable]) -> DataFrame:
+        # A link's own lookup comes last, or one task would hold both it and the aggregation.
+        found = self._with_kept_keys(latest, [*hubs, *others], census, combined.business_keys)
+        with_hub_keys = _kept_or_derived(found, combined.entities)
+        write_all(with_hub_keys, *(partial(merge, table, with_hub_keys) for table in family))
+
+    def _with_kept_keys(
+        self,
+        rows: DataFrame,
+        tables: Sequence[VaultTable],
+        census: KeyCensus | None,
+        unique_by: list[str] | None = None,
+    ) -> DataFrame:
         """After a takeover, add the key that each of ``tables`` adopted for a row, or null.
 
         Keys are derived only afterwards: they do not compress, and would swell every shuffle.
@@ -129,9 +171,15 @@ class Vault:
         for table in tables if self.is_adopted else ():
             keys = table.business_keys
             kept = self.adopted(table).select(*keys, F.col(table.primary_key).alias(_kept(table)))
-            kept = narrowed(kept, rows, keys[0])
             found = look_up(
-                found, kept, keys, "left", counted=rows, broadcast_share=BROADCAST_SHARE
+                found,
+                narrowed(kept, rows, keys[0], census),
+                keys,
+                "left",
+                counted=rows,
+                broadcast_share=BROADCAST_SHARE,
+                census=census,
+                has_hot_keys=keys != unique_by,
             )
         return found
 

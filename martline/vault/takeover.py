@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.functions.rules import first_that_applies
-from martline.operators.joins import look_up
+from martline.operators.joins import KeyCensus, look_up
 from martline.sinks.append import AppendTable
 from martline.vault import model
 from martline.vault.model import VaultTable
 from martline.vault.store import BROADCAST_SHARE, Vault
-from martline.workspace import materialized
+from martline.workspace import materialized, materialized_by
 
 DUMP_TABLES = ("stored_hubs", "stored_links", "stored_satellites")
 # The attributes in a dump, and those of them that the vault's tables call otherwise.
@@ -83,10 +83,14 @@ def take_over(dump: VaultDump, warehouse: str) -> Vault:
     stop, run it again on the same dump.
     """
     spark = dump.hubs.sparkSession
-    judged = materialized(_with_natural_keys(materialized(_with_own_faults(dump.rows()))))
+    is_hub = F.col("vault_table").isin([hub.name for hub in model.HUBS])
+    role = F.when(is_hub, "hub").when(~is_hub, "dependent")
+    checked = materialized_by(_with_own_faults(dump.rows()).withColumn("role", role), "role")
+    adopter = F.when(F.col("reason").isNull(), F.col("known_table"))
+    judged = materialized_by(_with_natural_keys(checked).withColumn("adopter", adopter), "adopter")
     vault = Vault(spark, warehouse)
     vault.adopt({table: _as_stored(judged, table) for table in model.TABLES})
-    refused_rows(spark, warehouse).append(judged.where("reason IS NOT NULL"), "takeover")
+    refused_rows(spark, warehouse).append(judged.where("adopter IS NULL"), "takeover")
     return vault
 
 
@@ -94,13 +98,9 @@ def vault_listing(vault: Vault) -> DataFrame:
     """All tables in one layout, with ``kept_pk``: the key under which a row was adopted."""
 
     def listed(table: VaultTable) -> DataFrame:
-        keys = table.business_keys
-        kept = vault.adopted(table).select(*keys, F.col(table.primary_key).alias("kept_pk"))
         own = {NAMES_IN_DUMP.get(name, name): name for name in table.attributes}
-        first, second, *_ = *keys, "''"
-        # Left to itself, Spark would broadcast the adopted keys of all tables for one result.
-        rows = vault.read(table).join(kept.hint("merge"), keys, "left")
-        return rows.selectExpr(
+        first, second, *_ = *table.business_keys, "''"
+        return vault.read(table, with_kept_pk=True).selectExpr(
             f"'{table.name}' AS vault_table",
             f"string({first}) AS key_1",
             f"string({second}) AS key_2",
@@ -136,14 +136,14 @@ def _with_own_faults(rows: DataFrame) -> DataFrame:
 
 def _with_natural_keys(rows: DataFrame) -> DataFrame:
     """Add ``key_1`` and ``key_2``, and refuse the rows whose references lead to none."""
-    is_hub = F.col("vault_table").isin([hub.name for hub in model.HUBS])
+    is_hub = F.col("role") == "hub"
     hubs = rows.where(is_hub & F.col("reason").isNull()).select("known_table", "row_pk", "part_1")
     unresolved = rows.where(~is_hub).withColumns({f"hub_{n}": _hub_of(n) for n in (1, 2)})
-    resolved = unresolved
-    for n in (1, 2):
-        reference = [f"hub_{n}", f"part_{n}"]
+    references = [[f"hub_{n}", f"part_{n}"] for n in (1, 2)]
+    resolved, census = unresolved, KeyCensus(unresolved, *references)
+    for n, reference in enumerate(references, 1):
         known = hubs.toDF(*reference, f"key_{n}")
-        resolved = _look_up_keys(resolved, known, reference, counted=unresolved)
+        resolved = _look_up_keys(resolved, known, reference, census=census)
     is_orphan = F.expr("key_1 IS NULL OR hub_2 IS NOT NULL AND key_2 IS NULL")
     resolved = resolved.withColumn("reason", F.coalesce("reason", F.when(is_orphan, "no_hub_row")))
     own_keys = rows.where(is_hub).withColumn("key_1", F.col("part_1"))
@@ -165,5 +165,4 @@ def _as_stored(judged: DataFrame, table: VaultTable) -> DataFrame:
         columns[entity.business_key] = F.col(f"key_{n}").try_cast(types[entity.business_key])
     columns[table.primary_key] = F.col("row_pk")
     arrival = {"msg_seq": F.lit(BEFORE_ALL_MESSAGES), "line_no": F.lit(0)}
-    adopted = judged.where(F.col("reason").isNull() & (F.col("known_table") == table.name))
-    return adopted.withColumns(columns | arrival)
+    return judged.where(F.col("adopter") == table.name).withColumns(columns | arrival)

@@ -52,6 +52,18 @@ def materialized(rows: DataFrame, read_as: StructType | None = None) -> DataFram
     return spark.read.schema(read_as or rows.schema).parquet(scratch / name)
 
 
+def materialized_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``materialized``, for readers that each want one of the few values of ``column``.
+
+    A filter on that column opens only its own files. An empty text in it would come back as null.
+    """
+    spark = rows.sparkSession
+    scratch = Folder(spark, new_folder(spark, "intermediate"))
+    scratch.rename(scratch.write_hidden_by(rows, column), "rows")
+    scratch.remove_at_exit(".")
+    return spark.read.schema(rows.schema).parquet(scratch / "rows").select(*rows.columns)
+
+
 @contextmanager
 def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while they are used more than once.

@@ -2,7 +2,9 @@
 
 import io
 import itertools
+import json
 import random
+import tempfile
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -13,7 +15,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.schemas import SOURCE_TABLES
@@ -85,6 +87,29 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The input rows of all tasks of ``job``, from an event log. A cached batch counts as one."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "job", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), plain
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            job()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "job").read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of ``rows`` that the busiest task of their last stage produces."""
     sizes = Counter(rows.select(F.spark_partition_id()).toArrow()[0].to_pylist())
