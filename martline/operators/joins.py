Read the dump and its copies less often in vault_takeover

Symptom: vault_takeover scanned the dump three times, copied hubs and refused rows through the reference lookups, and recounted a cached key census when one plan used it twice.
Evidence: at ten times sf0.1 it read 5,021,928 rows in 150 stages and shuffled 724 MB; the listing also read and shuffled hub references that it never returns.
Fix: find repeated keys and identities in one pass, look up only the references and hubs that a sound row needs, build the census so that the cache matches every use, and leave unused references out of the listing.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1502 -> 1364 s, shuffle 7.52 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 26.19 -> 18.81 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 210 -> 152 MB; at 6 GB of input CPU 5754 -> 4942 s, shuffle 53.10 -> 43.12 GB, spill 0.49 -> 0.51 GB, read 208.52 -> 112.82 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 436 -> 386 MB; with hot keys, at 1 GB of input CPU 1514 -> 1334 s, shuffle 7.53 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 26.18 -> 18.81 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 210 -> 152 MB.

@@ -21,7 +21,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from martline.functions.rules import first_that_applies
 from martline.operators.sizing import estimated_bytes, fits_broadcast, row_salt
 from martline.session import shuffle_partitions
 from martline.workspace import cached
@@ -50,9 +49,13 @@ class KeyCensus:
     def __init__(self, rows: DataFrame, *keys: str | Sequence[str]):
         self._keys = [_columns(key) for key in keys]
         self._counting = threading.Lock()
-        counted_by = first_that_applies({key[0]: F.grouping(key[0]) == 0 for key in self._keys})
-        groups = rows.groupingSets(self._keys, *(name for key in self._keys for name in key))
-        self.sizes = groups.agg(counted_by.alias("counted_by"), F.count("*").alias("work"))
+        # Not grouping sets: a plan that uses those twice finds them in the cache only once.
+        names = [name for key in self._keys for name in key]
+        cells = []
+        for key in self._keys:
+            cells += [F.lit(key[0]), *(F.col(it) if it in key else F.lit(None) for it in names)]
+        stacked = rows.select(F.stack(F.lit(len(keys)), *cells).alias("counted_by", *names))
+        self.sizes = stacked.groupBy(*names, "counted_by").agg(F.count("*").alias("work"))
 
     def values(self, key: str) -> DataFrame:
         """The distinct values of a key of one column, without null."""

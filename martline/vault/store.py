@@ -108,21 +108,24 @@ class Vault:
             load_family = partial(self._load_family, orders=orders, load=load, census=census)
             side_by_side(self.spark, *(partial(load_family, it) for it in families.values()))
 
-    def read(self, table: VaultTable, with_kept_pk: bool = False) -> DataFrame:
+    def read(
+        self, table: VaultTable, with_kept_pk: bool = False, without: Sequence[str] = ()
+    ) -> DataFrame:
         """A table without the columns that only serve to order its loads.
 
-        ``kept_pk``, if it is asked for, is the key under which a row was adopted, or null.
+        ``kept_pk``, if it is asked for, is the key under which a row was adopted, or null. Finding
+        it reads and shuffles whole rows, apart from the columns that the caller can do ``without``.
         """
 
         def with_adopted(loaded: DataFrame) -> DataFrame:
             adopted = self.adopted(table).withColumn("kept_pk", F.col(table.primary_key))
             versions = loaded.unionByName(adopted, allowMissingColumns=True)
-            latest = table.latest(versions, lists=["kept_pk"])
+            latest = table.latest(versions.drop(*without), lists=["kept_pk"])
             return latest.withColumn("kept_pk", F.explode_outer("kept_pk"))
 
         stored = self.stored[table]
         rows = stored.read(fold=with_adopted, supplied=TAKEOVER) if with_kept_pk else stored.read()
-        return rows.drop("msg_seq", "line_no")
+        return rows.drop("msg_seq", "line_no", *without)
 
     def with_business_keys(self, rows: DataFrame, *hubs: VaultTable) -> DataFrame:
         """Add to ``rows``, which carry the surrogate keys of ``hubs``, their business keys."""

@@ -1,5 +1,6 @@
 """Taking over a vault that another system has filled, with its surrogate keys."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from martline.functions.rules import first_that_applies
 from martline.operators.joins import KeyCensus, look_up
+from martline.operators.sizing import portioned
+from martline.session import configured, shuffle_partitions
 from martline.sinks.append import AppendTable
 from martline.vault import model
 from martline.vault.model import VaultTable
@@ -32,6 +35,9 @@ REFUSED_SCHEMA = """
     row_id bigint, vault_table string, row_pk string, part_1 string, part_2 string, reason string
 """
 
+# What a row must not share with an earlier one.
+_UNIQUE = {"key": ["known_table", "row_pk"], "identity": ["known_table", "part_1", "part_2"]}
+
 _look_up_keys = partial(look_up, how="left", broadcast_share=BROADCAST_SHARE)
 
 
@@ -83,14 +89,15 @@ def take_over(dump: VaultDump, warehouse: str) -> Vault:
     stop, run it again on the same dump.
     """
     spark = dump.hubs.sparkSession
-    is_hub = F.col("vault_table").isin([hub.name for hub in model.HUBS])
-    role = F.when(is_hub, "hub").when(~is_hub, "dependent")
-    checked = materialized_by(_with_own_faults(dump.rows()).withColumn("role", role), "role")
-    adopter = F.when(F.col("reason").isNull(), F.col("known_table"))
-    judged = materialized_by(_with_natural_keys(checked).withColumn("adopter", adopter), "adopter")
+    checked = _filed_by_adopter(_with_own_faults(dump.rows().where("vault_table IS NOT NULL")))
+    dependents = _filed_by_adopter(_with_natural_keys(checked))
+    hubs = checked.withColumn("key_1", F.col("part_1"))
     vault = Vault(spark, warehouse)
-    vault.adopt({table: _as_stored(judged, table) for table in model.TABLES})
-    refused_rows(spark, warehouse).append(judged.where("adopter IS NULL"), "takeover")
+    vault.adopt(
+        {it: _as_stored(hubs if it in model.HUBS else dependents, it) for it in model.TABLES}
+    )
+    refused = checked.unionByName(dependents, allowMissingColumns=True).where("adopter IS NULL")
+    refused_rows(spark, warehouse).append(refused, "takeover")
     return vault
 
 
@@ -100,7 +107,8 @@ def vault_listing(vault: Vault) -> DataFrame:
     def listed(table: VaultTable) -> DataFrame:
         own = {NAMES_IN_DUMP.get(name, name): name for name in table.attributes}
         first, second, *_ = *table.business_keys, "''"
-        return vault.read(table, with_kept_pk=True).selectExpr(
+        references = [it.hub_key for it in table.entities if it.hub_key != table.primary_key]
+        return vault.read(table, with_kept_pk=True, without=references).selectExpr(
             f"'{table.name}' AS vault_table",
             f"string({first}) AS key_1",
             f"string({second}) AS key_2",
@@ -113,13 +121,33 @@ def vault_listing(vault: Vault) -> DataFrame:
     return reduce(DataFrame.union, map(listed, vault.stored))
 
 
+def _repeats(rows: DataFrame) -> DataFrame:
+    """The keys and identities that several rows share, found in one pass over the dump.
+
+    Each has its ``first_row``, its rows as ``work``, and which of the two it was ``counted_by``.
+    A row counts twice, so it is read in portions and summed by twice the tasks to keep them small.
+    """
+    spark, columns = rows.sparkSession, ["known_table", "row_pk", "part_1", "part_2"]
+    counted_by = first_that_applies({it: F.grouping(key[-1]) == 0 for it, key in _UNIQUE.items()})
+    groups = (
+        portioned(rows.select("row_id", *columns), "row_id")
+        .groupingSets(list(_UNIQUE.values()), *columns)
+        .agg(
+            counted_by.alias("counted_by"),
+            F.min("row_id").alias("first_row"),
+            F.count("*").alias("work"),
+        )
+    )
+    with configured(spark, {"spark.sql.shuffle.partitions": str(2 * shuffle_partitions(spark))}):
+        return materialized(groups.where("work > 1"))
+
+
 def _with_own_faults(rows: DataFrame) -> DataFrame:
-    marked = rows
-    for first, key in (("first_of_key", ["row_pk"]), ("first_of_identity", ["part_1", "part_2"])):
-        key = ["known_table", *key]
-        groups = rows.groupBy(*key).agg(F.min("row_id").alias(first), F.count("*").alias("work"))
-        repeats = materialized(groups.where("work > 1"))
-        marked = _look_up_keys(marked, repeats.drop("work"), key, sizes=repeats.drop(first))
+    marked, all_repeats = rows, _repeats(rows)
+    for name, key in _UNIQUE.items():
+        repeats = all_repeats.where(F.col("counted_by") == name)
+        firsts = repeats.select(*key, F.col("first_row").alias(f"first_of_{name}"))
+        marked = _look_up_keys(marked, firsts, key, sizes=repeats.select(*key, "work"))
     is_plain_integer = F.col("part_1").try_cast("bigint").cast("string").eqNullSafe(F.col("part_1"))
     reason = first_that_applies(
         {
@@ -134,20 +162,36 @@ def _with_own_faults(rows: DataFrame) -> DataFrame:
     return marked.select(*rows.columns, reason.alias("reason"))
 
 
-def _with_natural_keys(rows: DataFrame) -> DataFrame:
-    """Add ``key_1`` and ``key_2``, and refuse the rows whose references lead to none."""
-    is_hub = F.col("role") == "hub"
-    hubs = rows.where(is_hub & F.col("reason").isNull()).select("known_table", "row_pk", "part_1")
-    unresolved = rows.where(~is_hub).withColumns({f"hub_{n}": _hub_of(n) for n in (1, 2)})
-    references = [[f"hub_{n}", f"part_{n}"] for n in (1, 2)]
-    resolved, census = unresolved, KeyCensus(unresolved, *references)
-    for n, reference in enumerate(references, 1):
-        known = hubs.toDF(*reference, f"key_{n}")
-        resolved = _look_up_keys(resolved, known, reference, census=census)
+def _filed_by_adopter(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` apart by ``adopter``: their table, or null if they have a ``reason``."""
+    adopter = F.when(F.col("reason").isNull(), F.col("known_table"))
+    return materialized_by(rows.withColumn("adopter", adopter), "adopter")
+
+
+def _sound_rows(checked: DataFrame, tables: Iterable[VaultTable]) -> DataFrame:
+    return checked.where(F.col("adopter").isin([table.name for table in tables])).drop("adopter")
+
+
+def _with_natural_keys(checked: DataFrame) -> DataFrame:
+    """The sound links and satellites with ``key_1`` and ``key_2``, refused if they lead to none.
+
+    Only links have a second reference, and only they can have a hot one: a sound satellite is
+    alone in its table with its hub row.
+    """
+    checked = checked.withColumns({f"hub_{n}": _hub_of(n) for n in (1, 2)})
+    links, satellites = _sound_rows(checked, model.LINKS), _sound_rows(checked, model.SATELLITES)
+    references = {n: [f"hub_{n}", f"part_{n}"] for n in (1, 2)}
+    census = KeyCensus(links, *references.values())
+
+    def with_key(rows: DataFrame, n: int, tables: Iterable[VaultTable]) -> DataFrame:
+        hubs = _sound_rows(checked, (model.HUB_OF[table.entities[n - 1]] for table in tables))
+        known = hubs.select("known_table", "row_pk", "part_1").toDF(*references[n], f"key_{n}")
+        return _look_up_keys(rows, known, references[n], census=census)
+
+    dependents = with_key(links, 2, model.LINKS).unionByName(satellites, allowMissingColumns=True)
+    resolved = with_key(dependents, 1, model.LINKS + model.SATELLITES)
     is_orphan = F.expr("key_1 IS NULL OR hub_2 IS NOT NULL AND key_2 IS NULL")
-    resolved = resolved.withColumn("reason", F.coalesce("reason", F.when(is_orphan, "no_hub_row")))
-    own_keys = rows.where(is_hub).withColumn("key_1", F.col("part_1"))
-    return resolved.unionByName(own_keys, allowMissingColumns=True)
+    return resolved.withColumn("reason", F.when(is_orphan, "no_hub_row"))
 
 
 def _hub_of(part: int) -> Column:

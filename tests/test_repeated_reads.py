@@ -13,7 +13,7 @@ from martline.vault.queries import vault_takeover
 from martline.vault.sql import TAKEN_OVER_VAULT
 from martline.vault.store import Vault
 from martline.vault.takeover import DUMP_TABLES, VaultDump, refused_rows, take_over, vault_listing
-from martline.workspace import materialized_by
+from martline.workspace import materialized, materialized_by
 from tests.support import assert_matches_sql, bag, largest_share, physical_plan, rows_read
 
 ROWS = 6_000
@@ -71,6 +71,17 @@ def test_a_census_counts_nothing_for_small_tables(spark):
     assert not rows_read(spark, lambda: narrowed(table, rows, "id", census))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_tables_that_are_narrowed_in_one_plan_all_use_the_cached_census(spark):
+    batch = spark.range(ROWS).selectExpr("id % 2000 AS key", "id % 3 AS other")
+    tables = [spark.range(size).toDF("key") for size in (3_000, 4_000)]
+    with cached_census(batch, "key", "other") as census:
+        first, second = (narrowed(table, batch, "key", census) for table in tables)
+        both = first.join(second, "key")
+        assert rows_read(spark, both.collect) < 7_000 + ROWS // 2
+        assert bag(both) == bag(spark.range(2_000))
+
+
 def test_each_reader_of_a_split_table_reads_only_its_rows(spark):
     rows = spark.range(ROWS).selectExpr("nullif(string(id % 3), '0') AS kind", "id")
     split = materialized_by(rows, "kind")
@@ -85,6 +96,53 @@ def test_a_takeover_does_not_read_the_dump_again_for_every_table(spark, awkward,
     assert rows_read(spark, lambda: take_over(dump, warehouse)) < 7 * dump.rows().count()
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_one_pass_over_a_dump_finds_repeated_keys_and_identities(spark, warehouse):
+    hubs = [(n, "h_order", f"o{n}", str(n), None, None) for n in range(ROWS)]
+    links = [(n, "l_order_user", f"l{n}", f"o{n}", "a", None) for n in range(ROWS)]
+    dump = dump_of(spark, [*hubs, user_hub_row(ROWS, "a", "busy")], links)
+    dump = VaultDump(*map(materialized, (dump.hubs, dump.links, dump.satellites)))
+    assert rows_read(spark, lambda: take_over(dump, warehouse)) < 5 * dump.rows().count()
+    adopted = Vault(spark, warehouse).read(model.L_ORDER_USER).select("order_id", "user_id")
+    assert bag(adopted) == bag((n, "busy") for n in range(ROWS))
+
+
+def test_the_listing_does_not_read_the_references_of_a_link(spark, warehouse):
+    vault, link = Vault(spark, warehouse, [model.L_ORDER_USER]), ("k", "o", "a", 7, "u", None, 0)
+    vault.adopt({model.L_ORDER_USER: spark.createDataFrame([link], model.L_ORDER_USER.schema)})
+    listing = vault_listing(vault)
+    assert not re.search("h_order_pk|h_user_pk", physical_plan(listing))
+    assert bag(listing.select("key_1", "key_2", "row_pk", "kept_pk")) == bag([("7", "u", "k", "k")])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_links_and_satellites_with_nulls_repeats_and_no_hub(spark, warehouse):
+    hubs = [user_hub_row(1, "a", "0"), (2, "h_order", "o", "7", None, None)]
+    links = [
+        (1, "l_order_user", "k", "o", "a", None),
+        (1, "l_order_user", "k", "o", "a", None),
+        (2, "l_order_user", "k", "o", "lost", None),
+        (3, "l_order_user", "m", "o", "", None),
+        (4, "l_order_user", "n", "a", "a", None),
+        (5, None, "p", "o", "a", None),
+    ]
+    satellites = [
+        (row_id, "s_user_names", key, hub, *[None] * 6)
+        for row_id, key, hub in [(6, "k", "a"), (7, "q", "a"), (8, "r", "o"), (9, "s", None)]
+    ]
+    vault = take_over(dump_of(spark, hubs, links, satellites), warehouse)
+    assert bag(vault.read(model.L_ORDER_USER)) == bag([("k", "o", "a", 7, "0", None)] * 2)
+    assert bag(vault.read(model.S_USER_NAMES)) == bag([("k", "a", "0", None, None, None)])
+    assert sorted(refused_rows(spark, warehouse).read().select("row_id", "reason").collect()) == [
+        (2, "repeated_key"),
+        (3, "no_hub_row"),
+        (4, "no_hub_row"),
+        (7, "repeated_identity"),
+        (8, "no_hub_row"),
+        (9, "no_identity"),
+    ]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_listing_reads_and_shuffles_each_stored_row_once(spark, orders, warehouse):
     vault = Vault(spark, warehouse, [model.H_USER])
