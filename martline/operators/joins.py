@@ -118,12 +118,14 @@ def narrowed(
 
 
 @contextmanager
-def fetched_for(table: DataFrame, batch: DataFrame, key: str) -> Iterator[DataFrame]:
+def fetched_for(
+    table: DataFrame, batch: DataFrame, key: str, census: KeyCensus | None = None
+) -> Iterator[DataFrame]:
     """Keep the ``narrowed`` table at hand while a batch is joined to it.
 
     Its source is then read only once, and its measured size often lets the join broadcast it.
     """
-    concerned = narrowed(table, batch, key)
+    concerned = narrowed(table, batch, key, census)
     with nullcontext(table) if concerned is table else cached(concerned, eager=True) as rows:
         yield rows
 

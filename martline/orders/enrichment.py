@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martline.functions.json_text import to_json_with_nulls
 from martline.functions.rules import first_that_applies
-from martline.operators.joins import look_up
+from martline.operators.joins import KeyCensus, look_up
 
 MAX_BROADCAST_FAILURES = 1_000_000
 
@@ -26,13 +26,16 @@ def menu_items(restaurants: DataFrame) -> DataFrame:
     )
 
 
-def enrich_orders(orders: DataFrame, users: DataFrame, restaurants: DataFrame) -> DataFrame:
+def enrich_orders(
+    orders: DataFrame, users: DataFrame, restaurants: DataFrame, census: KeyCensus | None = None
+) -> DataFrame:
     """Give every order either a ``reason`` or a record (``msg_key``, ``msg_value``) to send on.
 
     ``reason`` names the first thing that could not be resolved. Items are looked up in the menu
     that comes with the restaurant's document, so orders are never split into lines and gathered
     again. ``orders`` should be cached: with documents too large to broadcast, they are also
-    read to find the hot users and restaurants. Their ``raw_value`` is left out of the joins.
+    read to find the hot users and restaurants, unless a ``census`` has counted those. Their
+    ``raw_value`` is left out of the joins.
     """
     orders = orders.drop("raw_value")
     known_users = users.selectExpr("user_id", "name AS user_name", "true AS has_user")
@@ -43,8 +46,10 @@ def enrich_orders(orders: DataFrame, users: DataFrame, restaurants: DataFrame) -
         "menu.name AS menu_names",
         "menu.category AS menu_categories",
     )
-    with_user = look_up(orders, known_users, "user_id", "left")
-    with_menu = look_up(with_user, known_restaurants, "restaurant_id", "left", counted=orders)
+    with_user = look_up(orders, known_users, "user_id", "left", census=census)
+    with_menu = look_up(
+        with_user, known_restaurants, "restaurant_id", "left", counted=orders, census=census
+    )
     reason = first_that_applies(
         {
             "unreadable": ~F.col("readable"),

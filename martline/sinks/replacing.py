@@ -28,11 +28,15 @@ class Snapshot:
 
     New rows wait in ``<path>/next`` until the old ones are out of the way. ``read`` looks there
     first, so a stop in the middle of the swap never leaves it without content.
+
+    ``replace`` gives each of the few values of the column ``split_by`` its own files, and a filter
+    on that column opens only those. An empty text in it would come back as null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, split_by: str | None = None):
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
+        self._split_by = split_by
         self._wrote_current = False
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
@@ -43,7 +47,10 @@ class Snapshot:
         label = f"_load-{load}"
         if load and any(self._folder.has(f"{name}/{label}") for name in self._content()):
             return
-        written = self._folder.write_hidden(rows.to(self._schema))
+        if self._split_by:
+            written = self._folder.write_hidden_by(rows.to(self._schema), self._split_by)
+        else:
+            written = self._folder.write_hidden(rows.to(self._schema))
         if load:
             self._folder.make(f"{written}/{label}")
         self._publish(written)
