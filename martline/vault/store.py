@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.operators.joins import KeyCensus, cached_census, look_up, narrowed
+from martline.operators.sizing import fits_broadcast
 from martline.sinks.folders import Folder
 from martline.sinks.keyed import KeyedTable
 from martline.vault.messages import (
@@ -128,11 +129,19 @@ class Vault:
         return rows.drop("msg_seq", "line_no", *without)
 
     def with_business_keys(self, rows: DataFrame, *hubs: VaultTable) -> DataFrame:
-        """Add to ``rows``, which carry the surrogate keys of ``hubs``, their business keys."""
+        """Add to ``rows``, which carry the surrogate keys of ``hubs``, their business keys.
+
+        One pass over ``rows`` finds the hot keys for all hubs that are too large to broadcast.
+        """
+        tables = {
+            hub.primary_key: self.read(hub).select(hub.primary_key, *hub.business_keys)
+            for hub in hubs
+        }
+        large = [key for key, table in tables.items() if not fits_broadcast(table)]
+        census = KeyCensus(rows, *large) if len(large) > 1 else None
         resolved = rows
-        for hub in hubs:
-            keys = self.read(hub).select(hub.primary_key, *hub.business_keys)
-            resolved = look_up(resolved, keys, hub.primary_key, "left", counted=rows)
+        for key, table in tables.items():
+            resolved = look_up(resolved, table, key, "left", counted=rows, census=census)
         return resolved
 
     def discard_folded(self) -> None:
